@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs._shared import access_rules, open_governed
-from tillhouse.model import SALES_SUMMARY, STAGED_SALES
+from tillhouse.model import FACT_SALES, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators import audit, grants, lineage
 from tillhouse.operators.fact import price_sales
 from tillhouse.sources.inputs import read_input, read_inputs
@@ -27,7 +27,8 @@ def access_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts, staged, held, policies = read_inputs(
         spark, data_dir, "service_accounts", "staged_sales", "layer_grants", "row_policies"
     )
-    return access.probe_access(accounts, (STAGED_SALES, SALES_SUMMARY), staged, price_sales(staged), held, policies)
+    tables = {STAGED_SALES: staged, FACT_SALES: price_sales(staged)}
+    return access.probe_access(accounts, (STAGED_SALES, SALES_SUMMARY), tables, held, policies)
 
 
 def access_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

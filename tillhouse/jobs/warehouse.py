@@ -69,7 +69,7 @@ def warehouse_restart(spark: SparkSession, data_dir: str, location: str | None =
     stopped = open_governed(spark, data_dir, location)
     build.stage_sales(stopped, read_input(spark, data_dir, "staged_sales"))
 
-    warehouse = Warehouse.open(spark, stopped.location, unique_prefix())
+    warehouse = Warehouse.open(spark, stopped.location, prefix=unique_prefix())
     build.finish_build(warehouse)
     contents = {
         STAGED_SALES: (warehouse.table(STAGED_SALES), F.lit(None)),

@@ -10,8 +10,8 @@ from tillhouse.functions.money import mean_sql, or_zero
 from tillhouse.model import SALE_COLUMNS, SUMMARY_KEY
 from tillhouse.operators.fact import price_sales
 from tillhouse.operators.reports import summed_state
-from tillhouse.plans.groups import latest_changes
-from tillhouse.plans.joins import Lookup, lookup
+from tillhouse.plans.groups import first_rows
+from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
 
 UPSERT, DELETE = "upsert", "delete"
@@ -37,17 +37,11 @@ class Winners:
 
     def __init__(self, corrections: DataFrame, applied: DataFrame | None = None):
         candidates = corrections.where(_is_usable())
-        self.changes = latest_changes(candidates, ["sale_id"])
         if applied is not None:
-            stamp = F.struct("changed_at", "change_id")
-            earlier = lookup(applied, candidates.select("sale_id").distinct(), ["sale_id"], "left_semi")
-            newest = latest_changes(earlier, ["sale_id"]).select("sale_id", stamp.alias("applied"))
-            self.changes = (
-                self.changes.join(newest, "sale_id", "left")
-                .where(F.col("applied").isNull() | (stamp > F.col("applied")))
-                .drop("applied")
-            )
-        self.changes = checkpoint(self.changes)
+            candidates = candidates.unionByName(applied, allowMissingColumns=True)
+        # A stamp has no change type, and so sorts before a redelivered copy of its correction.
+        newest_first = [F.desc("changed_at"), F.desc("change_id"), F.asc_nulls_first("change_type")]
+        self.changes = checkpoint(first_rows(candidates, ["sale_id"], newest_first).where(_is_usable()).drop("place"))
         self._ids = Lookup(self.changes.select("sale_id", F.lit(True).alias("is_removed")))
 
     def added(self) -> DataFrame:

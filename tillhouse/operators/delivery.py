@@ -142,7 +142,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     number of fields, and only the group as wide as the header counts.
     """
     bits = {type_name: 1 << place for place, type_name in enumerate(VALUE_FORMATS)}
-    fitting = sum(field_value(F.col("field"), name).isNotNull().cast("int") * bit for name, bit in bits.items())
+    fits = {type_name: field_value(F.col("field"), type_name).isNotNull() for type_name in bits}
+    fitting = (
+        F.when(F.left("field", F.lit(1)) > "9", 0)
+        .when(fits["bigint"], bits["bigint"] | bits["double"])
+        .when(fits["double"], bits["double"])
+        .when(fits["date"], bits["date"])
+        .otherwise(0)
+    )
     columns = (
         _computed_once(lines.where(_is_record()), {"fields": split_fields(F.col("line_text"))})
         .select("file_id", F.size("fields").alias("width"), "fields")

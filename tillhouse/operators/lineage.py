@@ -2,15 +2,24 @@
 
 Both walks double the length of the paths they know in each pass, so views nested ``d`` deep take
 about ``log2(d)`` joins. The graph stays in DataFrames and may have cycles and dangling names.
+Both sides of those joins grow with the catalog, so they are sort-merge joins, in which Spark splits
+the rows of a much-read object over several tasks.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.joins import Lookup, lookup
+from tillhouse.plans.scratch import checkpoint
 
 OK, MISSING_INPUT, CYCLE = "ok", "missing_input", "cycle"
 
+# Testing whether a walk is complete costs as much as a pass, so it waits until paths are this long.
+_USUAL_DEPTH = 16
+
 
 def direct_inputs(catalog: DataFrame) -> DataFrame:
     """``object_name`` and ``input_name`` for each distinct object that a view names."""
@@ -33,52 +42,68 @@ def object_needs(catalog: DataFrame) -> DataFrame:
     ends in an ``input_name``, or a finding: a ``layer`` that was met, null for a missing object.
     """
     nothing = F.lit(None).cast("string")
-    findings = catalog.select("object_name", nothing.alias("input_name"), "layer", F.lit(0).cast("long").alias("depth"))
-    walk = findings.union(direct_inputs(catalog).select("*", nothing, F.lit(1)))
-    is_open = F.col("input_name").isNotNull()
-    progress = None
-    while True:
-        onward = Lookup(walk.toDF("input_name", "next_input", "next_layer", "next_depth"))
-        walk = onward.table.toDF(*walk.columns)
-        unsettled = F.count_distinct(F.when(is_open, F.col("object_name")))
-        earlier, progress = progress, walk.agg(unsettled, F.count_if(~is_open)).collect()[0]
-        # A pass that settles no object and finds nothing new leaves only paths that circle forever.
-        if progress[0] == 0 or progress == earlier:
-            break
-        extended = onward.join(walk.where(is_open), ["input_name"]).select(
-            "object_name", "next_input", "next_layer", F.col("depth") + F.coalesce("next_depth", F.lit(0))
+    walk = (
+        catalog.select("object_name", nothing, "layer", F.lit(0), F.lit(0))
+        .union(direct_inputs(catalog).select("*", nothing, F.lit(1), F.lit(1)))
+        .toDF("object_name", "input_name", "layer", "nearest", "farthest")
+    )
+    is_open, is_missing = F.bool_or(_is_open()), F.bool_or(~_is_open() & F.col("layer").isNull())
+    status = F.when(is_missing, MISSING_INPUT).when(is_open, CYCLE).otherwise(OK)
+    for span in _doubling_spans():
+        walk = checkpoint(_double(walk))
+        if span < _USUAL_DEPTH:
+            continue
+        needs = checkpoint(
+            walk.groupBy("object_name").agg(
+                F.sort_array(F.collect_set("layer")).alias("layers"),
+                status.alias("status"),
+                F.when(status == OK, F.max("farthest")).alias("build_level"),
+                F.when(is_open, F.max(F.when(~_is_open(), F.col("nearest")))).otherwise(F.max("farthest")).alias("edge"),
+            )
         )
-        both = walk.where(~is_open).union(extended)
-        walk = both.groupBy("object_name", "input_name", "layer").agg(F.max("depth").alias("depth"))
-
-    is_missing = ~is_open & F.col("layer").isNull()
-    status = F.when(F.bool_or(is_missing), MISSING_INPUT).when(F.bool_or(is_open), CYCLE).otherwise(OK)
-    return walk.groupBy("object_name").agg(
-        F.sort_array(F.collect_set("layer")).alias("layers"),
-        status.alias("status"),
-        F.when(status == OK, F.max("depth")).cast("int").alias("build_level"),
+        # If the last step brought no finding and closed no object, all open paths circle forever.
+        if needs.where(F.col("edge") == span - 1).isEmpty():
+            return needs.drop("edge")
+
+
+def _is_open() -> Column:
+    return F.col("input_name").isNotNull()
+
+
+def _doubling_spans() -> Iterator[int]:
+    return (2**power for power in count(1))
+
+
+def _double(walk: DataFrame) -> DataFrame:
+    """Continue each open path with all that is known about the object it ends in."""
+    onward = walk.toDF("input_name", "next_input", "next_layer", "next_nearest", "next_farthest")
+    lengths = [F.col(name) + F.coalesce(f"next_{name}", F.lit(0)) for name in ("nearest", "farthest")]
+    extended = walk.where(_is_open()).join(onward.hint("merge"), "input_name", "left")
+    return (
+        walk.where(~_is_open())
+        .union(extended.select("object_name", "next_input", "next_layer", *lengths))
+        .groupBy("object_name", "input_name", "layer")
+        .agg(F.min("nearest").alias("nearest"), F.max("farthest").alias("farthest"))
     )
 
 
 def reachable_inputs(catalog: DataFrame) -> DataFrame:
     """``view_name``, ``input_name`` and the fewest steps, ``distance``, for all that each view reaches.
 
-    A shortest path longer than ``span`` starts with a shortest path of exactly ``span`` steps, so
-    only those are extended.
+    A shortest path that is longer than the known ones starts with a shortest path of exactly the
+    longest known length, so only those are extended.
     """
     paths = direct_inputs(catalog).toDF("view_name", "input_name").withColumn("distance", F.lit(1))
-    span = 1
-    while True:
-        onward = Lookup(paths.toDF("input_name", "next_input", "next_distance"))
-        paths = onward.table.toDF(*paths.columns)
-        longest = paths.where(F.col("distance") == span)
+    for span in _doubling_spans():
+        longest = paths.where(F.col("distance") == span // 2)
         if longest.isEmpty():
             return paths
-        extended = onward.join(longest, ["input_name"], "inner").select(
+        onward = paths.toDF("input_name", "next_input", "next_distance")
+        extended = longest.join(onward.hint("merge"), "input_name").select(
             "view_name", "next_input", F.col("distance") + F.col("next_distance")
         )
-        paths = paths.union(extended).groupBy("view_name", "input_name").agg(F.min("distance").alias("distance"))
-        span *= 2
+        shortest = paths.union(extended).groupBy("view_name", "input_name").agg(F.min("distance").alias("distance"))
+        paths = checkpoint(shortest)
 
 
 def view_lineage(catalog: DataFrame) -> DataFrame:

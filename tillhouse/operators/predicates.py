@@ -6,9 +6,11 @@ once, however many policies, principals or rows it concerns.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import groupby, islice
 
 from pyspark.errors import PySparkException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
@@ -58,20 +60,35 @@ def _all_valid(probe: DataFrame, texts: Sequence[str]) -> bool:
     return True
 
 
+@contextmanager
+def _expecting_sql_errors() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each predicate that turns out invalid."""
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    was_disabled, logger.disabled = logger.disabled, True
+    try:
+        yield
+    finally:
+        logger.disabled = was_disabled
+
+
 def valid_predicates(spark: SparkSession, texts: Sequence[str], schema: StructType = FACT_SCHEMA) -> list[str]:
     """The texts that are one deterministic boolean expression over a single row of ``schema``.
 
-    They are checked together, and halved only where that fails.
+    All are checked together first. If that fails, those that differ only in their string literals
+    are checked together, and only then single texts.
     """
     probe = empty_frame(spark, schema)
 
-    def sift(group: Sequence[str]) -> list[str]:
+    def sift(group: list[str]) -> list[str]:
         if not group or _all_valid(probe, group):
-            return list(group)
-        middle = len(group) // 2
-        return sift(group[:middle]) + sift(group[middle:]) if middle else []
-
-    return sift([text for text in texts if not _CLOCK_OR_SESSION.search(without_literals(text))])
+            return group
+        alike = [list(same) for _, same in groupby(group, without_literals)]
+        parts = alike if len(alike) > 1 else [[text] for text in group if len(group) > 1]
+        return [text for part in parts for text in sift(part)]
+
+    steady = [text for text in texts if not _CLOCK_OR_SESSION.search(without_literals(text))]
+    with _expecting_sql_errors():
+        return sift(sorted(steady, key=without_literals))
 
 
 def any_of(texts: Sequence[str]) -> Column:

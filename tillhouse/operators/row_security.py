@@ -4,7 +4,7 @@ A reader sees a row if any policy that names it is true for the row. A table wit
 unfiltered, and a policy never replaces the grants.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_day
 from tillhouse.model import ALLOWED, DENIED, FACT_SALES, layer_of
-from tillhouse.operators.grants import readers_of
+from tillhouse.operators.grants import readers_of, rights
 from tillhouse.operators.policies import policies_on
 from tillhouse.operators.predicates import PredicateIndex
 from tillhouse.operators.reports import sale_measures
@@ -35,29 +35,35 @@ def count_as_each(
     principals: DataFrame,
     rows: DataFrame,
     table: str,
+    objects: Mapping[str, Sequence[str]],
     grants: DataFrame,
     policies: DataFrame,
-    *,
-    view: str | None = None,
-    view_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Count a table's rows as each principal, adding ``object_name``, ``outcome`` and ``row_count``.
+    """Count a table, or views that group it, as each principal.
 
-    The count is null where the read is denied. With ``view``, what is counted is that view, which
-    groups the table by ``view_keys``.
+    ``objects`` maps each name to the columns that the view groups by, or to none for the table itself.
+    Each principal gets a row per ``object_name`` with the ``outcome`` and a ``row_count``, null if denied.
     """
-    own = policies_on(policies, table)
-    index = PredicateIndex(own)
-    cells = Cells.of_groups(rows, index, view_keys) if view else Cells.of_rows(rows, index)
-    layers = {layer_of(table), layer_of(view or table)}
-    readers = readers_of(grants, *sorted(layers)).join(principals, "principal", "left_semi")
-    counts = cells.per_viewer(audiences(readers, own, index), "left").fillna({"row_count": 0})
-    return principals.join(counts, "principal", "left").select(
-        *principals.columns,
-        F.lit(view or table).alias("object_name"),
-        F.when(F.col("row_count").isNull(), DENIED).otherwise(ALLOWED).alias("outcome"),
-        "row_count",
+    readable, name = F.col("readable"), F.col("object_name")
+    permitted = (
+        F.col("can_run_jobs")
+        & F.array_contains(readable, layer_of(table))
+        & F.array_contains(readable, F.substring_index(name, ".", 1))
     )
+    probes = (
+        principals.join(rights(grants), "principal", "left")
+        .withColumn("object_name", F.explode(F.lit(list(objects))))
+        .select(*principals.columns, name, F.when(permitted, ALLOWED).otherwise(DENIED).alias("outcome"))
+    )
+    own = policies_on(policies, table)
+    if own.isEmpty():
+        sizes = [(rows.select(*keys).distinct() if keys else rows).count() for keys in objects.values()]
+        counted = probes.withColumn("row_count", F.map_from_arrays(F.lit(list(objects)), F.lit(sizes))[name])
+    else:
+        index = PredicateIndex(own)
+        counted = Cells.of_objects(rows, index, objects).per_viewer(audiences(probes, own, index), "left")
+    row_count = F.when(F.col("outcome") == ALLOWED, F.coalesce("row_count", F.lit(0))).cast("bigint")
+    return counted.select(*probes.columns, row_count.alias("row_count"))
 
 
 def replay_reads(

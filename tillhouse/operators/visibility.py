@@ -9,7 +9,8 @@ An audience sees a cell if they share a predicate. They are joined on that predi
 counts only under the first one they share, so overlapping policies never double a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +84,20 @@ class Cells:
         return cls(index.mark(with_total(rows)), keys, measures or [F.count("*").alias("row_count")])
 
     @classmethod
-    def of_groups(cls, rows: DataFrame, index: PredicateIndex, group_by: Sequence[str]) -> "Cells":
-        """Cells whose ``row_count`` counts the rows of a grouped view: a group shows if any of its rows does."""
-        distinct = index.mark(with_total(rows)).select(*group_by, "marks").distinct()
-        merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks"))))
-        return cls(distinct.groupBy(*group_by).agg(merged.alias("marks")), (), [F.count("*").alias("row_count")])
+    def of_objects(cls, rows: DataFrame, index: PredicateIndex, objects: Mapping[str, Sequence[str]]) -> "Cells":
+        """Cells with the ``row_count`` per ``object_name`` of a table and of views that group it.
+
+        ``objects`` maps each name to the columns that the view groups by, or to none for the table
+        itself. A view's row shows if any of the rows in its group does.
+        """
+        marked, parts = index.mark(with_total(rows)), []
+        for name, keys in objects.items():
+            shown = marked
+            if keys:
+                merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks"))))
+                shown = marked.select(*keys, "marks").distinct().groupBy(*keys).agg(merged.alias("marks"))
+            parts.append(shown.select(F.lit(name).alias("object_name"), "marks"))
+        return cls(reduce(DataFrame.union, parts), ["object_name"], [F.count("*").alias("row_count")])
 
     def _matches(self, distinct_audiences: DataFrame) -> DataFrame:
         """One row for each audience and cell that it sees."""
@@ -104,9 +114,13 @@ class Cells:
         return self._matches(viewers.select("audience").distinct()).groupBy("audience", *self.keys).agg(*sums)
 
     def per_viewer(self, viewers: DataFrame, how: str = "inner") -> DataFrame:
-        """``viewers`` joined to :meth:`per_audience`; with ``how="left"`` those who see nothing stay."""
+        """``viewers`` joined to :meth:`per_audience`; with ``how="left"`` those who see nothing stay.
+
+        A viewer that carries one of the keys gets only the measures of that key's value.
+        """
         viewers = checkpoint(viewers)
-        return lookup(viewers, self.per_audience(viewers), ["audience"], how).drop("audience")
+        on = ["audience", *(key for key in self.keys if key in viewers.columns)]
+        return lookup(viewers, self.per_audience(viewers), on, how).drop("audience")
 
     def with_viewer_counts(self, viewers: DataFrame) -> DataFrame:
         """The cells, each with the ``num_readers`` among ``viewers`` that see it."""

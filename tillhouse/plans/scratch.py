@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from tillhouse.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpointed: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -33,5 +36,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keep them on shared storage and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _checkpointed:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpointed.add(rows)
+    return rows

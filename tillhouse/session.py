@@ -1,5 +1,6 @@
 """A Spark session with the settings that the warehouse is tuned for."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,12 +11,21 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "64k",
+    # Without its native library, Hadoop starts a process to set the mode of every local file it makes.
+    # The next two settings spare it the checksum files and make each start cheaper.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+}
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on this machine if ``local_cores`` is given, else as submitted.
@@ -28,5 +38,6 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            .config(map=LOCAL_SETTINGS)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()

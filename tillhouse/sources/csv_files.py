@@ -32,6 +32,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return rows.withColumns({name: F.col(f"`{name}`").cast("bigint") for name in narrow})
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names on the first line of the first file."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder as CSV files that :func:`read_csv` reads back."""
     rows.write.options(**_DIALECT).csv(path)

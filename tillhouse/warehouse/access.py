@@ -1,5 +1,6 @@
 """Storing grants and row policies, and verifying what they let each account read."""
 
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from tillhouse.warehouse.catalog import Warehouse
 # What each profile is meant to be able to read once access is set up.
 INTENDED_READS = {ANALYST: (FACT_SALES, SALES_SUMMARY), ENGINEER: (STAGED_SALES, FACT_SALES)}
 
+# The objects that show each table's rows, with the columns that they group them by.
+_OBJECTS_OVER = {STAGED_SALES: {STAGED_SALES: ()}, FACT_SALES: {FACT_SALES: (), SALES_SUMMARY: SUMMARY_KEY}}
+
 
 def managed_accounts(accounts: DataFrame) -> DataFrame:
     """``principal`` and ``profile`` of the accounts whose access the warehouse sets up."""
@@ -84,20 +88,17 @@ def roll_out_row_security(warehouse: Warehouse, accounts: DataFrame) -> None:
 
 def probe_access(
     accounts: DataFrame,
-    objects: tuple[str, ...],
-    staged: DataFrame,
-    fact: DataFrame,
+    objects: Collection[str],
+    tables: Mapping[str, DataFrame],
     held: DataFrame,
     row_policies: DataFrame,
 ) -> DataFrame:
     """Count each object as each analyst and engineer, and compare the outcome with the intended one."""
-    probed = managed_accounts(accounts)
-    sources = {
-        STAGED_SALES: {"rows": staged, "table": STAGED_SALES},
-        FACT_SALES: {"rows": fact, "table": FACT_SALES},
-        SALES_SUMMARY: {"rows": fact, "table": FACT_SALES, "view": SALES_SUMMARY, "view_keys": SUMMARY_KEY},
-    }
-    probes = [row_security.count_as_each(probed, grants=held, policies=row_policies, **sources[o]) for o in objects]
+    probes = []
+    for table, served in _OBJECTS_OVER.items():
+        if wanted := {name: keys for name, keys in served.items() if name in objects}:
+            probed = managed_accounts(accounts)
+            probes.append(row_security.count_as_each(probed, tables[table], table, wanted, held, row_policies))
     intended = F.lit(False)
     for profile, readable in INTENDED_READS.items():
         intended |= (F.col("profile") == profile) & F.col("object_name").isin(*readable)
@@ -115,7 +116,6 @@ def probe_access(
 def verify_access(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Probe all three objects under the stored grants and policies; kept as the report ``access_probes``."""
     report = warehouse.report("access_probes")
-    staged, fact = warehouse.table(STAGED_SALES), warehouse.table(FACT_SALES)
-    objects = (STAGED_SALES, FACT_SALES, SALES_SUMMARY)
-    report.replace(probe_access(accounts, objects, staged, fact, warehouse.grants(), warehouse.policies()))
+    tables = {name: warehouse.table(name) for name in _OBJECTS_OVER}
+    report.replace(probe_access(accounts, [*tables, SALES_SUMMARY], tables, warehouse.grants(), warehouse.policies()))
     return report.read()

@@ -5,15 +5,19 @@ Every step publishes its table whole or not at all, and may be run again without
 
 import logging
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillhouse.model import FACT_SALES, SALE_COLUMNS, SALES_SUMMARY, STAGED_SALES
+from tillhouse.model import FACT_SALES, SALE_COLUMNS, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators import delivery, reports
 from tillhouse.operators.fact import to_fact
 from tillhouse.plans.groups import scan_groups
 from tillhouse.plans.joins import Lookup
+from tillhouse.plans.scans import tasks_by_size
+from tillhouse.sources.csv_files import csv_header, read_csv
 from tillhouse.sources.stored_table import BY_DAY_AND_REGION
 from tillhouse.warehouse.catalog import Warehouse
 
@@ -21,8 +25,8 @@ log = logging.getLogger(__name__)
 
 SUMMARY_SQL = reports.summary_sql(FACT_SALES)
 
-# Notes on the fact: the staging version that it was built from, and its own version at that time.
-BUILT_FROM, BUILT_AS = "built_from_staging_version", "built_as_version"
+# Notes on the tables: the load that last changed the staged rows, and the build that made the fact.
+LOAD_ID, BUILD_ID = "load_id", "build_id"
 
 
 class LoadRejected(ValueError):
@@ -31,7 +35,19 @@ class LoadRejected(ValueError):
 
 def stage_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Truncate and load the staging table, partitioned by day and clustered by region."""
-    warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION).replace(sales)
+    warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION).replace(sales, notes={LOAD_ID: uuid4().hex})
+
+
+def load_csv(warehouse: Warehouse, path: str) -> None:
+    """Replace the staging table by CSV files that hold the nine sale columns in order, under any names.
+
+    This is one pass through Spark's own CSV reader. A value that does not fit fails the load.
+    """
+    names = csv_header(warehouse.spark, path)
+    if len(names) != len(SALE_COLUMNS):
+        raise LoadRejected(f"{path} has the columns {names}, which cannot stand for {SALE_COLUMNS}")
+    schema = StructType([StructField(name, column.dataType) for name, column in zip(names, SALE_SCHEMA)])
+    stage_sales(warehouse, read_csv(warehouse.spark, path, schema).toDF(*SALE_COLUMNS))
 
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame, *, strict: bool = False) -> None:
@@ -69,27 +85,29 @@ def append_delivery(warehouse: Warehouse, lines: DataFrame, lines_per_task: int
     good = tasks.join(checked.where(F.col("reason").isNull()).select("*", piece_no), piece)
     apart = good.repartitionById(max(1, tasks.table.count()), F.col("position").cast("int"))
     warehouse.report("quarantine").append(delivery.bad_records(checked))
-    warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION).append(apart.select(*SALE_COLUMNS), shuffle=False)
+    staging = warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION)
+    staging.append(apart.select(*SALE_COLUMNS), notes={LOAD_ID: uuid4().hex}, shuffle=False)
 
 
-def store_fact(
-    warehouse: Warehouse, sales: DataFrame, *, staging_version: int = 0, at: datetime | None = None
-) -> None:
-    """Create or replace the fact table from sale rows.
+def store_fact(warehouse: Warehouse, sales: DataFrame, at: datetime | None = None) -> None:
+    """Create or replace the fact table from sale rows that are staged elsewhere."""
+    notes = {LOAD_ID: "", BUILD_ID: uuid4().hex}
+    warehouse.stored(FACT_SALES, BY_DAY_AND_REGION).replace(to_fact(sales, at), notes=notes)
 
-    Rows that come from a version of the staging table are already grouped by day, and are not
-    shuffled again.
+
+def build_fact(warehouse: Warehouse, at: datetime | None = None) -> None:
+    """Create or replace the fact table from the staging table.
+
+    Staging is already grouped by day, so its rows go from file to file without a shuffle.
     """
-    fact = warehouse.stored(FACT_SALES, BY_DAY_AND_REGION)
-    current = fact.version()
-    notes = {BUILT_FROM: staging_version, BUILT_AS: current.number + 1 if current else 1}
-    fact.replace(to_fact(sales, at), notes=notes, shuffle=not staging_version)
+    notes = {LOAD_ID: _staged_load(warehouse), BUILD_ID: uuid4().hex}
+    fact = to_fact(warehouse.table(STAGED_SALES), at)
+    with tasks_by_size(warehouse.spark):
+        warehouse.stored(FACT_SALES, BY_DAY_AND_REGION).replace(fact, notes=notes, shuffle=False)
 
 
-def build_fact(warehouse: Warehouse, at: datetime | None = None) -> None:
-    """Create or replace the fact table from the staging table."""
-    version = warehouse.stored(STAGED_SALES).published().number
-    store_fact(warehouse, warehouse.table(STAGED_SALES), staging_version=version, at=at)
+def _staged_load(warehouse: Warehouse) -> str:
+    return warehouse.stored(STAGED_SALES).published().notes[LOAD_ID]
 
 
 def define_summary(warehouse: Warehouse) -> None:
@@ -99,7 +117,7 @@ def define_summary(warehouse: Warehouse) -> None:
 
 def finish_build(warehouse: Warehouse) -> None:
     """Bring the fact and the view in line with the staging table, skipping what is already done."""
-    if warehouse.stored(FACT_SALES).notes().get(BUILT_FROM) != warehouse.stored(STAGED_SALES).published().number:
+    if warehouse.stored(FACT_SALES).notes().get(LOAD_ID) != _staged_load(warehouse):
         build_fact(warehouse)
     if SALES_SUMMARY not in warehouse.views():
         define_summary(warehouse)

@@ -31,6 +31,8 @@ from tillhouse.sources.stored_table import LOAD_COLUMN, Layout, StoredTable, Ver
 from tillhouse.warehouse.reader import Reader
 from tillhouse.warehouse.statements import Query
 
+_NAME = re.compile(r"[a-z][a-z0-9_]*")
+
 
 def unique_prefix() -> str:
     """A database prefix that no other warehouse in the catalog uses."""
@@ -47,6 +49,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, prefix: str = ""):
         self.spark = spark
         self.prefix = prefix
+        self._has_layers = False
         self._root = Folder(spark, location).qualified()
         self.location = self._root.path
         self.stored_grants = StoredTable(spark, f"{self.location}/governance/layer_grants")
@@ -54,14 +57,13 @@ class Warehouse:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None = None, prefix: str = "") -> Warehouse:
-        """Create the layers if they are absent, and register what is already published there.
+        """Open the warehouse at ``location`` and register what is already published there.
 
         Without a location, this is a new warehouse that lasts until the application ends.
         """
         if location is None:
-            location, prefix = scratch_folder(spark, "warehouse"), unique_prefix()
+            return cls(spark, scratch_folder(spark, "warehouse"), unique_prefix())
         warehouse = cls(spark, location, prefix)
-        warehouse.create_layers()
         for name in warehouse.table_names():
             warehouse._register_table(name, warehouse.stored(name).published())
         pending = warehouse.views()
@@ -70,10 +72,15 @@ class Warehouse:
         return warehouse
 
     def create_layers(self) -> None:
-        """Create a database for each layer; one that exists is left alone."""
+        """Create a database for each layer; one that exists is left alone. First use of an object does this."""
+        if self._has_layers:
+            return
         for layer in LAYERS:
-            location = quote(f"{self.location}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            database, location = f"{self.prefix}{layer}", f"{self.location}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quote(location)}")
+            if self.spark.catalog.getDatabase(database).locationUri != location:
+                raise ValueError(f"the database {database} is not at {location}; open this warehouse with a prefix")
+        self._has_layers = True
 
     def stored(self, name: str, layout: Layout | None = None) -> StoredTable:
         """The table ``layer.name`` for writing. The catalog follows each version it publishes."""
@@ -97,10 +104,12 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A table or view as its owner sees it, without grants or policies."""
+        self.create_layers()
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
         """Run a query over ``layer.name`` objects as the owner."""
+        self.create_layers()
         return self.spark.sql(Query(self.spark, text).renamed(self.qualified))
 
     def reader(self, principal: str) -> Reader:
@@ -152,6 +161,7 @@ class Warehouse:
         return [f"{layer}.{name}" for layer in LAYERS for name in (self._root / layer).names() if _NAME.fullmatch(name)]
 
     def _register_view(self, name: str, sql: str) -> None:
+        self.create_layers()
         body = Query(self.spark, sql).renamed(self.qualified)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {body}")
 
@@ -162,12 +172,11 @@ class Warehouse:
                 self._register_view_and_inputs(input_name, pending)
         self._register_view(name, sql)
 
-    def _version_name(self, name: str, number: int) -> str:
-        layer, table = _split(name)
-        return f"{self.prefix}{layer}.`_{table}_{zlib.crc32(self.location.encode()):08x}_v{number}`"
-
     def _register_table(self, name: str, version: Version) -> None:
-        external, data = self._version_name(name, version.number), self.stored(name).data_path
+        self.create_layers()
+        layer, table = _split(name)
+        database, data = f"{self.prefix}{layer}", self.stored(name).data_path
+        external = f"{database}._{table}_v{version.number}_{zlib.crc32(' '.join(version.folders).encode()):08x}"
         partition = version.layout.partition_by
         keys = f"`{partition}`, {LOAD_COLUMN}" if partition else LOAD_COLUMN
         self.spark.sql(
@@ -183,11 +192,10 @@ class Warehouse:
             f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({layout}) AS SELECT {columns} FROM {external}"
         )
         # The version before stays registered for queries under way. Dropping an entry deletes no file.
-        if version.number > 2:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._version_name(name, version.number - 2)}")
-
-
-_NAME = re.compile(r"[a-z][a-z0-9_]*")
+        for old in self.spark.sql(f"SHOW TABLES IN {database} LIKE '_{table}_v*'").collect():
+            number = re.fullmatch(rf"_{table}_v([0-9]+)_[0-9a-f]{{8}}", old.tableName)
+            if number and int(number.group(1)) < version.number - 1:
+                self.spark.sql(f"DROP TABLE {database}.{old.tableName}")
 
 
 def _split(name: str) -> tuple[str, str]:

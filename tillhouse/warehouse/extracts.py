@@ -47,6 +47,12 @@ class Extracts:
         """The principals that lacked the grants, and got nothing."""
         return self._latest()["refused"]
 
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier or failed releases, whose access should be withdrawn."""
+        current = {folder.partition("/")[0] for folder in self._latest()["folders"].values()}
+        names = [name for name in self._root.names() if name.startswith("release-") and name not in current]
+        return [(self._root / name).path for name in names]
+
     def read(self) -> DataFrame:
         """All current extracts, each row with the ``principal`` it was written for."""
         parts = {"": empty_frame(self._spark, self._schema)}

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,10 @@ log = logging.getLogger(__name__)
 STAGES = ("load", "build", "grant", "secure", "verify")
 
 
+class MissingInput(ValueError):
+    """A chosen stage was not given the input that it needs."""
+
+
 def run_project(
     warehouse: Warehouse,
     lines: DataFrame | None,
@@ -26,24 +31,22 @@ def run_project(
     Stages share nothing but the warehouse, so each can be run alone, and again, with the same
     outcome. ``load`` needs the delivery's ``lines``; the last three need the ``accounts``.
     """
-
-    def build_layers() -> None:
-        build.finish_build(warehouse)
-        build.publish_reports(warehouse)
-
-    steps = {
-        "load": (lines, lambda: build.load_delivery(warehouse, lines, strict=strict)),
-        "build": (warehouse, build_layers),
-        "grant": (accounts, lambda: access.set_up_access(warehouse, accounts)),
-        "secure": (accounts, lambda: access.roll_out_row_security(warehouse, accounts)),
-        "verify": (accounts, lambda: access.verify_access(warehouse, accounts)),
-    }
-    for stage in stages:
-        if stage not in steps:
-            raise ValueError(f"unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
-        if steps[stage][0] is None:
-            raise ValueError(f"stage {stage!r} lacks its input")
-    for stage in STAGES:
+    if unknown := set(stages) - set(STAGES):
+        raise ValueError(f"unknown stages {sorted(unknown)}; the stages are {', '.join(STAGES)}")
+    if lines is None and "load" in stages:
+        raise MissingInput("the load stage needs a delivery")
+    if accounts is None and set(stages) - {"load", "build"}:
+        raise MissingInput("the grant, secure and verify stages need the accounts")
+
+    steps = [
+        ("load", partial(build.load_delivery, warehouse, lines, strict=strict)),
+        ("build", partial(build.finish_build, warehouse)),
+        ("build", partial(build.publish_reports, warehouse)),
+        ("grant", partial(access.set_up_access, warehouse, accounts)),
+        ("secure", partial(access.roll_out_row_security, warehouse, accounts)),
+        ("verify", partial(access.verify_access, warehouse, accounts)),
+    ]
+    for stage, step in steps:
         if stage in stages:
-            log.info("stage %s of %s", stage, warehouse.location)
-            steps[stage][1]()
+            log.info("%s: %s", stage, step.func.__name__)
+            step()

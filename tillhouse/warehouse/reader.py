@@ -32,6 +32,8 @@ class Reader:
     inputs, so it needs their grants too and rows are filtered before it groups them. If a
     ``catalog`` is given, it decides which objects exist and which layer they belong to; otherwise
     the layer is the first part of the name.
+
+    A reader looks up grants and policies once. Take a new one to see later changes.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class Reader:
         self.spark = grants.sparkSession
         self._tables, self._views = tables, views
         self._grants, self._policies, self._catalog = grants, policies, catalog
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """The visible rows of a table or view. Raises :class:`AccessDenied` without the grants."""
@@ -73,6 +76,11 @@ class Reader:
         return entry and entry.layer
 
     def _read(self, name: str, through: tuple[str, ...]) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self._open(name, through)
+        return self._opened[name]
+
+    def _open(self, name: str, through: tuple[str, ...]) -> DataFrame:
         exists = name in self._tables or name in self._views
         readable = self._scopes - {PROJECT_SCOPE}
         self._require(exists and PROJECT_SCOPE in self._scopes and self._layer(name) in readable, f"read {name}")

@@ -6,12 +6,13 @@ from collections.abc import Callable, Iterator, Mapping
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.sql_text import without_literals, without_variables
+from tillhouse.functions.sql_text import without_variables
 
 # Leaves of a parsed query that read no stored data.
 _CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "UnresolvedInlineTable", "UnresolvedTableValuedFunction"}
+_SIDE_EFFECTS = {"ScriptTransformation", "InsertIntoStatement", "InsertIntoDir"}
 # These call arbitrary JVM code, or hide a name from the parser.
-_ESCAPE_HATCHES = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
+_ESCAPE_HATCHES = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)`?\s*(?:\(|/\*|--)", re.IGNORECASE)
 
 
 class UnsupportedQuery(ValueError):
@@ -35,20 +36,21 @@ class Query:
     def __init__(self, spark: SparkSession, sql: str):
         self._spark = spark
         self._sql = without_variables(sql).rstrip("; \t\r\n")
-        if _ESCAPE_HATCHES.search(without_literals(self._sql)):
+        if _ESCAPE_HATCHES.search(self._sql):
             raise UnsupportedQuery("the query calls a function that could bypass the access rules")
         try:
             plan = spark._jsparkSession.sessionState().sqlParser().parseQuery(self._sql)
         except PySparkException as error:
             raise UnsupportedQuery(f"not a single query: {error}") from error
         self._places: dict[tuple[int, int], str] = {}
+        self._own_names: set[str] = set()
         for node in _nodes(plan):
             kind = node.nodeName()
             if kind == "UnresolvedRelation":
                 self._note_relation(node)
-            elif kind in {"ScriptTransformation", "InsertIntoStatement", "InsertIntoDir"} or (
-                node.children().isEmpty() and kind not in _CONSTANT_SOURCES
-            ):
+            elif kind == "UnresolvedWith":
+                self._own_names.update(named.alias().lower() for named in _items(node.innerChildren()))
+            elif kind in _SIDE_EFFECTS or (node.children().isEmpty() and kind not in _CONSTANT_SOURCES):
                 raise UnsupportedQuery(f"the query uses an unsupported clause: {kind}")
 
     def _note_relation(self, node) -> None:
@@ -77,9 +79,10 @@ class Query:
         names = self.object_names
         if not names:
             return self._spark.sql(self._sql)
-        short = [name.rpartition(".")[2] for name in names]
+        short = {name: name.rpartition(".")[2] for name in names}
+        taken = [*short.values(), *self._own_names]
         # Keeping a table's own name, where it is unambiguous, keeps `table.column` working.
-        alias = {n: f"`{s if short.count(s) == 1 else n.replace('.', '_')}`" for n, s in zip(names, short)}
+        alias = {name: f"`{short[name] if taken.count(short[name]) == 1 else name}`" for name in names}
         inputs = ", ".join(f"{alias[name]} AS (SELECT * FROM {{frame_{i}}})" for i, name in enumerate(names))
         body = self.renamed(alias.get).replace("{", "{{").replace("}", "}}")
         bound = {f"frame_{i}": frames[name] for i, name in enumerate(names)}

@@ -13,13 +13,13 @@ from tillhouse.operators.fact import to_fact
 from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.stored_table import NULL_PARTITION, Notes, StoredTable, partitions_in
-from tillhouse.warehouse.build import BUILT_AS
+from tillhouse.warehouse.build import BUILD_ID
 from tillhouse.warehouse.catalog import Warehouse
 
 
 def applied_corrections(warehouse: Warehouse) -> StoredTable:
     """The stamps of the corrections merged since the fact was last built. A rebuild starts afresh."""
-    return warehouse.state(f"applied_corrections_{warehouse.stored(FACT_SALES).notes().get(BUILT_AS, 0)}")
+    return warehouse.state(f"applied_corrections_{warehouse.stored(FACT_SALES).notes().get(BUILD_ID, 0)}")
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str | None]:
