@@ -119,7 +119,7 @@ _HELD = {
     "engineer": "*:JOB_USER core:READER staging:WRITER staging:READER",
     "loader": "*:JOB_USER staging:WRITER",
     "intern": "*:JOB_USER core:READER",
-    "dormant": "core:READER",
+    "dormant": "core:READER core:READER",
     "manager": "*:JOB_USER core:WRITER serving:READER",
     "dashboard": "*:JOB_USER core:READER serving:READER staging:READER",
     "misgranted": "*:JOB_USER *:READER core:JOB_USER core:reader",

@@ -15,6 +15,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="input sets to run every job on: 'awkward', 'empty' or folders of TEST_DATA_DIR, separated by commas",
     )
+    parser.addoption("--spark-conf", action="append", default=[], metavar="NAME=VALUE", help="an extra Spark setting")
 
 
 def pytest_generate_tests(metafunc):
@@ -23,8 +24,9 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    settings |= dict(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf"))
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session

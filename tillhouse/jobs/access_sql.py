@@ -4,7 +4,7 @@ from tillhouse.jobs._shared_sql import AUDITED, NEEDS, VALID_REQUESTS, outcome
 
 _MERGED = """SELECT principal, scope, role,
     CASE WHEN held.role IS NULL THEN 'added' WHEN wanted.role IS NULL THEN 'untouched' ELSE 'present' END AS status
-FROM layer_grants held FULL JOIN wanted USING (principal, scope, role)"""
+FROM (SELECT DISTINCT * FROM layer_grants) held FULL JOIN wanted USING (principal, scope, role)"""
 
 ACCESS_SETUP = f"""WITH wanted AS (
     SELECT principal, '*' AS scope, 'JOB_USER' AS role FROM service_accounts WHERE profile IN ('analyst', 'engineer')
@@ -44,7 +44,7 @@ reasons AS (
         WHEN NOT EXISTS (FROM audited a WHERE a.principal = g.principal AND outcome = 'allowed'
                          AND list_contains(layers, g.scope)) THEN 'never_used' END AS reason
     FROM layer_grants g WHERE role = 'READER')
-SELECT * FROM reasons WHERE reason IS NOT NULL"""
+SELECT DISTINCT * FROM reasons WHERE reason IS NOT NULL"""
 
 MISSING_GRANTS = f"""WITH RECURSIVE {AUDITED},
 sound AS (FROM audited WHERE expected = 'allowed' AND principal IS NOT NULL AND NOT is_broken AND NOT is_cyclic),

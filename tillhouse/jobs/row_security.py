@@ -1,23 +1,23 @@
 """Reading under grants and row policies, as one principal or as all of them."""
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs._shared import fact_rows, judged_changes, open_governed
-from tillhouse.model import ALLOWED, DENIED, FACT_SALES, FACT_SCHEMA, POLICY_KEY, SALES_SUMMARY, STAGED_SALES
+from tillhouse.model import ALLOWED, FACT_SALES, FACT_SCHEMA, POLICY_KEY, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators import policies, reports, row_security
 from tillhouse.operators.fact import price_sales
 from tillhouse.plans.groups import latest_changes
 from tillhouse.plans.scratch import scratch_folder
-from tillhouse.sources.inputs import empty_frame, literal_column, read_input, read_inputs
+from tillhouse.sources.inputs import empty_frame, read_input, read_inputs
 from tillhouse.warehouse import access
 from tillhouse.warehouse.build import SUMMARY_SQL
 from tillhouse.warehouse.extracts import Extracts
-from tillhouse.warehouse.reader import AccessDenied, Reader
+from tillhouse.warehouse.reader import AccessDenied, Reader, read_as_each
+from tillhouse.warehouse.statements import Query
 
 log = logging.getLogger(__name__)
 
@@ -36,30 +36,19 @@ CATEGORY_OVERVIEW = """
 """
 
 
-def _readers(spark: SparkSession, data_dir: str, principals: Sequence[str], catalog: DataFrame | None = None):
+def _readers(
+    spark: SparkSession, data_dir: str, principals: Sequence[str], catalog: DataFrame | None = None
+) -> list[Reader]:
     """Readers over the input tables themselves, so that nothing has to be stored first."""
     staged, held, row_policies = read_inputs(spark, data_dir, "staged_sales", "layer_grants", "row_policies")
     tables, views = {STAGED_SALES: staged, FACT_SALES: price_sales(staged)}, {SALES_SUMMARY: SUMMARY_SQL}
     return [Reader(name, tables, views, held, row_policies, catalog) for name in dict.fromkeys(principals)]
 
 
-def _as_each(readers: Sequence[Reader], read: Callable[[Reader], DataFrame]) -> DataFrame:
-    """Each reader's result with its ``principal`` and ``outcome``. A refused one gives one row of nulls."""
-    results = []
-    for reader in readers:
-        name = F.lit(reader.principal).alias("principal")
-        try:
-            results.append(read(reader).select(name, F.lit(ALLOWED).alias("outcome"), "*"))
-        except AccessDenied as refusal:
-            log.info("%s", refusal)
-            results.append(literal_column(reader.spark, "outcome", [DENIED]).select(name, "outcome"))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
-
-
-def _allowed_rows(results: DataFrame, like: DataFrame) -> DataFrame:
-    """The allowed rows of :func:`_as_each`, with the columns of ``like`` even if everyone was refused."""
-    allowed = results.where(F.col("outcome") == ALLOWED).drop("outcome")
-    return allowed.unionByName(like, allowMissingColumns=True)
+def _empty_objects(spark: SparkSession) -> dict[str, DataFrame]:
+    """The warehouse objects without rows, which give a refused read its columns."""
+    fact = empty_frame(spark, FACT_SCHEMA)
+    return {STAGED_SALES: empty_frame(spark, SALE_SCHEMA), FACT_SALES: fact, SALES_SUMMARY: reports.sales_summary(fact)}
 
 
 def rls_region_read(spark: SparkSession, data_dir: str, principal: str = "analyst") -> DataFrame:
@@ -81,16 +70,17 @@ def rls_default_deny(
     spark: SparkSession, data_dir: str, principals: Sequence[str] = ("intern", "dormant")
 ) -> DataFrame:
     """Count the fact as each principal: grants without a policy see nothing, a policy without grants is refused."""
-    counts = _as_each(_readers(spark, data_dir, principals), lambda reader: reports.row_count(reader.table(FACT_SALES)))
-    return counts if "row_count" in counts.columns else counts.withColumn("row_count", F.lit(None).cast("bigint"))
+    like = reports.row_count(empty_frame(spark, FACT_SCHEMA))
+    return read_as_each(_readers(spark, data_dir, principals), lambda r: reports.row_count(r.table(FACT_SALES)), like)
 
 
 def rls_serving_view(
     spark: SparkSession, data_dir: str, principals: Sequence[str] = ("analyst", "manager")
 ) -> DataFrame:
     """The summary view as each principal, with the fact's policies applied before rows are grouped."""
-    results = _as_each(_readers(spark, data_dir, principals), lambda reader: reader.table(SALES_SUMMARY))
-    return _allowed_rows(results, like=reports.sales_summary(empty_frame(spark, FACT_SCHEMA)))
+    like = _empty_objects(spark)[SALES_SUMMARY]
+    results = read_as_each(_readers(spark, data_dir, principals), lambda reader: reader.table(SALES_SUMMARY), like)
+    return results.where(F.col("outcome") == ALLOWED).drop("outcome")
 
 
 def governed_adhoc_query(
@@ -100,8 +90,10 @@ def governed_adhoc_query(
     principals: Sequence[str] = ("analyst", "manager", "dashboard", "engineer", "dormant"),
 ) -> DataFrame:
     """Run any SQL query as each principal, refusing it without the grants and filtering beneath every object."""
-    catalog = read_input(spark, data_dir, "catalog_objects")
-    return _as_each(_readers(spark, data_dir, principals, catalog), lambda reader: reader.sql(sql))
+    readers = _readers(spark, data_dir, principals, read_input(spark, data_dir, "catalog_objects"))
+    query, empty = Query(spark, sql), _empty_objects(spark)
+    like = query.run_on(empty) if set(query.object_names) <= set(empty) else None
+    return read_as_each(readers, lambda reader: reader.sql(sql), like)
 
 
 def governed_extract(

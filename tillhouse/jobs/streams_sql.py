@@ -26,7 +26,7 @@ FROM numbered GROUP BY principal, session_no"""
 STREAM_GRANT_MERGE = f"""WITH {VALID_REQUESTS}
 SELECT principal, scope, role, min(requested_at) AS granted_at
 FROM valid_requests ANTI JOIN layer_grants USING (principal, scope, role) GROUP BY principal, scope, role
-UNION ALL SELECT principal, scope, role, NULL FROM layer_grants"""
+UNION SELECT principal, scope, role, NULL FROM layer_grants"""
 
 STREAM_DENIAL_FOLLOWUPS = f"""WITH RECURSIVE {AUDITED}, {VALID_REQUESTS}
 SELECT grant_request_id, request_id, principal, scope, role, object_name, a.requested_at AS denied_at

@@ -31,8 +31,8 @@ _BLOCK_SIZE = 16
 
 # Spark calls these deterministic because they hold still during one query. Between queries they do not.
 _CLOCK_OR_SESSION = re.compile(
-    r"\b(?:current_(?:date|time|timestamp|timezone|user|catalog|database|schema)|session_user|localtimestamp)\b"
-    r"|\b(?:now|curdate|user|version|unix_timestamp)`?\s*\(\s*\)",
+    r"\b(?:current_(?:date|time|timestamp|timezone|user|catalog|database|schema)|session_user|user|localtimestamp)\b"
+    r"|\b(?:now|curdate|version|unix_timestamp)`?\s*\(\s*\)",
     re.IGNORECASE,
 )
 

@@ -82,12 +82,14 @@ class Journal:
     def __init__(self, folder: Folder):
         self._folder = folder
 
+    def latest_number(self) -> int:
+        """The number of the newest record, or 0."""
+        return max((int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")), default=0)
+
     def latest(self) -> tuple[int, dict | None]:
-        """The newest record and its number, or ``(0, None)``."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        """The newest record with its number, or ``(0, None)``."""
+        number = self.latest_number()
+        return number, json.loads(self._folder.read_text(f"{number:010d}.json")) if number else None
 
     def publish(self, number: int, record: dict) -> None:
         draft = f"{uuid.uuid4().hex}.draft"

@@ -101,8 +101,12 @@ class StoredTable:
             raise FileNotFoundError(f"no table is published at {self.location}")
         return version
 
+    def version_number(self) -> int:
+        """The number of the version in force, or 0 if nothing is published."""
+        return self._journal.latest_number()
+
     def exists(self) -> bool:
-        return self.version() is not None
+        return self.version_number() > 0
 
     def notes(self) -> Notes:
         version = self.version()

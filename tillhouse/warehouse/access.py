@@ -43,7 +43,7 @@ def add_grants(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     current, report = warehouse.grants(), warehouse.report("grant_changes")
     report.replace(grants.merge_grants(current, wanted))
     added = report.read().where(F.col("status") == "added").select(*GRANT_KEY)
-    warehouse.stored_grants.append(current.limit(0).unionByName(added, allowMissingColumns=True))
+    warehouse.stored_grants.replace(current.distinct().unionByName(added, allowMissingColumns=True))
     return report.read()
 
 

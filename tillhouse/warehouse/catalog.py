@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Sequence
 from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,8 @@ class Warehouse:
         self.spark = spark
         self.prefix = prefix
         self._has_layers = False
+        self._table_versions: dict[str, int] = {}
+        self._view_texts: dict[str, str] = {}
         self._root = Folder(spark, location).qualified()
         self.location = self._root.path
         self.stored_grants = StoredTable(spark, f"{self.location}/governance/layer_grants")
@@ -64,11 +67,7 @@ class Warehouse:
         if location is None:
             return cls(spark, scratch_folder(spark, "warehouse"), unique_prefix())
         warehouse = cls(spark, location, prefix)
-        for name in warehouse.table_names():
-            warehouse._register_table(name, warehouse.stored(name).published())
-        pending = warehouse.views()
-        while pending:
-            warehouse._register_view_and_inputs(next(iter(pending)), pending)
+        warehouse.refresh()
         return warehouse
 
     def create_layers(self) -> None:
@@ -78,10 +77,20 @@ class Warehouse:
         for layer in LAYERS:
             database, location = f"{self.prefix}{layer}", f"{self.location}/{layer}"
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {quote(location)}")
-            if self.spark.catalog.getDatabase(database).locationUri != location:
+            if unquote(self.spark.catalog.getDatabase(database).locationUri) != location:
                 raise ValueError(f"the database {database} is not at {location}; open this warehouse with a prefix")
         self._has_layers = True
 
+    def refresh(self) -> None:
+        """Register whatever is published but not yet in the catalog, as after a crash or another job's load."""
+        for name in self._object_names():
+            stored = self.stored(name)
+            if stored.version_number() > self._table_versions.get(name, 0):
+                self._register_table(name, stored.published())
+        pending = {name: sql for name, sql in self.views().items() if self._view_texts.get(name) != sql}
+        while pending:
+            self._register_view_and_inputs(next(iter(pending)), pending)
+
     def stored(self, name: str, layout: Layout | None = None) -> StoredTable:
         """The table ``layer.name`` for writing. The catalog follows each version it publishes."""
         return StoredTable(self.spark, self._folder(name).path, layout, partial(self._register_table, name))
@@ -105,11 +114,13 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A table or view as its owner sees it, without grants or policies."""
         self.create_layers()
+        self.refresh()
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
         """Run a query over ``layer.name`` objects as the owner."""
         self.create_layers()
+        self.refresh()
         return self.spark.sql(Query(self.spark, text).renamed(self.qualified))
 
     def reader(self, principal: str) -> Reader:
@@ -164,6 +175,7 @@ class Warehouse:
         self.create_layers()
         body = Query(self.spark, sql).renamed(self.qualified)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {body}")
+        self._view_texts[name] = sql
 
     def _register_view_and_inputs(self, name: str, pending: dict[str, str]) -> None:
         sql = pending.pop(name)
@@ -191,6 +203,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({layout}) AS SELECT {columns} FROM {external}"
         )
+        self._table_versions[name] = version.number
         # The version before stays registered for queries under way. Dropping an entry deletes no file.
         for old in self.spark.sql(f"SHOW TABLES IN {database} LIKE '_{table}_v*'").collect():
             number = re.fullmatch(rf"_{table}_v([0-9]+)_[0-9a-f]{{8}}", old.tableName)

@@ -4,16 +4,17 @@ This is governance for cooperating jobs, not a security boundary: whoever holds
 or the files can go around it. Give untrusted readers an extract instead.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import PROJECT_SCOPE, layer_of
+from tillhouse.model import ALLOWED, DENIED, PROJECT_SCOPE, layer_of
 from tillhouse.operators.grants import lets_read, lets_run_jobs
 from tillhouse.operators.policies import policies_on
 from tillhouse.operators.visibility import visible_rows
+from tillhouse.sources.inputs import literal_column
 from tillhouse.warehouse.statements import Query
 
 
@@ -58,12 +59,15 @@ class Reader:
     def sql(self, text: str) -> DataFrame:
         """Run a query over ``layer.name`` objects, each of which is read as :meth:`table` reads it."""
         self._require(PROJECT_SCOPE in self._scopes, "run queries")
-        return self._run(text, ())
+        query = Query(self.spark, text)
+        frames = {name: self.table(name) for name in query.object_names}
+        query.confirm_sources(frames)
+        return query.run_on(frames)
 
     @cached_property
     def _scopes(self) -> set[str]:
         held = self._grants.where((F.col("principal") == self.principal) & (lets_run_jobs() | lets_read()))
-        return {grant.scope for grant in held.select("scope").collect()}
+        return {grant.scope for grant in held.select("scope").distinct().collect()}
 
     def _require(self, permitted: bool, action: str) -> None:
         if not permitted:
@@ -87,9 +91,23 @@ class Reader:
         if name in through:
             raise CircularView(" reads ".join((*through, name)))
         if name in self._views:
-            return self._run(self._views[name], (*through, name))
+            view = Query(self.spark, self._views[name])
+            return view.run_on({source: self._read(source, (*through, name)) for source in view.object_names})
         return visible_rows(self._tables[name], policies_on(self._policies, name), self.principal)
 
-    def _run(self, text: str, through: tuple[str, ...]) -> DataFrame:
-        query = Query(self.spark, text)
-        return query.run_on({name: self._read(name, through) for name in query.object_names})
+
+def read_as_each(
+    readers: Sequence[Reader], read: Callable[[Reader], DataFrame], like: DataFrame | None = None
+) -> DataFrame:
+    """Each reader's result with its ``principal`` and ``outcome``. A refused reader gives one row of nulls.
+
+    ``like`` has the result's columns, so that they are there even if every reader is refused.
+    """
+    results = literal_column(readers[0].spark, "principal", []).withColumn("outcome", F.lit(DENIED))
+    for reader in readers:
+        try:
+            rows = read(reader).withColumns({"principal": F.lit(reader.principal), "outcome": F.lit(ALLOWED)})
+        except AccessDenied:
+            rows = literal_column(reader.spark, "principal", [reader.principal]).withColumn("outcome", F.lit(DENIED))
+        results = results.unionByName(rows, allowMissingColumns=True)
+    return results if like is None else results.unionByName(like.limit(0), allowMissingColumns=True)

@@ -7,9 +7,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_text import without_variables
+from tillhouse.sources.inputs import empty_frame
 
 # Leaves of a parsed query that read no stored data.
 _CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "UnresolvedInlineTable", "UnresolvedTableValuedFunction"}
+# The same after analysis, when the query's own common table expressions have become leaves too.
+_RESOLVED_CONSTANTS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 _SIDE_EFFECTS = {"ScriptTransformation", "InsertIntoStatement", "InsertIntoDir"}
 # These call arbitrary JVM code, or hide a name from the parser.
 _ESCAPE_HATCHES = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)`?\s*(?:\(|/\*|--)", re.IGNORECASE)
@@ -74,6 +77,16 @@ class Query:
             sql = sql[:start] + rename(name) + sql[stop:]
         return sql
 
+    def confirm_sources(self, frames: Mapping[str, DataFrame]) -> None:
+        """Make sure that the query reads nothing but the given frames, in any clause.
+
+        With empty stand-ins for them, the analysed plan must have no stored data left in it.
+        """
+        trial = self.run_on({name: empty_frame(self._spark, rows.schema) for name, rows in frames.items()})
+        for node in _nodes(trial._jdf.queryExecution().analyzed()):
+            if node.children().isEmpty() and node.nodeName() not in _RESOLVED_CONSTANTS:
+                raise UnsupportedQuery("the query reads a table in a clause where it cannot be governed")
+
     def run_on(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """Run the query with the given frames standing in for the objects it names."""
         names = self.object_names
