@@ -29,11 +29,18 @@ def test_one_query_gives_each_principal_its_own_rows(spark, tmp_path, capsys):
     assert main(["query", "SELECT count(*) FROM staging.sales", *where, "--as", "nora"]) == 1
     assert "nora may not read staging.sales" in capsys.readouterr().err
 
+    assert main(["grant", "nora", "READER", "staging", *where]) == 0
+    assert main(["policy", "staging.sales", *where, "--create", "paint", "category = 'Paint'", "--to", "nora"]) == 0
+    assert main(["query", "SELECT product FROM staging.sales", *where, "--as", "nora"]) == 0
+    shown = capsys.readouterr().out
+    assert "Primer" in shown and "Drill" not in shown
+
 
 def test_columns_under_other_names_load_by_position(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("no,day,area,kind,item,units,price,off,clerk" + RECORDS, encoding="utf-8")
     where = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", unique_prefix(), "--output", f"{tmp_path}/report"]
-    assert main(["run", *where, "--delivery", f"{tmp_path}/sales.csv", "--by-position", "--stages", "load", "build"]) == 0
+    delivery = ["--delivery", f"{tmp_path}/sales.csv", "--by-position"]
+    assert main(["run", *where, *delivery, "--stages", "load", "build"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [NORTH, SOUTH])
 
 

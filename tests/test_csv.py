@@ -26,7 +26,8 @@ def test_any_fields_survive_standard_quoting(spark):
     for _ in range(2000):
         record = ["".join(chance.choices(',,"" a\\é🌿\t', k=chance.randint(0, 5))) for _ in range(chance.randint(2, 5))]
         written = io.StringIO()
-        csv.writer(written, lineterminator="", quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(written, lineterminator="", quoting=quoting).writerow(record)
         records.append([value or None for value in record])
         lines.append(written.getvalue())
     assert fields_of(spark, lines) == records
@@ -54,7 +55,8 @@ def test_reordering_columns_changes_nothing(spark):
 
 
 def test_files_that_cannot_be_loaded_by_name_are_reported(spark):
-    assert_same_rows(delivery.unusable_files(frame(spark, LINES, model.LINE_SCHEMA)), [(4,), (7,), (8,), (9,), (10,), (11,)])
+    unusable = delivery.unusable_files(frame(spark, LINES, model.LINE_SCHEMA))
+    assert_same_rows(unusable, [(4,), (7,), (8,), (9,), (10,), (11,)])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):

@@ -63,7 +63,8 @@ def assert_heavy_hitters(found: list[tuple], counts: Counter) -> None:
     total, estimated = counts.total(), {row[:2]: row[2] for row in found}
     assert len(estimated) == len(found)
     assert {pair for pair, count in counts.items() if count > 0.005 * total} <= set(estimated)
-    assert all(counts[pair] >= 0.004 * total and abs(n - counts[pair]) <= 0.001 * total for pair, n in estimated.items())
+    for pair, estimate in estimated.items():
+        assert counts[pair] >= 0.004 * total and abs(estimate - counts[pair]) <= 0.001 * total
 
 
 def test_frequent_reads(spark, tables):
@@ -87,17 +88,20 @@ def test_sampled_report_is_within_its_standard_errors(spark, tables):
         f"SELECT region, count(*), coalesce(sum(total), 0), sum(total::DOUBLE ** 2) FROM ({FACT_ROWS}) GROUP BY ALL"
     ):
         sales, total = estimated.get(region, (0, 0))
-        errors.append(max(abs(sales - count) / (3 * sqrt(count)), float(abs(total - amount)) / (3 * sqrt(squares or 1))))
+        count_error = abs(sales - count) / (3 * sqrt(count))
+        errors.append(max(count_error, float(abs(total - amount)) / (3 * sqrt(squares or 1))))
     assert all(error <= 8 for error in errors)
     assert sum(error <= 4 for error in errors) >= 0.9 * len(errors)
 
 
 def test_forecast_covers_every_trained_region_and_beats_the_mean(spark, tables, tmp_path):
-    trained = dict(tables.rows(f"SELECT region, count(*) FROM staged_sales WHERE region NOTNULL AND {TRAINING} GROUP BY 1"))
+    regions = f"SELECT region, count(*) FROM staged_sales WHERE region IS NOT NULL AND {TRAINING} GROUP BY region"
+    trained = dict(tables.rows(regions))
     actual = Counter(tables.rows("SELECT region, sale_date FROM staged_sales"))
     rows = as_tuples(estimates.region_sales_forecast(spark, tables.dir, str(tmp_path)))
     days = [date(2024, 6, 3) + timedelta(days=offset) for offset in range(28)]
-    assert_same_rows([row[:3] for row in rows], [(region, day, actual[region, day]) for region in trained for day in days])
+    expected = [(region, day, actual[region, day]) for region in trained for day in days]
+    assert_same_rows([row[:3] for row in rows], expected)
     assert all(isfinite(row[3]) and row[3] >= 0 for row in rows)
     if sum(trained.values()) >= 1000:
         error = sqrt(np.mean([(sold - predicted) ** 2 for _, _, sold, predicted in rows]))
@@ -133,9 +137,9 @@ def test_categories_are_predicted_for_later_and_for_new_products(spark, tables):
 
 
 def test_unknown_words_get_the_common_category_and_an_empty_model_none(spark):
-    sales = frame(
-        spark, [("Red Saw", "Tools"), ("Big Saw", "Tools"), ("Red Rose", "Garden")], "product string, category string"
-    )
+    stated = [("Red Saw", "Tools", True, 1), ("Big Saw", "Tools", True, 1), ("Red Rose", "Garden", True, 9)]
+    later = [("White Rose", "Paint", False, 99), ("Pink Rose", "Paint", None, 99)]
+    sales = frame(spark, stated + later, "product string, category string, is_training boolean, count bigint")
     products = frame(spark, [("white ROSE",), ("???",), ("",)], "product string")
     expected = [("white ROSE", "Garden"), ("???", "Tools"), ("", "Tools")]
     assert_same_rows(categories.predict(products, categories.train(sales)), expected)
@@ -144,7 +148,8 @@ def test_unknown_words_get_the_common_category_and_an_empty_model_none(spark):
 
 def test_segments_are_tight_and_settled(spark, tables):
     rows = as_tuples(estimates.seller_segments(spark, tables.dir))
-    habits = ", ".join(f"count(*) FILTER ({habit}) / count(*)" for habit in ("quantity >= 10", "discount_pct > 0", "quantity < 0"))
+    conditions = ("quantity >= 10", "discount_pct > 0", "quantity < 0")
+    habits = ", ".join(f"count(*) FILTER ({condition}) / count(*)" for condition in conditions)
     expected = tables.rows(f"SELECT seller, {habits} FROM staged_sales WHERE seller IS NOT NULL GROUP BY seller")
     assert_same_rows([row[:4] for row in rows], expected)
     if rows:
@@ -164,7 +169,8 @@ def test_a_night_sweep_stands_out_but_a_nightly_routine_does_not(spark):
     reads += [(at("03-25 02:00"), "reader3", name) for name, *_ in CATALOG] + [(at("03-02 10:00"), None, None)]
     log = frame(spark, [(number, *read, None) for number, read in enumerate(reads)] * 2, model.READ_SCHEMA)
     held = [("*", "JOB_USER"), ("core", "READER"), ("serving", "READER")]
-    grants = frame(spark, [(name, *g) for name in {read[1] for read in reads} - {None} for g in held], model.GRANT_SCHEMA)
+    principals = {read[1] for read in reads} - {None}
+    grants = frame(spark, [(name, *grant) for name in principals for grant in held], model.GRANT_SCHEMA)
     rules = AccessRules(grants, frame(spark, CATALOG, model.OBJECT_SCHEMA))
 
     first, *others = anomalies.score_days(anomalies.daily_activity(log, rules)).orderBy(F.desc("score")).collect()

@@ -105,9 +105,11 @@ def test_access_probes(spark, tables, truth):
     expected = []
     for name, profile, _ in tables.rows(MANAGED):
         staged = len(truth.visible(name, STAGED_SALES)) if truth.may_read(name, "staging") else None
-        served = len(truth.report(truth.visible(name), *SUMMARY_KEY)) if truth.may_read(name, "core", "serving") else None
+        groups = truth.report(truth.visible(name), *SUMMARY_KEY)
+        served = len(groups) if truth.may_read(name, "core", "serving") else None
         for target, count, meant_for in ((STAGED_SALES, staged, "engineer"), (SALES_SUMMARY, served, "analyst")):
-            intended, outcome = "allowed" if profile == meant_for else "denied", "denied" if count is None else "allowed"
+            intended = "allowed" if profile == meant_for else "denied"
+            outcome = "denied" if count is None else "allowed"
             expected.append((name, target, intended, outcome, intended == outcome, count))
     assert_same_rows(access.access_validation(spark, tables.dir), expected)
 

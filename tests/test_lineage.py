@@ -59,4 +59,5 @@ def test_walks_agree_with_a_plain_search(spark, objects):
 
     catalog = frame(spark, objects, OBJECT_SCHEMA)
     assert_same_rows(lineage.object_needs(catalog), [needs(name) for name in layers])
-    assert_same_rows(lineage.reachable_inputs(catalog), [(name, *step) for name in layers for step in distances(name).items()])
+    paths = [(name, *step) for name in layers for step in distances(name).items()]
+    assert_same_rows(lineage.reachable_inputs(catalog), paths)

@@ -70,7 +70,7 @@ def test_more_predicates_than_one_scan_takes_give_the_same_rows(spark, configure
 
 
 def test_a_policy_with_very_many_grantees_is_spread_over_rows_and_replaced_whole(spark):
-    engineers = spark.range(1000).selectExpr("CAST(id AS STRING) AS principal", "'engineer' AS profile", "'' AS home_region")
+    engineers = frame(spark, [(f"e{n}", None, "engineer", None) for n in range(1000)], model.ACCOUNT_SCHEMA)
     spread = policies.profile_policies(engineers, grantees_per_row=100)
     assert spread.agg(F.max(F.size("grantees"))).first()[0] < 200
     assert_same_rows(policies.by_grantee(spread).select("principal"), engineers.select("principal"))

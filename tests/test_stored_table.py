@@ -1,6 +1,5 @@
 """Stored tables change whole or not at all, and keep their layout."""
 
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -30,7 +29,7 @@ def table(spark, tmp_path, sales):
 def one_huge_day(spark):
     """A third of the rows fall on the first of ten days."""
     return spark.range(0, 300_000, numPartitions=8).select(
-        F.date_add(F.lit(date(2024, 1, 1)), F.expr("CAST(IF(id % 3 = 0, 0, 1 + id DIV 3 % 9) AS INT)")).alias("sale_date"),
+        F.expr("DATE '2024-01-01' + CAST(IF(id % 3 = 0, 0, 1 + id DIV 3 % 9) AS INT)").alias("sale_date"),
         (F.col("id") % 5).cast("string").alias("region"),
         F.xxhash64("id").alias("sale_id"),
     )
@@ -63,7 +62,8 @@ def test_replacing_leaves_no_earlier_row_but_spares_earlier_snapshots(table, sal
 
 @pytest.mark.parametrize("write", [StoredTable.replace, StoredTable.append])
 def test_a_failed_write_changes_nothing(table, write):
-    failing = table.read().withColumn("seller", F.when(F.col("sale_id") == 12, F.raise_error("disk full")).otherwise("x"))
+    fault = F.when(F.col("sale_id") == 12, F.raise_error("disk full")).otherwise(F.col("seller"))
+    failing = table.read().withColumn("seller", fault)
     with pytest.raises(Exception, match="disk full"):
         write(table, failing, shuffle=False)
     assert table.published().number == 1

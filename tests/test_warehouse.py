@@ -144,6 +144,34 @@ def test_a_refreshed_summary_equals_a_full_recomputation(spark, built, sales):
     changes = frame(spark, made_up.CORRECTIONS, model.CORRECTION_SCHEMA)
     summary, winners = built.state("summary"), corrections.Winners(changes)
     summary.replace(reports.summary_state(price_sales(sales)))
-    upkeep.refresh_summary(summary, corrections.summary_deltas(*map(price_sales, (winners.added(), winners.removed(sales)))))
+    deltas = corrections.summary_deltas(price_sales(winners.added()), price_sales(winners.removed(sales)))
+    upkeep.refresh_summary(summary, deltas)
     upkeep.merge_corrections(built, changes)
     assert_same_rows(reports.with_avg_ticket(summary.read()), built.table(SALES_SUMMARY))
+
+
+def test_an_owner_grants_and_restricts_one_principal(built):
+    count = f"SELECT count(*) FROM {FACT_SALES}"
+    assert built.reader("kim").probe(count)[0] == "denied"
+    assert access.grant(built, "kim", "*", "JOB_USER") == "added"
+    assert [access.grant(built, "kim", "core", "READER") for _ in range(2)] == ["added", "present"]
+    for predicate in ("TRUE", "region = 'Even'"):
+        access.create_policy(built, FACT_SALES, "kims_rows", ["kim"], predicate)
+
+    kim = built.reader("kim")
+    assert as_tuples(kim.sql(count)) == [(2,)]
+    assert [kim.probe(sql)[0] for sql in (count, f"{count} WHERE territory = 1")] == ["allowed", "error"]
+
+
+def test_invalid_grants_and_policies_are_not_registered(built):
+    with pytest.raises(access.InvalidRule):
+        access.grant(built, "kim", "*", "READER")
+    for table, predicate in ((SALES_SUMMARY, "TRUE"), (FACT_SALES, "rand() < 0.5")):
+        with pytest.raises(access.InvalidRule):
+            access.create_policy(built, table, "refused", ["kim"], predicate)
+    assert not built.stored_grants.exists() and not built.stored_policies.exists()
+
+
+def test_the_warehouse_lists_its_objects_and_their_inputs(built):
+    tables = [(STAGED_SALES, "staging", "table", ()), (FACT_SALES, "core", "table", ())]
+    assert_same_rows(built.objects(), [*tables, (SALES_SUMMARY, "serving", "view", (FACT_SALES,))])

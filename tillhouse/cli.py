@@ -1,4 +1,4 @@
-"""The command line: run the project, query a warehouse as a principal, or run a single job."""
+"""The command line: run the project, manage access, query as a principal, or run a single job."""
 
 import argparse
 import inspect
@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import access, deliveries, estimates, policies, reports, row_security, streams
 from tillhouse.jobs import warehouse as warehouse_jobs
-from tillhouse.model import ACCOUNT_SCHEMA
+from tillhouse.model import ACCOUNT_SCHEMA, JOB_USER, PROJECT_SCOPE, READER, WRITER
+from tillhouse.operators.policies import list_policies
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv, read_lines
 from tillhouse.warehouse import build
+from tillhouse.warehouse.access import InvalidRule, create_policy, grant
 from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.project import STAGES, MissingInput, run_project
 from tillhouse.warehouse.reader import AccessDenied
 from tillhouse.warehouse.statements import UnsupportedQuery
 
 JOB_MODULES = (warehouse_jobs, deliveries, reports, access, policies, row_security, streams, estimates)
+_REFUSALS = (AccessDenied, UnsupportedQuery, InvalidRule, MissingInput, build.LoadRejected, FileNotFoundError)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -54,6 +57,19 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return (warehouse if options.principal is None else warehouse.reader(options.principal)).sql(options.sql)
 
 
+def _grant(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse.open(spark, options.warehouse, options.prefix)
+    print(grant(warehouse, options.principal, options.scope, options.role))
+
+
+def _policy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse.open(spark, options.warehouse, options.prefix)
+    if options.create:
+        policy_id, predicate = options.create
+        create_policy(warehouse, options.table, policy_id, options.grantees, predicate)
+    return list_policies(warehouse.policies(), options.table)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.name]
     stores = "location" in inspect.signature(job).parameters
@@ -85,6 +101,18 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--as", dest="principal", help="apply this principal's grants and row policies")
     query.set_defaults(action=_query)
 
+    granting = commands.add_parser("grant", parents=[located], help="give a principal a role")
+    granting.add_argument("principal")
+    granting.add_argument("role", choices=(JOB_USER, READER, WRITER))
+    granting.add_argument("scope", nargs="?", default=PROJECT_SCOPE, help="the layer, for READER and WRITER")
+    granting.set_defaults(action=_grant)
+
+    policy = commands.add_parser("policy", parents=[located], help="list a table's row policies, or create one first")
+    policy.add_argument("table")
+    policy.add_argument("--create", nargs=2, metavar=("NAME", "PREDICATE"), help="create or replace this policy")
+    policy.add_argument("--to", dest="grantees", nargs="+", default=[], metavar="PRINCIPAL", help="its grantees")
+    policy.set_defaults(action=_policy)
+
     job = commands.add_parser("job", parents=[common], help="run one job on a folder of input tables")
     job.add_argument("name", choices=all_jobs(), metavar="NAME")
     job.add_argument("--data", required=True, metavar="FOLDER", help="the folder of input tables")
@@ -107,7 +135,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = options.action(build_session(options.local), options)
-    except (AccessDenied, UnsupportedQuery, MissingInput, build.LoadRejected, FileNotFoundError) as refusal:
+    except _REFUSALS as refusal:
         print(f"tillhouse: {refusal}", file=sys.stderr)
         return 1
     if result is not None and options.output:

@@ -48,7 +48,7 @@ def net_total(quantity: Column, unit_price: Column, discount_pct: Column) -> Col
 def mean_sql(amount: str, count: str) -> str:
     """SQL for ``amount / count`` rounded once to cents, null if the count is 0.
 
-    ``round(avg(x), 2)`` rounds twice and is a cent off for some large groups, so this divides
+    The double rounding in ``round(avg(x), 2)`` is a cent off for some large groups, so this divides
     whole numbers instead.
     """
     half = f"IF({amount} < 0, -{count}, {count})"

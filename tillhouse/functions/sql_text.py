@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 # Applied in this order. Spark would expand ``${name}`` from its settings even inside quotes.
 _ESCAPES = (("\\", "\\\\"), ("'", "''"), ("${", "$\\{"))
 _LITERAL_OR_COMMENT = re.compile(
-    r"""(`[^`]*`)|\b[rR](?:'[^']*'|"[^"]*")|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--(?:\\\n|[^\r\n])*|/\*.*?\*/""", re.DOTALL
+    r"""
+      (`[^`]*`)                              # a quoted name, which is kept
+    | \b[rR] (?: '[^']*' | "[^"]*" )         # a raw string
+    | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*"  # a string
+    | --(?:\\\n|[^\r\n])* | /\*.*?\*/        # a comment
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 
 

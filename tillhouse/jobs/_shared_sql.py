@@ -81,7 +81,8 @@ VALID_REQUESTS = """valid_requests AS (
         OR scope IN ('staging', 'core', 'serving') AND role IN ('READER', 'WRITER')))"""
 
 NEEDS = """steps AS (
-    SELECT DISTINCT * FROM (SELECT object_name, unnest(depends_on) AS input_name FROM catalog_objects WHERE kind = 'view')
+    SELECT DISTINCT *
+    FROM (SELECT object_name, unnest(depends_on) AS input_name FROM catalog_objects WHERE kind = 'view')
     WHERE input_name IS NOT NULL),
 reached AS (
     FROM steps

@@ -20,8 +20,10 @@ ACCESS_MATRIX = """WITH cells AS (
 roles AS (
     SELECT c.*,
         coalesce((SELECT max(role) FROM layer_grants g
-                  WHERE g.principal = c.principal AND scope = layer AND role IN ('READER', 'WRITER')), 'NONE') AS layer_role,
-        EXISTS (FROM layer_grants g WHERE g.principal = c.principal AND scope = '*' AND role = 'JOB_USER') AS can_run_jobs
+                  WHERE g.principal = c.principal AND scope = layer AND role IN ('READER', 'WRITER')),
+                 'NONE') AS layer_role,
+        EXISTS (FROM layer_grants g WHERE g.principal = c.principal AND scope = '*'
+                AND role = 'JOB_USER') AS can_run_jobs
     FROM cells c)
 SELECT *, can_run_jobs AND layer_role <> 'NONE' AS can_read, can_run_jobs AND layer_role = 'WRITER' AS can_write
 FROM roles"""
@@ -33,7 +35,8 @@ ACCESS_AUDIT_AS_OF = f"""WITH RECURSIVE {NEEDS}, {VALID_REQUESTS},
 dated AS (
     SELECT *, TIMESTAMPTZ '-infinity' AS granted_at FROM layer_grants
     UNION ALL SELECT principal, scope, role, requested_at FROM valid_requests)
-SELECT request_id, {outcome("dated", "g.granted_at <= r.requested_at")} AS outcome_then, {outcome("dated")} AS outcome_now
+SELECT request_id, {outcome("dated", "g.granted_at <= r.requested_at")} AS outcome_then,
+    {outcome("dated")} AS outcome_now
 FROM (SELECT DISTINCT * FROM read_requests) r LEFT JOIN needs n ON n.object_name = r.object_name"""
 
 UNUSED_GRANTS = f"""WITH RECURSIVE {AUDITED},
@@ -57,13 +60,15 @@ FROM wanted ANTI JOIN held USING (principal, scope, role) GROUP BY principal, sc
 
 VIEW_LINEAGE = f"""WITH RECURSIVE {NEEDS},
 waves AS (
-    SELECT object_name, list(input_name) AS newest, list(input_name) AS seen, 1 AS distance FROM steps GROUP BY object_name
+    SELECT object_name, list(input_name) AS newest, list(input_name) AS seen, 1 AS distance
+    FROM steps GROUP BY object_name
     UNION ALL
     SELECT w.object_name, list(DISTINCT s.input_name), w.seen || list(DISTINCT s.input_name), w.distance + 1
     FROM (SELECT *, unnest(newest) AS name FROM waves) w JOIN steps s ON s.object_name = w.name
     WHERE NOT list_contains(w.seen, s.input_name) GROUP BY w.object_name, w.seen, w.distance)
 SELECT w.object_name AS view_name, input_name, distance, coalesce(kind, 'missing') AS input_kind, layer AS input_layer
-FROM (SELECT *, unnest(newest) AS input_name FROM waves) w LEFT JOIN catalog_objects c ON c.object_name = w.input_name"""
+FROM (SELECT *, unnest(newest) AS input_name FROM waves) w
+LEFT JOIN catalog_objects c ON c.object_name = w.input_name"""
 
 VIEW_BUILD_ORDER = f"""WITH RECURSIVE {NEEDS},
 chains AS (

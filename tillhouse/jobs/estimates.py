@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.jobs._shared import access_rules, fact_rows
 from tillhouse.learning import anomalies, categories, discounts, forecast, roles, segments
@@ -58,15 +57,12 @@ def category_prediction(
 
     The model is stored for later deliveries, and scored on the later sales in the report ``category_accuracy``.
     """
-    sales, warehouse = read_input(spark, data_dir, "staged_sales"), Warehouse.open(spark, location)
-    earlier, later = sales.where(F.col("sale_date") < train_before), sales.where(F.col("sale_date") >= train_before)
+    labels = categories.count_labels(read_input(spark, data_dir, "staged_sales"), train_before)
+    warehouse = Warehouse.open(spark, location)
     model = warehouse.state("category_model")
-    model.replace(categories.train(earlier))
-
-    products = sales.dropna(subset=["product"]).groupBy("product")
-    gaps = products.agg(F.count_if(F.col("category").isNull()).alias("missing_rows"))
-    predicted = checkpoint(categories.predict(gaps, model.read()))
-    warehouse.report("category_accuracy").replace(categories.accuracy(predicted, later, earlier))
+    model.replace(categories.train(labels))
+    predicted = checkpoint(categories.predict(categories.products_with_gaps(labels), model.read()))
+    warehouse.report("category_accuracy").replace(categories.accuracy(predicted, labels))
     return predicted
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.jobs._shared import fact_rows
 from tillhouse.model import FACT_SALES
 from tillhouse.operators import quality, reports
-from tillhouse.operators.fact import price_sales
 from tillhouse.sources.inputs import read_input
 from tillhouse.warehouse import build
 from tillhouse.warehouse.catalog import Warehouse

@@ -58,7 +58,8 @@ STAGING_PROFILE = " UNION ALL ".join(
     ]
 )
 
-REPEATED_SALE_IDS = f"""WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY {SALE}) AS copy_no FROM staged_sales)
+REPEATED_SALE_IDS = f"""WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY {SALE}) AS copy_no FROM staged_sales)
 SELECT sale_id, count(*) AS num_rows, count(*) FILTER (copy_no = 1) AS num_versions,
     coalesce(sum(total) FILTER (copy_no > 1), 0)::DECIMAL(28, 2) AS copied_amount
 FROM {priced("numbered")} WHERE sale_id IS NOT NULL GROUP BY sale_id HAVING count(*) > 1"""

@@ -133,7 +133,8 @@ def policy_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that each reader would gain and lose if the pending policy changes were applied."""
     held, before = read_inputs(spark, data_dir, "layer_grants", "row_policies")
     pending = latest_changes(policies.accepted_changes(judged_changes(spark, data_dir)), POLICY_KEY)
-    return row_security.change_impact(fact_rows(spark, data_dir), held, before, policies.upsert_policies(before, pending))
+    after = policies.upsert_policies(before, pending)
+    return row_security.change_impact(fact_rows(spark, data_dir), held, before, after)
 
 
 def policy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,16 @@
 """What the streaming jobs hold once all their input has arrived, in DuckDB SQL."""
 
-from tillhouse.jobs._shared_sql import AUDITED, CORRECTED_FACT, DELIVERY, FACT, SALE, TOTALS, VALID_REQUESTS, priced, summary_of
+from tillhouse.jobs._shared_sql import (
+    AUDITED,
+    CORRECTED_FACT,
+    DELIVERY,
+    FACT,
+    SALE,
+    TOTALS,
+    VALID_REQUESTS,
+    priced,
+    summary_of,
+)
 
 STREAM_CSV_INGEST = f"""WITH {DELIVERY}
 SELECT sale_date, region, {TOTALS} FROM {priced("good_records")} GROUP BY sale_date, region"""
@@ -15,10 +25,12 @@ SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start, outcome, count(
 FROM audited GROUP BY hour_start, outcome"""
 
 STREAM_REQUEST_SESSIONS = """WITH gaps AS (
-    SELECT *, epoch_us(requested_at) - epoch_us(lag(requested_at) OVER (PARTITION BY principal ORDER BY requested_at)) AS gap
+    SELECT *, epoch_us(requested_at)
+        - epoch_us(lag(requested_at) OVER (PARTITION BY principal ORDER BY requested_at)) AS gap
     FROM (SELECT DISTINCT * FROM read_requests WHERE principal IS NOT NULL)),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30 * 60e6) OVER (PARTITION BY principal ORDER BY requested_at) AS session_no FROM gaps)
+    SELECT *, count(*) FILTER (gap > 30 * 60e6) OVER (PARTITION BY principal ORDER BY requested_at) AS session_no
+    FROM gaps)
 SELECT principal, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS num_requests,
     count(DISTINCT object_name) AS num_objects
 FROM numbered GROUP BY principal, session_no"""

@@ -162,7 +162,7 @@ def summary_incremental_refresh(spark: SparkSession, data_dir: str, location: st
     summary.replace(reports.summary_state(price_sales(staged)))
     winners = corrections.Winners(changes)
     deltas = corrections.summary_deltas(price_sales(winners.added()), price_sales(winners.removed(staged)))
-    return reports.with_avg_ticket(upkeep.refresh_summary(summary, deltas)).where(F.col("status").isNotNull())
+    return reports.with_avg_ticket(upkeep.refresh_summary(summary, deltas))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

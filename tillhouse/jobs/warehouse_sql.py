@@ -34,7 +34,8 @@ UNION ALL SELECT 'serving.sales_summary', count(*), sum(total_sold)::DECIMAL(28,
 UNION ALL SELECT 'layer_grants', count(*), NULL FROM layer_grants
 UNION ALL SELECT 'row_policies', count(*), NULL FROM row_policies"""
 
-ROW_COUNTS = """SELECT unnest(['staging.sales', 'core.fact_sales']) AS object_name, count(*) AS row_count FROM staged_sales
+ROW_COUNTS = """SELECT unnest(['staging.sales', 'core.fact_sales']) AS object_name, count(*) AS row_count
+FROM staged_sales
 UNION ALL SELECT 'serving.sales_summary', count(*) FROM (SELECT DISTINCT region, category, seller FROM staged_sales)"""
 
 PARTITIONED_CLUSTERED_WRITE = """SELECT sale_date, region, count(*) AS num_rows, sum(quantity)::BIGINT AS total_quantity

@@ -5,6 +5,8 @@ votes with the smoothed log of the products that carry it in a category, as in n
 category with the highest sum wins.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,29 @@ def _words(product: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(product), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
-def train(sales: DataFrame) -> DataFrame:
-    """Fit the model on the sales that have a product and a category.
+def count_labels(sales: DataFrame, train_before: date) -> DataFrame:
+    """Count the sales per product, category and ``is_training``, which is null for undated sales.
+
+    This is the only scan of the sales; training, prediction and scoring all work on the counts.
+    """
+    is_training = (F.col("sale_date") < train_before).alias("is_training")
+    return checkpoint(sales.dropna(subset=["product"]).groupBy("product", "category", is_training).count())
+
+
+def products_with_gaps(labels: DataFrame) -> DataFrame:
+    """Each product with its ``missing_rows``, the sales that state no category."""
+    gaps = F.sum(F.when(F.col("category").isNull(), F.col("count")).otherwise(0))
+    return labels.groupBy("product").agg(gaps.alias("missing_rows"))
+
+
+def train(labels: DataFrame) -> DataFrame:
+    """Fit the model on the training part of :func:`count_labels`.
 
     A product counts once, under the category that most of its sales state, so neither a best seller
     nor a mislabelled sale sways the words.
     """
-    stated = sales.dropna(subset=["product", "category"]).groupBy("product", "category").count()
-    products = checkpoint(first_rows(stated, ["product"], [F.desc("count"), F.asc("category")]))
+    stated = labels.where(F.col("is_training") & F.col("category").isNotNull())
+    products = first_rows(stated, ["product"], [F.desc("count"), F.asc("category")])
     votes = (
         products.select(F.explode(_words("product")).alias("word"), "category")
         .groupBy("word", "category")
@@ -50,11 +67,11 @@ def predict(products: DataFrame, model: DataFrame) -> DataFrame:
     return products.join(best.select("product", F.col("category").alias("predicted_category")), "product", "left")
 
 
-def accuracy(predictions: DataFrame, held_out: DataFrame, training: DataFrame) -> DataFrame:
+def accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """One row with the share of held-out sales predicted right, overall and for products new since training."""
-    stated = held_out.dropna(subset=["product", "category"]).groupBy("product", "category").count()
-    trained = training.dropna(subset=["category"]).select("product", F.lit(True).alias("is_trained")).distinct()
-    scored = stated.join(predictions, "product").join(trained, "product", "left")
+    stated = labels.where(F.col("category").isNotNull())
+    trained = stated.where("is_training").select("product", F.lit(True).alias("is_trained")).distinct()
+    scored = stated.where(~F.col("is_training")).join(predictions, "product").join(trained, "product", "left")
     hits = F.when(F.col("category") == F.col("predicted_category"), F.col("count")).otherwise(0)
     is_new = F.col("is_trained").isNull()
     return scored.agg(

@@ -46,7 +46,7 @@ class AccessRules:
 
 def audit_reads(reads: DataFrame, rules: AccessRules) -> DataFrame:
     """Each logged read once, with its outcome and whether that ``matches`` the expected one."""
-    judged = rules.judge(reads.select("request_id", "principal", "object_name", "expected").distinct())
+    judged = rules.judge(reads.select("request_id", "principal", "object_name", "expected")).distinct()
     return judged.withColumn("matches", F.col("outcome") == F.col("expected"))
 
 
@@ -66,8 +66,7 @@ def audit_reads_as_of(reads: DataFrame, grants: DataFrame, requests: DataFrame,
     """
     dated = merge_dated_grants(grants, requests).where(lets_run_jobs() | lets_read())
     history = dated.groupBy("principal").agg(F.collect_list(F.struct("scope", "granted_at")).alias("held"))
-    once = reads.select("request_id", "requested_at", "principal", "object_name").distinct()
-    known = lookup(lookup(once, object_needs(catalog), ["object_name"]), history, ["principal"])
+    known = lookup(lookup(reads, object_needs(catalog), ["object_name"]), history, ["principal"])
 
     def outcome_under(held: Column) -> Column:
         return _outcome(F.array_contains(held["scope"], PROJECT_SCOPE), F.array_remove(held["scope"], PROJECT_SCOPE))
@@ -75,7 +74,7 @@ def audit_reads_as_of(reads: DataFrame, grants: DataFrame, requests: DataFrame,
     held_then = F.filter("held", lambda grant: grant.granted_at.isNull() | (grant.granted_at <= F.col("requested_at")))
     return known.select(
         "request_id", outcome_under(held_then).alias("outcome_then"), outcome_under(F.col("held")).alias("outcome_now")
-    )
+    ).distinct()
 
 
 def used_layers(reads: DataFrame, rules: AccessRules) -> DataFrame:
@@ -136,7 +135,8 @@ def denial_followups(denials: DataFrame, requests: DataFrame, within: timedelta
     denied = denials.select(
         "request_id", "principal", "object_name", F.col("requested_at").alias("denied_at"), slot.alias("slot")
     )
-    asked = requests.select("grant_request_id", "requested_at", *GRANT_KEY, F.explode(F.array(slot, slot - 1)).alias("slot"))
+    slots = F.explode(F.array(slot, slot - 1)).alias("slot")
+    asked = requests.select("grant_request_id", "requested_at", *GRANT_KEY, slots)
     delay = F.unix_micros("requested_at") - F.unix_micros("denied_at")
     return (
         lookup(denied, asked, ["principal", "slot"], "inner")

@@ -102,16 +102,11 @@ def readers_of(grants: DataFrame, *layers: str) -> DataFrame:
 def access_matrix(accounts: DataFrame, grants: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
     """The effective rights of every known principal on every layer, also where it has none."""
 
-    def holds(role: str, layer: str) -> Column:
-        return F.count_if((F.col("role") == role) & (F.col("scope") == layer)) > 0
-
-    roles = [
-        F.struct(
-            F.lit(layer).alias("layer"),
-            F.when(holds(WRITER, layer), WRITER).when(holds(READER, layer), READER).otherwise("NONE").alias("layer_role"),
-        )
-        for layer in layers
-    ]
+    def role_on(layer: str) -> Column:
+        writes, reads = (F.bool_or((F.col("role") == role) & (F.col("scope") == layer)) for role in (WRITER, READER))
+        return F.when(writes, WRITER).when(reads, READER).otherwise("NONE")
+
+    roles = [F.struct(F.lit(layer).alias("layer"), role_on(layer).alias("layer_role")) for layer in layers]
     can_run, role = F.col("can_run_jobs"), F.col("layer_role")
     return (
         grants.unionByName(accounts.select("principal"), allowMissingColumns=True)

@@ -49,6 +49,8 @@ def object_needs(catalog: DataFrame) -> DataFrame:
     )
     is_open, is_missing = F.bool_or(_is_open()), F.bool_or(~_is_open() & F.col("layer").isNull())
     status = F.when(is_missing, MISSING_INPUT).when(is_open, CYCLE).otherwise(OK)
+    # The step at which an object closed or, while it is open, at which it last met something new.
+    last_news = F.when(is_open, F.max(F.when(~_is_open(), F.col("nearest")))).otherwise(F.max("farthest"))
     for span in _doubling_spans():
         walk = checkpoint(_double(walk))
         if span < _USUAL_DEPTH:
@@ -58,12 +60,12 @@ def object_needs(catalog: DataFrame) -> DataFrame:
                 F.sort_array(F.collect_set("layer")).alias("layers"),
                 status.alias("status"),
                 F.when(status == OK, F.max("farthest")).alias("build_level"),
-                F.when(is_open, F.max(F.when(~_is_open(), F.col("nearest")))).otherwise(F.max("farthest")).alias("edge"),
+                last_news.alias("last_news"),
             )
         )
-        # If the last step brought no finding and closed no object, all open paths circle forever.
-        if needs.where(F.col("edge") == span - 1).isEmpty():
-            return needs.drop("edge")
+        # If the last step brought news to no object, no later one will: all open paths circle forever.
+        if needs.where(F.col("last_news") == span - 1).isEmpty():
+            return needs.drop("last_news")
 
 
 def _is_open() -> Column:
@@ -128,7 +130,8 @@ def table_impact(catalog: DataFrame, reads: DataFrame) -> DataFrame:
     itself = tables.withColumn("object_name", F.col("table_name"))
     beneath = Lookup(itself.union(lookup(reached, tables, ["table_name"], "left_semi")))
 
-    usage = reads.select("request_id", "object_name", "principal").distinct().groupBy("object_name", "principal").count()
+    once = reads.select("request_id", "object_name", "principal").distinct()
+    usage = once.groupBy("object_name", "principal").count()
     is_view = (F.col("object_name") != F.col("table_name")).alias("is_view")
     return (
         beneath.join(usage, ["object_name"], "inner")

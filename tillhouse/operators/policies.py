@@ -97,11 +97,11 @@ def profile_policies(accounts: DataFrame, table: str = FACT_SALES, grantees_per_
     share of the list, so that no task has to hold a whole profile's accounts.
     """
     is_engineer = F.col("profile") == ENGINEER
-    region = F.col("home_region")
+    region = F.when(~is_engineer, F.col("home_region"))
     members = accounts.where(is_engineer | ((F.col("profile") == ANALYST) & region.isNotNull())).select(
         "principal",
-        F.when(is_engineer, "all_rows").otherwise(F.concat(F.lit("region_"), region)).alias("policy_id"),
-        F.when(is_engineer, "TRUE").otherwise(F.concat(F.lit("region = "), quote_column(region))).alias("filter_predicate"),
+        F.coalesce(F.concat(F.lit("region_"), region), F.lit("all_rows")).alias("policy_id"),
+        F.coalesce(F.concat(F.lit("region = "), quote_column(region)), F.lit("TRUE")).alias("filter_predicate"),
     )
     sizes = members.groupBy("policy_id").agg(F.ceil(F.count("*") / grantees_per_row).alias("num_shares"))
     return (

@@ -132,11 +132,11 @@ class PredicateIndex:
         Group by it, and decode it afterwards with :func:`admitting_ids`. An invalid predicate
         marks no row.
         """
-        rows = rows.withColumn("marks", F.array().cast("array<bigint>"))
-        for number, batch in enumerate(filter(None, self._valid_batches())):
-            marks = F.expr(_marks_sql(batch))
-            rows = checkpoint(rows).withColumn("marks", F.concat("marks", marks)) if number else rows.withColumn("marks", marks)
-        return rows
+        scans = (F.expr(_marks_sql(batch)) for batch in self._valid_batches() if batch)
+        marked = rows.withColumn("marks", next(scans, F.array().cast("array<bigint>")))
+        for marks in scans:
+            marked = checkpoint(marked).withColumn("marks", F.concat("marks", marks))
+        return marked
 
 
 def _marks_sql(predicates: Mapping[int, str]) -> str:

@@ -12,7 +12,7 @@ from tillhouse.operators.reports import totals_by
 from tillhouse.plans.groups import first_rows, scan_groups
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
-from tillhouse.sources.inputs import literal_column
+from tillhouse.sources.inputs import literal_frame
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -45,7 +45,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         )
     )
     is_text = F.col("column_name").isin([name for name, type_name in rows.dtypes if type_name == "string"])
-    profile = literal_column(rows.sparkSession, "column_name", rows.columns).join(counts, "column_name", "left")
+    names = literal_frame(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    profile = names.join(counts, "column_name", "left")
     return profile.fillna(0).withColumn("num_untidy", F.when(is_text, F.col("num_untidy")))
 
 

@@ -118,9 +118,8 @@ def monthly_growth(fact: DataFrame) -> DataFrame:
     )
     month_number = F.year("month_start") * 12 + F.month("month_start")
     previous = F.max("total_sold").over(Window.partitionBy("region").orderBy(month_number).rangeBetween(-1, -1))
-    return months.select("region", "month_start", "num_sales", "total_sold", previous.alias("previous_total")).withColumn(
-        "growth", ratio(F.col("total_sold") - F.col("previous_total"), F.abs("previous_total"))
-    )
+    growth = ratio(F.col("total_sold") - previous, F.abs(previous))
+    return months.drop("num_totals").withColumns({"previous_total": previous, "growth": growth})
 
 
 def discount_cost(sales: DataFrame) -> DataFrame:

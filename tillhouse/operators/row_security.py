@@ -157,7 +157,9 @@ def predicate_overlap(fact: DataFrame, policies: DataFrame, table: str = FACT_SA
     for side in "ab":
         shared = lookup(shared, sizes.toDF(f"id_{side}", f"rows_{side}", f"predicate_{side}"), [f"id_{side}"], "inner")
     all_of_a, all_of_b = F.col("rows_both") == F.col("rows_a"), F.col("rows_both") == F.col("rows_b")
-    relation = F.when(all_of_a & all_of_b, "same").when(all_of_a, "a_in_b").when(all_of_b, "b_in_a").otherwise("partial")
+    relation = (
+        F.when(all_of_a & all_of_b, "same").when(all_of_a, "a_in_b").when(all_of_b, "b_in_a").otherwise("partial")
+    )
     return shared.where(F.col("predicate_a") < F.col("predicate_b")).select(
         "predicate_a", "predicate_b", "rows_a", "rows_b", "rows_both", relation.alias("relation")
     )

@@ -30,15 +30,18 @@ from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
 
 
+def policy_columns(rows: DataFrame) -> StructType:
+    """What a policy on a table may use: its columns and the net total, but no audit column."""
+    return StructType([column for column in with_total(rows).schema if not column.name.startswith("_")])
+
+
 def visible_rows(rows: DataFrame, policies: DataFrame, principal: str) -> DataFrame:
     """The rows of a table that its ``policies`` show to one principal.
 
     The principal's predicates become one plain filter, which Spark pushes into the scan. Only if it
     holds more of them than fit in one scan are the rows marked in several.
     """
-    spark, priced = rows.sparkSession, with_total(rows)
-    # Policies may use the net total, but not audit columns such as the processing time.
-    schema = StructType([column for column in priced.schema if not column.name.startswith("_")])
+    spark, priced, schema = rows.sparkSession, with_total(rows), policy_columns(rows)
     is_own = F.array_contains("grantees", principal)
     # Other principals' policies collapse into one null, which shows that the table has policies.
     texts = policies.select(F.when(is_own, F.col("filter_predicate"))).distinct()
@@ -125,5 +128,6 @@ class Cells:
     def with_viewer_counts(self, viewers: DataFrame) -> DataFrame:
         """The cells, each with the ``num_readers`` among ``viewers`` that see it."""
         cell = [*self.keys, "admitted_by"]
-        seen = self._matches(viewers.groupBy("audience").count()).groupBy(*cell).agg(F.sum("count").alias("num_readers"))
+        sizes = viewers.groupBy("audience").count()
+        seen = self._matches(sizes).groupBy(*cell).agg(F.sum("count").alias("num_readers"))
         return lookup(self.table, seen, cell, null_safe=True).fillna({"num_readers": 0})

@@ -84,7 +84,8 @@ class Journal:
 
     def latest_number(self) -> int:
         """The number of the newest record, or 0."""
-        return max((int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")), default=0)
+        numbers = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
+        return max(numbers, default=0)
 
     def latest(self) -> tuple[int, dict | None]:
         """The newest record with its number, or ``(0, None)``."""

@@ -1,9 +1,11 @@
 """The input tables of the warehouse, and small literal frames."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import model
@@ -37,6 +39,8 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def literal_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    """A one-column frame of the given texts, built without a Python worker."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values)).cast("array<string>")).alias(name))
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few given rows as a local table. Passing them through Arrow spares Spark a Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -189,7 +189,7 @@ class StoredTable:
     def _partition_folders(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in Folder(self.spark, f"{self.data_path}/{load}").names() if "=" in name]
 
-    def _add(self, base: Version, kept: tuple[str, ...], rows: DataFrame, notes: Notes | None, shuffle: bool) -> Version:
+    def _add(self, base: Version, kept: Iterable[str], rows: DataFrame, notes: Notes | None, shuffle: bool) -> Version:
         folders = (*kept, *self._write(rows, base.layout, shuffle))
         version = Version(base.number + 1, base.schema, base.layout, folders, {**base.notes, **(notes or {})})
         record = {

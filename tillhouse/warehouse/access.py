@@ -1,6 +1,6 @@
 """Storing grants and row policies, and verifying what they let each account read."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,14 +13,19 @@ from tillhouse.model import (
     ENGINEER,
     FACT_SALES,
     GRANT_KEY,
+    GRANT_SCHEMA,
     POLICY_KEY,
+    POLICY_SCHEMA,
     SALES_SUMMARY,
     STAGED_SALES,
     SUMMARY_KEY,
 )
 from tillhouse.operators import grants, policies, row_security
+from tillhouse.operators.predicates import valid_predicates
+from tillhouse.operators.visibility import policy_columns
 from tillhouse.plans.groups import latest_changes
 from tillhouse.plans.scratch import checkpoint
+from tillhouse.sources.inputs import literal_frame
 from tillhouse.warehouse.catalog import Warehouse
 
 # What each profile is meant to be able to read once access is set up.
@@ -30,6 +35,10 @@ INTENDED_READS = {ANALYST: (FACT_SALES, SALES_SUMMARY), ENGINEER: (STAGED_SALES,
 _OBJECTS_OVER = {STAGED_SALES: {STAGED_SALES: ()}, FACT_SALES: {FACT_SALES: (), SALES_SUMMARY: SUMMARY_KEY}}
 
 
+class InvalidRule(ValueError):
+    """A grant or a row policy cannot be registered as given."""
+
+
 def managed_accounts(accounts: DataFrame) -> DataFrame:
     """``principal`` and ``profile`` of the accounts whose access the warehouse sets up."""
     return accounts.where(F.col("profile").isin(*INTENDED_READS)).select("principal", "profile")
@@ -47,6 +56,14 @@ def add_grants(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
     return report.read()
 
 
+def grant(warehouse: Warehouse, principal: str, scope: str, role: str) -> str:
+    """Give one principal one role, and tell whether the grant was ``added`` or already ``present``."""
+    wanted = literal_frame(warehouse.spark, [(principal, scope, role)], GRANT_SCHEMA)
+    if grants.valid_requests(wanted).isEmpty():
+        raise InvalidRule(f"{role} on {scope} for {principal!r} is not a valid grant")
+    return add_grants(warehouse, wanted).join(wanted, list(GRANT_KEY)).first().status
+
+
 def merge_grant_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """:func:`add_grants` for the valid requests; the others go to the report ``invalid_grant_requests``."""
     warehouse.report("invalid_grant_requests").replace(grants.invalid_requests(requests))
@@ -65,6 +82,16 @@ def replace_policies(warehouse: Warehouse, new: DataFrame) -> DataFrame:
     return result
 
 
+def create_policy(warehouse: Warehouse, table: str, policy_id: str, grantees: Sequence[str], predicate: str) -> None:
+    """Create a row policy on a table, or replace the one of that name."""
+    if table not in warehouse.table_names():
+        raise InvalidRule(f"{table} is not a table of the warehouse")
+    if not valid_predicates(warehouse.spark, [predicate], policy_columns(warehouse.table(table))):
+        raise InvalidRule(f"{predicate!r} is not a deterministic condition on one row of {table}")
+    policy = (table, policy_id, list(grantees), predicate)
+    replace_policies(warehouse, literal_frame(warehouse.spark, [policy], POLICY_SCHEMA))
+
+
 def apply_policy_changes(warehouse: Warehouse, changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """:func:`replace_policies` for the latest accepted change of each policy.
 

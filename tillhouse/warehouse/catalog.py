@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sql_text import quote
-from tillhouse.model import GRANT_SCHEMA, LAYERS, POLICY_SCHEMA
+from tillhouse.model import GRANT_SCHEMA, LAYERS, OBJECT_SCHEMA, POLICY_SCHEMA, layer_of
 from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.folders import Folder, Journal
+from tillhouse.sources.inputs import literal_frame
 from tillhouse.sources.stored_table import LOAD_COLUMN, Layout, StoredTable, Version, partition_of
 from tillhouse.warehouse.reader import Reader
 from tillhouse.warehouse.statements import Query
@@ -143,6 +144,13 @@ class Warehouse:
         records = {name: self._definition(name).latest()[1] for name in self._object_names()}
         return {name: record["sql"] for name, record in records.items() if record}
 
+    def objects(self) -> DataFrame:
+        """The warehouse's own tables and views, as the catalog that audits and lineage take."""
+        tables = [(name, layer_of(name), "table", []) for name in self.table_names()]
+        inputs = {name: Query(self.spark, sql).object_names for name, sql in self.views().items()}
+        views = [(name, layer_of(name), "view", names) for name, names in inputs.items()]
+        return literal_frame(self.spark, tables + views, OBJECT_SCHEMA)
+
     def describe(self, names: Sequence[str]) -> DataFrame:
         """One row per table with its rows, its partitions and its layout, all read from storage."""
         return reduce(DataFrame.union, map(self._describe, names))
@@ -186,10 +194,23 @@ class Warehouse:
 
     def _register_table(self, name: str, version: Version) -> None:
         self.create_layers()
+        external = self._register_files(name, version)
+        columns = ", ".join(f"`{column}`" for column in version.schema.names)
+        partition, cluster = quote(version.layout.partition_by or ""), quote(",".join(version.layout.cluster_by))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} "
+            f"TBLPROPERTIES (partition_by = {partition}, cluster_by = {cluster}) AS SELECT {columns} FROM {external}"
+        )
+        self._table_versions[name] = version.number
+        # The version before stays registered for the queries that are under way.
+        self._forget_versions(name, before=version.number - 1)
+
+    def _register_files(self, name: str, version: Version) -> str:
+        """Register a version's folders as an external table, and return that table's name."""
         layer, table = _split(name)
-        database, data = f"{self.prefix}{layer}", self.stored(name).data_path
-        external = f"{database}._{table}_v{version.number}_{zlib.crc32(' '.join(version.folders).encode()):08x}"
-        partition = version.layout.partition_by
+        fingerprint = zlib.crc32(" ".join(version.folders).encode())
+        external = f"{self.prefix}{layer}._{table}_v{version.number}_{fingerprint:08x}"
+        data, partition = self.stored(name).data_path, version.layout.partition_by
         keys = f"`{partition}`, {LOAD_COLUMN}" if partition else LOAD_COLUMN
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {external} ({version.schema.toNullable().toDDL()}, {LOAD_COLUMN} STRING) "
@@ -198,17 +219,15 @@ class Warehouse:
         if version.folders:
             partitions = " ".join(_partition_clause(data, folder, partition) for folder in version.folders)
             self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}")
-        columns = ", ".join(f"`{column}`" for column in version.schema.names)
-        layout = f"'partition_by' = {quote(partition or '')}, 'cluster_by' = {quote(','.join(version.layout.cluster_by))}"
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({layout}) AS SELECT {columns} FROM {external}"
-        )
-        self._table_versions[name] = version.number
-        # The version before stays registered for queries under way. Dropping an entry deletes no file.
-        for old in self.spark.sql(f"SHOW TABLES IN {database} LIKE '_{table}_v*'").collect():
-            number = re.fullmatch(rf"_{table}_v([0-9]+)_[0-9a-f]{{8}}", old.tableName)
-            if number and int(number.group(1)) < version.number - 1:
-                self.spark.sql(f"DROP TABLE {database}.{old.tableName}")
+        return external
+
+    def _forget_versions(self, name: str, before: int) -> None:
+        """Drop the catalog entries of old versions. They are external tables, so no file is deleted."""
+        layer, table = _split(name)
+        for entry in self.spark.sql(f"SHOW TABLES IN {self.prefix}{layer} LIKE '_{table}_v*'").collect():
+            number = re.fullmatch(rf"_{table}_v([0-9]+)_[0-9a-f]{{8}}", entry.tableName)
+            if number and int(number.group(1)) < before:
+                self.spark.sql(f"DROP TABLE {self.prefix}{layer}.{entry.tableName}")
 
 
 def _split(name: str) -> tuple[str, str]:

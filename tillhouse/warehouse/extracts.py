@@ -57,7 +57,8 @@ class Extracts:
         """All current extracts, each row with the ``principal`` it was written for."""
         parts = {"": empty_frame(self._spark, self._schema)}
         parts |= {name: self._spark.read.schema(self._schema).parquet(path) for name, path in self.folders().items()}
-        return reduce(DataFrame.union, [rows.select(F.lit(name).alias("principal"), "*") for name, rows in parts.items()])
+        labelled = [rows.select(F.lit(name).alias("principal"), "*") for name, rows in parts.items()]
+        return reduce(DataFrame.union, labelled)
 
     def _latest(self) -> dict:
         return self._releases.latest()[1] or {"folders": {}, "refused": []}

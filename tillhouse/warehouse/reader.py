@@ -7,15 +7,18 @@ or the files can go around it. Give untrusted readers an extract instead.
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import ALLOWED, DENIED, PROJECT_SCOPE, layer_of
+from tillhouse.model import ALLOWED, DENIED, ERROR, PROJECT_SCOPE, layer_of
 from tillhouse.operators.grants import lets_read, lets_run_jobs
 from tillhouse.operators.policies import policies_on
 from tillhouse.operators.visibility import visible_rows
-from tillhouse.sources.inputs import literal_column
-from tillhouse.warehouse.statements import Query
+from tillhouse.sources.inputs import literal_frame
+from tillhouse.warehouse.statements import Query, UnsupportedQuery
+
+_OUTCOME_COLUMNS = "principal string, outcome string"
 
 
 class AccessDenied(PermissionError):
@@ -64,6 +67,16 @@ class Reader:
         query.confirm_sources(frames)
         return query.run_on(frames)
 
+    def probe(self, text: str) -> tuple[str, str | None]:
+        """Run a query to its end and tell the outcome, ``allowed``, ``denied`` or ``error``, and why."""
+        try:
+            self.sql(text).write.format("noop").mode("append").save()
+        except AccessDenied as refusal:
+            return DENIED, str(refusal)
+        except (PySparkException, UnsupportedQuery, CircularView) as failure:
+            return ERROR, str(failure)
+        return ALLOWED, None
+
     @cached_property
     def _scopes(self) -> set[str]:
         held = self._grants.where((F.col("principal") == self.principal) & (lets_run_jobs() | lets_read()))
@@ -103,11 +116,11 @@ def read_as_each(
 
     ``like`` has the result's columns, so that they are there even if every reader is refused.
     """
-    results = literal_column(readers[0].spark, "principal", []).withColumn("outcome", F.lit(DENIED))
+    results = literal_frame(readers[0].spark, [], _OUTCOME_COLUMNS)
     for reader in readers:
         try:
             rows = read(reader).withColumns({"principal": F.lit(reader.principal), "outcome": F.lit(ALLOWED)})
         except AccessDenied:
-            rows = literal_column(reader.spark, "principal", [reader.principal]).withColumn("outcome", F.lit(DENIED))
+            rows = literal_frame(reader.spark, [(reader.principal, DENIED)], _OUTCOME_COLUMNS)
         results = results.unionByName(rows, allowMissingColumns=True)
     return results if like is None else results.unionByName(like.limit(0), allowMissingColumns=True)

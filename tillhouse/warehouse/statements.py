@@ -12,7 +12,7 @@ from tillhouse.sources.inputs import empty_frame
 # Leaves of a parsed query that read no stored data.
 _CONSTANT_SOURCES = {"OneRowRelation", "LocalRelation", "UnresolvedInlineTable", "UnresolvedTableValuedFunction"}
 # The same after analysis, when the query's own common table expressions have become leaves too.
-_RESOLVED_CONSTANTS = {"OneRowRelation", "LocalRelation", "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
+_RESOLVED_CONSTANTS = {*_CONSTANT_SOURCES, "ResolvedInlineTable", "Range", "CTERelationRef", "UnionLoopRef"}
 _SIDE_EFFECTS = {"ScriptTransformation", "InsertIntoStatement", "InsertIntoDir"}
 # These call arbitrary JVM code, or hide a name from the parser.
 _ESCAPE_HATCHES = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)`?\s*(?:\(|/\*|--)", re.IGNORECASE)

@@ -53,17 +53,20 @@ def backfill_period(warehouse: Warehouse, lines: DataFrame, first_day: date, las
 
 
 def refresh_summary(summary: StoredTable, deltas: DataFrame, notes: Notes | None = None) -> DataFrame:
-    """Fold deltas into a stored additive summary, and return the touched groups with their ``status``.
+    """Fold deltas into a stored additive summary, and return the changed groups with their ``status``.
 
-    Only touched groups are shuffled and recomputed; the others are carried over as they are.
+    No group is recomputed from the fact. While the deltas fit a broadcast, untouched groups are not
+    even shuffled; beyond that, one shuffle of the summary is cheaper than setting them apart.
     """
     touched = Lookup(deltas)
     state = summary.read_or_empty(deltas.schema)
-    before = touched.join(state, SUMMARY_KEY, "left_semi", null_safe=True)
-    after = checkpoint(apply_deltas(before, touched.table))
-    others = touched.join(state, SUMMARY_KEY, "left_anti", null_safe=True)
-    summary.replace(others.unionByName(after.where(F.col("num_sales") > 0).drop("status")), notes=notes)
-    return after
+    untouched = state.limit(0)
+    if touched.fits_broadcast:
+        untouched = touched.join(state, SUMMARY_KEY, "left_anti", null_safe=True)
+        state = touched.join(state, SUMMARY_KEY, "left_semi", null_safe=True)
+    after = checkpoint(apply_deltas(state, touched.table))
+    summary.replace(untouched.unionByName(after.where(F.col("num_sales") > 0).drop("status")), notes=notes)
+    return after.where(F.col("status").isNotNull())
 
 
 def compact(table: StoredTable, file_bytes: int = 256 * 2**20) -> set[str | None]:
