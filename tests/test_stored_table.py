@@ -107,3 +107,12 @@ def test_compaction_gives_each_day_only_the_files_that_its_size_needs(spark, tmp
     assert 1 < files.pop("2024-01-01") <= 3 and set(files.values()) == {1}
     assert stored.read().count() == 300_000 and stored.read().exceptAll(rows).isEmpty()
     assert compact(stored, file_bytes=300_000) == set()
+
+
+def test_a_table_without_partitions_is_compacted_whole(spark, tmp_path, sales):
+    stored = StoredTable(spark, str(tmp_path))
+    for number in range(2):
+        stored.append(sales, notes={"batch": number})
+    compact(stored)
+    assert len(stored.read().inputFiles()) == 1 and stored.notes() == {"batch": 1}
+    assert_same_rows(stored.read(), SALES * 2)

@@ -175,3 +175,8 @@ def test_invalid_grants_and_policies_are_not_registered(built):
 def test_the_warehouse_lists_its_objects_and_their_inputs(built):
     tables = [(STAGED_SALES, "staging", "table", ()), (FACT_SALES, "core", "table", ())]
     assert_same_rows(built.objects(), [*tables, (SALES_SUMMARY, "serving", "view", (FACT_SALES,))])
+
+
+def test_an_analyst_without_a_region_sees_nothing_even_if_it_is_the_only_account(built, accounts):
+    run_project(built, None, accounts.where("principal = 'homeless'"), ["grant", "secure"])
+    assert built.reader("homeless").table(FACT_SALES).isEmpty()

@@ -25,7 +25,7 @@ def daily_activity(reads: DataFrame, rules: AccessRules) -> DataFrame:
     """The signals of each principal and UTC ``day``. An object is unfamiliar if read on no other day."""
     once = reads.where(F.col("principal").isNotNull()).select("request_id", "requested_at", "principal", "object_name")
     visits = checkpoint(
-        rules.judge(once.distinct())
+        rules.judge(once.distinct(), reads)
         .groupBy("principal", "object_name", utc_day("requested_at").alias("day"))
         .agg(
             F.count("*").alias("num_requests"),

@@ -30,6 +30,9 @@ ANALYST, ENGINEER = "analyst", "engineer"
 MONEY = DecimalType(18, 2)
 MONEY_SUM = DecimalType(28, 2)
 
+# The columns whose distinct values do not multiply as sales accumulate.
+COARSE_COLUMNS = ("sale_date", "region", "category")
+
 SUMMARY_KEY = ("region", "category", "seller")
 GRANT_KEY = ("principal", "scope", "role")
 POLICY_KEY = ("table_name", "policy_id")

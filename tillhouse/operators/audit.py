@@ -34,19 +34,23 @@ class AccessRules:
         self._needs = Lookup(object_needs(catalog).drop("build_level"))
         self._rights = Lookup(rights(grants))
 
-    def explain(self, reads: DataFrame) -> DataFrame:
-        """Add the ``outcome``, and the needs and rights it follows from, to rows of principal and object."""
-        known = self._rights.join(self._needs.join(reads, ["object_name"]), ["principal"])
+    def explain(self, reads: DataFrame, log: DataFrame | None = None) -> DataFrame:
+        """Add the ``outcome``, and the needs and rights it follows from, to rows of principal and object.
+
+        If the rows were grouped from a ``log``, naming it lets the joins look for hot keys there.
+        """
+        known = self._needs.join(reads, ["object_name"], keys_from=log)
+        known = self._rights.join(known, ["principal"], keys_from=log or reads)
         return known.withColumn("outcome", _outcome(F.col("can_run_jobs"), F.col("readable")))
 
-    def judge(self, reads: DataFrame) -> DataFrame:
+    def judge(self, reads: DataFrame, log: DataFrame | None = None) -> DataFrame:
         """Add only the ``outcome``."""
-        return self.explain(reads).select(*reads.columns, "outcome")
+        return self.explain(reads, log).select(*reads.columns, "outcome")
 
 
 def audit_reads(reads: DataFrame, rules: AccessRules) -> DataFrame:
     """Each logged read once, with its outcome and whether that ``matches`` the expected one."""
-    judged = rules.judge(reads.select("request_id", "principal", "object_name", "expected")).distinct()
+    judged = rules.judge(reads.select("request_id", "principal", "object_name", "expected").distinct(), reads)
     return judged.withColumn("matches", F.col("outcome") == F.col("expected"))
 
 
@@ -66,7 +70,9 @@ def audit_reads_as_of(reads: DataFrame, grants: DataFrame, requests: DataFrame,
     """
     dated = merge_dated_grants(grants, requests).where(lets_run_jobs() | lets_read())
     history = dated.groupBy("principal").agg(F.collect_list(F.struct("scope", "granted_at")).alias("held"))
-    known = lookup(lookup(reads, object_needs(catalog), ["object_name"]), history, ["principal"])
+    once = reads.select("request_id", "requested_at", "principal", "object_name").distinct()
+    known = Lookup(object_needs(catalog)).join(once, ["object_name"], keys_from=reads)
+    known = Lookup(history).join(known, ["principal"], keys_from=reads)
 
     def outcome_under(held: Column) -> Column:
         return _outcome(F.array_contains(held["scope"], PROJECT_SCOPE), F.array_remove(held["scope"], PROJECT_SCOPE))
@@ -74,13 +80,13 @@ def audit_reads_as_of(reads: DataFrame, grants: DataFrame, requests: DataFrame,
     held_then = F.filter("held", lambda grant: grant.granted_at.isNull() | (grant.granted_at <= F.col("requested_at")))
     return known.select(
         "request_id", outcome_under(held_then).alias("outcome_then"), outcome_under(F.col("held")).alias("outcome_now")
-    ).distinct()
+    )
 
 
 def used_layers(reads: DataFrame, rules: AccessRules) -> DataFrame:
     """``principal`` and ``scope`` for each layer that one of the principal's allowed reads needed."""
-    allowed = rules.explain(reads.select("principal", "object_name").distinct()).where(F.col("outcome") == ALLOWED)
-    return allowed.select("principal", F.explode("layers").alias("scope")).distinct()
+    tried = rules.explain(reads.select("principal", "object_name").distinct(), reads)
+    return tried.where(F.col("outcome") == ALLOWED).select("principal", F.explode("layers").alias("scope")).distinct()
 
 
 def unused_grants(reads: DataFrame, grants: DataFrame, rules: AccessRules) -> DataFrame:
@@ -115,7 +121,7 @@ def missing_grants(reads: DataFrame, rules: AccessRules) -> DataFrame:
     )
     layer = F.col("lacking_layer")
     return (
-        rules.explain(attempts)
+        rules.explain(attempts, reads)
         .where(F.col("status") == OK)
         .withColumn("lacking_layer", F.explode(lacking))
         .withColumn("scope", F.coalesce(layer, F.lit(PROJECT_SCOPE)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_fields import VALUE_FORMATS, field_value, split_fields, without_byte_order_mark
 from tillhouse.model import SALE_COLUMNS, SALE_SCHEMA
 from tillhouse.plans.joins import lookup
+from tillhouse.plans.scans import computed_once
 from tillhouse.plans.scratch import checkpoint
 
 SALE_HEADER = ",".join(SALE_COLUMNS)
@@ -27,11 +28,6 @@ def _is_sale_header() -> Column:
     return (F.col("line_no") == 1) & (without_byte_order_mark(F.col("line_text")) == SALE_HEADER)
 
 
-def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns through a generator, so that later filters do not compute them again."""
-    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
-
-
 def _header_names(lines: DataFrame) -> DataFrame:
     """``file_id`` and the ``names`` on line 1, null if that line is empty or badly quoted."""
     header = without_byte_order_mark(F.col("line_text"))
@@ -55,8 +51,8 @@ def _typed(lines: DataFrame, width: Column | None = None, places: Mapping[str, C
     for name in checked:
         reason = reason.when(F.col(name).isNull() & (raw[name] != ""), name)
 
-    split = _computed_once(lines, {"_fields": split_fields(F.col("line_text"))})
-    parsed = _computed_once(split, {name: values.pop(name) for name in checked})
+    split = computed_once(lines, {"_fields": split_fields(F.col("line_text"))})
+    parsed = computed_once(split, {name: values.pop(name) for name in checked})
     return parsed.withColumns({**values, "reason": reason})
 
 
@@ -151,7 +147,7 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         .otherwise(0)
     )
     columns = (
-        _computed_once(lines.where(_is_record()), {"fields": split_fields(F.col("line_text"))})
+        computed_once(lines.where(_is_record()), {"fields": split_fields(F.col("line_text"))})
         .select("file_id", F.size("fields").alias("width"), "fields")
         .select("file_id", "width", F.posexplode("fields").alias("place", "field"))
         .where(F.col("field") != "")

@@ -10,6 +10,7 @@ from tillhouse.operators.grants import rights
 from tillhouse.operators.predicates import PredicateIndex
 from tillhouse.plans.groups import latest_changes, scan_groups
 from tillhouse.plans.joins import lookup
+from tillhouse.sources.inputs import literal_frame
 
 ACCEPTED = "accepted"
 
@@ -96,13 +97,17 @@ def profile_policies(accounts: DataFrame, table: str = FACT_SALES, grantees_per_
     A policy with more than ``grantees_per_row`` grantees is spread over several rows, each with a
     share of the list, so that no task has to hold a whole profile's accounts.
     """
+    all_rows, always = "all_rows", "TRUE"
     is_engineer = F.col("profile") == ENGINEER
     region = F.when(~is_engineer, F.col("home_region"))
     members = accounts.where(is_engineer | ((F.col("profile") == ANALYST) & region.isNotNull())).select(
         "principal",
-        F.coalesce(F.concat(F.lit("region_"), region), F.lit("all_rows")).alias("policy_id"),
-        F.coalesce(F.concat(F.lit("region = "), quote_column(region)), F.lit("TRUE")).alias("filter_predicate"),
+        F.coalesce(F.concat(F.lit("region_"), region), F.lit(all_rows)).alias("policy_id"),
+        F.coalesce(F.concat(F.lit("region = "), quote_column(region)), F.lit(always)).alias("filter_predicate"),
     )
+    # This policy exists even without engineers, or a table left without any would be open to all.
+    nobody = literal_frame(accounts.sparkSession, [(None, all_rows, always)], members.schema.toNullable())
+    members = members.union(nobody)
     sizes = members.groupBy("policy_id").agg(F.ceil(F.count("*") / grantees_per_row).alias("num_shares"))
     return (
         lookup(members, sizes, ["policy_id"])

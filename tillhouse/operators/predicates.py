@@ -17,6 +17,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from tillhouse.functions.sql_text import without_literals, without_variables
 from tillhouse.model import FACT_SCHEMA
+from tillhouse.plans.scans import computed_once
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.inputs import empty_frame
 
@@ -112,16 +113,10 @@ class PredicateIndex:
         self._spark = policies.sparkSession
         self._schema = schema
 
-    def _valid_batches(self) -> Iterator[dict[int, str]]:
-        size = predicates_per_scan(self._spark)
-        entries = self.table.toLocalIterator()
-        while ids := dict(islice(entries, size)):
-            yield {ids[text]: text for text in valid_predicates(self._spark, list(ids), self._schema)}
-
     def valid(self) -> DataFrame:
         """The rows of :attr:`table` whose predicate is valid."""
         found = self.table.limit(0)
-        for number, batch in enumerate(self._valid_batches()):
+        for number, batch in enumerate(self._valid_batches(F.lit(True))):
             found = checkpoint(found) if number else found
             found = found.union(self.table.where(F.col("predicate_id").isin(list(batch))))
         return found
@@ -129,24 +124,61 @@ class PredicateIndex:
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``marks``, a compact record of the predicates that are true for each row.
 
-        Group by it, and decode it afterwards with :func:`admitting_ids`. An invalid predicate
-        marks no row.
+        Decode it with :func:`admitting_ids`. An invalid predicate marks no row.
+        """
+        return self._mark(rows, F.lit(True))[0]
+
+    def mark_and_measure(self, rows: DataFrame, columns: Sequence[str], measures: Sequence[Column]) -> DataFrame:
+        """Aggregate the rows per ``columns`` and ``marks``.
+
+        A predicate that uses only those columns is evaluated once per group instead of once per row.
         """
-        scans = (F.expr(_marks_sql(batch)) for batch in self._valid_batches() if batch)
-        marked = rows.withColumn("marks", next(scans, F.array().cast("array<bigint>")))
-        for marks in scans:
-            marked = checkpoint(marked).withColumn("marks", F.concat("marks", marks))
-        return marked
+        per_group = self._uses_only(columns)
+        marked, _ = self._mark(rows, ~per_group)
+        return self._mark_grouped(marked.groupBy(*columns, "marks").agg(*measures), per_group)
+
+    def mark_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """One row per group of ``columns``, with ``marks`` of the predicates that are true for any of its rows."""
+        per_group = self._uses_only(columns)
+        marked, words = self._mark(rows, ~per_group)
+        merged = F.array(*[F.bit_or(F.get("marks", word)) for word in range(words)]).cast("array<bigint>")
+        return self._mark_grouped(marked.groupBy(*columns).agg(merged.alias("marks")), per_group)
+
+    def _uses_only(self, columns: Sequence[str]) -> Column:
+        """Whether a text cannot refer to any other column. In doubt it is false, which only costs time."""
+        others = [re.escape(name) for name in self._schema.names if name not in columns]
+        return ~F.col("filter_predicate").rlike("(?i)" + "|".join([*others, "identifier", r"\*"]))
+
+    def _valid_batches(self, chosen: Column) -> Iterator[dict[int, str]]:
+        size = predicates_per_scan(self._spark)
+        entries = self.table.where(chosen).toLocalIterator()
+        while ids := dict(islice(entries, size)):
+            yield {ids[text]: text for text in valid_predicates(self._spark, list(ids), self._schema)}
+
+    def _mark_grouped(self, groups: DataFrame, chosen: Column) -> DataFrame:
+        # Merged into the aggregation, the predicates would all be compiled into one oversized method.
+        return self._mark(computed_once(groups, {"marks": F.col("marks")}), chosen)[0]
+
+    def _mark(self, rows: DataFrame, chosen: Column) -> tuple[DataFrame, int]:
+        """Extend ``marks`` by the chosen predicates, and tell how many words that added."""
+        if "marks" not in rows.columns:
+            rows = rows.withColumn("marks", F.array().cast("array<bigint>"))
+        added = 0
+        for batch in filter(None, self._valid_batches(chosen)):
+            words = _mark_words(batch)
+            rows = (checkpoint(rows) if added else rows).withColumn("marks", F.concat("marks", F.array(*words)))
+            added += len(words)
+        return rows, added
 
 
-def _marks_sql(predicates: Mapping[int, str]) -> str:
+def _mark_words(predicates: Mapping[int, str]) -> list[Column]:
     words = []
     for block, ids in groupby(sorted(predicates), key=lambda predicate_id: predicate_id // _BLOCK_SIZE):
         bits = " | ".join(f"IF({_enclosed(predicates[i])}, {1 << i % _BLOCK_SIZE}L, 0L)" for i in ids)
         # An expression that occurs twice is compiled once, into a method of its own. Inlined, a
         # hundred predicates make a method too large for the JIT, and the scan is eight times slower.
-        words.append(f"{block << _BLOCK_SIZE}L | (({bits}) & ({bits}))")
-    return f"array({', '.join(words)})"
+        words.append(F.expr(f"{block << _BLOCK_SIZE}L | (({bits}) & ({bits}))"))
+    return words
 
 
 def admitting_ids(marks: Column) -> Column:

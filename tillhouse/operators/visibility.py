@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.model import COARSE_COLUMNS
 from tillhouse.operators.fact import with_total
 from tillhouse.operators.policies import by_grantee
 from tillhouse.operators.predicates import (
@@ -70,13 +71,19 @@ def audiences(readers: DataFrame, policies: DataFrame, index: PredicateIndex) ->
     return readers.join(held, "principal", "left").withColumn("audience", F.coalesce("audience", nothing))
 
 
+def _row_count() -> Column:
+    return F.count("*").alias("row_count")
+
+
 class Cells:
     """Additive measures of a table, per report key and set of predicates that admits the rows."""
 
-    def __init__(self, marked: DataFrame, keys: Sequence[str], measures: Sequence[Column]):
-        grouped = marked.groupBy(*keys, "marks").agg(*measures)
+    def __init__(self, marked: DataFrame, keys: Sequence[str]):
+        """``marked`` holds the keys, ``marks`` and measures, which are all its other columns."""
         self.keys = list(keys)
-        self._measures = grouped.schema[len(self.keys) + 1 :]
+        measures = [column for column in marked.schema if column.name not in (*keys, "marks")]
+        self._sums = [F.sum(measure.name).cast(measure.dataType).alias(measure.name) for measure in measures]
+        grouped = marked.groupBy(*keys, "marks").agg(*self._sums)
         self.table = checkpoint(grouped.withColumn("admitted_by", admitting_ids(F.col("marks"))).drop("marks"))
 
     @classmethod
@@ -84,7 +91,9 @@ class Cells:
         cls, rows: DataFrame, index: PredicateIndex, keys: Sequence[str] = (), measures: Sequence[Column] = ()
     ) -> "Cells":
         """Cells of a table's rows. The default measure is their ``row_count``."""
-        return cls(index.mark(with_total(rows)), keys, measures or [F.count("*").alias("row_count")])
+        coarse = [name for name in COARSE_COLUMNS if name not in keys]
+        marked = index.mark_and_measure(with_total(rows), [*keys, *coarse], measures or [_row_count()])
+        return cls(marked.drop(*coarse), keys)
 
     @classmethod
     def of_objects(cls, rows: DataFrame, index: PredicateIndex, objects: Mapping[str, Sequence[str]]) -> "Cells":
@@ -93,14 +102,14 @@ class Cells:
         ``objects`` maps each name to the columns that the view groups by, or to none for the table
         itself. A view's row shows if any of the rows in its group does.
         """
-        marked, parts = index.mark(with_total(rows)), []
+        parts = []
         for name, keys in objects.items():
-            shown = marked
             if keys:
-                merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks"))))
-                shown = marked.select(*keys, "marks").distinct().groupBy(*keys).agg(merged.alias("marks"))
-            parts.append(shown.select(F.lit(name).alias("object_name"), "marks"))
-        return cls(reduce(DataFrame.union, parts), ["object_name"], [F.count("*").alias("row_count")])
+                marked = index.mark_groups(with_total(rows), keys).withColumn("row_count", F.lit(1).cast("bigint"))
+            else:
+                marked = index.mark_and_measure(with_total(rows), COARSE_COLUMNS, [_row_count()])
+            parts.append(marked.select(F.lit(name).alias("object_name"), "marks", "row_count"))
+        return cls(reduce(DataFrame.union, parts), ["object_name"])
 
     def _matches(self, distinct_audiences: DataFrame) -> DataFrame:
         """One row for each audience and cell that it sees."""
@@ -113,8 +122,7 @@ class Cells:
 
     def per_audience(self, viewers: DataFrame) -> DataFrame:
         """The measures of all that each distinct ``audience`` of ``viewers`` sees, per key."""
-        sums = [F.sum(measure.name).cast(measure.dataType).alias(measure.name) for measure in self._measures]
-        return self._matches(viewers.select("audience").distinct()).groupBy("audience", *self.keys).agg(*sums)
+        return self._matches(viewers.select("audience").distinct()).groupBy("audience", *self.keys).agg(*self._sums)
 
     def per_viewer(self, viewers: DataFrame, how: str = "inner") -> DataFrame:
         """``viewers`` joined to :meth:`per_audience`; with ``how="left"`` those who see nothing stay.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.plans.scratch import checkpoint
@@ -33,11 +33,23 @@ class Lookup:
         size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
         self.fits_broadcast = size <= _setting(table, BROADCAST_BYTES)
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False) -> DataFrame:
-        """Join ``rows`` to the table. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+    def join(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        *,
+        null_safe: bool = False,
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` to the table. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        Finding hot keys takes an extra pass over the keys of ``rows``. If those are costly to compute,
+        name the frame they derive from as ``keys_from``.
+        """
         keys, table = list(on), self.table
         if not self.fits_broadcast:
-            rows, table = _salt_hot_keys(rows, table, keys)
+            rows, table = _salted(rows, table, keys, _hot_keys(keys_from or rows, table, keys))
             keys.append("_salt")
         theirs = {key: f"_their_{key}" for key in keys}
         table = table.withColumnsRenamed(theirs)
@@ -53,31 +65,38 @@ def lookup(
     return Lookup(table).join(rows, on, how, null_safe=null_safe)
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides: input rows take one of their key's salts, table rows take all.
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")
 
-    A key gets as many salts as its share of the join's output needs tasks. The sample and the bound
-    on salted keys only steer the balance: a key without salts is joined like any other.
+
+def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hottest keys, each with as many ``_salts`` as its share of the join's output needs tasks.
+
+    The sample and the bound on their number only steer the balance: any other key is joined unsalted.
     """
     rows_per_task = _setting(rows, ROWS_PER_TASK)
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    seen = rows.select(key_hash).sample(fraction, seed=0).groupBy("_key_hash").agg((F.count("*") / fraction).alias("n"))
-    matches = table.groupBy(key_hash).agg(F.count("*").alias("matches"))
-    output = F.col("n") * F.coalesce("matches", F.lit(1))
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = checkpoint(
-        seen.join(matches, "_key_hash", "left")
-        .select("_key_hash", F.least(F.ceil(output / rows_per_task), F.lit(most)).cast("int").alias("_salts"))
+    sampled = rows.select(_key_hash(keys)).sample(fraction, seed=0).groupBy("_key_hash").count()
+    matches = table.groupBy(_key_hash(keys)).agg(F.count("*").alias("matches"))
+    tasks = F.ceil(F.col("count") / fraction * F.coalesce("matches", F.lit(1)) / rows_per_task)
+    all_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return checkpoint(
+        sampled.join(matches, "_key_hash", "left")
+        .select("_key_hash", F.least(tasks, F.lit(all_tasks)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(_MAX_SALTED_KEYS)
     )
-    count = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        marked = side.select("*", key_hash).join(F.broadcast(salts), "_key_hash", "left")
+
+def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides: input rows take one of their key's salts, table rows take all."""
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The input partition is the salt: it separates exact copies, and a retried task repeats it.
-    return salted(rows, F.spark_partition_id() % count), salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    one_salt, all_salts = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(rows, one_salt), with_salt(table, all_salts)

@@ -1,14 +1,24 @@
-"""Spreading a scan of unevenly sized files evenly over its tasks."""
+"""Shaping the work that happens inside a scan, before any shuffle."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _SMALL_OPEN_COST = 64 * 2**10
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but later steps cannot be merged into these columns or compute them again.
+
+    They come out of a one-row generator, which the optimizer does not look through.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+
+
 @contextmanager
 def tasks_by_size(spark: SparkSession) -> Iterator[None]:
     """Size the scan tasks of the jobs inside this block by their bytes, unless the user chose otherwise.

@@ -114,7 +114,8 @@ def match_denials(
         return log.read(partitions_in(events, F.explode(F.sequence(day, F.date_add(day, direction * reach)))))
 
     def match(batch: Batch) -> None:
-        judged = rules.judge(batch.rows.where(F.col("request_id").isNotNull()).select(*READ_SCHEMA.names))
+        logged = batch.rows.where(F.col("request_id").isNotNull()).select(*READ_SCHEMA.names)
+        judged = rules.judge(logged.distinct(), logged)
         denials = denial_log.unseen(judged.where(F.col("outcome") == DENIED).drop("expected", "outcome"))
         asked = request_log.unseen(grants.valid_requests(batch.rows.select(*GRANT_REQUEST_SCHEMA.names)))
         if batch.is_new_to(followups(warehouse)):

@@ -7,6 +7,7 @@ or the files can go around it. Give untrusted readers an extract instead.
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ class Reader:
             self.sql(text).write.format("noop").mode("append").save()
         except AccessDenied as refusal:
             return DENIED, str(refusal)
-        except (PySparkException, UnsupportedQuery, CircularView) as failure:
+        except (PySparkException, Py4JJavaError, UnsupportedQuery, CircularView) as failure:
             return ERROR, str(failure)
         return ALLOWED, None
 

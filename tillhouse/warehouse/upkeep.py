@@ -73,15 +73,19 @@ def compact(table: StoredTable, file_bytes: int = 256 * 2**20) -> set[str | None
     """Rewrite the days that have more files than their size needs, and return those days.
 
     Each such day gets its own run of tasks, one per file it needs, so a small day ends up in exactly
-    one file and a huge one is still written in parallel.
+    one file and a huge one is still written in parallel. A table without partitions is rewritten whole.
     """
+    partition = table.published().layout.partition_by
+    if partition is None:
+        table.replace(table.read().hint("rebalance"))
+        return set()
     needed = F.ceil(F.col("num_bytes") / file_bytes)
     plan = dict(table.files().where(F.col("num_files") > needed).select("partition", needed).collect())
     if not plan:
         return set()
     starts = list(accumulate(plan.values(), initial=0))
     names = F.lit([NULL_PARTITION if day is None else day for day in plan])
-    day = F.coalesce(F.col(table.published().layout.partition_by).cast("string"), F.lit(NULL_PARTITION))
+    day = F.coalesce(F.col(partition).cast("string"), F.lit(NULL_PARTITION))
     place = F.array_position(names, day).cast("int")
     task = F.element_at(F.lit(starts), place) + F.spark_partition_id() % F.element_at(F.lit(list(plan.values())), place)
     rows = table.read(plan).withColumn("_task", task.cast("int")).repartitionById(starts[-1], "_task")
