@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import awkward_tables
 from tests.support import Tables, write_tables
-from tillhouse.session import build_session
+from tillhouse.session import build_session, session_setting
 from tillhouse.warehouse.catalog import Warehouse
 
 
@@ -55,15 +56,5 @@ def warehouse(spark):
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))

@@ -75,6 +75,10 @@ def test_a_policy_with_very_many_grantees_is_spread_over_rows_and_replaced_whole
     assert spread.agg(F.max(F.size("grantees"))).first()[0] < 200
     assert_same_rows(policies.by_grantee(spread).select("principal"), engineers.select("principal"))
 
+    no_changes = frame(spark, [], model.POLICY_CHANGE_SCHEMA)
+    for versions in (policies.latest_policies, policies.policy_history):
+        assert_same_rows(versions(spread, no_changes).select(*model.POLICY_COLUMNS), spread)
+
     replacement = (FACT_SALES, "all_rows", ("7",), "TRUE")
     result = policies.upsert_policies(spread, frame(spark, [replacement], model.POLICY_SCHEMA))
     assert as_tuples(result) == [(*replacement, "replaced")]

@@ -19,14 +19,14 @@ REDELIVERABLE = {"request_id", "grant_request_id", "change_id"}
 class ShuffledFeed(Feed):
     """Lands the newest rows first, and for tables with ids lands every row a second time at the end."""
 
-    def __init__(self, rows, arrival):
-        super().__init__(rows, arrival, slices=2)
+    def __init__(self, rows, arrival, location):
+        super().__init__(rows, arrival, location, slices=2)
         self._again = rows if arrival in REDELIVERABLE else rows.limit(0)
 
     def land(self, number):
         super().land(1 - number)
         if number == 1:
-            self._again.write.parquet((self._inbox / "again").path)
+            self._again.write.parquet((self.inbox / "again").path)
 
 
 @pytest.fixture(scope="module")
@@ -78,6 +78,12 @@ def test_governed_totals_survive_a_crash(spark, inputs, rough_delivery):
     assert_same_rows(streams.stream_governed_daily_totals(spark, inputs.dir), expected)
 
 
+def test_a_second_run_on_the_same_location_doubles_nothing(spark, inputs, tmp_path):
+    expected = inputs.sql(streams_sql.STREAM_SALES_SUMMARY)
+    for _ in range(2):
+        assert_same_rows(streams.stream_sales_summary(spark, inputs.dir, str(tmp_path)), expected)
+
+
 def test_csv_files_are_loaded_once_as_they_land(warehouse, tmp_path):
     for landing in ([1, 4], [2, 5], []):
         for number in landing:

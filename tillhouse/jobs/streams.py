@@ -1,4 +1,7 @@
-"""The streaming jobs, caught up on the input tables in several batches with a restart after each."""
+"""The streaming jobs, caught up on the input tables in several batches with a restart after each.
+
+Run again on the same location, a job finishes what is left and repeats nothing.
+"""
 
 import logging
 from functools import partial
@@ -20,23 +23,26 @@ from tillhouse.warehouse.reader import AccessDenied
 log = logging.getLogger(__name__)
 
 
-def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:
-    """An input table as a feed. Each table's first column follows the order of arrival."""
-    rows = read_input(spark, data_dir, name)
-    return Feed(rows, arrival=rows.columns[0])
+def _catch_up(warehouse: Warehouse, job: partial, data_dir: str, *names: str) -> None:
+    """Replay input tables through a job. Each table's first column follows its order of arrival."""
+    feeds = []
+    for name in names:
+        rows = read_input(warehouse.spark, data_dir, name)
+        feeds.append(Feed(rows, rows.columns[0], f"{warehouse.location}/feeds/{job.func.__name__}/{name}"))
+    replay(job, *feeds)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Append CSV files to the fact as they land, each once, and total the fact per day and region."""
     warehouse = Warehouse.open(spark, location)
-    replay(partial(sales.ingest_lines, warehouse), _feed(spark, data_dir, "csv_lines"))
+    _catch_up(warehouse, partial(sales.ingest_lines, warehouse), data_dir, "csv_lines")
     return reports.totals_by(warehouse.table(FACT_SALES), "sale_date", "region")
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep a stored summary current while sales stream in."""
     warehouse = Warehouse.open(spark, location)
-    replay(partial(sales.maintain_summary, warehouse), _feed(spark, data_dir, "staged_sales"))
+    _catch_up(warehouse, partial(sales.maintain_summary, warehouse), data_dir, "staged_sales")
     return reports.with_avg_ticket(sales.live_summary(warehouse).read())
 
 
@@ -44,7 +50,7 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str, location: str |
     """Apply streamed corrections to the stored fact; each row tells which change, if any, wrote it."""
     warehouse = Warehouse.open(spark, location)
     build.store_fact(warehouse, read_input(spark, data_dir, "staged_sales"))
-    replay(partial(sales.apply_corrections, warehouse), _feed(spark, data_dir, "sale_corrections"))
+    _catch_up(warehouse, partial(sales.apply_corrections, warehouse), data_dir, "sale_corrections")
     applied = latest_changes(upkeep.applied_corrections(warehouse).read(), ["sale_id"]).select("sale_id", "change_id")
     return lookup(warehouse.table(FACT_SALES).select(*FACT_COLUMNS), applied, ["sale_id"])
 
@@ -55,7 +61,7 @@ def stream_governed_daily_totals(
     """Keep live totals per day and region from only the streamed sales that a principal may see."""
     warehouse = open_governed(spark, data_dir, location)
     try:
-        replay(partial(sales.maintain_daily_totals, warehouse, principal), _feed(spark, data_dir, "staged_sales"))
+        _catch_up(warehouse, partial(sales.maintain_daily_totals, warehouse, principal), data_dir, "staged_sales")
     except AccessDenied as refusal:
         log.info("%s", refusal)
         return reports.totals_by(empty_frame(spark, FACT_SCHEMA), "sale_date", "region")
@@ -65,21 +71,21 @@ def stream_governed_daily_totals(
 def stream_access_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Judge streamed reads into an audit table, and count allowed, denied and unexpected ones per hour."""
     warehouse, rules = Warehouse.open(spark, location), access_rules(spark, data_dir)
-    replay(partial(access.audit_reads, warehouse, rules), _feed(spark, data_dir, "read_requests"))
+    _catch_up(warehouse, partial(access.audit_reads, warehouse, rules), data_dir, "read_requests")
     return audit.hourly_outcomes(access.audit_log(warehouse).read())
 
 
 def stream_request_sessions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group each principal's streamed reads into sessions, so that sweeps across many objects stand out."""
     warehouse = Warehouse.open(spark, location)
-    replay(partial(access.track_sessions, warehouse), _feed(spark, data_dir, "read_requests"))
+    _catch_up(warehouse, partial(access.track_sessions, warehouse), data_dir, "read_requests")
     return sessions.sessions(access.session_visits(warehouse).read())
 
 
 def stream_grant_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Add grants as requests stream in, each once and dated by its earliest request."""
     warehouse = open_governed(spark, data_dir, location, policies=False)
-    replay(partial(access.merge_grant_requests, warehouse), _feed(spark, data_dir, "grant_requests"))
+    _catch_up(warehouse, partial(access.merge_grant_requests, warehouse), data_dir, "grant_requests")
     return warehouse.grants()
 
 
@@ -87,13 +93,12 @@ def stream_policy_upsert(spark: SparkSession, data_dir: str, location: str | Non
     """Keep the stored policies current from a stream of create-or-replace statements."""
     warehouse = open_governed(spark, data_dir, location, grants=False)
     catalog = read_input(spark, data_dir, "catalog_objects")
-    replay(partial(access.apply_policy_changes, warehouse, catalog), _feed(spark, data_dir, "policy_changes"))
+    _catch_up(warehouse, partial(access.apply_policy_changes, warehouse, catalog), data_dir, "policy_changes")
     return warehouse.policies().select(*POLICY_COLUMNS, "change_id")
 
 
 def stream_denial_followups(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Match streamed grant requests with the denied reads of the day before, to show approvers the reason."""
     warehouse, rules = Warehouse.open(spark, location), access_rules(spark, data_dir)
-    feeds = _feed(spark, data_dir, "read_requests"), _feed(spark, data_dir, "grant_requests")
-    replay(partial(access.match_denials, warehouse, rules), *feeds)
+    _catch_up(warehouse, partial(access.match_denials, warehouse, rules), data_dir, "read_requests", "grant_requests")
     return access.followups(warehouse).read()

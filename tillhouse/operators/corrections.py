@@ -10,7 +10,7 @@ from tillhouse.functions.money import mean_sql, or_zero
 from tillhouse.model import SALE_COLUMNS, SUMMARY_KEY
 from tillhouse.operators.fact import price_sales
 from tillhouse.operators.reports import summed_state
-from tillhouse.plans.groups import first_rows
+from tillhouse.plans.groups import first_rows, newest_first
 from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
 
@@ -40,8 +40,8 @@ class Winners:
         if applied is not None:
             candidates = candidates.unionByName(applied, allowMissingColumns=True)
         # A stamp has no change type, and so sorts before a redelivered copy of its correction.
-        newest_first = [F.desc("changed_at"), F.desc("change_id"), F.asc_nulls_first("change_type")]
-        self.changes = checkpoint(first_rows(candidates, ["sale_id"], newest_first).where(_is_usable()).drop("place"))
+        order = [*newest_first(), F.asc_nulls_first("change_type")]
+        self.changes = checkpoint(first_rows(candidates, ["sale_id"], order).where(_is_usable()).drop("place"))
         self._ids = Lookup(self.changes.select("sale_id", F.lit(True).alias("is_removed")))
 
     def added(self) -> DataFrame:

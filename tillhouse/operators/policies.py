@@ -1,6 +1,6 @@
 """Row policies as a table: validating, replacing, listing and reviewing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,8 +8,9 @@ from tillhouse.functions.sql_text import quote_column
 from tillhouse.model import ANALYST, ENGINEER, FACT_SALES, FACT_SCHEMA, POLICY_COLUMNS, POLICY_KEY, layer_of
 from tillhouse.operators.grants import rights
 from tillhouse.operators.predicates import PredicateIndex
-from tillhouse.plans.groups import latest_changes, scan_groups
+from tillhouse.plans.groups import newest_first, scan_groups
 from tillhouse.plans.joins import lookup
+from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.inputs import literal_frame
 
 ACCEPTED = "accepted"
@@ -75,14 +76,22 @@ def latest_policies(current: DataFrame, accepted: DataFrame) -> DataFrame:
 
     A stored policy without a stamp loses to any change; one with a stamp only to a newer change.
     """
-    return latest_changes(current.unionByName(accepted, allowMissingColumns=True), POLICY_KEY)
+    both = current.unionByName(accepted, allowMissingColumns=True).distinct()
+    # Equal ranks keep all rows of a policy whose grantees are spread over several.
+    place = F.rank().over(Window.partitionBy(*POLICY_KEY).orderBy(*newest_first()))
+    return both.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def policy_history(current: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every version of each policy, numbered from 1, with the time span in which it was in force."""
-    versions = current.unionByName(accepted, allowMissingColumns=True)
-    return scan_groups(versions, POLICY_KEY, ["changed_at", "change_id"]).select(
-        *POLICY_KEY,
+    key, accepted = list(POLICY_KEY), checkpoint(accepted)
+    first_change = accepted.groupBy(*key).agg(F.min("changed_at").alias("following"))
+    originals = current.select(*POLICY_COLUMNS).join(first_change, key, "left").withColumn("position", F.lit(1))
+    # An undated placeholder takes the first number of each policy that already existed.
+    timeline = accepted.unionByName(current.select(*key).distinct(), allowMissingColumns=True)
+    changes = scan_groups(timeline, key, ["changed_at", "change_id"]).where(F.col("change_id").isNotNull())
+    return changes.unionByName(originals, allowMissingColumns=True).select(
+        *key,
         F.col("position").cast("int").alias("version_no"),
         "grantees",
         "filter_predicate",

@@ -19,9 +19,14 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], co
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def newest_first() -> list[Column]:
+    """The order in which changes win: the latest ``changed_at``, then the highest ``change_id``."""
+    return [F.desc("changed_at"), F.desc("change_id")]
+
+
 def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The change that wins for each key: the latest ``changed_at``, then the highest ``change_id``."""
-    return first_rows(changes, keys, [F.desc("changed_at"), F.desc("change_id")]).drop("place")
+    """The one change that wins for each key."""
+    return first_rows(changes, keys, newest_first()).drop("place")
 
 
 def scan_groups(

@@ -1,13 +1,15 @@
 """Shaping the work that happens inside a scan, before any shuffle."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import session_setting
+
 _OPEN_COST = "spark.sql.files.openCostInBytes"
-_SMALL_OPEN_COST = 64 * 2**10
+_SMALL_OPEN_COST = "64k"
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -19,18 +21,10 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
 
 
-@contextmanager
-def tasks_by_size(spark: SparkSession) -> Iterator[None]:
+def tasks_by_size(spark: SparkSession) -> AbstractContextManager:
     """Size the scan tasks of the jobs inside this block by their bytes, unless the user chose otherwise.
 
     Spark counts each file as at least 4 MB when it forms tasks. Where one day is huge and the others
     are small, that leaves the huge day to a single task, which hurts if no shuffle follows.
     """
-    is_default = spark.conf.get(_OPEN_COST, None) is None
-    if is_default:
-        spark.conf.set(_OPEN_COST, _SMALL_OPEN_COST)
-    try:
-        yield
-    finally:
-        if is_default:
-            spark.conf.unset(_OPEN_COST)
+    return session_setting(spark, _OPEN_COST, spark.conf.get(_OPEN_COST, _SMALL_OPEN_COST))

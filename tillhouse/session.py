@@ -1,7 +1,8 @@
 """A Spark session with the settings that the warehouse is tuned for."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,17 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
             .config(map=LOCAL_SETTINGS)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting inside a block, and put it back afterwards."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -5,43 +5,55 @@ stopped and resumed between them, as it would be when run on a schedule.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.folders import Folder
 
 
 class Feed:
     """A table cut into slices by ranges of ``arrival``, which land in an inbox one after the other.
 
-    Rows with the same ``arrival`` value always land together.
+    Rows with the same ``arrival`` value always land together. The table is cut only once per
+    ``location``, so a second run resumes the feed instead of delivering the history again.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, slices: int = 3):
+    def __init__(self, rows: DataFrame, arrival: str, location: str, slices: int = 3):
         self.slices = slices
         self._rows = rows
-        root = Folder(rows.sparkSession, scratch_folder(rows.sparkSession, "feed"))
-        self._waiting, self._inbox = root / "waiting", (root / "inbox").create()
-        cuts = rows.approxQuantile(arrival, [number / slices for number in range(1, slices)], 0.01)
-        slice_no = sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        rows.withColumn("slice", slice_no).write.partitionBy("slice").parquet(self._waiting.path)
+        self._root = Folder(rows.sparkSession, location)
+        self._waiting, self.inbox = self._root / "waiting", (self._root / "inbox").create()
+        if not self._waiting.exists():
+            cuts = rows.approxQuantile(arrival, [number / slices for number in range(1, slices)], 0.01)
+            slice_no = sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+            self._write_whole(rows.withColumn("slice", slice_no), self._waiting, "slice")
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._inbox.path)
+        return reader.option("recursiveFileLookup", True).parquet(self.inbox.path)
 
     def land(self, number: int) -> None:
-        """Make one slice visible to the stream."""
-        source, target = self._waiting / f"slice={number}", self._inbox / f"slice-{number}"
-        if not source.exists():
+        """Make one slice visible to the stream, unless it already is."""
+        source, target = self._waiting / f"slice={number}", self.inbox / f"slice-{number}"
+        if source.exists():
+            _move(source, target)
+        elif not target.exists():
             # An empty file still makes a batch, so that a job creates its tables even without input.
-            self._rows.limit(0).write.parquet(source.path)
-        if not source.move_to(target):
-            raise OSError(f"could not move {source.path} to {target.path}")
+            self._write_whole(self._rows.limit(0), target)
+
+    def _write_whole(self, rows: DataFrame, target: Folder, *partition_by: str) -> None:
+        draft = self._root / f"draft-{uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        _move(draft, target)
+
+
+def _move(source: Folder, target: Folder) -> None:
+    if not source.move_to(target):
+        raise OSError(f"could not move {source.path} to {target.path}")
 
 
 def replay(start_job: Callable[..., StreamingQuery], *feeds: Feed) -> None:

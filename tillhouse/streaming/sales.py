@@ -8,6 +8,7 @@ from tillhouse.operators import delivery
 from tillhouse.operators.corrections import summary_deltas, unusable_corrections
 from tillhouse.operators.fact import price_sales, to_fact
 from tillhouse.operators.reports import totals_by
+from tillhouse.session import session_setting
 from tillhouse.sources.csv_files import number_lines, with_origin
 from tillhouse.sources.folders import folder_name
 from tillhouse.sources.stored_table import BY_DAY_AND_REGION, StoredTable
@@ -16,6 +17,8 @@ from tillhouse.warehouse import upkeep
 from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.reader import Reader
 
+_DAILY_STATE_PARTITIONS = 8
+
 
 def _ingest(warehouse: Warehouse, batch: Batch, lines: DataFrame) -> None:
     checked = delivery.check_records(lines)
@@ -85,4 +88,6 @@ def maintain_daily_totals(
     totals = totals_by(reader.table(FACT_SALES), "sale_date", "region")
     table = daily_totals(warehouse, principal)
     name = f"daily_totals/{folder_name(principal)}"
-    return start(warehouse, name, totals, lambda batch: table.replace(batch.rows), trigger, "complete")
+    # Every batch commits every partition of the state, and this state is small.
+    with session_setting(warehouse.spark, "spark.sql.shuffle.partitions", _DAILY_STATE_PARTITIONS):
+        return start(warehouse, name, totals, lambda batch: table.replace(batch.rows), trigger, "complete")
