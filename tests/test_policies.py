@@ -1,10 +1,13 @@
 """Validating predicates, and evaluating more of them than one scan takes."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
 from tests.support import as_tuples, assert_same_rows, frame
 from tillhouse import model
+from tillhouse.functions.sql_text import quote, quote_column
 from tillhouse.model import FACT_SALES
 from tillhouse.operators import policies, row_security
 from tillhouse.operators.fact import price_sales
@@ -55,6 +58,19 @@ def test_only_one_deterministic_boolean_expression_over_the_row_is_valid(spark):
     assert [text for text in INVALID if valid_predicates(spark, [text])] == []
 
 
+def test_any_text_survives_being_quoted_into_a_predicate(spark):
+    chance = random.Random(11)
+    pieces = ["'", '"', "\\", "${env:HOME}", "$", "{", "%", "_", "u0041", "n", "--", "/*", "`", "\n", " user ", "🌿"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) for _ in range(400)]
+    literals = [quote(text) for text in texts]
+    assert list(spark.sql(f"SELECT array({', '.join(literals)})").first()[0]) == texts
+
+    quoted = frame(spark, [(text,) for text in texts], "text string").select(quote_column(F.col("text")))
+    assert [literal for (literal,) in as_tuples(quoted)] == literals
+    predicates = sorted({f"region = {literal}" for literal in literals})
+    assert sorted(valid_predicates(spark, predicates)) == predicates
+
+
 def test_more_predicates_than_one_scan_takes_give_the_same_rows(spark, configure):
     fact = price_sales(frame(spark, made_up.SALES, model.SALE_SCHEMA))
     grants = frame(spark, made_up.GRANTS, model.GRANT_SCHEMA)

@@ -122,6 +122,14 @@ def test_a_query_cannot_reach_around_the_rules(governed, analyst, sql):
         analyst.sql(sql.format(prefix=governed.prefix, location=governed.location))
 
 
+def test_a_sealed_reader_never_runs_a_filter_on_a_hidden_row(governed):
+    fails_on_a_hidden_day = "assert_true(sale_date <> DATE '1970-01-01') IS NULL"
+    sealed = governed.reader("analyst", sealed=True)
+    count = sealed.sql(f"SELECT count(*) FROM {FACT_SALES} WHERE {fails_on_a_hidden_day}")
+    assert as_tuples(count) == [(IN_HOME_REGION,)]
+    assert "EqualTo(region,Velmarca)" in plan_of(count) and "struct<region:string>" in plan_of(count)
+
+
 def test_even_a_query_without_tables_needs_the_job_role(governed, analyst):
     assert as_tuples(analyst.sql("SELECT '${env:HOME}'")) == [("${env:HOME}",)]
     with pytest.raises(AccessDenied):

@@ -92,6 +92,14 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     assert journal.latest() == (1, {"writer": "first"})
 
 
+def test_the_highest_version_is_in_force(spark, tmp_path):
+    journal = Journal(Folder(spark, str(tmp_path / "[odd] {name}")))
+    assert journal.latest() == (0, None)
+    for number in (3, 12, 1, 100, 9, 27):
+        journal.publish(number, {"number": number})
+    assert journal.latest() == (100, {"number": 100})
+
+
 def test_a_huge_day_is_written_by_several_tasks(spark, tmp_path, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "512k")
     stored = StoredTable(spark, str(tmp_path), BY_DAY_AND_REGION)

@@ -54,7 +54,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse.open(spark, options.warehouse, options.prefix)
-    return (warehouse if options.principal is None else warehouse.reader(options.principal)).sql(options.sql)
+    if options.principal is None:
+        return warehouse.sql(options.sql)
+    return warehouse.reader(options.principal, sealed=options.sealed).sql(options.sql)
 
 
 def _grant(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[located], help="run a SQL query as the owner or as a principal")
     query.add_argument("sql")
     query.add_argument("--as", dest="principal", help="apply this principal's grants and row policies")
+    query.add_argument("--sealed", action="store_true", help="never let the query's filters meet a hidden row")
     query.set_defaults(action=_query)
 
     granting = commands.add_parser("grant", parents=[located], help="give a principal a role")

@@ -103,6 +103,9 @@ def any_of(texts: Sequence[str]) -> Column:
 class PredicateIndex:
     """The distinct predicates of some policies, each with a ``predicate_id``.
 
+    It gives rows ``marks``, a compact record of the predicates that are true for them, which
+    :func:`admitting_ids` decodes. An invalid predicate marks no row.
+
     Texts are fetched and compiled a bounded number at a time. Usually all fit in one scan; more
     take further scans, over rows that carry their earlier marks along.
     """
@@ -121,12 +124,10 @@ class PredicateIndex:
             found = found.union(self.table.where(F.col("predicate_id").isin(list(batch))))
         return found
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``marks``, a compact record of the predicates that are true for each row.
-
-        Decode it with :func:`admitting_ids`. An invalid predicate marks no row.
-        """
-        return self._mark(rows, F.lit(True))[0]
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The rows for which any of the predicates is true."""
+        marked = _fenced(self._mark(rows, F.lit(True))[0])
+        return marked.where(F.exists("marks", _has_bits)).drop("marks")
 
     def mark_and_measure(self, rows: DataFrame, columns: Sequence[str], measures: Sequence[Column]) -> DataFrame:
         """Aggregate the rows per ``columns`` and ``marks``.
@@ -135,14 +136,14 @@ class PredicateIndex:
         """
         per_group = self._uses_only(columns)
         marked, _ = self._mark(rows, ~per_group)
-        return self._mark_grouped(marked.groupBy(*columns, "marks").agg(*measures), per_group)
+        return self._mark(_fenced(marked.groupBy(*columns, "marks").agg(*measures)), per_group)[0]
 
     def mark_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per group of ``columns``, with ``marks`` of the predicates that are true for any of its rows."""
         per_group = self._uses_only(columns)
         marked, words = self._mark(rows, ~per_group)
         merged = F.array(*[F.bit_or(F.get("marks", word)) for word in range(words)]).cast("array<bigint>")
-        return self._mark_grouped(marked.groupBy(*columns).agg(merged.alias("marks")), per_group)
+        return self._mark(_fenced(marked.groupBy(*columns).agg(merged.alias("marks"))), per_group)[0]
 
     def _uses_only(self, columns: Sequence[str]) -> Column:
         """Whether a text cannot refer to any other column. In doubt it is false, which only costs time."""
@@ -155,10 +156,6 @@ class PredicateIndex:
         while ids := dict(islice(entries, size)):
             yield {ids[text]: text for text in valid_predicates(self._spark, list(ids), self._schema)}
 
-    def _mark_grouped(self, groups: DataFrame, chosen: Column) -> DataFrame:
-        # Merged into the aggregation, the predicates would all be compiled into one oversized method.
-        return self._mark(computed_once(groups, {"marks": F.col("marks")}), chosen)[0]
-
     def _mark(self, rows: DataFrame, chosen: Column) -> tuple[DataFrame, int]:
         """Extend ``marks`` by the chosen predicates, and tell how many words that added."""
         if "marks" not in rows.columns:
@@ -171,6 +168,15 @@ class PredicateIndex:
         return rows, added
 
 
+def _fenced(rows: DataFrame) -> DataFrame:
+    """Keep marking apart from the step before or after, with which it would form one oversized method."""
+    return computed_once(rows, {"marks": F.col("marks")})
+
+
+def _has_bits(mark: Column) -> Column:
+    return mark.bitwiseAND((1 << _BLOCK_SIZE) - 1) != 0
+
+
 def _mark_words(predicates: Mapping[int, str]) -> list[Column]:
     words = []
     for block, ids in groupby(sorted(predicates), key=lambda predicate_id: predicate_id // _BLOCK_SIZE):
@@ -189,5 +195,5 @@ def admitting_ids(marks: Column) -> Column:
         set_bits = F.filter(F.lit(list(range(_BLOCK_SIZE))), lambda bit: F.getbit(mark, bit) == 1)
         return F.transform(set_bits, lambda bit: first_id + bit)
 
-    used = F.filter(marks, lambda mark: mark.bitwiseAND((1 << _BLOCK_SIZE) - 1) != 0)
-    return F.sort_array(F.array_union(F.flatten(F.transform(used, ids_in)), F.array(F.lit(EVERY_ROW).cast("bigint"))))
+    ids = F.flatten(F.transform(F.filter(marks, _has_bits), ids_in))
+    return F.sort_array(F.array_union(ids, F.array(F.lit(EVERY_ROW).cast("bigint"))))

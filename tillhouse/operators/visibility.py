@@ -53,8 +53,7 @@ def visible_rows(rows: DataFrame, policies: DataFrame, principal: str) -> DataFr
     if len(found) <= most:
         shown = priced.where(any_of(valid_predicates(spark, sorted(filter(None, found)), schema)))
     else:
-        marked = PredicateIndex(policies.where(is_own), schema).mark(priced)
-        shown = marked.where(F.size(admitting_ids(F.col("marks"))) > 1)
+        shown = PredicateIndex(policies.where(is_own), schema).admitted(priced)
     return shown.select(*rows.columns)
 
 

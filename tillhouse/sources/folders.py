@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from urllib.parse import quote
 
@@ -53,6 +54,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name that matches a glob pattern, without fetching all the others."""
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        matches = self._files.globStatus(Folder(self.spark, f"{literal_path}/{pattern}")._hadoop_path)
+        return matches[-1].getPath().getName() if matches else None
+
     def move_to(self, target: Folder) -> bool:
         """Rename this path unless the target exists, and tell whether that happened."""
         return not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)
@@ -84,8 +91,8 @@ class Journal:
 
     def latest_number(self) -> int:
         """The number of the newest record, or 0."""
-        numbers = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
-        return max(numbers, default=0)
+        name = self._folder.last_name("*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def latest(self) -> tuple[int, dict | None]:
         """The newest record with its number, or ``(0, None)``."""

@@ -124,10 +124,11 @@ class Warehouse:
         self.refresh()
         return self.spark.sql(Query(self.spark, text).renamed(self.qualified))
 
-    def reader(self, principal: str) -> Reader:
+    def reader(self, principal: str, *, sealed: bool = False) -> Reader:
         """The warehouse as ``principal`` may see it under the stored grants and policies."""
-        tables = {name: self.table(name) for name in self.table_names()}
-        return Reader(principal, tables, self.views(), self.grants(), self.policies())
+        self.refresh()
+        tables = {name: self.spark.table(self.qualified(name)) for name in self.table_names()}
+        return Reader(principal, tables, self.views(), self.grants(), self.policies(), sealed=sealed)
 
     def grants(self) -> DataFrame:
         return self.stored_grants.read_or_empty(GRANT_SCHEMA)

@@ -38,6 +38,10 @@ class Reader:
     ``catalog`` is given, it decides which objects exist and which layer they belong to; otherwise
     the layer is the first part of the name.
 
+    Spark may apply a caller's filter before the policies, so a filter that fails on a hidden row can
+    quote it in the error. A ``sealed`` reader prevents that, but its caller's filters no longer prune
+    partitions.
+
     A reader looks up grants and policies once. Take a new one to see later changes.
     """
 
@@ -49,11 +53,14 @@ class Reader:
         grants: DataFrame,
         policies: DataFrame,
         catalog: DataFrame | None = None,
+        *,
+        sealed: bool = False,
     ):
         self.principal = principal
         self.spark = grants.sparkSession
         self._tables, self._views = tables, views
         self._grants, self._policies, self._catalog = grants, policies, catalog
+        self._sealed = sealed
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -107,7 +114,9 @@ class Reader:
         if name in self._views:
             view = Query(self.spark, self._views[name])
             return view.run_on({source: self._read(source, (*through, name)) for source in view.object_names})
-        return visible_rows(self._tables[name], policies_on(self._policies, name), self.principal)
+        shown = visible_rows(self._tables[name], policies_on(self._policies, name), self.principal)
+        # The optimizer moves no filter past a non-deterministic one, even if that is always true.
+        return shown.where(F.spark_partition_id() >= 0) if self._sealed else shown
 
 
 def read_as_each(
