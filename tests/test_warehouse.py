@@ -99,6 +99,13 @@ def test_nested_views_are_reopened_inputs_first(spark, built):
     assert as_tuples(Warehouse.open(spark, built.location, unique_prefix()).sql("TABLE core.biggest")) == [(4,)]
 
 
+def test_a_view_that_lost_its_column_does_not_keep_the_warehouse_shut(spark, built):
+    built.stored(FACT_SALES).replace(built.table(FACT_SALES).drop("total"))
+    reopened = Warehouse.open(spark, built.location, unique_prefix())
+    build.build_fact(reopened)
+    assert not reopened.table(SALES_SUMMARY).isEmpty()
+
+
 def test_a_failed_merge_keeps_the_grants(spark, warehouse, accounts, monkeypatch):
     warehouse.stored_grants.replace(frame(spark, made_up.GRANTS, model.GRANT_SCHEMA))
     monkeypatch.setattr(warehouse.stored_grants._journal, "publish", refuse_to_publish)

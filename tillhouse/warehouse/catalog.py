@@ -14,6 +14,7 @@ name is a view that is switched to it once it is complete. Plain Spark SQL can t
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 import zlib
@@ -21,6 +22,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ from tillhouse.sources.stored_table import LOAD_COLUMN, Layout, StoredTable, Ver
 from tillhouse.warehouse.reader import Reader
 from tillhouse.warehouse.statements import Query
 
+log = logging.getLogger(__name__)
+
 _NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -191,7 +195,11 @@ class Warehouse:
         for input_name in Query(self.spark, sql).object_names:
             if input_name in pending:
                 self._register_view_and_inputs(input_name, pending)
-        self._register_view(name, sql)
+        try:
+            self._register_view(name, sql)
+        except AnalysisException as error:
+            # The warehouse must still open, or its owner could never repair the view.
+            log.warning("the view %s no longer fits its inputs: %s", name, error)
 
     def _register_table(self, name: str, version: Version) -> None:
         self.create_layers()
