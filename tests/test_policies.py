@@ -85,6 +85,16 @@ def test_more_predicates_than_one_scan_takes_give_the_same_rows(spark, configure
     assert sum(row[2] for row in in_one_scan if row[0] == "intern") == shown.count()
 
 
+def test_a_table_with_other_columns_is_governed_alike_for_one_and_for_all(spark):
+    stock = frame(spark, [("north", 1), ("north", 2), ("south", 3)], "depot string, units bigint")
+    own = frame(spark, [("core.stock", "north", ["analyst"], "depot = 'north'")], model.POLICY_SCHEMA)
+    principals = frame(spark, [("analyst",), ("intern",), ("dormant",)], "principal string")
+    grants = frame(spark, made_up.GRANTS, model.GRANT_SCHEMA)
+    counts = row_security.count_as_each(principals, stock, "core.stock", {"core.stock": ()}, grants, own)
+    assert_same_rows(counts.select("principal", "row_count"), [("analyst", 2), ("intern", 0), ("dormant", None)])
+    assert visible_rows(stock, own, "analyst").count() == 2
+
+
 def test_a_policy_with_very_many_grantees_is_spread_over_rows_and_replaced_whole(spark):
     engineers = frame(spark, [(f"e{n}", None, "engineer", None) for n in range(1000)], model.ACCOUNT_SCHEMA)
     spread = policies.profile_policies(engineers, grantees_per_row=100)

@@ -16,7 +16,7 @@ from tillhouse.operators.grants import readers_of, rights
 from tillhouse.operators.policies import policies_on
 from tillhouse.operators.predicates import PredicateIndex
 from tillhouse.operators.reports import sale_measures
-from tillhouse.operators.visibility import Cells, audiences
+from tillhouse.operators.visibility import Cells, audiences, policy_columns
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
 
@@ -26,7 +26,7 @@ def compare_principals(
 ) -> DataFrame:
     """The sales report by ``keys`` as each reader of the table would get it."""
     own = policies_on(policies, table)
-    index = PredicateIndex(own)
+    index = PredicateIndex(own, policy_columns(fact))
     viewers = audiences(readers_of(grants, layer_of(table)), own, index)
     return Cells.of_rows(fact, index, keys, sale_measures()).per_viewer(viewers)
 
@@ -60,7 +60,7 @@ def count_as_each(
         sizes = [(rows.select(*keys).distinct() if keys else rows).count() for keys in objects.values()]
         counted = probes.withColumn("row_count", F.map_from_arrays(F.lit(list(objects)), F.lit(sizes))[name])
     else:
-        index = PredicateIndex(own)
+        index = PredicateIndex(own, policy_columns(rows))
         counted = Cells.of_objects(rows, index, objects).per_viewer(audiences(probes, own, index), "left")
     row_count = F.when(F.col("outcome") == ALLOWED, F.coalesce("row_count", F.lit(0))).cast("bigint")
     return counted.select(*probes.columns, row_count.alias("row_count"))
@@ -75,7 +75,7 @@ def replay_reads(
     looks up its own.
     """
     own = policies_on(policies, table)
-    index = PredicateIndex(own)
+    index = PredicateIndex(own, policy_columns(fact))
     once = (
         reads.where((F.col("object_name") == table) & F.col("principal").isNotNull())
         .select("request_id", "principal", utc_day("requested_at").alias("sale_date"))
@@ -113,7 +113,7 @@ def change_impact(
     less "before", and what is lost is "either" less "after".
     """
     before, after = policies_on(before, table), checkpoint(policies_on(after, table))
-    index = PredicateIndex(before.select("filter_predicate").union(after.select("filter_predicate")))
+    index = PredicateIndex(before.unionByName(after, allowMissingColumns=True), policy_columns(fact))
     readers = audiences(readers_of(grants, layer_of(table)), before, index).withColumnRenamed("audience", "before")
     readers = audiences(readers, after, index).withColumnRenamed("audience", "after")
     moments = ["before", "after", "either"]
@@ -144,7 +144,7 @@ def predicate_overlap(fact: DataFrame, policies: DataFrame, table: str = FACT_SA
 
     Pairs are read off the cells, so their number does not grow with the rows.
     """
-    index = PredicateIndex(policies_on(policies, table))
+    index = PredicateIndex(policies_on(policies, table), policy_columns(fact))
     shared = checkpoint(
         Cells.of_rows(fact, index)
         .table.withColumn("id_a", F.explode("admitted_by"))
@@ -170,7 +170,7 @@ def row_exposure(
 ) -> DataFrame:
     """How many sales of each group are visible to how many readers, 0 included."""
     own = policies_on(policies, table)
-    index = PredicateIndex(own)
+    index = PredicateIndex(own, policy_columns(fact))
     viewers = audiences(readers_of(grants, layer_of(table)), own, index)
     cells = Cells.of_rows(fact, index, keys).with_viewer_counts(viewers)
     return cells.groupBy(*keys, "num_readers").agg(F.sum("row_count").alias("num_sales"))

@@ -70,6 +70,10 @@ def audiences(readers: DataFrame, policies: DataFrame, index: PredicateIndex) ->
     return readers.join(held, "principal", "left").withColumn("audience", F.coalesce("audience", nothing))
 
 
+def _coarse_columns(rows: DataFrame) -> list[str]:
+    return [name for name in COARSE_COLUMNS if name in rows.columns]
+
+
 def _row_count() -> Column:
     return F.count("*").alias("row_count")
 
@@ -90,7 +94,7 @@ class Cells:
         cls, rows: DataFrame, index: PredicateIndex, keys: Sequence[str] = (), measures: Sequence[Column] = ()
     ) -> "Cells":
         """Cells of a table's rows. The default measure is their ``row_count``."""
-        coarse = [name for name in COARSE_COLUMNS if name not in keys]
+        coarse = [name for name in _coarse_columns(rows) if name not in keys]
         marked = index.mark_and_measure(with_total(rows), [*keys, *coarse], measures or [_row_count()])
         return cls(marked.drop(*coarse), keys)
 
@@ -106,7 +110,7 @@ class Cells:
             if keys:
                 marked = index.mark_groups(with_total(rows), keys).withColumn("row_count", F.lit(1).cast("bigint"))
             else:
-                marked = index.mark_and_measure(with_total(rows), COARSE_COLUMNS, [_row_count()])
+                marked = index.mark_and_measure(with_total(rows), _coarse_columns(rows), [_row_count()])
             parts.append(marked.select(F.lit(name).alias("object_name"), "marks", "row_count"))
         return cls(reduce(DataFrame.union, parts), ["object_name"])
 
