@@ -41,3 +41,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         rows = rows.checkpoint()
         _checkpointed.add(rows)
     return rows
+
+
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet, so that each later read takes only the columns it needs."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
