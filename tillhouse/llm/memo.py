@@ -1,0 +1,29 @@
+"""A cache of bounded size for results that a worker needs again and again."""
+
+from collections.abc import Callable, Sized
+
+_ENTRY_COST = 150
+
+
+class Memo(dict):
+    """Computes a missing value on lookup, and stays within about ``size`` bytes.
+
+    When half the room is used, the entries are set aside as the older generation. Those that are asked for
+    again move back, and the rest go at the next change. A hit is a plain dictionary lookup.
+    """
+
+    def __init__(self, compute: Callable, size: int):
+        super().__init__()
+        self._compute, self._room = compute, size // 2
+        self._older, self._used = {}, 0
+
+    def __missing__(self, key: Sized):
+        value = self._older.get(key)
+        if value is None:
+            value = self._compute(key)
+        if self._used > self._room:
+            self._older, self._used = dict(self), 0
+            self.clear()
+        self._used += _ENTRY_COST + 4 * len(key)
+        self[key] = value
+        return value
