@@ -1,5 +1,7 @@
 """Many sequences in one flat array. Sequence ``i`` lies between ``bounds[i]`` and ``bounds[i + 1]``."""
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 
@@ -50,3 +52,38 @@ def as_lists(values, bounds: np.ndarray) -> pa.Array:
 def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def slots_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Spread 64-bit keys over a table of ``2 ** bits`` slots."""
+    return (keys.view(np.uint64) * GOLDEN >> np.uint64(64 - bits)).view(np.int64)
+
+
+class PairTable:
+    """A fixed mapping from pairs of non-negative 32-bit integers to integers, which whole arrays look up at once."""
+
+    def __init__(self, entries: Mapping[tuple[int, int], int], missing: int):
+        keys = np.fromiter((first << 32 | second for first, second in entries), np.int64, len(entries))
+        values = np.fromiter(entries.values(), np.int32, len(entries))
+        self._bits = (3 * len(keys) + 1).bit_length()
+        self._keys, self._values = np.full(2**self._bits, -1), np.full(2**self._bits, missing, np.int32)
+        while len(keys):
+            slots = self._find(keys)
+            self._keys[slots] = keys
+            has_won = self._keys[slots] == keys
+            self._values[slots[has_won]] = values[has_won]
+            keys, values = keys[~has_won], values[~has_won]
+
+    def get(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self._values.take(self._find(first.astype(np.int64) << 32 | second))
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """The slot that holds each key, or else the first free one from where it belongs."""
+        slots = slots_of(keys, self._bits)
+        held = self._keys.take(slots)
+        clashing = np.flatnonzero((held != keys) & (held >= 0))
+        while len(clashing):
+            slots[clashing] = onward = slots[clashing] + 1 & len(self._keys) - 1
+            held = self._keys.take(onward)
+            clashing = clashing[(held != keys[clashing]) & (held >= 0)]
+        return slots

@@ -1,22 +1,21 @@
 """Byte-level BPE encoding and decoding of a text column, without any shuffle."""
 
-from array import array
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_binaries, as_lists, bounds_of, ranges
-from tillhouse.llm.memo import Memo
-from tillhouse.llm.pretokenizer import split_pieces
+from tillhouse.llm.arrays import as_binaries, as_lists, bounds_of
+from tillhouse.llm.merging import Merger
+from tillhouse.llm.piece_cache import PieceCache
+from tillhouse.llm.pretokenizer import piece_offsets
 from tillhouse.llm.tasks import text_of, with_computed
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.vocabulary import Vocabulary
 
-_CACHE_BYTES = 2**27
-
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and the ``token_offsets`` where they begin in its bytes.
@@ -37,43 +36,36 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids").cast("array<int>"), Decoder(vocabulary).decode, "decoded binary")
 
 
-def _spellings(vocabulary: Vocabulary) -> pa.Array:
-    """The bytes of each id, or null where the vocabulary has a gap."""
-    tokens = {number: token for token, number in vocabulary.ids.items()}
-    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
-
-
 class Encoder:
-    """Merges each distinct piece of a slice once, and remembers the pieces that keep coming."""
+    """Merges the pieces that a slice brings for the first time, and takes all others from its cache."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._lengths = np.diff(Texts.of(_spellings(vocabulary)).bounds)
+        self._merger, self._spellings = Merger(vocabulary), vocabulary.spellings()
+        self._lengths = np.diff(Texts.of(self._spellings).bounds)
 
     @cached_property
-    def _known(self) -> Memo:
-        return Memo(self._packed_ids, _CACHE_BYTES)
-
-    def _packed_ids(self, piece: bytes) -> bytes:
-        whole = self._vocabulary.ids.get(piece)
-        return array("i", self._vocabulary.merged(piece) if whole is None else [whole]).tobytes()
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._ids)
 
     def encode(self, strings: pa.Array) -> tuple[pa.Array, pa.Array]:
         texts = Texts.of(strings)
-        pieces = split_pieces(texts, texts.characters())
-        packed = list(map(self._known.__getitem__, pieces.distinct))
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        counts = sizes[pieces.numbers]
-        ids = np.frombuffer(b"".join(packed), np.int32)[ranges(bounds_of(sizes)[pieces.numbers], counts)]
-
-        bounds = bounds_of(counts)[pieces.bounds]
-        offsets = bounds_of(self._lengths[ids])[:-1] - np.repeat(texts.bounds[:-1], np.diff(bounds))
+        cuts = piece_offsets(texts.characters())
+        ids, piece_bounds = self._cache.get(as_binaries(texts.data, cuts))
+        bounds = piece_bounds[np.searchsorted(cuts, texts.bounds)]
+        offsets = bounds_of(self._lengths.take(ids))[:-1] - np.repeat(texts.bounds[:-1], np.diff(bounds))
         return as_lists(ids, bounds), as_lists(offsets.astype(np.int32), bounds)
 
+    def _ids(self, pieces: pa.Array) -> pa.Array:
+        """A piece that is a token is that token, even if no merges lead to it."""
+        whole = pc.index_in(pieces, self._spellings)
+        return pc.if_else(whole.is_valid(), as_lists(whole, np.arange(len(pieces) + 1)), self._merger.merge(pieces))
+
 
 class Decoder:
+    """Gathers the bytes of all the tokens of a slice in one step."""
+
     def __init__(self, vocabulary: Vocabulary):
-        self._spellings = _spellings(vocabulary)
+        self._spellings = vocabulary.spellings()
 
     def decode(self, lists: pa.Array) -> tuple[pa.Array]:
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())

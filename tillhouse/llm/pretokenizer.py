@@ -9,13 +9,11 @@ function from the state of a small automaton to its next state. Composing functi
 doubling scan gives the state at every character in a few passes over the whole slice.
 """
 
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 
-from tillhouse.llm.arrays import as_binaries
-from tillhouse.llm.texts import LETTER, NUMBER, OTHER, WHITE, Characters, Texts, character_classes
+from tillhouse.llm.texts import LETTER, NUMBER, OTHER, WHITE, Characters, character_classes
 
 # Further classes: a space or other white space before a visible character, and the apostrophe of 's or of 're.
 _LAST_SPACE, _LAST_WHITE, _SHORT_ENDING, _LONG_ENDING = range(4, 8)
@@ -100,20 +98,6 @@ def _symbols(characters: Characters) -> np.ndarray:
     return kinds
 
 
-@dataclass(frozen=True)
-class Pieces:
-    """The pieces of some texts: each is ``distinct[number]`` and begins at its byte offset."""
-
-    distinct: list[bytes]
-    numbers: np.ndarray
-    offsets: np.ndarray
-    bounds: np.ndarray
-
-
-def split_pieces(texts: Texts, characters: Characters) -> Pieces:
-    """Cut each text into its pieces, which cover it without gaps."""
-    starts = _automaton().piece_starts(_symbols(characters))
-    offsets = np.append(characters.offsets[starts], len(texts.data))
-    encoded = as_binaries(texts.data, offsets).dictionary_encode()
-    pieces = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return Pieces(pieces, encoded.indices.to_numpy(), offsets, np.searchsorted(offsets, texts.bounds))
+def piece_offsets(characters: Characters) -> np.ndarray:
+    """The byte offset of every piece, and then of the end. The pieces cover each text without gaps."""
+    return characters.offsets[np.append(_automaton().piece_starts(_symbols(characters)), -1)]

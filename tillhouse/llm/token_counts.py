@@ -9,8 +9,7 @@ It can therefore fall as the prefix grows.
 """
 
 import re
-from array import array
-from functools import cached_property, partial
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,15 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, bounds_of, ranges
-from tillhouse.llm.memo import Memo
-from tillhouse.llm.pretokenizer import Pieces, split_pieces
+from tillhouse.llm.arrays import PairTable, as_binaries, as_lists, bounds_of, slots_of
+from tillhouse.llm.merging import Merger
+from tillhouse.llm.piece_cache import PieceCache
+from tillhouse.llm.pretokenizer import piece_offsets
 from tillhouse.llm.tasks import text_of, with_computed
 from tillhouse.llm.texts import WHITE, Characters, Texts, character_classes
 from tillhouse.llm.vocabulary import Vocabulary
 
-_PIECE_CACHE_BYTES = 2**27
-_PAIR_CACHE_BYTES = 2**26
+_PAIR_CACHE_BITS = 21
+# Arrays do not pay for the few pieces that are longer than this, nor for fewer pairs than this.
+_JOINT_STEPS, _FEW_PAIRS = 48, 100
 # The pieces that fall into two when they lose their last letter.
 _LONG_ENDINGS = (b"'re", b"'ve", b"'ll")
 
@@ -68,16 +69,10 @@ class PrefixCounter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._spellings = {number: token for token, number in vocabulary.ids.items()}
-        self._longest = {token[-3:]: len(token) for token in sorted(vocabulary.ids, key=len) if len(token) > 2}
 
     @cached_property
-    def _piece_tables(self) -> Memo:
-        return Memo(self._piece_table, _PIECE_CACHE_BYTES)
-
-    @cached_property
-    def _fits(self) -> Memo:
-        return Memo(self._is_encoding, _PAIR_CACHE_BYTES)
+    def _piece_tables(self) -> PieceCache:
+        return PieceCache(_PieceCounter(self._vocabulary).tables)
 
     def against(self, limit: int, strings: pa.Array) -> tuple:
         tables = self.tables(strings)
@@ -113,49 +108,117 @@ class PrefixCounter:
     def _ordinary_tables(self, strings: pa.Array) -> list[np.ndarray]:
         texts = Texts.of(strings)
         characters = texts.characters()
-        pieces = split_pieces(texts, characters)
-        known = np.frombuffer(b"".join(map(self._piece_tables.__getitem__, pieces.distinct)), np.int32)
-        places = bounds_of(np.fromiter(map(len, pieces.distinct), np.int64, len(pieces.distinct)))
-        lengths = np.diff(pieces.offsets)
-        before = bounds_of(known[places[1:] - 1][pieces.numbers])
-
-        at_byte = np.zeros(len(texts.data) + 1, np.int64)
-        at_byte[1:] = known[ranges(places[pieces.numbers], lengths)] + np.repeat(before[:-1], lengths)
-        for piece, end in _rejoined_white_space(characters, pieces):
-            run = texts.data[pieces.offsets[piece] : end].tobytes()
-            at_byte[end] = before[piece] + np.frombuffer(self._piece_tables[run], np.int32)[-1]
-
-        at_character = at_byte[characters.offsets]
+        cuts = piece_offsets(characters)
+        within, _ = self._piece_tables.get(as_binaries(texts.data, cuts))
+        before = bounds_of(within[cuts[1:] - 1]).astype(np.int32)
+        at_byte = np.append(np.int32(0), within + np.repeat(before[:-1], np.diff(cuts)))
+
+        pieces, ends = _rejoined_white_space(characters, cuts)
+        if len(pieces):
+            runs = [texts.data[start:end].tobytes() for start, end in zip(cuts[pieces].tolist(), ends.tolist())]
+            within, bounds = self._piece_tables.get(pa.array(runs, pa.large_binary()))
+            at_byte[ends] = before[pieces] + within[bounds[1:] - 1]
+
+        at_character = at_byte.take(characters.offsets)
         return [at_character[start + 1 : end + 1] - at_character[start] for start, end in pairwise(characters.bounds)]
 
-    def _piece_table(self, piece: bytes) -> bytes:
-        """The token count after each byte of one piece, as packed integers."""
-        if piece in _LONG_ENDINGS:
-            return array("i", [1, 2, len(self._vocabulary.merged(piece))]).tobytes()
-        id_of, longest, fits = self._vocabulary.ids.get, self._longest.get, self._fits
-        lasts, counts = [None], [0]
-        for end in range(1, len(piece) + 1):
-            reach = longest(piece[end - 3 : end], 2) if end > 2 else end
-            for start in range(end - reach if reach < end else 0, end):
-                token = id_of(piece[start:end])
-                if token is not None and fits[lasts[start], token]:
-                    break
-            lasts.append(token)
-            counts.append(counts[start] + 1)
-        return array("i", counts[1:]).tobytes()
-
-    def _is_encoding(self, pair: tuple[int | None, int]) -> bool:
-        tokens = [token for token in pair if token is not None]
-        return self._vocabulary.merged(b"".join(map(self._spellings.get, tokens))) == tokens
-
-
-def _rejoined_white_space(characters: Characters, pieces: Pieces) -> list[tuple[int, int]]:
+
+def _rejoined_white_space(characters: Characters, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A run of white space hands its last character on to the next piece, unless the text is cut off right there.
 
     For each such run: the piece that it starts with, and the byte offset of its end.
     """
     is_white = character_classes().take(characters.points) == WHITE
     later = np.setdiff1d(np.flatnonzero(is_white[:-1] & is_white[1:]) + 1, characters.bounds)
-    piece = np.searchsorted(pieces.offsets, characters.offsets[later])
-    is_handed_on = pieces.offsets[piece] == characters.offsets[later]
-    return list(zip((piece[is_handed_on] - 1).tolist(), characters.offsets[later[is_handed_on] + 1].tolist()))
+    piece = np.searchsorted(cuts, characters.offsets[later])
+    is_handed_on = cuts[piece] == characters.offsets[later]
+    return piece[is_handed_on] - 1, characters.offsets[later[is_handed_on] + 1]
+
+
+class _PieceCounter:
+    """The dynamic programme within pieces. All the pieces of a batch advance together, one byte per step."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._merger = Merger(vocabulary)
+        # An extra id without bytes stands for the start of a piece.
+        self._spellings = pa.concat_arrays([vocabulary.spellings(), pa.array([b""], pa.large_binary())])
+        self._start = len(self._spellings) - 1
+        self._lengths, self._next_shorter = np.zeros((2, self._start + 1), np.int64)
+
+        edges, ending = {}, {}
+        for token in sorted(vocabulary.ids, key=len):
+            node, number = 0, vocabulary.ids[token]
+            for byte in reversed(token):
+                if node in ending:
+                    self._next_shorter[number] = ending[node]
+                node = edges.setdefault((node, byte), len(edges) + 1)
+            ending[node], self._lengths[number] = number, len(token)
+        self._backward_trie = PairTable(edges, 0)
+        self._token_at_node = np.array([ending.get(node, -1) for node in range(len(edges) + 1)])
+
+        self._fits = lru_cache(2**16)(self._is_encoding)
+        self._recent_pairs, self._recent_fits = np.full(2**_PAIR_CACHE_BITS, -1), np.zeros(2**_PAIR_CACHE_BITS, bool)
+
+    def tables(self, pieces: pa.Array) -> pa.Array:
+        """The token count after each byte of each piece."""
+        texts = Texts.of(pieces)
+        starts, lengths = texts.bounds[:-1] + np.arange(len(texts)), np.diff(texts.bounds)
+        lasts = self._longest_tokens(np.insert(texts.data.astype(np.int16), texts.bounds[:-1], 256))
+        counts = np.zeros(len(lasts), np.int32)
+
+        for step in range(1, min(lengths.max(initial=0), _JOINT_STEPS) + 1):
+            ends = starts[lengths >= step] + step
+            while len(ends):
+                tokens = lasts.take(ends)
+                shorter = ends - self._lengths.take(tokens)
+                counts[ends] = counts.take(shorter) + 1
+                misfits = np.flatnonzero(~self._all_fit(lasts.take(shorter) << 32 | tokens))
+                ends = ends.take(misfits)
+                lasts[ends] = self._next_shorter.take(tokens.take(misfits))
+        for start, length in zip(starts[lengths > _JOINT_STEPS].tolist(), lengths[lengths > _JOINT_STEPS].tolist()):
+            self._finish(lasts.data, counts.data, range(start + _JOINT_STEPS + 1, start + length + 1))
+
+        falls_in_two = pc.is_in(pieces, pa.array(_LONG_ENDINGS, pieces.type)).to_numpy(zero_copy_only=False)
+        counts[starts[falls_in_two] + 2] = 2
+        return as_lists(np.delete(counts, starts), texts.bounds)
+
+    def _finish(self, lasts: memoryview, counts: memoryview, ends: range) -> None:
+        lengths, next_shorter = self._lengths.data, self._next_shorter.data
+        for end in ends:
+            token = lasts[end]
+            while not self._fits(lasts[end - lengths[token]] << 32 | token):
+                token = next_shorter[token]
+            lasts[end], counts[end] = token, counts[end - lengths[token]] + 1
+
+    def _longest_tokens(self, data: np.ndarray) -> np.ndarray:
+        """The first candidate for each last token: the longest that ends there. No token has the value 256."""
+        longest = np.full(len(data), self._start)
+        ends, nodes, back = np.arange(len(data)), np.zeros(len(data), np.int32), 0
+        while len(ends):
+            nodes = self._backward_trie.get(nodes, data.take(ends - back))
+            alive = np.flatnonzero(nodes)
+            ends, nodes, back = ends.take(alive), nodes.take(alive), back + 1
+            tokens = self._token_at_node.take(nodes)
+            whole = np.flatnonzero(tokens >= 0)
+            longest[ends.take(whole)] = tokens.take(whole)
+        return longest
+
+    def _all_fit(self, pairs: np.ndarray) -> np.ndarray:
+        slots = slots_of(pairs, _PAIR_CACHE_BITS)
+        fits, new = self._recent_fits.take(slots), np.flatnonzero(self._recent_pairs.take(slots) != pairs)
+        fits[new] = self._are_encodings(pairs[new]) if len(new) > _FEW_PAIRS else [*map(self._fits, pairs[new].tolist())]
+        self._recent_pairs[slots[new]], self._recent_fits[slots[new]] = pairs[new], fits[new]
+        return fits
+
+    def _are_encodings(self, pairs: np.ndarray) -> np.ndarray:
+        left, right = np.divmod(pairs, 2**32)
+        spelt = Texts.of(self._spellings.take(np.column_stack([left, right]).ravel()))
+        merged = self._merger.merge(as_binaries(spelt.data, spelt.bounds[::2]))
+        bounds = merged.offsets.to_numpy()
+        return (np.diff(bounds) == 1 + (left != self._start)) & (merged.flatten().to_numpy()[bounds[1:] - 1] == right)
+
+    def _is_encoding(self, pair: int) -> bool:
+        """Whether two tokens, packed into one number, are what their bytes merge into."""
+        left, right = divmod(pair, 2**32)
+        merged = self._merger.merge_one(self._spellings[left].as_py() + self._spellings[right].as_py())
+        return merged == ([right] if left == self._start else [left, right])

@@ -1,4 +1,4 @@
-"""Byte-level BPE vocabularies, read from rank files or tokenizer descriptions, and merging by their ranks."""
+"""Byte-level BPE vocabularies, read from rank files or tokenizer descriptions."""
 
 from __future__ import annotations
 
@@ -6,12 +6,11 @@ import base64
 import json
 import os
 from dataclasses import dataclass
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-FOLDER_VARIABLE = "TOKENIZER_DIR"
+import pyarrow as pa
 
-_GONE = -1
+FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -51,29 +50,10 @@ class Vocabulary:
         merges = {(named[left], named[right]): (rank, named[left + right]) for rank, (left, right) in enumerate(pairs)}
         return cls(ids, merges, _byte_ids(ids), tuple(token["content"] for token in description["added_tokens"]))
 
-    def merged(self, piece: bytes) -> list[int]:
-        """Start from single bytes and merge the best-ranked pair, the leftmost of equals, until none is left.
-
-        A heap over a linked list keeps a piece of n bytes at n log n steps.
-        """
-        merge_of, size = self.merges.get, len(piece)
-        tokens = [*map(self.byte_ids.__getitem__, piece), _GONE]
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        heap = [(merge, place) for place, merge in enumerate(map(merge_of, zip(tokens, tokens[1:]))) if merge]
-        heapify(heap)
-        while heap:
-            merge, place = heappop(heap)
-            second = after[place]
-            if merge_of((tokens[place], tokens[second])) != merge:
-                continue
-            tokens[place], tokens[second] = merge[1], _GONE
-            left, right = before[place], after[second]
-            after[place], before[right] = right, place
-            if further := merge_of((tokens[left], merge[1])):
-                heappush(heap, (further, left))
-            if further := merge_of((merge[1], tokens[right])):
-                heappush(heap, (further, place))
-        return [token for token in tokens if token != _GONE]
+    def spellings(self) -> pa.Array:
+        """The bytes of each id, or null where the vocabulary has a gap."""
+        tokens = {number: token for token, number in self.ids.items()}
+        return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
 
 def _byte_ids(ids: dict[bytes, int]) -> tuple[int, ...]:
