@@ -25,6 +25,11 @@ def quote(text: str) -> str:
     return f"'{text}'"
 
 
+def quote_name(name: str) -> str:
+    """A column name that means itself, whatever dots or backticks it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quote_column(text: Column) -> Column:
     """A SQL string literal for each value of a text column."""
     for plain, escaped in _ESCAPES:

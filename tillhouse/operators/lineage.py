@@ -2,8 +2,8 @@
 
 Both walks double the length of the paths they know in each pass, so views nested ``d`` deep take
 about ``log2(d)`` joins. The graph stays in DataFrames and may have cycles and dangling names.
-Both sides of those joins grow with the catalog, so they are sort-merge joins, in which Spark splits
-the rows of a much-read object over several tasks.
+Both sides of those joins grow with the catalog, so each is measured, and the paths through a much-read
+object are salted by how far they fan out.
 """
 
 from collections.abc import Iterator
@@ -80,7 +80,7 @@ def _double(walk: DataFrame) -> DataFrame:
     """Continue each open path with all that is known about the object it ends in."""
     onward = walk.toDF("input_name", "next_input", "next_layer", "next_nearest", "next_farthest")
     lengths = [F.col(name) + F.coalesce(f"next_{name}", F.lit(0)) for name in ("nearest", "farthest")]
-    extended = walk.where(_is_open()).join(onward.hint("merge"), "input_name", "left")
+    extended = lookup(walk.where(_is_open()), onward, ["input_name"])
     return (
         walk.where(~_is_open())
         .union(extended.select("object_name", "next_input", "next_layer", *lengths))
@@ -101,7 +101,7 @@ def reachable_inputs(catalog: DataFrame) -> DataFrame:
         if longest.isEmpty():
             return paths
         onward = paths.toDF("input_name", "next_input", "next_distance")
-        extended = longest.join(onward.hint("merge"), "input_name").select(
+        extended = lookup(longest, onward, ["input_name"], "inner").select(
             "view_name", "next_input", F.col("distance") + F.col("next_distance")
         )
         shortest = paths.union(extended).groupBy("view_name", "input_name").agg(F.min("distance").alias("distance"))

@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, VariantType
 
+from tillhouse.functions.sql_text import quote_name
 from tillhouse.plans.scratch import checkpoint
 
 BROADCAST_BYTES = "spark.tillhouse.join.broadcastBytes"
@@ -13,6 +15,8 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_TASK: 2_000_000}
 
 _MAX_SALTED_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 2_000
+# What a broadcast hash table spends on each value and on each row, beyond texts and lists.
+_SLOT_BYTES = 32
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -28,9 +32,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        self.table = checkpoint(table)
-        row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(table.columns) + 1)
-        size = self.table.agg(F.sum(row_bytes)).collect()[0][0] or 0
+        self.table = table if _is_stored(table) else checkpoint(table)
+        contents = [_content_bytes(F.col(quote_name(column.name)), column.dataType) for column in table.schema]
+        size = self.table.agg(F.sum(sum(contents, F.lit(_SLOT_BYTES * (len(contents) + 1))))).collect()[0][0] or 0
         self.fits_broadcast = size <= _setting(table, BROADCAST_BYTES)
 
     def join(
@@ -48,14 +52,18 @@ class Lookup:
         name the frame they derive from as ``keys_from``.
         """
         keys, table = list(on), self.table
+        # Working columns begin with more underscores than any column of either side.
+        own = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns + table.columns))
         if not self.fits_broadcast:
-            rows, table = _salted(rows, table, keys, _hot_keys(keys_from or rows, table, keys))
-            keys.append("_salt")
-        theirs = {key: f"_their_{key}" for key in keys}
+            hot = _hot_keys(keys_from or rows, table, keys)
+            if not hot.isEmpty():
+                rows, table = _salted(rows, table, keys, hot, own)
+                keys.append(f"{own}salt")
+        theirs = {key: f"{own}their_{key}" for key in keys}
         table = table.withColumnsRenamed(theirs)
         match = [F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b) for a, b in theirs.items()]
         table = F.broadcast(table) if self.fits_broadcast else table.hint("merge")
-        return rows.join(table, match, how).drop("_salt", *theirs.values())
+        return rows.join(table, match, how).drop(f"{own}salt", *theirs.values())
 
 
 def lookup(
@@ -65,38 +73,67 @@ def lookup(
     return Lookup(table).join(rows, on, how, null_safe=null_safe)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys).alias("_key_hash")
+def _is_stored(table: DataFrame) -> bool:
+    """Whether a table only selects from a checkpoint or from literal rows, so that storing it would gain nothing."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() in ("LogicalRDD", "LocalRelation")
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        size = 8 * F.array_size(value)
+    elif isinstance(kind, AtomicType) and not isinstance(kind, VariantType):
+        return 0
+    else:
+        size = 2 * F.octet_length(value.cast("string"))
+    return F.coalesce(size.cast("bigint"), F.lit(0))
 
 
 def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hottest keys, each with as many ``_salts`` as its share of the join's output needs tasks.
+    """The hashes of the hottest keys, each with as many salts as its share of the join's output needs tasks.
 
     The sample and the bound on their number only steer the balance: any other key is joined unsalted.
     """
-    rows_per_task = _setting(rows, ROWS_PER_TASK)
+    rows_per_task, key_hash = _setting(rows, ROWS_PER_TASK), F.xxhash64(*keys).alias("key_hash")
     fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
-    sampled = rows.select(_key_hash(keys)).sample(fraction, seed=0).groupBy("_key_hash").count()
-    matches = table.groupBy(_key_hash(keys)).agg(F.count("*").alias("matches"))
+    sampled = rows.select(key_hash).sample(fraction, seed=0).groupBy("key_hash").count()
+    matches = table.groupBy(key_hash).agg(F.count("*").alias("matches"))
     tasks = F.ceil(F.col("count") / fraction * F.coalesce("matches", F.lit(1)) / rows_per_task)
     all_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return checkpoint(
-        sampled.join(matches, "_key_hash", "left")
-        .select("_key_hash", F.least(tasks, F.lit(all_tasks)).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        sampled.join(matches, "key_hash", "left")
+        .select("key_hash", F.least(tasks, F.lit(all_tasks)).cast("int").alias("salts"))
+        .where(F.col("salts") > 1)
+        .orderBy(F.desc("salts"))
         .limit(_MAX_SALTED_KEYS)
     )
 
 
-def _salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides: input rows take one of their key's salts, table rows take all."""
-    salts = F.coalesce("_salts", F.lit(1))
+def spread(rows: DataFrame, shares: Column) -> Column:
+    """Deal the rows out to ``shares`` numbers from 0, in a way that a retried task repeats.
+
+    A row's values set it apart from others in its input partition, and the partition from its exact copies.
+    """
+    simple = [c for c in rows.schema if isinstance(c.dataType, AtomicType) and not isinstance(c.dataType, VariantType)]
+    values = [quote_name(column.name) for column in simple]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *values), shares).cast("int")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame, own: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a salt to both sides: input rows take one of their key's salts, table rows take all."""
+    key_hash, salts = f"{own}key_hash", F.col(f"{own}salts")
+    hot = F.broadcast(hot.toDF(key_hash, f"{own}salts"))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", _key_hash(keys)).join(F.broadcast(hot), "_key_hash", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        marked = side.join(hot, F.xxhash64(*keys) == F.col(key_hash), "left")
+        return marked.withColumn(f"{own}salt", salt).drop(*hot.columns)
 
-    # The input partition is the salt: it separates exact copies, and a retried task repeats it.
-    one_salt, all_salts = F.spark_partition_id() % salts, F.explode(F.sequence(F.lit(0), salts - 1))
+    one_salt = F.when(salts.isNotNull(), spread(rows, salts)).otherwise(0)
+    all_salts = F.explode(F.sequence(F.lit(0), F.coalesce(salts - 1, F.lit(0))))
     return with_salt(rows, one_salt), with_salt(table, all_salts)
