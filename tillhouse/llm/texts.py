@@ -111,16 +111,21 @@ class Words:
     def to_arrow(self) -> pa.Array:
         return as_binaries(self.data, self.offsets)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its stem of ``first_bytes``, taken eight bytes at a time."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, taken eight bytes at a time."""
         lengths = np.diff(self.offsets)
-        if first_bytes:
-            lengths = np.minimum(lengths, first_bytes)
-        padded = np.append(self.data, np.zeros(8, np.uint8))
-        eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         steps = (lengths + 7) // 8
         done = 8 * ranges(np.zeros_like(steps), steps)
         left = np.minimum(np.repeat(lengths, steps) - done, 8)
-        parts = eight_at[np.repeat(self.offsets[:-1], steps) + done] & _LOW_BYTES[left]
+        parts = self._eight_bytes(np.repeat(self.offsets[:-1], steps) + done) & _LOW_BYTES[left]
         placed = mixed(mixed(parts) + (done + left).astype(np.uint64) * GOLDEN)
         return np.add.reduceat(placed, bounds_of(steps)[:-1])
+
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words that have ``size`` bytes or more, up to eight, and those bytes as an integer."""
+        long_enough = np.flatnonzero(np.diff(self.offsets) >= size)
+        return long_enough, self._eight_bytes(self.offsets[long_enough]) & _LOW_BYTES[size]
+
+    def _eight_bytes(self, places: np.ndarray) -> np.ndarray:
+        padded = np.append(self.data, np.zeros(8, np.uint8))
+        return np.ndarray(len(self.data), "<u8", padded, strides=(1,))[places]

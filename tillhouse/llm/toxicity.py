@@ -26,7 +26,7 @@ from tillhouse.plans.scratch import scratch_table
 
 MAX_WEIGHTS = 2**22
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
 _PAIR_DISTANCES = (1, 2)
 _BIAS = -1
 _SIEVE_BITS = 20
@@ -111,7 +111,8 @@ def _features(strings: pa.Array) -> np.ndarray:
     words = texts.words(np.repeat(in_word, np.diff(characters.offsets)))
     hashes, text_of_word = words.hashes(), owners(words.bounds)
 
-    kinds = [(hashes, text_of_word), *((words.hashes(size), text_of_word) for size in _STEM_BYTES)]
+    kinds = [(hashes, text_of_word)]
+    kinds += [(stems * GOLDEN, text_of_word[numbers]) for numbers, stems in map(words.stems, _STEM_BYTES)]
     for distance in _PAIR_DISTANCES:
         is_whole = text_of_word[:-distance] == text_of_word[distance:]
         kinds.append(((hashes[:-distance] * GOLDEN + hashes[distance:])[is_whole], text_of_word[distance:][is_whole]))
