@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 # Kinds of HTML elements: those that continue a line, those without content, and those whose content is not shown.
 _INLINE = frozenset(
@@ -27,6 +26,14 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
     "body": ("head",),
 }
+# A comment, a declaration or a tag. Each may run to the end of the page, so matching never backtracks.
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+# Inside these elements nothing is markup but their own end tag.
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _STRUCTURE = frozenset("blockquote dl figure ol pre section table ul".split())
 
 CONTENT = "content"
@@ -56,6 +63,7 @@ ROLE_WORDS = {
     CONTENT: "article body content entry main post story text",
 }
 _WORD_ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,8 +96,7 @@ class Block:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.feed(html or "")
-    reader.close()
+    reader.read(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
     return reader.blocks
 
 
@@ -112,49 +119,65 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"length:{min(len(text).bit_length(), 9)}",
                 f"links:{min(4 * block.link_chars // len(text), 3)}",
                 f"ends:{text[-1] in '.!?。'}",
-                f"copyright:{'©' in text}",
+                f"copyright:{'©' in text and len(text) < 200}",
                 f"siblings:{4 * prose[element.parent] // most_prose}",
+                f"siblings:{4 * prose[element.parent] // most_prose}:{element.nearest_role is None}",
                 f"after_title:{after_title}",
             ]
         )
     return described
 
 
-@lru_cache(maxsize=4096)
-def _named_role(names: str) -> str | None:
+def _read_attributes(attributes: str) -> tuple[bool, str | None]:
+    """Whether a tag's attributes hide its element, and the role that its names suggest."""
+    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
     roles = {_WORD_ROLES.get(word.lower()) for word in _NAME_WORD.findall(names)}
-    return next((role for role in ROLE_WORDS if role in roles), None)
+    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return is_hidden, next((role for role in ROLE_WORDS if role in roles), None)
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     """Keeps the stack of open elements. An end tag closes all that were left open inside its element."""
 
     def __init__(self):
-        super().__init__()
         root = Element("html")
         self.blocks: list[Block] = []
         self._elements, self._open, self._open_blocks, self._open_tags = [], [root], [root], Counter()
         self._parts, self._link_chars = [], 0
 
-    def updatepos(self, start: int, end: int) -> int:
-        """Line numbers are not needed, and counting them would take a tenth of the time."""
-        return end
-
-    def handle_starttag(self, tag: str, attributes: list) -> None:
+    def read(self, html: str) -> None:
+        place = 0
+        while markup := _MARKUP.search(html, place):
+            if place < markup.start():
+                self._add_text(html[place : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            tag, place = tag.lower(), markup.end()
+            if is_end:
+                self._close(tag)
+            elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
+                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+            elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
+                self._start(tag, attributes)
+        self._add_text(html[place:])
+        self._finish()
+
+    def _start(self, tag: str, attributes: str) -> None:
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block and not self._open[-1].is_unseen:
             self._end_block()
         while is_block and self._is_ended_by(tag):
-            self.handle_endtag(self._open_blocks[-1].tag)
+            self._close(self._open_blocks[-1].tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in _VOID or tag in ("html", "body"):
             return
         inner = self._open[-1]
-        is_unseen, is_link = inner.is_unseen or tag in _UNSEEN, inner.is_link or tag == "a"
-        element = Element(tag, self._open_blocks[-1], _TAG_ROLES.get(tag), is_unseen, is_link)
-        if attributes:
-            self._apply(dict(attributes), element, is_block)
+        is_hidden, named_role = _read_attributes(attributes) if attributes else (False, None)
+        role = _TAG_ROLES.get(tag)
+        role = named_role or role if role in (None, CONTENT) else role
+        is_unseen, is_link = inner.is_unseen or is_hidden or tag in _UNSEEN, inner.is_link or tag == "a"
+        element = Element(tag, self._open_blocks[-1], role, is_unseen, is_link)
         self._open.append(element)
         self._open_tags[tag] += 1
         if tag not in _INLINE:
@@ -165,14 +188,7 @@ class _BlockReader(HTMLParser):
         innermost = self._open_blocks[-1].tag
         return innermost == "p" or innermost in _ENDS.get(tag, ())
 
-    @staticmethod
-    def _apply(attributes: dict, element: Element, is_block: bool) -> None:
-        if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""):
-            element.is_unseen = True
-        if is_block and element.role in (None, CONTENT):
-            element.role = _named_role(" ".join(filter(None, map(attributes.get, _NAMING_ATTRIBUTES)))) or element.role
-
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
@@ -183,10 +199,10 @@ class _BlockReader(HTMLParser):
             if element.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
         inner = self._open[-1]
         if not inner.is_unseen:
-            self._parts.append(data)
+            self._parts.append(unescape(data))
             self._link_chars += inner.is_link and len(data.strip())
 
     def _end_block(self) -> None:
@@ -196,8 +212,7 @@ class _BlockReader(HTMLParser):
                 self._open_blocks[-1].size += len(text)
             self._parts, self._link_chars = [], 0
 
-    def close(self) -> None:
-        super().close()
+    def _finish(self) -> None:
         self._end_block()
         for element in reversed(self._elements):
             element.parent.size += element.size

@@ -33,7 +33,8 @@ class _Page:
         if self._style != "bare" and self._random.random() < 0.3:
             middle = f"<main>{middle}</main>" if self._style == "tags" else self._part(CONTENT, middle)
         after = self._some(self._advert, self._notice, chance=0.2) + self._some(self._footer, chance=0.9)
-        return f"<html><body>{before}{middle}{after}</body></html>", "\n".join(self._main_text)
+        frames = ["{}{}{}"] * 3 + ["<div>{}{}{}</div>", "<table><tr><td>{}<tr><td>{}<tr><td>{}</table>"]
+        return self._random.choice(frames).format(before, middle, after), "\n".join(self._main_text)
 
     def _some(self, *parts: Callable[[], str], chance: float) -> str:
         return "".join(part() for part in parts if self._random.random() < chance)
@@ -124,4 +125,4 @@ class _Page:
     def _footer(self) -> str:
         line = self._random.choice(["© ", "© ", ""]) + self._sentences(20)
         inner = self._some(lambda: self._links(2), chance=0.4) + self._random.choice(["{}", "<p>{}</p>"]).format(line)
-        return self._part("footer", inner, may_be_bare=True)
+        return inner if self._style == "bare" else self._part("footer", inner, may_be_bare=True)
