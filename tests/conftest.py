@@ -1,5 +1,6 @@
 import os
 from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tests import awkward_tables
 from tests.support import Tables, write_tables
 from tillhouse.session import build_session, session_setting
-from tillhouse.warehouse.catalog import Warehouse
+from tillhouse.warehouse.catalog import Warehouse, unique_prefix
 
 
 def pytest_addoption(parser):
@@ -16,6 +17,7 @@ def pytest_addoption(parser):
         default="awkward,sf0.001",
         help="input sets to run every job on: 'awkward', 'empty' or folders of TEST_DATA_DIR, separated by commas",
     )
+    parser.addoption("--cores", type=int, default=8, help="the cores of the local Spark session")
     parser.addoption("--spark-conf", action="append", default=[], metavar="NAME=VALUE", help="an extra Spark setting")
 
 
@@ -28,7 +30,7 @@ def pytest_generate_tests(metafunc):
 def spark(tmp_path_factory, pytestconfig):
     settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
     settings |= dict(setting.split("=", 1) for setting in pytestconfig.getoption("spark_conf"))
-    session = build_session(local_cores=8, settings=settings)
+    session = build_session(local_cores=pytestconfig.getoption("cores"), settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -53,6 +55,13 @@ def warehouse(spark):
     return Warehouse.open(spark)
 
 
+@pytest.fixture
+def location(tmp_path_factory, monkeypatch):
+    """A lasting place for a job's warehouse, whose databases no other test shares."""
+    monkeypatch.setattr(Warehouse, "open", partial(Warehouse.open, prefix=unique_prefix()))
+    return str(tmp_path_factory.mktemp("location"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

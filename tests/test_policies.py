@@ -1,18 +1,24 @@
-"""Validating predicates, and evaluating more of them than one scan takes."""
+"""Validating predicates, evaluating very many and failing ones, and storing policies."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
-from tests.support import as_tuples, assert_same_rows, frame
+from tests.support import as_tuples, assert_same_rows, at, frame, plan_of, write_tables
 from tillhouse import model
 from tillhouse.functions.sql_text import quote, quote_column
+from tillhouse.jobs import access as access_jobs
+from tillhouse.jobs import row_security as row_security_jobs
+from tillhouse.jobs import streams
 from tillhouse.model import FACT_SALES
 from tillhouse.operators import policies, row_security
 from tillhouse.operators.fact import price_sales
-from tillhouse.operators.predicates import PREDICATES_PER_SCAN, valid_predicates
+from tillhouse.operators.predicates import valid_predicates
 from tillhouse.operators.visibility import visible_rows
+from tillhouse.sources.inputs import read_input
+from tillhouse.warehouse import access
 
 VALID = [
     "TRUE",
@@ -23,6 +29,9 @@ VALID = [
     "NOT (sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31') OR seller IS NULL",
     "sale_date > DATE '2024-02-28'",
     "upper(category) LIKE '%TOOL%' AND quantity IN (1, 2)",
+    "product = 'Today only'",
+    "quantity = '2' AND sale_date > '2024-02-29'",
+    "total / discount_pct > 1",
 ]
 # Broken and hostile predicates, made up for the test.
 INVALID = [
@@ -50,6 +59,13 @@ INVALID = [
     "_processed_at IS NULL",
     "id = 0",
     "region = :name",
+    "sale_date < DATE 'today'",
+    "sale_date < TIMESTAMP 'now'",
+    "sale_date < 'Yesterday'",
+    "quantity = 'two'",
+    "sale_date > '2024-02-30'",
+    "raise_error(seller) IS NULL",
+    "assert_true(quantity > 0) IS NULL",
 ]
 
 
@@ -71,18 +87,58 @@ def test_any_text_survives_being_quoted_into_a_predicate(spark):
     assert sorted(valid_predicates(spark, predicates)) == predicates
 
 
-def test_more_predicates_than_one_scan_takes_give_the_same_rows(spark, configure):
-    fact = price_sales(frame(spark, made_up.SALES, model.SALE_SCHEMA))
-    grants = frame(spark, made_up.GRANTS, model.GRANT_SCHEMA)
-    many = [(FACT_SALES, f"id_{n}", ["intern"] if n % 2 else ["analyst"], f"sale_id = {n}") for n in range(70)]
-    all_policies = frame(spark, made_up.POLICIES + many, model.POLICY_SCHEMA)
-    in_one_scan = as_tuples(row_security.compare_principals(fact, grants, all_policies))
-
-    configure(PREDICATES_PER_SCAN, 25)
-    assert_same_rows(row_security.compare_principals(fact, grants, all_policies), in_one_scan)
-    shown = visible_rows(fact, policies.policies_on(all_policies, FACT_SALES), "intern")
-    assert_same_rows(shown, fact.where("sale_id % 2 = 1"))
-    assert sum(row[2] for row in in_one_scan if row[0] == "intern") == shown.count()
+def test_hundreds_of_predicates_govern_single_reads_reports_and_streams_alike(spark, tmp_path):
+    texts = [f"sale_id = {n}" if n % 4 == 1 else f"sale_id BETWEEN {n} AND {n}" for n in range(1, 1041, 2)]
+    many = [(FACT_SALES, text, ["dashboard"], text) for text in texts]
+    inputs = write_tables(tmp_path, made_up.TABLES | {"row_policies": many})
+    fact = price_sales(read_input(spark, inputs.dir, "staged_sales"))
+    odd = fact.where("sale_id % 2 = 1")
+
+    shown = visible_rows(fact, read_input(spark, inputs.dir, "row_policies"), "dashboard")
+    assert_same_rows(shown, odd)
+    assert "Scan parquet" in plan_of(shown) and "INSET" in plan_of(shown)
+    compared = row_security_jobs.rls_compare(spark, inputs.dir)
+    assert_same_rows(compared.select("region", "num_sales"), odd.groupBy("region").count())
+    streamed = streams.stream_governed_daily_totals(spark, inputs.dir)
+    assert_same_rows(streamed.drop("total_sold"), odd.groupBy("sale_date", "region").count())
+
+
+# Each predicate fails on some rows, and admits the same rows as the harmless one beside it.
+FAILING = {
+    "region = 1": "sale_id = -1",
+    "region = 1 OR region = 2 OR CAST(region AS BIGINT) IS NULL": "region IS NULL AND TRUE",
+    "total / discount_pct > 1": "try_divide(total, discount_pct) > 1",
+    "seller RLIKE '('": "sale_id = -2",
+    "sale_date > '2024-02-30'": "sale_id = -3",
+}
+
+
+@pytest.fixture(scope="module")
+def failing_and_harmless(tmp_path_factory):
+    def inputs_with(texts):
+        extra = [(FACT_SALES, f"extra_{n}", ["analyst", "intern"], text) for n, text in enumerate(texts)]
+        return write_tables(tmp_path_factory.mktemp("inputs"), made_up.TABLES | {"row_policies": made_up.POLICIES + extra})
+
+    return inputs_with(FAILING).dir, inputs_with(FAILING.values()).dir
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        row_security_jobs.rls_region_read,
+        row_security_jobs.rls_compare,
+        row_security_jobs.row_security_rollout,
+        row_security_jobs.governed_request_replay,
+        row_security_jobs.policy_change_impact,
+        row_security_jobs.policy_overlap,
+        row_security_jobs.row_exposure,
+        access_jobs.access_validation,
+    ],
+)
+def test_a_predicate_admits_nothing_where_it_fails_and_stops_no_one(spark, failing_and_harmless, job):
+    failing, harmless = (job(spark, folder) for folder in failing_and_harmless)
+    compared = ["rows_both"] if job is row_security_jobs.policy_overlap else failing.columns
+    assert_same_rows(failing.select(compared), harmless.select(compared))
 
 
 def test_a_table_with_other_columns_is_governed_alike_for_one_and_for_all(spark):
@@ -95,16 +151,32 @@ def test_a_table_with_other_columns_is_governed_alike_for_one_and_for_all(spark)
     assert visible_rows(stock, own, "analyst").count() == 2
 
 
-def test_a_policy_with_very_many_grantees_is_spread_over_rows_and_replaced_whole(spark):
-    engineers = frame(spark, [(f"e{n}", None, "engineer", None) for n in range(1000)], model.ACCOUNT_SCHEMA)
-    spread = policies.profile_policies(engineers, grantees_per_row=100)
-    assert spread.agg(F.max(F.size("grantees"))).first()[0] < 200
-    assert_same_rows(policies.by_grantee(spread).select("principal"), engineers.select("principal"))
-
-    no_changes = frame(spark, [], model.POLICY_CHANGE_SCHEMA)
-    for versions in (policies.latest_policies, policies.policy_history):
-        assert_same_rows(versions(spread, no_changes).select(*model.POLICY_COLUMNS), spread)
+def test_a_policy_is_one_row_however_many_grantees_it_has(spark, warehouse):
+    names = spark.range(60_000).select(F.concat(F.lit("e"), "id").alias("principal"))
+    engineers = names.withColumns({"profile": F.lit("engineer"), "home_region": F.lit(None).cast("string")})
+    access.roll_out_row_security(warehouse, engineers)
+    assert as_tuples(warehouse.policies().select("policy_id", F.size("grantees"))) == [("all_rows", 60_000)]
+    assert as_tuples(warehouse.report("fact_policies").read().drop("applies_to")) == [("all_rows", "TRUE")]
+    history = policies.policy_history(warehouse.policies(), frame(spark, [], model.POLICY_CHANGE_SCHEMA))
+    assert as_tuples(history.select("policy_id", "version_no")) == [("all_rows", 1)]
 
     replacement = (FACT_SALES, "all_rows", ("7",), "TRUE")
-    result = policies.upsert_policies(spread, frame(spark, [replacement], model.POLICY_SCHEMA))
+    result = policies.upsert_policies(warehouse.policies(), frame(spark, [replacement], model.POLICY_SCHEMA))
     assert as_tuples(result) == [(*replacement, "replaced")]
+
+
+def test_an_older_change_stays_out_after_other_policies_have_changed(spark, warehouse):
+    def change(number, time, predicate):
+        return frame(spark, [(number, at(time), FACT_SALES, "narrow", ["kim"], predicate)], model.POLICY_CHANGE_SCHEMA)
+
+    def narrow(rows):
+        return as_tuples(rows.where("policy_id = 'narrow'").select("filter_predicate", "change_id"))
+
+    catalog, older = frame(spark, made_up.CATALOG, model.OBJECT_SCHEMA), change(2, "07-01 00:00", "TRUE")
+    access.apply_policy_changes(warehouse, change(1, "07-02 00:00", "region = 'X'"), catalog)
+    access.replace_policies(warehouse, frame(spark, [(FACT_SALES, "other", [], "FALSE")], model.POLICY_SCHEMA))
+    assert narrow(policies.latest_policies(warehouse.policies(), older)) == [("region = 'X'", 1)]
+
+    access.replace_policies(warehouse, frame(spark, [(FACT_SALES, "narrow", [], "FALSE")], model.POLICY_SCHEMA))
+    access.apply_policy_changes(warehouse, older, catalog)
+    assert narrow(warehouse.policies()) == [("FALSE", 1)]

@@ -99,6 +99,21 @@ def readers_of(grants: DataFrame, *layers: str) -> DataFrame:
     return grants.groupBy("principal").agg(qualified.alias("qualified")).where("qualified").select("principal")
 
 
+def writers_of(grants: DataFrame, layer: str) -> DataFrame:
+    """The principals that may run jobs and write to a layer."""
+    qualified = F.bool_or(lets_run_jobs()) & F.bool_or((F.col("scope") == layer) & (F.col("role") == WRITER))
+    return grants.groupBy("principal").agg(qualified.alias("qualified")).where("qualified").select("principal")
+
+
+def excess_grants(accounts: DataFrame, grants: DataFrame) -> DataFrame:
+    """The distinct grants of analysts and engineers that their profile does not call for. Writers may read too."""
+    intended = {profile: [*BASE_GRANTS[profile], *ROW_SECURITY_GRANTS[profile]] for profile in BASE_GRANTS}
+    for pairs in intended.values():
+        pairs += [(scope, READER) for scope, role in pairs if role == WRITER]
+    held = grants.select(*GRANT_KEY).join(accounts.where(F.col("profile").isin(*intended)), "principal", "left_semi")
+    return held.subtract(needed_grants(accounts, intended))
+
+
 def access_matrix(accounts: DataFrame, grants: DataFrame, layers: Sequence[str] = LAYERS) -> DataFrame:
     """The effective rights of every known principal on every layer, also where it has none."""
 

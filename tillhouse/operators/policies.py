@@ -1,6 +1,6 @@
 """Row policies as a table: validating, replacing, listing and reviewing them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,12 +8,13 @@ from tillhouse.functions.sql_text import quote_column
 from tillhouse.model import ANALYST, ENGINEER, FACT_SALES, FACT_SCHEMA, POLICY_COLUMNS, POLICY_KEY, layer_of
 from tillhouse.operators.grants import rights
 from tillhouse.operators.predicates import PredicateIndex
-from tillhouse.plans.groups import newest_first, scan_groups
+from tillhouse.plans.groups import latest_changes, scan_groups
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.inputs import literal_frame
 
 ACCEPTED = "accepted"
+_STAMP = ("changed_at", "change_id")
 
 
 def policies_on(policies: DataFrame, table: str) -> DataFrame:
@@ -41,7 +42,7 @@ def judge_changes(changes: DataFrame, catalog: DataFrame, schema: StructType = F
     """
     tables = catalog.where(F.col("kind") == "table").select(F.col("object_name").alias("table_name"), "kind")
     known = lookup(changes.distinct(), tables, ["table_name"])
-    known = lookup(known, PredicateIndex(changes, schema).valid(), ["filter_predicate"])
+    known = lookup(known, PredicateIndex(changes, schema).table, ["filter_predicate"])
     incomplete = F.col("table_name").isNull() | F.col("policy_id").isNull() | F.col("filter_predicate").isNull()
     verdict = (
         F.when(incomplete, "incomplete")
@@ -63,12 +64,30 @@ def rejected_changes(judged: DataFrame) -> DataFrame:
 
 
 def upsert_policies(current: DataFrame, new: DataFrame) -> DataFrame:
-    """Create or replace policies by table and name. ``status`` is ``created``, ``replaced`` or ``kept``."""
-    key = list(POLICY_KEY)
-    kept = current.join(new, key, "left_anti").select(*POLICY_COLUMNS, F.lit("kept").alias("status"))
-    existing = current.select(*key, F.lit("replaced").alias("status")).distinct()
-    written = new.join(existing, key, "left").select(*POLICY_COLUMNS, F.coalesce("status", F.lit("created")))
-    return kept.union(written)
+    """Create or replace policies by table and name. ``status`` is ``created``, ``replaced`` or ``kept``.
+
+    Stamps (``changed_at`` and ``change_id``) are carried along where either side has them. A stamped change
+    does not replace a newer one. One without a stamp always applies, and inherits the stamp of the policy it
+    replaces, so that changes older than that stay out.
+    """
+    both = current.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)), True)
+    stamp = [name for name in _STAMP if name in both.columns]
+    version = F.struct(*stamp, "grantees", "filter_predicate")
+    old, newer = F.col("old"), F.col("new")
+    stamps = [F.struct(F.lit(0), *[side[name] for name in stamp]) for side in (old, newer)]
+    is_stale = (stamps[1] < stamps[0]) & newer[stamp[0]].isNotNull() if stamp else F.lit(False)
+    status = F.when(old.isNull(), "created").when(newer.isNull() | is_stale, "kept").otherwise("replaced")
+    winner = F.when(status == "kept", old).otherwise(newer)
+    return (
+        both.groupBy(*POLICY_KEY)
+        .agg(F.max(F.when(~F.col("is_new"), version)).alias("old"), F.max(F.when(F.col("is_new"), version)).alias("new"))
+        .select(
+            *POLICY_KEY,
+            *[winner[name].alias(name) for name in ("grantees", "filter_predicate")],
+            *[F.coalesce(winner[name], old[name]).alias(name) for name in stamp],
+            status.alias("status"),
+        )
+    )
 
 
 def latest_policies(current: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -76,10 +95,22 @@ def latest_policies(current: DataFrame, accepted: DataFrame) -> DataFrame:
 
     A stored policy without a stamp loses to any change; one with a stamp only to a newer change.
     """
-    both = current.unionByName(accepted, allowMissingColumns=True).distinct()
-    # Equal ranks keep all rows of a policy whose grantees are spread over several.
-    place = F.rank().over(Window.partitionBy(*POLICY_KEY).orderBy(*newest_first()))
-    return both.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return latest_changes(current.unionByName(accepted, allowMissingColumns=True), POLICY_KEY)
+
+
+def without_closed_grantees(policies: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each policy once, less the grantees that have no account. The rest, nulls too, keep their order."""
+    policies = policies.dropDuplicates(list(POLICY_KEY))
+    entries = policies.select(*POLICY_KEY, F.posexplode("grantees").alias("place", "principal"))
+    known = lookup(entries, accounts.select("principal", F.lit(True).alias("is_open")).distinct(), ["principal"])
+    remaining = (
+        known.where(F.col("is_open") | F.col("principal").isNull())
+        .groupBy(*POLICY_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("place", "principal")))["principal"].alias("remaining"))
+    )
+    none_or_null = F.slice("grantees", 1, 0)
+    joined = policies.join(remaining, list(POLICY_KEY), "left")
+    return joined.withColumn("grantees", F.coalesce("remaining", none_or_null)).select(*policies.columns)
 
 
 def policy_history(current: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -100,11 +131,10 @@ def policy_history(current: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def profile_policies(accounts: DataFrame, table: str = FACT_SALES, grantees_per_row: int = 50_000) -> DataFrame:
+def profile_policies(accounts: DataFrame, table: str = FACT_SALES) -> DataFrame:
     """A policy per home region for the analysts who live there, and ``all_rows`` for the engineers.
 
-    A policy with more than ``grantees_per_row`` grantees is spread over several rows, each with a
-    share of the list, so that no task has to hold a whole profile's accounts.
+    Each is one row, however many grantees it lists.
     """
     all_rows, always = "all_rows", "TRUE"
     is_engineer = F.col("profile") == ENGINEER
@@ -116,11 +146,9 @@ def profile_policies(accounts: DataFrame, table: str = FACT_SALES, grantees_per_
     )
     # This policy exists even without engineers, or a table left without any would be open to all.
     nobody = literal_frame(accounts.sparkSession, [(None, all_rows, always)], members.schema.toNullable())
-    members = members.union(nobody)
-    sizes = members.groupBy("policy_id").agg(F.ceil(F.count("*") / grantees_per_row).alias("num_shares"))
     return (
-        lookup(members, sizes, ["policy_id"])
-        .groupBy("policy_id", "filter_predicate", F.pmod(F.xxhash64("principal"), "num_shares"))
+        members.union(nobody)
+        .groupBy("policy_id", "filter_predicate")
         .agg(F.sort_array(F.collect_list("principal")).alias("grantees"))
         .withColumn("table_name", F.lit(table))
         .select(*POLICY_COLUMNS)

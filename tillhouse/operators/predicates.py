@@ -1,34 +1,35 @@
 """Row-policy predicates: checking them, and evaluating many of them in one scan.
 
 A predicate is code. Its text has to become part of a Spark plan, so each distinct text is fetched
-once, however many policies, principals or rows it concerns.
+once, however many policies, principals or rows it concerns. A predicate admits the rows for which it
+is true. Where it is null, or fails as on a bad cast or a division by zero, it admits nothing.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import groupby, islice
+from itertools import groupby
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructType
 
 from tillhouse.functions.sql_text import without_literals, without_variables
 from tillhouse.model import FACT_SCHEMA
 from tillhouse.plans.scans import computed_once
-from tillhouse.plans.scratch import checkpoint
-from tillhouse.sources.inputs import empty_frame
+from tillhouse.sources.inputs import literal_frame
 
-PREDICATES_PER_SCAN = "spark.tillhouse.policies.predicatesPerScan"
-_DEFAULT_PER_SCAN = 512
+# Spark cannot plan more code than this, so a job that would need to is refused before it tries.
+MAX_PREDICATE_CHARS = 2**26
 
-# The id of the implicit predicate of a table without policies, which admits every row.
-EVERY_ROW = -1
-
-# A mark is a 64-bit word: a block number, and below it one bit for each predicate of that block.
-_BLOCK_SIZE = 16
+# Marks are a set of predicate ids, as the low bits of an array of words.
+_IDS_PER_WORD = 16
+_WORDS_PER_STEP = 32
+_CHECKED_TOGETHER = 512
 
 # Spark calls these deterministic because they hold still during one query. Between queries they do not.
 _CLOCK_OR_SESSION = re.compile(
@@ -36,11 +37,25 @@ _CLOCK_OR_SESSION = re.compile(
     r"|\b(?:now|curdate|version|unix_timestamp)`?\s*\(\s*\)",
     re.IGNORECASE,
 )
+# These exist to fail, or run arbitrary code.
+_UNSAFE_CALL = re.compile(r"\b(?:raise_error|assert_true|reflect|try_reflect|java_method)`?\s*\(", re.IGNORECASE)
+# Texts that Spark takes for the current day or time where it expects a date or a timestamp.
+_CLOCK_TEXT = re.compile(r"""(['"])\s*(?:now|today|tomorrow|yesterday)\b[^'"]*\1""", re.IGNORECASE)
+_TIME_CONVERSION = re.compile(r"\b(?:try_)?(?:to_)?(?:date|timestamp(?:_[ln]tz)?)\b", re.IGNORECASE)
+
+_TEXT = r"'(?:[^'\\]|'')*'"
+_LITERALS = {StringType: _TEXT, NumericType: r"-?\d{1,15}(?:\.\d{1,4})?\b", DateType: r"DATE\s*'[-\d]+'"}
 
 
-def predicates_per_scan(spark: SparkSession) -> int:
-    """How many predicates may be compiled into one plan."""
-    return int(spark.conf.get(PREDICATES_PER_SCAN, str(_DEFAULT_PER_SCAN)))
+def predicate_texts(policies: DataFrame) -> list[str]:
+    """The distinct ``filter_predicate`` texts, sorted. Raises if they exceed ``MAX_PREDICATE_CHARS`` together."""
+    texts, size = [], 0
+    for (text,) in policies.select("filter_predicate").dropna().distinct().toLocalIterator():
+        texts.append(text)
+        size += len(text) + 1
+        if size > MAX_PREDICATE_CHARS:
+            raise ValueError(f"the distinct predicates exceed {MAX_PREDICATE_CHARS} characters")
+    return sorted(texts)
 
 
 def _enclosed(text: str) -> str:
@@ -48,22 +63,37 @@ def _enclosed(text: str) -> str:
     return f"({without_variables(text)} \n)"
 
 
+def _probe(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame with these columns, about whose values the optimizer can assume nothing."""
+    unknown = F.from_json(F.col("id").cast("string"), schema.toNullable())
+    return spark.range(1).select(F.inline(F.array(unknown)))
+
+
 def _all_valid(probe: DataFrame, texts: Sequence[str]) -> bool:
-    """Let Spark's parser and analyzer judge the texts. No job runs."""
+    """Let Spark's parser, analyzer and constant folding judge the texts. No job runs."""
     try:
-        alone = probe.selectExpr(*map(without_variables, texts)).schema
-        if len(alone) != len(texts) or any(column.dataType != BooleanType() for column in alone):
+        alone = probe.selectExpr(*map(without_variables, texts))
+        if len(alone.schema) != len(texts) or any(column.dataType != BooleanType() for column in alone.schema):
             return False
         # Spark allows no subquery inside a lambda, and no aggregate, window or random value inside an aggregate.
         probe.selectExpr(*[f"max(exists(array({_enclosed(text)}), _ -> {_enclosed(text)}))" for text in texts]).schema
-    except PySparkException:
+        # A clock text gives way to one that is no date, so that folding fails if it is used as one.
+        dated = probe.selectExpr(*[_enclosed(_CLOCK_TEXT.sub("'no date'", text)) for text in texts])
+        dated._jdf.queryExecution().optimizedPlan()
+    except (PySparkException, Py4JJavaError):
         return False
     return True
 
 
+def _is_steady(text: str) -> bool:
+    words = without_literals(text)
+    names_the_clock = _CLOCK_OR_SESSION.search(words) or (_CLOCK_TEXT.search(text) and _TIME_CONVERSION.search(words))
+    return not (names_the_clock or _UNSAFE_CALL.search(words))
+
+
 @contextmanager
-def _expecting_sql_errors() -> Iterator[None]:
-    """Keep PySpark from logging a stack trace for each predicate that turns out invalid."""
+def expecting_sql_errors() -> Iterator[None]:
+    """Keep PySpark from logging a stack trace for each submitted text that turns out invalid."""
     logger = PySparkLogger.getLogger("SQLQueryContextLogger")
     was_disabled, logger.disabled = logger.disabled, True
     try:
@@ -72,128 +102,143 @@ def _expecting_sql_errors() -> Iterator[None]:
         logger.disabled = was_disabled
 
 
-def valid_predicates(spark: SparkSession, texts: Sequence[str], schema: StructType = FACT_SCHEMA) -> list[str]:
+def valid_predicates(spark: SparkSession, texts: Iterable[str], schema: StructType = FACT_SCHEMA) -> list[str]:
     """The texts that are one deterministic boolean expression over a single row of ``schema``.
 
-    All are checked together first. If that fails, those that differ only in their string literals
-    are checked together, and only then single texts.
+    A text that depends on the clock, that raises an error on purpose, or whose constants do not fit their
+    types is not. Many are checked together first. If that fails, those that differ only in their string
+    literals are checked together, and only then single texts.
     """
-    probe = empty_frame(spark, schema)
+    probe = _probe(spark, schema)
 
     def sift(group: list[str]) -> list[str]:
-        if not group or _all_valid(probe, group):
+        if _all_valid(probe, group):
             return group
         alike = [list(same) for _, same in groupby(group, without_literals)]
         parts = alike if len(alike) > 1 else [[text] for text in group if len(group) > 1]
         return [text for part in parts for text in sift(part)]
 
-    steady = [text for text in texts if not _CLOCK_OR_SESSION.search(without_literals(text))]
-    with _expecting_sql_errors():
-        return sift(sorted(steady, key=without_literals))
+    steady = sorted(filter(_is_steady, texts), key=without_literals)
+    with expecting_sql_errors():
+        starts = range(0, len(steady), _CHECKED_TOGETHER)
+        return [text for start in starts for text in sift(steady[start : start + _CHECKED_TOGETHER])]
+
+
+class _Compiler:
+    """Turns valid predicates over one schema into SQL that never raises."""
+
+    def __init__(self, schema: StructType):
+        tests, equalities = ["TRUE|FALSE"], []
+        for kind, literal in _LITERALS.items():
+            names = "|".join(re.escape(column.name) for column in schema if isinstance(column.dataType, kind))
+            forms = [
+                rf"(?:[<>!]?=|<>?|>)\s*{literal}",
+                rf"(?:NOT\s+)?IN\s*\(\s*{literal}(?:\s*,\s*{literal})*\s*\)",
+                rf"(?:NOT\s+)?BETWEEN\s+{literal}\s+AND\s+{literal}",
+                rf"(?:NOT\s+)?LIKE\s+{_TEXT}",
+                r"IS\s+(?:NOT\s+)?NULL",
+            ]
+            tests.append(rf"(?:{names})\b\s*(?:{'|'.join(forms)})")
+            equalities.append(rf"(?:{names})\b\s*=\s*{literal}")
+        operand = rf"(?:[\s(]|NOT\b)*(?:{'|'.join(tests)})[\s)]*"
+        self._cannot_fail = re.compile(rf"{operand}(?:(?:AND|OR)\b{operand})*", re.IGNORECASE).fullmatch
+        self._is_equality = re.compile("|".join(equalities), re.IGNORECASE).fullmatch
+
+    def safe(self, text: str) -> str:
+        """Comparisons of columns with literals of their own type stay as they are, and so can reach the scan."""
+        if self._cannot_fail(text):
+            return _enclosed(text)
+        # SQL has no general TRY, but try_add on a date turns any failure of its operands into null. The lambda
+        # keeps Spark from computing a part of the predicate elsewhere, outside that protection.
+        day = "DATE '1970-01-01'"
+        return f"exists(array(0), _ -> try_add({day}, CAST({_enclosed(text)} AS INT)) > {day})"
+
+    def alternatives(self, texts: Iterable[str]) -> list[str]:
+        """Safe predicates with the same disjunction, in which the equalities on each column are one ``IN``."""
+        values, others = defaultdict(list), []
+        for text in texts:
+            if self._is_equality(text):
+                column, _, value = text.partition("=")
+                values[column.strip()].append(value)
+            else:
+                others.append(self.safe(text))
+        return [_enclosed(f"{column} IN ({','.join(listed)})") for column, listed in values.items()] + others
+
+
+def any_of(texts: Iterable[str], schema: StructType = FACT_SCHEMA) -> Column:
+    """True for a row if any of the valid predicates is. The tree is balanced, so it stays shallow."""
 
+    def either(parts: list[str]) -> Column:
+        if len(parts) <= 1:
+            return F.expr(parts[0]) if parts else F.lit(False)
+        return either(parts[: len(parts) // 2]) | either(parts[len(parts) // 2 :])
 
-def any_of(texts: Sequence[str]) -> Column:
-    """True for a row if any of the valid predicates is. The tree is balanced, so it stays shallow."""
-    if len(texts) <= 1:
-        return F.expr(_enclosed(texts[0])) if texts else F.lit(False)
-    middle = len(texts) // 2
-    return any_of(texts[:middle]) | any_of(texts[middle:])
+    return either(_Compiler(schema).alternatives(texts))
 
 
 class PredicateIndex:
-    """The distinct predicates of some policies, each with a ``predicate_id``.
+    """The distinct valid predicates of some policies, numbered from 0 in the ``predicate_id`` of :attr:`table`.
 
     It gives rows ``marks``, a compact record of the predicates that are true for them, which
-    :func:`admitting_ids` decodes. An invalid predicate marks no row.
-
-    Texts are fetched and compiled a bounded number at a time. Usually all fit in one scan; more
-    take further scans, over rows that carry their earlier marks along.
+    :func:`is_marked` and :func:`marked_ids` decode.
     """
 
     def __init__(self, policies: DataFrame, schema: StructType = FACT_SCHEMA):
-        texts = policies.select("filter_predicate").dropna().distinct()
-        self.table = checkpoint(texts.withColumn("predicate_id", F.monotonically_increasing_id()))
-        self._spark = policies.sparkSession
-        self._schema = schema
-
-    def valid(self) -> DataFrame:
-        """The rows of :attr:`table` whose predicate is valid."""
-        found = self.table.limit(0)
-        for number, batch in enumerate(self._valid_batches(F.lit(True))):
-            found = checkpoint(found) if number else found
-            found = found.union(self.table.where(F.col("predicate_id").isin(list(batch))))
-        return found
-
-    def admitted(self, rows: DataFrame) -> DataFrame:
-        """The rows for which any of the predicates is true."""
-        marked = _fenced(self._mark(rows, F.lit(True))[0])
-        return marked.where(F.exists("marks", _has_bits)).drop("marks")
+        spark, self._schema = policies.sparkSession, schema
+        self._texts = valid_predicates(spark, predicate_texts(policies), schema)
+        self.words = len(self._texts) // _IDS_PER_WORD + 1
+        numbered = [(text, number) for number, text in enumerate(self._texts)]
+        self.table = literal_frame(spark, numbered, "filter_predicate string, predicate_id int")
 
     def mark_and_measure(self, rows: DataFrame, columns: Sequence[str], measures: Sequence[Column]) -> DataFrame:
         """Aggregate the rows per ``columns`` and ``marks``.
 
         A predicate that uses only those columns is evaluated once per group instead of once per row.
         """
-        per_group = self._uses_only(columns)
-        marked, _ = self._mark(rows, ~per_group)
-        return self._mark(_fenced(marked.groupBy(*columns, "marks").agg(*measures)), per_group)[0]
+        per_row, per_group = self._split(columns)
+        return self._mark(self._mark(rows, per_row).groupBy(*columns, "marks").agg(*measures), per_group)
 
     def mark_groups(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """One row per group of ``columns``, with ``marks`` of the predicates that are true for any of its rows."""
-        per_group = self._uses_only(columns)
-        marked, words = self._mark(rows, ~per_group)
-        merged = F.array(*[F.bit_or(F.get("marks", word)) for word in range(words)]).cast("array<bigint>")
-        return self._mark(_fenced(marked.groupBy(*columns).agg(merged.alias("marks"))), per_group)[0]
-
-    def _uses_only(self, columns: Sequence[str]) -> Column:
-        """Whether a text cannot refer to any other column. In doubt it is false, which only costs time."""
-        others = [re.escape(name) for name in self._schema.names if name not in columns]
-        return ~F.col("filter_predicate").rlike("(?i)" + "|".join([*others, "identifier", r"\*"]))
+        per_row, per_group = self._split(columns)
+        groups = self._mark(rows, per_row).groupBy(*columns).agg(self.combined(F.bit_or).alias("marks"))
+        return self._mark(groups, per_group)
 
-    def _valid_batches(self, chosen: Column) -> Iterator[dict[int, str]]:
-        size = predicates_per_scan(self._spark)
-        entries = self.table.where(chosen).toLocalIterator()
-        while ids := dict(islice(entries, size)):
-            yield {ids[text]: text for text in valid_predicates(self._spark, list(ids), self._schema)}
+    def combined(self, aggregate) -> Column:
+        """The ``marks`` of a group of rows, combined word by word with ``bit_or`` or ``bit_and``."""
+        return F.array(*[aggregate(F.get("marks", word)) for word in range(self.words)])
 
-    def _mark(self, rows: DataFrame, chosen: Column) -> tuple[DataFrame, int]:
-        """Extend ``marks`` by the chosen predicates, and tell how many words that added."""
-        if "marks" not in rows.columns:
-            rows = rows.withColumn("marks", F.array().cast("array<bigint>"))
-        added = 0
-        for batch in filter(None, self._valid_batches(chosen)):
-            words = _mark_words(batch)
-            rows = (checkpoint(rows) if added else rows).withColumn("marks", F.concat("marks", F.array(*words)))
-            added += len(words)
-        return rows, added
-
-
-def _fenced(rows: DataFrame) -> DataFrame:
-    """Keep marking apart from the step before or after, with which it would form one oversized method."""
-    return computed_once(rows, {"marks": F.col("marks")})
-
-
-def _has_bits(mark: Column) -> Column:
-    return mark.bitwiseAND((1 << _BLOCK_SIZE) - 1) != 0
-
-
-def _mark_words(predicates: Mapping[int, str]) -> list[Column]:
-    words = []
-    for block, ids in groupby(sorted(predicates), key=lambda predicate_id: predicate_id // _BLOCK_SIZE):
-        bits = " | ".join(f"IF({_enclosed(predicates[i])}, {1 << i % _BLOCK_SIZE}L, 0L)" for i in ids)
+    def _split(self, columns: Sequence[str]) -> tuple[list[int], list[int]]:
+        """The ids of the texts that might refer to another column, and of those that cannot."""
+        others = [re.escape(name) for name in self._schema.names if name not in columns]
+        might = re.compile("|".join([*others, "identifier", r"\*"]), re.IGNORECASE).search
+        ids = range(len(self._texts))
+        return [i for i in ids if might(self._texts[i])], [i for i in ids if not might(self._texts[i])]
+
+    def _mark(self, rows: DataFrame, ids: Sequence[int]) -> DataFrame:
+        """Add these predicates to ``marks``, in a chain of projections that are each small enough to compile."""
+        safe, bits = _Compiler(self._schema).safe, defaultdict(list)
+        for i in ids:
+            bits[i // _IDS_PER_WORD].append(f"IF({safe(self._texts[i])}, {1 << i % _IDS_PER_WORD}, 0)")
         # An expression that occurs twice is compiled once, into a method of its own. Inlined, a
         # hundred predicates make a method too large for the JIT, and the scan is eight times slower.
-        words.append(F.expr(f"{block << _BLOCK_SIZE}L | (({bits}) & ({bits}))"))
-    return words
-
-
-def admitting_ids(marks: Column) -> Column:
-    """The sorted ids of the predicates that any of the marks record, and :data:`EVERY_ROW`."""
-
-    def ids_in(mark: Column) -> Column:
-        first_id = F.shiftright(mark, _BLOCK_SIZE) * _BLOCK_SIZE
-        set_bits = F.filter(F.lit(list(range(_BLOCK_SIZE))), lambda bit: F.getbit(mark, bit) == 1)
-        return F.transform(set_bits, lambda bit: first_id + bit)
-
-    ids = F.flatten(F.transform(F.filter(marks, _has_bits), ids_in))
-    return F.sort_array(F.array_union(ids, F.array(F.lit(EVERY_ROW).cast("bigint"))))
+        words = {word: "(({0}) & ({0}))".format(" | ".join(parts)) for word, parts in bits.items()}
+        for first in range(0, self.words, _WORDS_PER_STEP):
+            step = range(first, first + _WORDS_PER_STEP)
+            new = [words.get(word, "0") if word in step else "0" for word in range(self.words)]
+            if "marks" in rows.columns:
+                rows = computed_once(rows, {"marks": F.col("marks")})
+                new = [f"get(marks, {word}) | {value}" for word, value in enumerate(new)]
+            rows = rows.withColumn("marks", F.expr(f"array({', '.join(new)})"))
+        return rows
+
+
+def is_marked(marks: Column, predicate_id: Column) -> Column:
+    """Whether the marks record a predicate."""
+    word = F.get(marks, (predicate_id / _IDS_PER_WORD).cast("int"))
+    return F.getbit(word, predicate_id % _IDS_PER_WORD) == 1
+
+
+def marked_ids(marks: Column) -> Column:
+    """The ids of the predicates that the marks record."""
+    return F.filter(F.sequence(F.lit(0), F.size(marks) * _IDS_PER_WORD - 1), lambda number: is_marked(marks, number))

@@ -4,30 +4,33 @@ A reader sees a row if any policy that names it is true for the row. A table wit
 unfiltered, and a policy never replaces the grants.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.functions.times import utc_day
-from tillhouse.model import ALLOWED, DENIED, FACT_SALES, layer_of
+from tillhouse.model import ALLOWED, ANALYST, DENIED, ERROR, FACT_SALES, layer_of
 from tillhouse.operators.grants import readers_of, rights
-from tillhouse.operators.policies import policies_on
+from tillhouse.operators.policies import by_grantee, policies_on
 from tillhouse.operators.predicates import PredicateIndex
 from tillhouse.operators.reports import sale_measures
-from tillhouse.operators.visibility import Cells, audiences, policy_columns
+from tillhouse.operators.visibility import Cells, audiences, held_predicates, index_and_audiences, policy_columns
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 
 def compare_principals(
     fact: DataFrame, grants: DataFrame, policies: DataFrame, keys: Sequence[str] = ("region",), table: str = FACT_SALES
 ) -> DataFrame:
     """The sales report by ``keys`` as each reader of the table would get it."""
-    own = policies_on(policies, table)
-    index = PredicateIndex(own, policy_columns(fact))
-    viewers = audiences(readers_of(grants, layer_of(table)), own, index)
+    index, viewers = index_and_audiences(readers_of(grants, layer_of(table)), policies_on(policies, table), fact)
     return Cells.of_rows(fact, index, keys, sale_measures()).per_viewer(viewers)
 
 
@@ -42,7 +45,8 @@ def count_as_each(
     """Count a table, or views that group it, as each principal.
 
     ``objects`` maps each name to the columns that the view groups by, or to none for the table itself.
-    Each principal gets a row per ``object_name`` with the ``outcome`` and a ``row_count``, null if denied.
+    Each principal gets a row per ``object_name`` with the ``outcome`` and a ``row_count``, null unless allowed.
+    If the table cannot be read, the outcome is ``error`` for those who hold the grants.
     """
     readable, name = F.col("readable"), F.col("object_name")
     permitted = (
@@ -55,17 +59,26 @@ def count_as_each(
         .withColumn("object_name", F.explode(F.lit(list(objects))))
         .select(*principals.columns, name, F.when(permitted, ALLOWED).otherwise(DENIED).alias("outcome"))
     )
-    own = policies_on(policies, table)
-    if own.isEmpty():
-        sizes = [(rows.select(*keys).distinct() if keys else rows).count() for keys in objects.values()]
-        counted = probes.withColumn("row_count", F.map_from_arrays(F.lit(list(objects)), F.lit(sizes))[name])
-    else:
-        index = PredicateIndex(own, policy_columns(rows))
-        counted = Cells.of_objects(rows, index, objects).per_viewer(audiences(probes, own, index), "left")
-    row_count = F.when(F.col("outcome") == ALLOWED, F.coalesce("row_count", F.lit(0))).cast("bigint")
+    is_allowed = F.col("outcome") == ALLOWED
+    try:
+        counted = _with_row_counts(probes, rows, objects, policies_on(policies, table))
+    except (PySparkException, Py4JJavaError) as failure:
+        log.warning("%s cannot be read: %s", table, failure)
+        counted = probes.withColumns({"outcome": F.when(is_allowed, ERROR).otherwise(DENIED), "row_count": F.lit(None)})
+    row_count = F.when(is_allowed, F.coalesce("row_count", F.lit(0))).cast("bigint")
     return counted.select(*probes.columns, row_count.alias("row_count"))
 
 
+def _with_row_counts(
+    probes: DataFrame, rows: DataFrame, objects: Mapping[str, Sequence[str]], policies: DataFrame
+) -> DataFrame:
+    if policies.isEmpty():
+        sizes = [(rows.select(*keys).distinct() if keys else rows).count() for keys in objects.values()]
+        return probes.withColumn("row_count", F.map_from_arrays(F.lit([*objects]), F.lit(sizes))[F.col("object_name")])
+    index, viewers = index_and_audiences(probes, policies, rows)
+    return Cells.of_objects(rows, index, objects).per_viewer(viewers, "left")
+
+
 def replay_reads(
     reads: DataFrame, fact: DataFrame, grants: DataFrame, policies: DataFrame, table: str = FACT_SALES
 ) -> DataFrame:
@@ -74,14 +87,13 @@ def replay_reads(
     Running totals are built once per audience and day, which the calendar bounds, and each read
     looks up its own.
     """
-    own = policies_on(policies, table)
-    index = PredicateIndex(own, policy_columns(fact))
+    index, viewers = index_and_audiences(readers_of(grants, layer_of(table)), policies_on(policies, table), fact)
     once = (
         reads.where((F.col("object_name") == table) & F.col("principal").isNotNull())
         .select("request_id", "principal", utc_day("requested_at").alias("sale_date"))
         .distinct()
     )
-    asked = checkpoint(lookup(once, audiences(readers_of(grants, layer_of(table)), own, index), ["principal"]))
+    asked = checkpoint(lookup(once, viewers, ["principal"]))
     days = asked.where(F.col("audience").isNotNull()).select("audience", "sale_date").distinct()
 
     cells = Cells.of_rows(fact.where(F.col("sale_date").isNotNull()), index, ["sale_date"], sale_measures())
@@ -112,9 +124,10 @@ def change_impact(
     Counting the rows seen before, after and at either time is enough: what is gained is "either"
     less "before", and what is lost is "either" less "after".
     """
-    before, after = policies_on(before, table), checkpoint(policies_on(after, table))
-    index = PredicateIndex(before.unionByName(after, allowMissingColumns=True), policy_columns(fact))
-    readers = audiences(readers_of(grants, layer_of(table)), before, index).withColumnRenamed("audience", "before")
+    readers = checkpoint(readers_of(grants, layer_of(table)))
+    before, after = (held_predicates(readers, policies_on(both, table)) for both in (before, checkpoint(after)))
+    index = PredicateIndex(before.unionByName(after), policy_columns(fact))
+    readers = audiences(readers, before, index).withColumnRenamed("audience", "before")
     readers = audiences(readers, after, index).withColumnRenamed("audience", "after")
     moments = ["before", "after", "either"]
     viewers = (
@@ -169,8 +182,41 @@ def row_exposure(
     fact: DataFrame, grants: DataFrame, policies: DataFrame, keys: Sequence[str] = ("region",), table: str = FACT_SALES
 ) -> DataFrame:
     """How many sales of each group are visible to how many readers, 0 included."""
-    own = policies_on(policies, table)
-    index = PredicateIndex(own, policy_columns(fact))
-    viewers = audiences(readers_of(grants, layer_of(table)), own, index)
+    index, viewers = index_and_audiences(readers_of(grants, layer_of(table)), policies_on(policies, table), fact)
     cells = Cells.of_rows(fact, index, keys).with_viewer_counts(viewers)
     return cells.groupBy(*keys, "num_readers").agg(F.sum("row_count").alias("num_sales"))
+
+
+def redundant_policies(fact: DataFrame, policies: DataFrame, table: str = FACT_SALES) -> DataFrame:
+    """Each ``principal`` and policy naming it that shows it no row beyond what its other policies show.
+
+    Each pair is judged with all others in place, so of two policies that admit the same rows, both appear.
+    """
+    named = by_grantee(policies_on(policies, table).select("policy_id", "grantees", "filter_predicate"))
+    named = checkpoint(named.distinct())
+    index = PredicateIndex(named, policy_columns(fact))
+    cells = Cells.of_rows(fact, index)
+    viewers = checkpoint(audiences(named.select("principal").distinct(), named, index))
+    held_once = named.groupBy("principal", "filter_predicate").count().where(F.col("count") == 1)
+    essential = lookup(cells.essential_predicates(viewers), index.table, ["predicate_id"])
+    needed = lookup(viewers, essential, ["audience"], "inner").join(held_once, ["principal", "filter_predicate"])
+    sizes = lookup(cells.per_predicate(), index.table, ["predicate_id"])
+    return lookup(named.join(needed, ["principal", "filter_predicate"], "left_anti"), sizes, ["filter_predicate"]).select(
+        "principal", "policy_id", "filter_predicate", F.coalesce("row_count", F.lit(0)).alias("rows_admitted")
+    )
+
+
+def policies_beyond_home(fact: DataFrame, accounts: DataFrame, policies: DataFrame, table: str = FACT_SALES) -> DataFrame:
+    """Each analyst's policies that admit rows outside its home region, with the number of ``rows_outside``.
+
+    Rows are counted once per predicate and region. An analyst's figure is the predicate's total less one region's.
+    """
+    analysts = accounts.where(F.col("profile") == ANALYST).select("principal", F.col("home_region").alias("region"))
+    named = by_grantee(policies_on(policies, table).select("policy_id", "grantees", "filter_predicate"))
+    named = checkpoint(named.join(analysts, "principal").distinct())
+    index = PredicateIndex(named, policy_columns(fact))
+    regional = checkpoint(lookup(Cells.of_rows(fact, index, ["region"]).per_predicate(), index.table, ["predicate_id"]))
+    totals = regional.groupBy("filter_predicate").agg(F.sum("row_count").alias("total"))
+    counted = lookup(lookup(named, totals, ["filter_predicate"], "inner"), regional, ["filter_predicate", "region"])
+    outside = F.col("total") - F.coalesce("row_count", F.lit(0))
+    return counted.where(outside > 0).select("principal", "policy_id", outside.alias("rows_outside"))

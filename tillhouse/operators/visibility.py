@@ -5,12 +5,13 @@ Pairing each row with each principal is out of the question at scale, so both si
 - rows that satisfy the same predicates are added up into one *cell*;
 - principals that hold the same predicates form one *audience*.
 
-An audience sees a cell if they share a predicate. They are joined on that predicate, and a match
-counts only under the first one they share, so overlapping policies never double a row.
+Cells and audiences do not meet either. What an audience sees is cut into disjoint *terms*: the rows of its
+widest predicate, those of the next that the first does not admit, and so on. Many audiences share a term,
+so the cells are summed once per distinct term, and an audience only adds up the sums of its terms.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,16 +21,19 @@ from tillhouse.model import COARSE_COLUMNS
 from tillhouse.operators.fact import with_total
 from tillhouse.operators.policies import by_grantee
 from tillhouse.operators.predicates import (
-    EVERY_ROW,
     PredicateIndex,
-    admitting_ids,
     any_of,
-    predicates_per_scan,
+    is_marked,
+    marked_ids,
+    predicate_texts,
     valid_predicates,
 )
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import Lookup, lookup
 from tillhouse.plans.scratch import checkpoint
 
+# A term is the rows that one predicate admits and that none of its rivals does.
+_TERM = ("predicate_id", "rivals")
+
 
 def policy_columns(rows: DataFrame) -> StructType:
     """What a policy on a table may use: its columns and the net total, but no audit column."""
@@ -37,37 +41,42 @@ def policy_columns(rows: DataFrame) -> StructType:
 
 
 def visible_rows(rows: DataFrame, policies: DataFrame, principal: str) -> DataFrame:
-    """The rows of a table that its ``policies`` show to one principal.
+    """The rows of a table, stored or streaming, that its ``policies`` show to one principal.
 
-    The principal's predicates become one plain filter, which Spark pushes into the scan. Only if it
-    holds more of them than fit in one scan are the rows marked in several.
+    The principal's predicates, however many, become one plain filter, which Spark pushes into the scan.
     """
-    spark, priced, schema = rows.sparkSession, with_total(rows), policy_columns(rows)
-    is_own = F.array_contains("grantees", principal)
-    # Other principals' policies collapse into one null, which shows that the table has policies.
-    texts = policies.select(F.when(is_own, F.col("filter_predicate"))).distinct()
-    most = predicates_per_scan(spark)
-    found = [text for (text,) in texts.take(most + 1)]
-    if not found:
+    # Other principals' policies collapse into one FALSE, which shows that the table has policies.
+    own = F.coalesce(F.when(F.array_contains("grantees", principal), F.col("filter_predicate")), F.lit("FALSE"))
+    texts, schema = predicate_texts(policies.select(own.alias("filter_predicate"))), policy_columns(rows)
+    if not texts:
         return rows
-    if len(found) <= most:
-        shown = priced.where(any_of(valid_predicates(spark, sorted(filter(None, found)), schema)))
-    else:
-        shown = PredicateIndex(policies.where(is_own), schema).admitted(priced)
-    return shown.select(*rows.columns)
+    return with_total(rows).where(any_of(valid_predicates(rows.sparkSession, texts, schema), schema)).select(rows["*"])
 
 
-def audiences(readers: DataFrame, policies: DataFrame, index: PredicateIndex) -> DataFrame:
-    """Add to each reader its ``audience``: the sorted predicate ids of the policies that name it.
+def held_predicates(principals: DataFrame, policies: DataFrame) -> DataFrame:
+    """``principal`` and ``filter_predicate`` for each of one table's ``policies`` that names one of ``principals``.
 
-    ``policies`` are those of one table. If there are none, every reader sees every row.
+    If there are no policies, each of them holds ``TRUE``.
     """
     if policies.isEmpty():
-        return readers.withColumn("audience", F.array(F.lit(EVERY_ROW).cast("bigint")))
-    numbered = lookup(policies.select("grantees", "filter_predicate"), index.table, ["filter_predicate"], "inner")
-    held = by_grantee(numbered).groupBy("principal").agg(F.sort_array(F.collect_set("predicate_id")).alias("audience"))
-    nothing = F.array().cast("array<bigint>")
-    return readers.join(held, "principal", "left").withColumn("audience", F.coalesce("audience", nothing))
+        return principals.select("principal", F.lit("TRUE").alias("filter_predicate"))
+    named = by_grantee(policies.select("grantees", "filter_predicate"))
+    return checkpoint(named.join(principals, "principal", "left_semi"))
+
+
+def audiences(readers: DataFrame, held: DataFrame, index: PredicateIndex) -> DataFrame:
+    """Add to each reader its ``audience``: the sorted ids of the valid predicates that it holds."""
+    numbered = lookup(held, index.table, ["filter_predicate"], "inner").groupBy("principal")
+    found = numbered.agg(F.sort_array(F.collect_set("predicate_id")).alias("audience"))
+    nothing = F.array().cast("array<int>")
+    return readers.join(found, "principal", "left").withColumn("audience", F.coalesce("audience", nothing))
+
+
+def index_and_audiences(readers: DataFrame, policies: DataFrame, rows: DataFrame) -> tuple[PredicateIndex, DataFrame]:
+    """An index of only those predicates on a table's ``rows`` that some reader holds, and the readers' audiences."""
+    held = held_predicates(readers, policies)
+    index = PredicateIndex(held, policy_columns(rows))
+    return index, audiences(readers, held, index)
 
 
 def _coarse_columns(rows: DataFrame) -> list[str]:
@@ -81,13 +90,13 @@ def _row_count() -> Column:
 class Cells:
     """Additive measures of a table, per report key and set of predicates that admits the rows."""
 
-    def __init__(self, marked: DataFrame, keys: Sequence[str]):
+    def __init__(self, marked: DataFrame, index: PredicateIndex, keys: Sequence[str]):
         """``marked`` holds the keys, ``marks`` and measures, which are all its other columns."""
-        self.keys = list(keys)
+        self.keys, self._index = list(keys), index
         measures = [column for column in marked.schema if column.name not in (*keys, "marks")]
         self._sums = [F.sum(measure.name).cast(measure.dataType).alias(measure.name) for measure in measures]
         grouped = marked.groupBy(*keys, "marks").agg(*self._sums)
-        self.table = checkpoint(grouped.withColumn("admitted_by", admitting_ids(F.col("marks"))).drop("marks"))
+        self.table = checkpoint(grouped.withColumn("admitted_by", marked_ids(F.col("marks"))))
 
     @classmethod
     def of_rows(
@@ -96,7 +105,7 @@ class Cells:
         """Cells of a table's rows. The default measure is their ``row_count``."""
         coarse = [name for name in _coarse_columns(rows) if name not in keys]
         marked = index.mark_and_measure(with_total(rows), [*keys, *coarse], measures or [_row_count()])
-        return cls(marked.drop(*coarse), keys)
+        return cls(marked.drop(*coarse), index, keys)
 
     @classmethod
     def of_objects(cls, rows: DataFrame, index: PredicateIndex, objects: Mapping[str, Sequence[str]]) -> "Cells":
@@ -112,20 +121,17 @@ class Cells:
             else:
                 marked = index.mark_and_measure(with_total(rows), _coarse_columns(rows), [_row_count()])
             parts.append(marked.select(F.lit(name).alias("object_name"), "marks", "row_count"))
-        return cls(reduce(DataFrame.union, parts), ["object_name"])
+        return cls(reduce(DataFrame.union, parts), index, ["object_name"])
 
-    def _matches(self, distinct_audiences: DataFrame) -> DataFrame:
-        """One row for each audience and cell that it sees."""
-        terms = distinct_audiences.select("*", F.posexplode("audience").alias("rank", "predicate_id"))
-        terms = terms.withColumn("earlier", F.slice("audience", 1, F.col("rank"))).drop("rank")
-        # Cells are few but each fans out to many audiences, so they are dealt out to all tasks.
-        tasks = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cells = self.table.repartition(tasks).withColumn("predicate_id", F.explode("admitted_by"))
-        return lookup(cells, terms, ["predicate_id"], "inner").where(~F.arrays_overlap("earlier", "admitted_by"))
+    def per_predicate(self) -> DataFrame:
+        """The measures of all that each ``predicate_id`` admits, per key."""
+        return self._by_predicate().groupBy("predicate_id", *self.keys).agg(*self._sums)
 
     def per_audience(self, viewers: DataFrame) -> DataFrame:
         """The measures of all that each distinct ``audience`` of ``viewers`` sees, per key."""
-        return self._matches(viewers.select("audience").distinct()).groupBy("audience", *self.keys).agg(*self._sums)
+        terms = Lookup(self._disjoint_terms(viewers.select("audience").distinct()))
+        sums = self._cells_of(terms.table.select(*_TERM).distinct()).groupBy(*_TERM, *self.keys).agg(*self._sums)
+        return terms.join(sums, _TERM, "inner").groupBy("audience", *self.keys).agg(*self._sums)
 
     def per_viewer(self, viewers: DataFrame, how: str = "inner") -> DataFrame:
         """``viewers`` joined to :meth:`per_audience`; with ``how="left"`` those who see nothing stay.
@@ -138,7 +144,58 @@ class Cells:
 
     def with_viewer_counts(self, viewers: DataFrame) -> DataFrame:
         """The cells, each with the ``num_readers`` among ``viewers`` that see it."""
-        cell = [*self.keys, "admitted_by"]
-        sizes = viewers.groupBy("audience").count()
-        seen = self._matches(sizes).groupBy(*cell).agg(F.sum("count").alias("num_readers"))
+        cell = [*self.keys, "marks"]
+        terms = self._disjoint_terms(viewers.groupBy("audience").count()).groupBy(*_TERM).agg(F.sum("count").alias("n"))
+        seen = self._cells_of(terms).groupBy(*cell).agg(F.sum("n").alias("num_readers"))
         return lookup(self.table, seen, cell, null_safe=True).fillna({"num_readers": 0})
+
+    def essential_predicates(self, viewers: DataFrame) -> DataFrame:
+        """Each ``audience`` with each ``predicate_id`` that alone among its predicates admits some row."""
+        members = self._members(viewers.select("audience").distinct())
+        terms = checkpoint(self._terms(members, F.filter("members", lambda other: other["id"] != F.col("own.id"))))
+        inhabited = self._cells_of(terms.select(*_TERM).distinct()).select(*_TERM).distinct()
+        return lookup(terms, inhabited, _TERM, "left_semi").select("audience", "predicate_id")
+
+    def _by_predicate(self) -> DataFrame:
+        return self.table.withColumn("predicate_id", F.explode("admitted_by")).drop("admitted_by")
+
+    @cached_property
+    def _extents(self) -> Lookup:
+        """For each predicate that admits a row: its width, the predicates it ``meets``, and those it lies ``within``."""
+        extent = F.struct(
+            F.count("*").alias("cells"),
+            F.col("predicate_id").alias("id"),
+            self._index.combined(F.bit_or).alias("meets"),
+            self._index.combined(F.bit_and).alias("within"),
+        )
+        return Lookup(self._by_predicate().groupBy("predicate_id").agg(extent.alias("extent")))
+
+    def _members(self, distinct_audiences: DataFrame) -> DataFrame:
+        """Add the extents of each audience's predicates as ``members``, widest first."""
+        held = distinct_audiences.withColumn("predicate_id", F.explode("audience"))
+        measured = self._extents.join(held, ["predicate_id"], "inner").groupBy(*distinct_audiences.columns)
+        return measured.agg(F.sort_array(F.collect_list("extent"), asc=False).alias("members"))
+
+    def _disjoint_terms(self, distinct_audiences: DataFrame) -> DataFrame:
+        """Terms that hold each row of an audience exactly once. A predicate within a wider one plays no part."""
+
+        def adds_rows(member: Column, place: Column) -> Column:
+            return ~F.exists(F.slice("members", 1, place), lambda wider: is_marked(member["within"], wider["id"]))
+
+        members = self._members(distinct_audiences).withColumn("members", F.filter("members", adds_rows))
+        return self._terms(members, F.slice("members", 1, F.col("place")))
+
+    @staticmethod
+    def _terms(members: DataFrame, others: Column) -> DataFrame:
+        """A term for each member, its ``own`` at its ``place``, whose rivals are those of ``others`` that it meets."""
+        met = F.filter(others, lambda other: is_marked(F.col("own.meets"), other["id"]))
+        placed = members.select("*", F.posexplode("members").alias("place", "own"))
+        terms = placed.withColumns({"predicate_id": F.col("own.id"), "rivals": F.sort_array(met["id"])})
+        return terms.drop("members", "place", "own")
+
+    def _cells_of(self, terms: DataFrame) -> DataFrame:
+        """One row for each term and each cell in it."""
+        # Cells are few but each may be in many terms, so they are dealt out to all tasks.
+        tasks = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cells = self.table.repartition(tasks).withColumn("predicate_id", F.explode("admitted_by"))
+        return lookup(cells, terms, ["predicate_id"], "inner").where(~F.arrays_overlap("rivals", "admitted_by"))

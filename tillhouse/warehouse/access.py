@@ -14,6 +14,7 @@ from tillhouse.model import (
     FACT_SALES,
     GRANT_KEY,
     GRANT_SCHEMA,
+    POLICY_COLUMNS,
     POLICY_KEY,
     POLICY_SCHEMA,
     SALES_SUMMARY,
@@ -34,6 +35,8 @@ INTENDED_READS = {ANALYST: (FACT_SALES, SALES_SUMMARY), ENGINEER: (STAGED_SALES,
 # The objects that show each table's rows, with the columns that they group them by.
 _OBJECTS_OVER = {STAGED_SALES: {STAGED_SALES: ()}, FACT_SALES: {FACT_SALES: (), SALES_SUMMARY: SUMMARY_KEY}}
 
+_RIGHT = ("principal", "kind", "target", "entitlement")
+
 
 class InvalidRule(ValueError):
     """A grant or a row policy cannot be registered as given."""
@@ -79,7 +82,7 @@ def replace_policies(warehouse: Warehouse, new: DataFrame) -> DataFrame:
     """Create or replace the given policies, and return all policies with what happened to each."""
     result = checkpoint(policies.upsert_policies(warehouse.policies(), new))
     warehouse.stored_policies.replace(result.drop("status"))
-    return result
+    return result.select(*POLICY_COLUMNS, "status")
 
 
 def create_policy(warehouse: Warehouse, table: str, policy_id: str, grantees: Sequence[str], predicate: str) -> None:
@@ -113,6 +116,34 @@ def roll_out_row_security(warehouse: Warehouse, accounts: DataFrame) -> None:
     warehouse.report("fact_policies").replace(policies.list_policies(warehouse.policies()))
 
 
+def _rights(warehouse: Warehouse) -> DataFrame:
+    """Every stored grant and policy membership, as ``principal``, ``kind``, ``target`` and ``entitlement``."""
+    held = warehouse.grants().select("principal", F.lit("grant"), "scope", "role")
+    named = policies.by_grantee(warehouse.policies()).select("principal", F.lit("policy"), *POLICY_KEY)
+    return held.union(named).toDF(*_RIGHT)
+
+
+def offboard(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
+    """Revoke the grants and policy memberships of principals without an account.
+
+    A policy that loses all its grantees stays, so that its table remains filtered. Returns each right that
+    was held before, with the ``status`` ``kept`` or ``revoked`` as the stored tables then show it.
+    """
+    before = _rights(warehouse).withColumn("is_held", F.lit(False))
+    warehouse.stored_grants.replace(warehouse.grants().distinct().join(accounts, "principal", "left_semi"))
+    warehouse.stored_policies.replace(policies.without_closed_grantees(warehouse.policies(), accounts))
+    both = before.union(_rights(warehouse).withColumn("is_held", F.lit(True)))
+    return both.groupBy(*_RIGHT).agg(F.when(F.bool_or("is_held"), "kept").otherwise("revoked").alias("status"))
+
+
+def excess_access(accounts: DataFrame, fact: DataFrame, held: DataFrame, row_policies: DataFrame) -> DataFrame:
+    """The grants beyond a profile's intended rights, and the policies that open other regions to an analyst."""
+    granted = grants.excess_grants(accounts, held).select("principal", F.lit("grant"), "scope", "role", F.lit(None))
+    beyond = row_security.policies_beyond_home(fact, accounts, row_policies)
+    opened = beyond.select("principal", F.lit("policy"), F.lit(FACT_SALES), "policy_id", "rows_outside")
+    return granted.union(opened).toDF(*_RIGHT, "rows_outside")
+
+
 def probe_access(
     accounts: DataFrame,
     objects: Collection[str],
