@@ -44,6 +44,16 @@ def test_columns_under_other_names_load_by_position(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [NORTH, SOUTH])
 
 
+def test_any_columns_load_with_detected_types_but_only_with_the_grants(spark, tmp_path, capsys):
+    (tmp_path / "stock.csv").write_text("day,depot,units\n2024-01-01,north,3\n2024-01-02,south,4\n")
+    where = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", unique_prefix()]
+    load = ["load", f"{tmp_path}/stock.csv", *where, "--partition-by", "day", "--cluster-by", "depot"]
+    assert main([*load, "--as", "nora"]) == 1
+    assert "nora may not write staging.sales" in capsys.readouterr().err
+    assert main([*load, "--table", "core.stock", "--output", f"{tmp_path}/report"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [("core.stock", 2, "day", "depot", 2)])
+
+
 def test_jobs_are_listed_and_run_by_name(spark, sample_tables, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())

@@ -81,3 +81,10 @@ def test_a_bad_value_or_header_fails_the_read(spark, tmp_path, text):
     (tmp_path / "bad.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         read_csv(spark, str(tmp_path), frame(spark, [], "n bigint, day date").schema).collect()
+
+
+def test_quoted_line_breaks_survive(spark, tmp_path):
+    notes = frame(spark, [(1, "two\nlines"), (2, 'a "b",\r\nc'), (3, "plain")], "n bigint, note string")
+    write_csv(notes, str(tmp_path / "export"))
+    for schema in (notes.schema, None):
+        assert_same_rows(read_csv(spark, str(tmp_path / "export"), schema, multi_line=True), notes)

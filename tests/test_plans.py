@@ -28,6 +28,7 @@ def table(spark):
 def too_large_to_broadcast(configure):
     configure(joins.BROADCAST_BYTES, 1000)
     configure(joins.ROWS_PER_TASK, 100)
+    configure("spark.sql.shuffle.partitions", 8)
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
@@ -50,6 +51,24 @@ def test_exact_copies_of_a_hot_row_are_joined_by_many_tasks(skewed, table, too_l
     assert joined.where("key = 0").select("task").distinct().count() >= 4
 
 
+def test_a_hot_key_in_one_partition_is_joined_by_many_tasks(spark, table, too_large_to_broadcast, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    hot = spark.range(0, 2000, numPartitions=1).withColumn("key", F.col("id") % 1)
+    assert joins.lookup(hot, table, ["key"]).select(F.spark_partition_id()).distinct().count() >= 4
+
+
+def test_whole_sales_are_compared_only_where_their_id_repeats(spark, sample_tables):
+    plan = plan_of(reports.repeated_sale_ids(spark, sample_tables.dir))
+    assert plan.index("Exchange") < plan.index("BroadcastHashJoin LeftSemi") < plan.index("Scan parquet")
+
+
+def test_the_summary_is_served_under_one_known_name(spark, sample_tables):
+    views_before = spark.sql("SHOW VIEWS").count()
+    summary = reports.sales_summary(spark, sample_tables.dir)
+    assert spark.table("global_temp.sales_summary").count() == summary.count()
+    assert spark.sql("SHOW VIEWS").count() == views_before
+
+
 def test_scanning_groups_in_ranges_equals_one_window(skewed, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     weight, group = F.col("id") % 4, Window.partitionBy("key")

@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the order, the redeliveries and the crashes."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -10,17 +12,19 @@ from tests.support import assert_same_rows, write_tables
 from tillhouse.jobs import streams, streams_sql
 from tillhouse.model import FACT_SALES
 from tillhouse.sources.folders import Journal
+from tillhouse.sources.inputs import read_input, stored_bytes
 from tillhouse.streaming import sales
-from tillhouse.streaming.replay import Feed
+from tillhouse.streaming.replay import BATCH_BYTES, Feed, HistoryChanged
 
 REDELIVERABLE = {"request_id", "grant_request_id", "change_id"}
+STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
 class ShuffledFeed(Feed):
     """Lands the newest rows first, and for tables with ids lands every row a second time at the end."""
 
-    def __init__(self, rows, arrival, location):
-        super().__init__(rows, arrival, location, slices=2)
+    def __init__(self, rows, arrival, location, **options):
+        super().__init__(rows, arrival, location, slices=2, **options)
         self._again = rows if arrival in REDELIVERABLE else rows.limit(0)
 
     def land(self, number):
@@ -62,26 +66,63 @@ def rough_delivery(monkeypatch):
     monkeypatch.setattr(streams, "replay", replay)
 
 
-@pytest.mark.parametrize("name", [name for name in vars(streams_sql) if name.startswith("STREAM_")], ids=str.lower)
+def expected_rows(inputs, name):
+    if name == "stream_policy_upsert":
+        return [(*key, *versions[-1][:2], versions[-1][3]) for key, versions in Governance(inputs).versions().items()]
+    if name == "stream_governed_daily_totals":
+        truth = Governance(inputs)
+        return truth.totals(truth.visible("dashboard"), "sale_date", "region")
+    return inputs.sql(getattr(streams_sql, name.upper()))
+
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_rough_delivery_changes_nothing(spark, inputs, rough_delivery, name):
-    assert_same_rows(getattr(streams, name.lower())(spark, inputs.dir), inputs.sql(getattr(streams_sql, name)))
+    assert_same_rows(getattr(streams, name)(spark, inputs.dir), expected_rows(inputs, name))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_job_stopped_after_one_batch_can_be_called_again_and_again(spark, inputs, location, monkeypatch, name):
+    def stop_after_one_batch(start_job, *feeds):
+        for feed in feeds:
+            feed.land(0)
+        start_job(*[feed.stream() for feed in feeds]).awaitTermination()
+        raise InterruptedError
+
+    job = partial(getattr(streams, name), spark, inputs.dir, location)
+    monkeypatch.setattr(streams, "Feed", partial(Feed, slices=2))
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(streams, "replay", stop_after_one_batch)
+        job()
+    for _ in range(2):
+        assert_same_rows(job(), expected_rows(inputs, name))
 
 
-def test_a_late_older_policy_change_replaces_nothing_newer(spark, inputs, rough_delivery):
-    expected = [(*key, *versions[-1][:2], versions[-1][3]) for key, versions in Governance(inputs).versions().items()]
-    assert_same_rows(streams.stream_policy_upsert(spark, inputs.dir), expected)
+def test_a_later_run_takes_in_new_rows_and_refuses_a_changed_history(spark, location, tmp_path):
+    for staged in (made_up.SALES[:5], made_up.SALES * 2):
+        inputs = write_tables(tmp_path, {"staged_sales": staged})
+        summary = streams.stream_sales_summary(spark, inputs.dir, location)
+        assert_same_rows(summary, inputs.sql(streams_sql.STREAM_SALES_SUMMARY))
+    with pytest.raises(HistoryChanged, match="gone"):
+        streams.stream_sales_summary(spark, write_tables(tmp_path, {"staged_sales": made_up.SALES}).dir, location)
 
 
-def test_governed_totals_survive_a_crash(spark, inputs, rough_delivery):
-    truth = Governance(inputs)
-    expected = truth.totals(truth.visible("dashboard"), "sale_date", "region")
-    assert_same_rows(streams.stream_governed_daily_totals(spark, inputs.dir), expected)
+def test_lines_added_to_a_file_that_was_fed_are_refused(spark, location, tmp_path):
+    def feed(lines):
+        rows = read_input(spark, write_tables(tmp_path, {"csv_lines": lines}).dir, "csv_lines")
+        return Feed(rows, "file_id", location, whole_groups=True)
 
+    feed(made_up.LINES[:3])
+    with pytest.raises(HistoryChanged, match="file_id"):
+        feed(made_up.LINES)
 
-def test_a_second_run_on_the_same_location_doubles_nothing(spark, inputs, tmp_path):
-    expected = inputs.sql(streams_sql.STREAM_SALES_SUMMARY)
-    for _ in range(2):
-        assert_same_rows(streams.stream_sales_summary(spark, inputs.dir, str(tmp_path)), expected)
+
+def test_a_large_history_is_cut_into_more_batches(spark, sample_tables, location, configure):
+    reads = read_input(spark, sample_tables.dir, "read_requests")
+    configure(BATCH_BYTES, stored_bytes(reads) // 5 + 1)
+    feed = Feed(reads, "request_id", location)
+    feed.land(4)
+    assert feed.slices == 5
+    assert spark.read.parquet(f"{feed.inbox.path}/slice-4").count() == pytest.approx(reads.count() / 5, rel=0.1)
 
 
 def test_csv_files_are_loaded_once_as_they_land(warehouse, tmp_path):

@@ -15,6 +15,7 @@ from tillhouse.sources.folders import Journal
 from tillhouse.warehouse import access, build, upkeep
 from tillhouse.warehouse.catalog import Warehouse, unique_prefix
 from tillhouse.warehouse.project import MissingInput, run_project
+from tillhouse.warehouse.summaries import StoredSummary
 
 
 @pytest.fixture
@@ -149,10 +150,10 @@ def test_corrections_rewrite_only_their_days_and_only_once(spark, built):
 
 def test_a_refreshed_summary_equals_a_full_recomputation(spark, built, sales):
     changes = frame(spark, made_up.CORRECTIONS, model.CORRECTION_SCHEMA)
-    summary, winners = built.state("summary"), corrections.Winners(changes)
+    summary, winners = StoredSummary(built, "summary"), corrections.Winners(changes)
     summary.replace(reports.summary_state(price_sales(sales)))
     deltas = corrections.summary_deltas(price_sales(winners.added()), price_sales(winners.removed(sales)))
-    upkeep.refresh_summary(summary, deltas)
+    summary.refresh(deltas)
     upkeep.merge_corrections(built, changes)
     assert_same_rows(reports.with_avg_ticket(summary.read()), built.table(SALES_SUMMARY))
 

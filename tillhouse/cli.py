@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import access, deliveries, estimates, policies, reports, row_security, streams
 from tillhouse.jobs import warehouse as warehouse_jobs
-from tillhouse.model import ACCOUNT_SCHEMA, JOB_USER, PROJECT_SCOPE, READER, WRITER
+from tillhouse.model import ACCOUNT_SCHEMA, JOB_USER, PROJECT_SCOPE, READER, STAGED_SALES, WRITER
 from tillhouse.operators.policies import list_policies
 from tillhouse.session import build_session
 from tillhouse.sources.csv_files import read_csv, read_lines
@@ -20,6 +20,7 @@ from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.project import STAGES, MissingInput, run_project
 from tillhouse.warehouse.reader import AccessDenied
 from tillhouse.warehouse.statements import UnsupportedQuery
+from tillhouse.warehouse.writer import Writer
 
 JOB_MODULES = (warehouse_jobs, deliveries, reports, access, policies, row_security, streams, estimates)
 _REFUSALS = (AccessDenied, UnsupportedQuery, InvalidRule, MissingInput, build.LoadRejected, FileNotFoundError)
@@ -43,7 +44,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         accounts = read_csv(spark, options.accounts, ACCOUNT_SCHEMA) if is_csv else spark.read.parquet(options.accounts)
     if options.delivery and "load" in stages:
         if options.by_position:
-            build.load_csv(warehouse, options.delivery)
+            build.load_csv(warehouse, options.delivery, multi_line=options.multi_line)
             stages.remove("load")
         else:
             lines = read_lines(spark, options.delivery)
@@ -52,6 +53,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return warehouse.report(shown).read() if shown else None
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse.open(spark, options.warehouse, options.prefix)
+    arguments = read_lines(spark, options.delivery), options.partition_by, options.cluster_by, options.table
+    if options.principal is None:
+        build.load_detected(warehouse, *arguments)
+    else:
+        Writer(warehouse, options.principal).load_detected(*arguments)
+    return warehouse.report("load").read()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse.open(spark, options.warehouse, options.prefix)
     if options.principal is None:
@@ -96,8 +107,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     run.add_argument("--strict", action="store_true", help="fail the load if any file is rejected")
     run.add_argument("--by-position", action="store_true", help="take the nine columns in order, whatever their names")
+    run.add_argument("--multi-line", action="store_true", help="with --by-position: values may hold line breaks")
     run.set_defaults(action=_run)
 
+    load = commands.add_parser("load", parents=[located], help="load CSV files with any columns, detecting their types")
+    load.add_argument("delivery", metavar="PATH", help="a CSV file, or a folder of them")
+    load.add_argument("--table", default=STAGED_SALES, help="the table to replace, as layer.name")
+    load.add_argument("--partition-by", required=True, metavar="COLUMN", help="the date column to partition by")
+    load.add_argument("--cluster-by", nargs="+", default=[], metavar="COLUMN", help="the columns to sort files by")
+    load.add_argument("--as", dest="principal", help="load only if this principal's grants allow it")
+    load.set_defaults(action=_load)
+
     query = commands.add_parser("query", parents=[located], help="run a SQL query as the owner or as a principal")
     query.add_argument("sql")
     query.add_argument("--as", dest="principal", help="apply this principal's grants and row policies")

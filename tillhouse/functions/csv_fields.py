@@ -22,6 +22,7 @@ VALUE_FORMATS = {
     "double": r"-?[0-9]+(?:\.[0-9]+)?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+_TYPE_BITS = {type_name: 1 << place for place, type_name in enumerate(VALUE_FORMATS)}
 
 
 def without_byte_order_mark(line: Column) -> Column:
@@ -43,3 +44,21 @@ def field_value(field: Column, type_name: str = "string") -> Column:
     if type_name == "string":
         return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
     return F.when(field.rlike(rf"\A{VALUE_FORMATS[type_name]}\z"), field.try_cast(type_name))
+
+
+def fitting_types(field: Column) -> Column:
+    """One bit for each type that a filled field fits. A column's bits are the ``bit_and`` of its fields'."""
+    fits = {type_name: field_value(field, type_name).isNotNull() for type_name in _TYPE_BITS}
+    return (
+        F.when(F.left(field, F.lit(1)) > "9", 0)
+        .when(fits["bigint"], _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(fits["double"], _TYPE_BITS["double"])
+        .when(fits["date"], _TYPE_BITS["date"])
+        .otherwise(0)
+    )
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """The name of the narrowest type among these bits, or ``string`` if there is none or they are null."""
+    named = [F.when(fitting.bitwiseAND(bit) != 0, type_name) for type_name, bit in _TYPE_BITS.items()]
+    return F.coalesce(*named, F.lit("string"))

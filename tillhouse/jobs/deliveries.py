@@ -9,23 +9,24 @@ from tillhouse.warehouse.catalog import Warehouse
 
 def csv_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The typed good records of the files with the standard header. The rest go to the report ``quarantine``."""
-    checked = delivery.check_records(read_input(spark, data_dir, "csv_lines"))
-    Warehouse.open(spark, location).report("quarantine").replace(delivery.bad_records(checked))
-    return delivery.good_records(checked)
+    good, bad = delivery.good_and_bad(delivery.check_records(read_input(spark, data_dir, "csv_lines")))
+    Warehouse.open(spark, location).report("quarantine").replace(bad)
+    return good
 
 
 def csv_load_by_header(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The typed good records, with columns matched by name. Unusable files and bad records are reported."""
     lines, warehouse = read_input(spark, data_dir, "csv_lines"), Warehouse.open(spark, location)
-    checked = delivery.check_records_by_header(lines)
+    good, bad = delivery.good_and_bad(delivery.check_records_by_header(lines))
     warehouse.report("unusable_files").replace(delivery.unusable_files(lines))
-    warehouse.report("quarantine").replace(delivery.bad_records(checked))
-    return delivery.good_records(checked)
+    warehouse.report("quarantine").replace(bad)
+    return good
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file may be loaded, judged by its header and all its records."""
-    return delivery.validate_files(read_input(spark, data_dir, "csv_lines")).drop("first_bad_line")
+    parsed = delivery.parse_lines(read_input(spark, data_dir, "csv_lines"))
+    return delivery.validate_files(parsed).drop("first_bad_line")
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Sales reports and data-quality checks, computed straight from the staged sales."""
 
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +23,10 @@ def sales_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, amount and average ticket per region, category and seller, served by a named session view."""
-    suffix = uuid4().hex[:12]
-    fact, view = f"fact_sales_{suffix}", f"sales_summary_{suffix}"
-    fact_rows(spark, data_dir).createTempView(fact)
-    spark.sql(f"CREATE TEMPORARY VIEW {view} AS {reports.summary_sql(fact)}")
-    return spark.table(view)
+    """Count, amount and average ticket per region, category and seller, served as ``global_temp.sales_summary``."""
+    view = spark.sql(reports.summary_sql("{fact}"), fact=fact_rows(spark, data_dir))
+    view.createOrReplaceGlobalTempView("sales_summary")
+    return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.sales_summary")
 
 
 def top_sales_groups(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, caught up on the input tables in several batches with a restart after each.
 
-Run again on the same location, a job finishes what is left and repeats nothing.
+Run again on the same location, a job finishes what is left, takes in rows that the tables have gained,
+and repeats nothing.
 """
 
 import logging
@@ -28,7 +29,8 @@ def _catch_up(warehouse: Warehouse, job: partial, data_dir: str, *names: str) ->
     feeds = []
     for name in names:
         rows = read_input(warehouse.spark, data_dir, name)
-        feeds.append(Feed(rows, rows.columns[0], f"{warehouse.location}/feeds/{job.func.__name__}/{name}"))
+        folder = f"{warehouse.location}/feeds/{job.func.__name__}/{name}"
+        feeds.append(Feed(rows, rows.columns[0], folder, whole_groups=name == "csv_lines"))
     replay(job, *feeds)
 
 
@@ -49,7 +51,8 @@ def stream_sales_summary(spark: SparkSession, data_dir: str, location: str | Non
 def stream_corrections_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Apply streamed corrections to the stored fact; each row tells which change, if any, wrote it."""
     warehouse = Warehouse.open(spark, location)
-    build.store_fact(warehouse, read_input(spark, data_dir, "staged_sales"))
+    if not warehouse.stored(FACT_SALES).exists():
+        build.store_fact(warehouse, read_input(spark, data_dir, "staged_sales"))
     _catch_up(warehouse, partial(sales.apply_corrections, warehouse), data_dir, "sale_corrections")
     applied = latest_changes(upkeep.applied_corrections(warehouse).read(), ["sale_id"]).select("sale_id", "change_id")
     return lookup(warehouse.table(FACT_SALES).select(*FACT_COLUMNS), applied, ["sale_id"])

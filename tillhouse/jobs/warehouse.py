@@ -1,22 +1,26 @@
 """Building, reloading and maintaining the stored warehouse."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs._shared import open_governed
-from tillhouse.model import FACT_COLUMNS, FACT_SALES, MONEY_SUM, SALES_SUMMARY, STAGED_SALES
-from tillhouse.operators import corrections, reports
-from tillhouse.operators.fact import price_sales
+from tillhouse.model import ALLOWED, DENIED, FACT_COLUMNS, FACT_SALES, MONEY_SUM, SALES_SUMMARY, STAGED_SALES
+from tillhouse.operators import corrections, quality, reports
+from tillhouse.operators.detection import DELIVERED_AS
+from tillhouse.operators.fact import price_sales, with_total
 from tillhouse.plans.scratch import checkpoint
-from tillhouse.sources.inputs import read_input, read_inputs
+from tillhouse.sources.inputs import literal_frame, read_input, read_inputs
 from tillhouse.warehouse import build, upkeep
 from tillhouse.warehouse.catalog import Warehouse, unique_prefix
 from tillhouse.warehouse.project import run_project
 from tillhouse.warehouse.reader import AccessDenied
+from tillhouse.warehouse.summaries import StoredSummary
+from tillhouse.warehouse.writer import Writer
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +68,55 @@ def failed_load_keeps_table(spark: SparkSession, data_dir: str, location: str |
     return days.agg(F.count("*").alias("num_rows"), F.lit(status).alias("load_status"))
 
 
+def autodetect_staging_load(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    partition_by: str = "sale_date",
+    cluster_by: Sequence[str] = ("region",),
+) -> DataFrame:
+    """Load staging with the columns and types that the files turn out to have, and give control totals per day."""
+    warehouse = Warehouse.open(spark, location)
+    try:
+        build.load_detected(warehouse, read_input(spark, data_dir, "csv_lines"), partition_by, cluster_by)
+    except build.LoadRejected as failure:
+        log.warning("%s", failure)
+        stored, day, labels = literal_frame(spark, [], "day date"), "day", [partition_by]
+    else:
+        version, stored = warehouse.stored(STAGED_SALES).published(), warehouse.table(STAGED_SALES)
+        day, labels = version.layout.partition_by, [column.metadata[DELIVERED_AS] for column in version.schema]
+    totals = quality.control_totals(stored, day, labels)
+    return totals.select(totals[0].cast("date").alias(partition_by), *totals.columns[1:])
+
+
+def governed_load(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    principals: Sequence[str] = ("analyst", "dormant", "engineer", "manager"),
+) -> DataFrame:
+    """Let each principal in turn try to reload staging and rebuild the fact, and take stock after each attempt."""
+    warehouse, lines = open_governed(spark, data_dir, location, policies=False), read_input(spark, data_dir, "csv_lines")
+    build.build_from_sales(warehouse, read_input(spark, data_dir, "staged_sales"))
+    attempts, stock = [], {}
+    for principal in principals:
+        writer = Writer(warehouse, principal)
+        for table, write in {STAGED_SALES: partial(writer.load_delivery, lines), FACT_SALES: writer.build_fact}.items():
+            try:
+                write()
+                outcome = ALLOWED
+            except AccessDenied as refusal:
+                log.info("%s", refusal)
+                outcome = DENIED
+            # A published version never changes, so each is counted only once.
+            version = table, warehouse.stored(table).version_number()
+            if version not in stock:
+                stock[version] = reports.totals_by(with_total(warehouse.table(table))).collect()[0]
+            attempts.append((principal, table, outcome, *stock[version]))
+    schema = "principal string, table_name string, outcome string, row_count bigint, total_sold decimal(28, 2)"
+    return literal_frame(spark, attempts, schema)
+
+
 def warehouse_restart(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Leave a build after staging, reopen the warehouse from storage alone, finish it and take stock."""
     stopped = open_governed(spark, data_dir, location)
@@ -158,11 +211,11 @@ def period_backfill(
 def summary_incremental_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the summary, fold the corrections into it, and return the groups whose values changed."""
     staged, changes = read_inputs(spark, data_dir, "staged_sales", "sale_corrections")
-    summary = Warehouse.open(spark, location).state("sales_summary")
+    summary = StoredSummary(Warehouse.open(spark, location), "sales_summary")
     summary.replace(reports.summary_state(price_sales(staged)))
     winners = corrections.Winners(changes)
     deltas = corrections.summary_deltas(price_sales(winners.added()), price_sales(winners.removed(staged)))
-    return reports.with_avg_ticket(upkeep.refresh_summary(summary, deltas))
+    return reports.with_avg_ticket(summary.refresh(deltas))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

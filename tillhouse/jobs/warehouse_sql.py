@@ -1,6 +1,16 @@
 """What the warehouse jobs return, in DuckDB SQL."""
 
-from tillhouse.jobs._shared_sql import CORRECTED_FACT, DELIVERY, FACT, SALE, TOTALS, priced, summary_of
+from tillhouse.jobs._shared_sql import (
+    CORRECTED_FACT,
+    DELIVERY,
+    FACT,
+    SALE,
+    SPLIT_LINES,
+    TOTALS,
+    fits,
+    priced,
+    summary_of,
+)
 
 LOADED_FACT_ROWS = f"WITH {DELIVERY} SELECT {SALE}, total FROM {priced('accepted_records')}"
 
@@ -27,6 +37,49 @@ SELECT sale_date, count(*) AS num_rows, 'failed' AS load_status
 FROM staged_sales WHERE EXISTS (FROM faulty) GROUP BY sale_date
 UNION ALL SELECT sale_date, count(*), 'loaded' FROM good_records WHERE NOT EXISTS (FROM faulty) GROUP BY sale_date"""
 
+AUTODETECT_STAGING_LOAD = f"""WITH {SPLIT_LINES},
+headers AS (
+    SELECT file_id, fields AS names FROM split_lines
+    WHERE line_no = 1 AND list_unique(fields) = len(fields) AND list_has_all(fields, ['sale_date', 'region'])),
+records AS (
+    SELECT *, fields[list_position(names, 'sale_date')] AS day
+    FROM split_lines JOIN headers USING (file_id) WHERE line_no > 1 AND line <> ''),
+faulty AS (
+    SELECT file_id FROM records
+    WHERE len(fields) IS DISTINCT FROM len(names) OR day IS NOT NULL AND NOT {fits("day", "DATE")}),
+all_names AS (SELECT DISTINCT unnest(names) AS column_name FROM headers ANTI JOIN faulty USING (file_id)),
+cells AS (
+    SELECT TRY_CAST(day AS DATE) AS sale_date, column_name, fields[list_position(names, column_name)] AS value
+    FROM (FROM records ANTI JOIN faulty USING (file_id)), all_names),
+types AS (
+    SELECT column_name, CASE WHEN bool_and({fits("value", "BIGINT")}) THEN 'bigint'
+        WHEN bool_and({fits("value", "DOUBLE")}) THEN 'double'
+        WHEN bool_and({fits("value", "DATE")}) THEN 'date' END AS narrowest
+    FROM cells WHERE value IS NOT NULL GROUP BY column_name)
+SELECT sale_date, column_name, coalesce(narrowest, 'string') AS data_type, count(*) AS num_rows,
+    count(value) AS num_values,
+    sum(CASE WHEN narrowest IS NULL THEN length(value) ELSE TRY_CAST(value AS DOUBLE) END) AS control_total
+FROM cells LEFT JOIN types USING (column_name) GROUP BY ALL"""
+
+GOVERNED_LOAD = f"""WITH {DELIVERY},
+rights AS (
+    SELECT p.*, bool_or(scope = '*' AND role = 'JOB_USER') AS runs,
+        (runs AND bool_or(scope = 'staging' AND role = 'WRITER')) IS TRUE AS loads,
+        (runs AND bool_or(scope = 'core' AND role = 'WRITER')
+            AND bool_or(scope = 'staging' AND role IN ('READER', 'WRITER'))) IS TRUE AS builds
+    FROM (VALUES ('analyst', 1), ('dormant', 2), ('engineer', 3), ('manager', 4)) p(principal, turn)
+    LEFT JOIN layer_grants USING (principal) GROUP BY p.principal, turn),
+turns AS (SELECT *, bool_or(loads) OVER (ORDER BY turn) AS is_loaded FROM rights),
+attempts AS (
+    SELECT principal, 'staging.sales' AS table_name, loads AS is_allowed, is_loaded AS is_new FROM turns
+    UNION ALL SELECT principal, 'core.fact_sales', builds, bool_or(builds AND is_loaded) OVER (ORDER BY turn)
+    FROM turns),
+stock AS (
+    SELECT FALSE AS is_new, {TOTALS} FROM {priced("staged_sales")}
+    UNION ALL SELECT TRUE, {TOTALS} FROM {priced("accepted_records")})
+SELECT principal, table_name, if(is_allowed, 'allowed', 'denied') AS outcome, num_sales AS row_count, total_sold
+FROM attempts JOIN stock USING (is_new)"""
+
 WAREHOUSE_RESTART = f"""WITH {FACT}
 SELECT 'staging.sales' AS object_name, count(*) AS row_count, NULL::DECIMAL(28, 2) AS total_sold FROM staged_sales
 UNION ALL SELECT 'core.fact_sales', {TOTALS} FROM fact

@@ -72,6 +72,7 @@ OBJECT_SCHEMA = _schema(object_name=_TEXT, layer=_TEXT, kind=_TEXT, depends_on=A
 READ_SCHEMA = _schema(request_id=_LONG, requested_at=_TIME, principal=_TEXT, object_name=_TEXT, expected=_TEXT)
 POLICY_SCHEMA = _schema(**_POLICY)
 POLICY_CHANGE_SCHEMA = _schema(change_id=_LONG, changed_at=_TIME, **_POLICY)
+SUBMITTED_QUERY_SCHEMA = _schema(query_id=_LONG, principal=_TEXT, sql_text=_TEXT)
 
 
 def layer_of(object_name: str) -> str:

@@ -11,7 +11,7 @@ from tillhouse.model import SALE_COLUMNS, SUMMARY_KEY
 from tillhouse.operators.fact import price_sales
 from tillhouse.operators.reports import summed_state
 from tillhouse.plans.groups import first_rows, newest_first
-from tillhouse.plans.joins import Lookup
+from tillhouse.plans.joins import Lookup, lookup
 from tillhouse.plans.scratch import checkpoint
 
 UPSERT, DELETE = "upsert", "delete"
@@ -32,18 +32,25 @@ class Winners:
     """The one correction that counts for each sale id.
 
     ``applied`` holds the stamps of corrections merged earlier. A correction that is not newer than
-    its sale's stamp has already lost, so late and repeated deliveries change nothing.
+    its sale's stamp has already lost, so late and repeated deliveries change nothing. Only the stamps of
+    the corrected sales are ranked.
     """
 
     def __init__(self, corrections: DataFrame, applied: DataFrame | None = None):
         candidates = corrections.where(_is_usable())
         if applied is not None:
-            candidates = candidates.unionByName(applied, allowMissingColumns=True)
+            contested = lookup(applied, candidates.select("sale_id").distinct(), ["sale_id"], "left_semi")
+            candidates = candidates.unionByName(contested, allowMissingColumns=True)
         # A stamp has no change type, and so sorts before a redelivered copy of its correction.
         order = [*newest_first(), F.asc_nulls_first("change_type")]
         self.changes = checkpoint(first_rows(candidates, ["sale_id"], order).where(_is_usable()).drop("place"))
         self._ids = Lookup(self.changes.select("sale_id", F.lit(True).alias("is_removed")))
 
+    @property
+    def are_few(self) -> bool:
+        """Whether their ids are broadcast, so that the rows they are matched with stay where they are."""
+        return self._ids.fits_broadcast
+
     def added(self) -> DataFrame:
         """The sales that the upserts add, each with its ``change_id``."""
         return self.changes.where(F.col("change_type") == UPSERT).select(*SALE_COLUMNS, "change_id")

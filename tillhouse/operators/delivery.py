@@ -9,7 +9,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_fields import VALUE_FORMATS, field_value, split_fields, without_byte_order_mark
+from tillhouse.functions.csv_fields import (
+    field_value,
+    fitting_types,
+    narrowest_type,
+    split_fields,
+    without_byte_order_mark,
+)
 from tillhouse.model import SALE_COLUMNS, SALE_SCHEMA
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scans import computed_once
@@ -20,7 +26,8 @@ _TYPES = {column.name: column.dataType.simpleString() for column in SALE_SCHEMA}
 _PLACE = ("file_id", "line_no", "line_text")
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
+    """Whether a line is neither its file's first nor empty."""
     return (F.col("line_no") > 1) & (F.col("line_text") != "")
 
 
@@ -28,7 +35,7 @@ def _is_sale_header() -> Column:
     return (F.col("line_no") == 1) & (without_byte_order_mark(F.col("line_text")) == SALE_HEADER)
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
+def header_names(lines: DataFrame) -> DataFrame:
     """``file_id`` and the ``names`` on line 1, null if that line is empty or badly quoted."""
     header = without_byte_order_mark(F.col("line_text"))
     names = F.when(header != "", F.transform(split_fields(header), lambda name: field_value(name)))
@@ -63,7 +70,7 @@ def check_records(lines: DataFrame) -> DataFrame:
     line is not nine well-quoted fields, or else the first column whose value does not fit its type.
     """
     headed = lines.where(_is_sale_header()).select("file_id", F.lit(True).alias("_headed"))
-    records = _typed(lookup(lines.where(_is_record()), headed, ["file_id"]))
+    records = _typed(lookup(lines.where(is_record()), headed, ["file_id"]))
     reason = F.when(F.col("_headed"), F.col("reason")).otherwise("header")
     return records.select(*_PLACE, *SALE_COLUMNS, reason.alias("reason"))
 
@@ -74,7 +81,7 @@ def column_places(lines: DataFrame) -> DataFrame:
     usable = F.array_contains(known, "sale_id") & (F.size(known) == F.size(F.array_distinct(known)))
     places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in SALE_COLUMNS]
     return (
-        _header_names(lines)
+        header_names(lines)
         .where(usable)
         .select("file_id", F.size("names").alias("width"), F.struct(*places).alias("places"))
     )
@@ -82,7 +89,7 @@ def column_places(lines: DataFrame) -> DataFrame:
 
 def check_records_by_header(lines: DataFrame) -> DataFrame:
     """Like :func:`check_records`, but taking columns by name: absent ones are null, extra ones ignored."""
-    placed = lookup(lines.where(_is_record()), column_places(lines), ["file_id"])
+    placed = lookup(lines.where(is_record()), column_places(lines), ["file_id"])
     records = _typed(placed, F.col("width"), {name: F.col("places")[name] for name in SALE_COLUMNS})
     reason = F.when(F.col("width").isNotNull(), F.col("reason")).otherwise("header")
     return records.select(*_PLACE, *SALE_COLUMNS, reason.alias("reason"))
@@ -103,15 +110,27 @@ def bad_records(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select(*_PLACE, "reason")
 
 
-def validate_files(lines: DataFrame) -> DataFrame:
-    """One verdict per file, in a single pass: it is accepted with the standard header and no bad record.
+def good_and_bad(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`good_records` and :func:`bad_records` from one parse, of which only bad lines keep their text."""
+    settled = checkpoint(checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
+    return good_records(settled), bad_records(settled)
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Each line's place, its typed values in the standard column order, and what kind of line it is."""
+    kinds = {"is_header": _is_sale_header(), "is_record": is_record(), "is_bad": F.col("reason").isNotNull()}
+    return _typed(lines).select("file_id", "line_no", *SALE_COLUMNS, *[kind.alias(name) for name, kind in kinds.items()])
+
+
+def validate_files(parsed: DataFrame) -> DataFrame:
+    """One verdict per file of :func:`parse_lines`: it is accepted with the standard header and no bad record.
 
     ``first_bad_line`` tells the sender where to start looking.
     """
-    is_bad = _is_record() & F.col("reason").isNotNull()
-    files = _typed(lines).groupBy("file_id").agg(
-        F.bool_or(_is_sale_header()).alias("header_ok"),
-        F.count_if(_is_record()).alias("num_records"),
+    is_bad = F.col("is_record") & F.col("is_bad")
+    files = parsed.groupBy("file_id").agg(
+        F.bool_or("is_header").alias("header_ok"),
+        F.count_if("is_record").alias("num_records"),
         F.count_if(is_bad).alias("bad_records"),
         F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
     )
@@ -125,10 +144,10 @@ def validate_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def accepted_sales(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+def accepted_sales(parsed: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The sales of the files that :func:`validate_files` accepted."""
     accepted = verdicts.where("accepted").select("file_id")
-    return _typed(lookup(lines.where(_is_record()), accepted, ["file_id"], "left_semi")).select(*SALE_COLUMNS)
+    return lookup(parsed.where("is_record"), accepted, ["file_id"], "left_semi").select(*SALE_COLUMNS)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
@@ -137,32 +156,22 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     Values are reduced to one bit per fitting type before the shuffle. Lines are grouped by their
     number of fields, and only the group as wide as the header counts.
     """
-    bits = {type_name: 1 << place for place, type_name in enumerate(VALUE_FORMATS)}
-    fits = {type_name: field_value(F.col("field"), type_name).isNotNull() for type_name in bits}
-    fitting = (
-        F.when(F.left("field", F.lit(1)) > "9", 0)
-        .when(fits["bigint"], bits["bigint"] | bits["double"])
-        .when(fits["double"], bits["double"])
-        .when(fits["date"], bits["date"])
-        .otherwise(0)
-    )
     columns = (
-        computed_once(lines.where(_is_record()), {"fields": split_fields(F.col("line_text"))})
+        computed_once(lines.where(is_record()), {"fields": split_fields(F.col("line_text"))})
         .select("file_id", F.size("fields").alias("width"), "fields")
         .select("file_id", "width", F.posexplode("fields").alias("place", "field"))
         .where(F.col("field") != "")
         .groupBy("file_id", "width", "place")
-        .agg(F.bit_and(fitting).alias("fitting"))
+        .agg(F.bit_and(fitting_types(F.col("field"))).alias("fitting"))
     )
-    names = _header_names(lines).select(
+    names = header_names(lines).select(
         "file_id", F.size("names").alias("width"), F.posexplode("names").alias("place", "column_name")
     )
-    narrowest = [F.when(F.col("fitting").bitwiseAND(bit) != 0, name) for name, bit in bits.items()]
     return names.join(columns, ["file_id", "width", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*narrowest, F.lit("string")).alias("data_type"),
+        narrowest_type(F.col("fitting")).alias("data_type"),
     )
 
 

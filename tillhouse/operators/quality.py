@@ -1,11 +1,14 @@
 """Finding what is wrong with staged sales before the fact is built."""
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from tillhouse.functions.money import or_zero, to_money
+from tillhouse.functions.sql_text import quote_name
 from tillhouse.model import SALE_COLUMNS
 from tillhouse.operators.fact import sale_total
 from tillhouse.operators.reports import totals_by
@@ -51,17 +54,17 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def repeated_sales(sales: DataFrame) -> DataFrame:
-    """Sale ids staged more than once, with their distinct versions and the amount that plain copies add."""
-    versions = sales.where(F.col("sale_id").isNotNull()).groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    """Sale ids staged more than once, with their distinct versions and the amount that plain copies add.
+
+    Ids are counted first, so that whole rows are compared only for the few that repeat.
+    """
+    repeated = sales.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
+    versions = lookup(sales, repeated, ["sale_id"], "left_semi").groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     extra = F.when(F.col("copies") > 1, sale_total() * (F.col("copies") - 1).cast("decimal(19,0)"))
-    return (
-        versions.groupBy("sale_id")
-        .agg(
-            F.sum("copies").alias("num_rows"),
-            F.count("*").alias("num_versions"),
-            or_zero(F.sum(extra)).alias("copied_amount"),
-        )
-        .where(F.col("num_rows") > 1)
+    return versions.groupBy("sale_id").agg(
+        F.sum("copies").alias("num_rows"),
+        F.count("*").alias("num_versions"),
+        or_zero(F.sum(extra)).alias("copied_amount"),
     )
 
 
@@ -104,3 +107,24 @@ def price_outliers(sales: DataFrame, factor: int = 10) -> DataFrame:
     return lookup(prices, usual_prices(prices), ["product"], "inner").where(
         (price > usual * factor) | (price * factor < usual)
     )
+
+
+def control_totals(rows: DataFrame, by: str, labels: Sequence[str]) -> DataFrame:
+    """Figures to hold a load against its source, per value of ``by`` and column, which ``labels`` name in order.
+
+    ``control_total`` is the sum of a column's numbers or of the lengths of its texts, and null for other types.
+    """
+
+    def figures(column: StructField, label: str) -> Column:
+        value, kind = F.col(quote_name(column.name)), column.dataType.simpleString()
+        amounts = {"string": F.char_length(value), "double": value, "bigint": value.cast("decimal(28, 0)")}
+        return F.struct(
+            F.lit(label).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("num_rows"),
+            F.count(value).alias("num_values"),
+            (F.sum(amounts[kind]) if kind in amounts else F.lit(None)).cast("double").alias("control_total"),
+        )
+
+    grouped = rows.groupBy(quote_name(by)).agg(F.array(*map(figures, rows.schema, labels))).toDF("key", "figures")
+    return grouped.select(F.col("key").alias(by), F.inline("figures"))

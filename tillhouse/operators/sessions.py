@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import micros, slot_number
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import Lookup, lookup
 
 SESSION_GAP = timedelta(minutes=30)
-_SESSION = ("principal", "started_at", "ended_at")
+SESSION_KEY = ("principal", "started_at", "ended_at")
 
 
 def as_visits(reads: DataFrame) -> DataFrame:
@@ -28,6 +28,26 @@ def as_visits(reads: DataFrame) -> DataFrame:
     )
 
 
+def sessions_near(visits: DataFrame, new_reads: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The keys of the sessions among ``visits`` that one of their principal's ``new_reads`` comes within ``gap`` of.
+
+    New reads shrink to the first and the last of each slot, and a session looks up the slots that it reaches.
+    """
+    slots = new_reads.groupBy("principal", slot_number("started_at", gap).alias("slot")).agg(
+        F.unix_micros(F.min("started_at")).alias("first"), F.unix_micros(F.max("started_at")).alias("last")
+    )
+    slots = Lookup(slots)
+    own = lookup(visits.select(*SESSION_KEY), slots.table.select("principal"), ["principal"], "left_semi").distinct()
+    reached = F.sequence(slot_number("started_at", gap) - 1, slot_number("ended_at", gap) + 1)
+    opens, closes = F.unix_micros("started_at") - micros(gap), F.unix_micros("ended_at") + micros(gap)
+    return (
+        slots.join(own.withColumn("slot", F.explode(reached)), ["principal", "slot"], "inner")
+        .where((F.col("last") >= opens) & (F.col("first") <= closes))
+        .select(*SESSION_KEY)
+        .distinct()
+    )
+
+
 def merge_visits(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join a principal's sessions wherever at most ``gap`` lies between them.
 
@@ -53,13 +73,13 @@ def merge_visits(visits: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
     return (
         lookup(slotted.drop("started_at", "ended_at"), bounds, ["principal", "slot"], "inner")
-        .groupBy(*_SESSION, "object_name")
+        .groupBy(*SESSION_KEY, "object_name")
         .agg(F.sum("num_requests").alias("num_requests"))
     )
 
 
 def sessions(visits: DataFrame) -> DataFrame:
     """One row per session of merged visits, with its requests and its distinct objects."""
-    return visits.groupBy(*_SESSION).agg(
+    return visits.groupBy(*SESSION_KEY).agg(
         F.sum("num_requests").alias("num_requests"), F.count("object_name").alias("num_objects")
     )

@@ -17,14 +17,18 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False
+) -> DataFrame:
     """Read trusted CSV files with any columns, failing on a wrong header or a value that does not fit.
 
     Without a schema, names and types are detected from all the rows, and whole numbers become
     64-bit so that sums and products do not overflow. For deliveries that may hold bad records,
     use :func:`read_lines` and :mod:`tillhouse.operators.delivery`.
+
+    With ``multi_line``, quoted values may hold line breaks. Each file is then read by a single task.
     """
-    reader = spark.read.options(mode="FAILFAST", enforceSchema=False, **_DIALECT)
+    reader = spark.read.options(mode="FAILFAST", enforceSchema=False, multiLine=multi_line, **_DIALECT)
     if schema is not None:
         return reader.schema(schema).csv(path)
     rows = reader.option("inferSchema", True).csv(path)
@@ -38,7 +42,7 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder as CSV files that :func:`read_csv` reads back."""
+    """Write rows to a new folder as CSV files that :func:`read_csv` reads back with ``multi_line``."""
     rows.write.options(**_DIALECT).csv(path)
 
 

@@ -64,6 +64,19 @@ class Folder:
         """Rename this path unless the target exists, and tell whether that happened."""
         return not target.exists() and self._files.rename(self._hadoop_path, target._hadoop_path)
 
+    def rename(self, target: Folder) -> None:
+        """Like :meth:`move_to`, where not moving is an error."""
+        if not self.move_to(target):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def flatten(self) -> None:
+        """Move the files of each subfolder up into this folder, with a number before their names."""
+        for number, subfolder in enumerate(self._files.listStatus(self._hadoop_path)):
+            for file in self._files.listStatus(subfolder.getPath()):
+                path = file.getPath()
+                if not self._files.rename(path, self._hadoop_path.suffix(f"/{number}-{path.getName()}")):
+                    raise OSError(f"could not move {path.toString()} to {self.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._hadoop_path)
         try:

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,7 @@ INPUT_SCHEMAS = {
     "read_requests": model.READ_SCHEMA,
     "row_policies": model.POLICY_SCHEMA,
     "policy_changes": model.POLICY_CHANGE_SCHEMA,
+    "submitted_queries": model.SUBMITTED_QUERY_SCHEMA,
 }
 
 
@@ -33,6 +35,18 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that tells one set of rows from another, whatever their order. It takes one scan."""
+    # The hash passes over nulls, so their places are hashed as well.
+    row_hash = F.xxhash64("*", *[F.col(name).isNull() for name in rows.columns]).cast("decimal(38, 0)")
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(row_hash)).collect()[0])
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that a plain scan reads, from their listing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     return literal_frame(spark, [], schema.toNullable())

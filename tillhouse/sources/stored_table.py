@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.sql_text import quote_name
 from tillhouse.sources.folders import Folder, Journal
 from tillhouse.sources.inputs import empty_frame
 
@@ -127,7 +128,7 @@ class StoredTable:
         if not folders:
             return empty_frame(self.spark, version.schema)
         reader = self.spark.read.schema(version.schema).option("basePath", self.data_path)
-        return reader.parquet(*self._paths(folders)).select(*version.schema.names)
+        return reader.parquet(*self._paths(folders)).select(*map(quote_name, version.schema.names))
 
     def read_or_empty(self, schema: StructType, partitions: Iterable[str | None] | None = None) -> DataFrame:
         """Like :meth:`read`, but a table that does not exist yet has no rows."""
@@ -155,21 +156,40 @@ class StoredTable:
         emptied = Version(base.number, rows.schema, self._layout or base.layout, (), base.notes)
         return self._add(emptied, (), rows, notes, shuffle)
 
-    def append(self, rows: DataFrame, *, notes: Notes | None = None, shuffle: bool = True) -> Version:
-        """Add ``rows``, creating the table if need be."""
-        return self.replace_partitions(rows, (), notes=notes, shuffle=shuffle)
+    def append(
+        self, rows: DataFrame, *, notes: Notes | None = None, shuffle: bool = True, apart_by: str | None = None
+    ) -> Version:
+        """Add ``rows``, creating the table if need be.
+
+        ``apart_by`` names a column that is not stored, but of which no data file may mix two values.
+        """
+        base = self._base_for(rows.drop(apart_by) if apart_by else rows)
+        return self._add(base, base.folders, rows, notes, shuffle, apart_by)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str | None], *, notes: Notes | None = None, shuffle: bool = True
     ) -> Version:
         """Empty the given partitions and add ``rows``. The other partitions keep their files."""
-        base = self.version() or Version(0, rows.schema, self._layout or Layout())
-        given = rows.select(*base.schema.names)
-        if given.schema.simpleString() != base.schema.simpleString():
-            raise ValueError(f"{self.location} holds {base.schema.simpleString()}, not {given.schema.simpleString()}")
-        emptied = set(partitions)
+        base, emptied = self._base_for(rows), set(partitions)
         kept = tuple(folder for folder in base.folders if partition_of(folder) not in emptied)
-        return self._add(base, kept, given, notes, shuffle)
+        return self._add(base, kept, rows, notes, shuffle)
+
+    def merge_partitions(
+        self,
+        kept: DataFrame,
+        added: DataFrame,
+        partitions: Iterable[str | None],
+        *,
+        notes: Notes | None = None,
+        kept_in_place: bool = True,
+    ) -> Version:
+        """Rewrite the given partitions with what is ``kept`` of their rows, and add further rows anywhere.
+
+        The kept rows go from file to file without a shuffle, unless a join has moved them out of their place.
+        """
+        if kept_in_place:
+            added = added.hint("rebalance", self._base_for(added).layout.partition_by)
+        return self.replace_partitions(kept.unionByName(added), partitions, notes=notes, shuffle=not kept_in_place)
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or failed loads. They may go once no reader or writer is active."""
@@ -189,8 +209,24 @@ class StoredTable:
     def _partition_folders(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in Folder(self.spark, f"{self.data_path}/{load}").names() if "=" in name]
 
-    def _add(self, base: Version, kept: Iterable[str], rows: DataFrame, notes: Notes | None, shuffle: bool) -> Version:
-        folders = (*kept, *self._write(rows, base.layout, shuffle))
+    def _base_for(self, rows: DataFrame) -> Version:
+        """The version to which ``rows`` can be added, or an empty one if there is none."""
+        base = self.version() or Version(0, rows.schema, self._layout or Layout())
+        given = rows.select(*map(quote_name, base.schema.names)).schema.simpleString()
+        if given != base.schema.simpleString():
+            raise ValueError(f"{self.location} holds {base.schema.simpleString()}, not {given}")
+        return base
+
+    def _add(
+        self,
+        base: Version,
+        kept: Iterable[str],
+        rows: DataFrame,
+        notes: Notes | None,
+        shuffle: bool,
+        apart_by: str | None = None,
+    ) -> Version:
+        folders = (*kept, *self._write(rows, base, shuffle, apart_by))
         version = Version(base.number + 1, base.schema, base.layout, folders, {**base.notes, **(notes or {})})
         record = {
             "schema": version.schema.toNullable().jsonValue(),
@@ -204,13 +240,18 @@ class StoredTable:
             self._on_publish(version)
         return version
 
-    def _write(self, rows: DataFrame, layout: Layout, shuffle: bool) -> list[str]:
-        load = f"{LOAD_COLUMN}=x{uuid.uuid4().hex[:20]}"
-        partition = [layout.partition_by] if layout.partition_by else []
+    def _write(self, rows: DataFrame, base: Version, shuffle: bool, apart_by: str | None) -> list[str]:
+        load, layout = f"{LOAD_COLUMN}=x{uuid.uuid4().hex[:20]}", base.layout
+        partition, apart = ([name] if name else [] for name in (layout.partition_by, apart_by))
+        rows = rows.select(*map(quote_name, base.schema.names + apart))
         if partition and shuffle:
-            # Unlike repartition, rebalance lets Spark split a huge day over many tasks.
-            rows = rows.hint("rebalance", *partition)
+            # Unlike repartition, rebalance sizes tasks by their bytes, and so splits a huge day over many.
+            rows = rows.hint("rebalance", *map(quote_name, partition + apart))
         if layout.cluster_by:
-            rows = rows.sortWithinPartitions(*partition, *layout.cluster_by)
-        rows.write.partitionBy(*partition).parquet(f"{self.data_path}/{load}")
-        return self._partition_folders(load) if partition else [load]
+            rows = rows.sortWithinPartitions(*map(quote_name, [*partition, *apart, *layout.cluster_by]))
+        rows.write.partitionBy(*partition, *apart).parquet(f"{self.data_path}/{load}")
+        folders = self._partition_folders(load) if partition else [load]
+        if apart:
+            for path in self._paths(folders):
+                Folder(self.spark, path).flatten()
+        return folders

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.times import DAY, micros, utc_day
 from tillhouse.model import DENIED, GRANT_REQUEST_SCHEMA, READ_SCHEMA
 from tillhouse.operators import audit, grants, policies, sessions
+from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.stored_table import Layout, StoredTable, partitions_in
 from tillhouse.streaming.batches import Batch, Trigger, start
@@ -40,21 +41,29 @@ def track_sessions(
 ) -> StreamingQuery:
     """Keep each principal's sessions current. A late read may extend a session or join two.
 
-    A batch can only alter sessions that end at most ``gap`` before its earliest read, so the days
-    before that are left alone.
+    A batch merges only the sessions that one of its reads comes near, and rewrites only the days on
+    which those ended. Sessions that are wholly new are appended.
     """
     log, table = EventLog(warehouse, "session_reads", "request_id"), session_visits(warehouse)
 
+    def by_day(visits: DataFrame) -> DataFrame:
+        return visits.withColumn("end_day", utc_day("ended_at"))
+
+    def merge(visits: DataFrame, batch: Batch) -> None:
+        reach = utc_day(F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(gap)))
+        first_day = visits.agg(reach.cast("string")).collect()[0][0]
+        recent = {day for day in table.partitions() if first_day and day >= first_day}
+        near = Lookup(sessions.sessions_near(table.read_or_empty(visits.schema, recent), visits, gap))
+        days = partitions_in(near.table, utc_day("ended_at"))
+        stored = table.read_or_empty(visits.schema, days).select(*visits.columns)
+        merged = sessions.merge_visits(near.join(stored, sessions.SESSION_KEY, "left_semi").union(visits), gap)
+        kept = near.join(stored, sessions.SESSION_KEY, "left_anti")
+        table.merge_partitions(by_day(kept), by_day(merged), days, notes=batch.notes, kept_in_place=near.fits_broadcast)
+
     def extend(batch: Batch) -> None:
         fresh = log.unseen(batch.rows)
         if batch.is_new_to(table):
-            visits = sessions.as_visits(fresh)
-            reach = utc_day(F.timestamp_micros(F.unix_micros(F.min("started_at")) - micros(gap)))
-            first_day = visits.agg(reach.cast("string")).collect()[0][0]
-            days = {day for day in table.partitions() if first_day and day >= first_day}
-            reopened = table.read_or_empty(visits.schema, days).select(*visits.columns)
-            merged = sessions.merge_visits(reopened.union(visits), gap)
-            table.replace_partitions(merged.withColumn("end_day", utc_day("ended_at")), days, notes=batch.notes)
+            merge(sessions.as_visits(fresh), batch)
         log.record(batch, fresh.select("request_id", "requested_at"))
 
     return start(warehouse, "sessions", reads.drop("expected"), extend, trigger)

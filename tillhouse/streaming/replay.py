@@ -5,60 +5,102 @@ stopped and resumed between them, as it would be when run on a schedule.
 """
 
 from collections.abc import Callable
+from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.inputs import fingerprint, stored_bytes
+
+BATCH_BYTES = "spark.tillhouse.stream.batchBytes"
+_DEFAULT_BATCH_BYTES = 2**38
+
+
+class HistoryChanged(ValueError):
+    """The input no longer agrees with what a stream has already been fed."""
 
 
 class Feed:
     """A table cut into slices by ranges of ``arrival``, which land in an inbox one after the other.
 
-    Rows with the same ``arrival`` value always land together. The table is cut only once per
-    ``location``, so a second run resumes the feed instead of delivering the history again.
+    There are at least ``slices`` of them, and enough to keep each near ``spark.tillhouse.stream.batchBytes``.
+    Rows with the same ``arrival`` value land together.
+
+    A later run at the same ``location`` resumes the feed, and appends the rows that the table has gained.
+    It raises :class:`HistoryChanged` if the table has lost or altered a row, or, with ``whole_groups``, if it
+    has gained one with an ``arrival`` value that was fed before.
     """
 
-    def __init__(self, rows: DataFrame, arrival: str, location: str, slices: int = 3):
-        self.slices = slices
-        self._rows = rows
+    def __init__(self, rows: DataFrame, arrival: str, location: str, slices: int = 3, *, whole_groups: bool = False):
+        self._rows, self._arrival = rows, arrival
         self._root = Folder(rows.sparkSession, location)
-        self._waiting, self.inbox = self._root / "waiting", (self._root / "inbox").create()
-        if not self._waiting.exists():
-            cuts = rows.approxQuantile(arrival, [number / slices for number in range(1, slices)], 0.01)
-            slice_no = sum((F.when(F.col(arrival) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-            self._write_whole(rows.withColumn("slice", slice_no), self._waiting, "slice")
+        self._waiting, self.inbox = (self._root / "waiting").create(), (self._root / "inbox").create()
+        batches = stored_bytes(rows) / int(rows.sparkSession.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+        if not self.slices:
+            self._cut(rows, max(slices, ceil(batches)))
+        elif fingerprint(fed := self._fed()) != fingerprint(rows):
+            gained = self._gained(fed, whole_groups)
+            self._cut(gained, max(1, ceil(batches * gained.count() / rows.count())))
+
+    @property
+    def slices(self) -> int:
+        return max(map(int, self._waiting.names()), default=0)
 
     def stream(self) -> DataFrame:
         """The rows that have landed, as a stream."""
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.inbox.path)
 
+    def is_waiting(self, number: int) -> bool:
+        """Whether there is such a slice and it has not landed."""
+        return number < self.slices and not (self.inbox / f"slice-{number}").exists()
+
     def land(self, number: int) -> None:
-        """Make one slice visible to the stream, unless it already is."""
-        source, target = self._waiting / f"slice={number}", self.inbox / f"slice-{number}"
+        """Make one slice visible to the stream, if it is waiting."""
+        if not self.is_waiting(number):
+            return
+        cut = min(end for end in map(int, self._waiting.names()) if end > number)
+        source, target = self._waiting / f"{cut}/slice={number}", self.inbox / f"slice-{number}"
         if source.exists():
-            _move(source, target)
-        elif not target.exists():
+            source.rename(target)
+        else:
             # An empty file still makes a batch, so that a job creates its tables even without input.
             self._write_whole(self._rows.limit(0), target)
 
+    def _fed(self) -> DataFrame:
+        reader = self._rows.sparkSession.read.schema(self._rows.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self.inbox.path, self._waiting.path)
+
+    def _gained(self, fed: DataFrame, whole_groups: bool) -> DataFrame:
+        gained = checkpoint(self._rows.exceptAll(fed))
+        if fed.count() + gained.count() != self._rows.count():
+            raise HistoryChanged(f"rows that {self._root.path} has taken in are gone from its input")
+        if whole_groups and not gained.select(self._arrival).intersect(fed.select(self._arrival)).isEmpty():
+            raise HistoryChanged(f"new rows continue a {self._arrival} that {self._root.path} has taken in")
+        return gained
+
+    def _cut(self, rows: DataFrame, count: int) -> None:
+        """Store ``count`` further slices in one folder, which is named by the number of slices there then are."""
+        first, arrival = self.slices, F.col(self._arrival)
+        cuts = rows.approxQuantile(self._arrival, [number / count for number in range(1, count)], 0.03 / count)
+        passed = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: arrival > cut))
+        self._write_whole(rows.withColumn("slice", first + passed), self._waiting / str(first + count), "slice")
+
     def _write_whole(self, rows: DataFrame, target: Folder, *partition_by: str) -> None:
         draft = self._root / f"draft-{uuid4().hex}"
         rows.write.partitionBy(*partition_by).parquet(draft.path)
-        _move(draft, target)
-
-
-def _move(source: Folder, target: Folder) -> None:
-    if not source.move_to(target):
-        raise OSError(f"could not move {source.path} to {target.path}")
+        draft.rename(target)
 
 
 def replay(start_job: Callable[..., StreamingQuery], *feeds: Feed) -> None:
     """Run a job over the whole of its feeds. ``start_job`` is given one stream per feed."""
-    for number in range(max(feed.slices for feed in feeds)):
+    numbers = range(max(feed.slices for feed in feeds))
+    # With nothing left to land, the job still runs once, to finish a batch that a stop cut short.
+    for number in [number for number in numbers if any(feed.is_waiting(number) for feed in feeds)] or [0]:
         for feed in feeds:
             feed.land(number)
         start_job(*[feed.stream() for feed in feeds]).awaitTermination()

@@ -16,15 +16,20 @@ from tillhouse.streaming.batches import Batch, Trigger, start
 from tillhouse.warehouse import upkeep
 from tillhouse.warehouse.catalog import Warehouse
 from tillhouse.warehouse.reader import Reader
+from tillhouse.warehouse.summaries import StoredSummary
 
 _DAILY_STATE_PARTITIONS = 8
+# Each batch adds a folder to every day it touches. Beyond this many per day, the fact is compacted.
+_FOLDERS_PER_DAY = 16
 
 
 def _ingest(warehouse: Warehouse, batch: Batch, lines: DataFrame) -> None:
-    checked = delivery.check_records(lines)
-    sales = delivery.good_records(checked).drop("file_id")
-    batch.append_to(warehouse.report("quarantine"), delivery.bad_records(checked))
-    batch.append_to(warehouse.stored(FACT_SALES, BY_DAY_AND_REGION), to_fact(sales))
+    good, bad = delivery.good_and_bad(delivery.check_records(lines))
+    fact = warehouse.stored(FACT_SALES, BY_DAY_AND_REGION)
+    batch.append_to(warehouse.report("quarantine"), bad)
+    batch.append_to(fact, to_fact(good.drop("file_id")))
+    if len(fact.published().folders) > _FOLDERS_PER_DAY * len(fact.partitions()):
+        upkeep.compact(fact)
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -41,9 +46,9 @@ def ingest_files(warehouse: Warehouse, inbox: str, trigger: Trigger = None) -> S
     return start(warehouse, "csv_files", text, lambda b: _ingest(warehouse, b, number_lines(b.rows)), trigger)
 
 
-def live_summary(warehouse: Warehouse) -> StoredTable:
+def live_summary(warehouse: Warehouse) -> StoredSummary:
     """The additive summary that :func:`maintain_summary` keeps."""
-    return warehouse.state("live_summary")
+    return StoredSummary(warehouse, "live_summary")
 
 
 def maintain_summary(warehouse: Warehouse, sales: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -54,20 +59,24 @@ def maintain_summary(warehouse: Warehouse, sales: DataFrame, trigger: Trigger =
     summary = live_summary(warehouse)
 
     def fold(batch: Batch) -> None:
-        if batch.is_new_to(summary):
-            upkeep.refresh_summary(summary, summary_deltas(price_sales(batch.rows)), batch.notes)
+        if batch.is_new_to(summary.table):
+            summary.refresh(summary_deltas(price_sales(batch.rows)), batch.notes)
 
     return start(warehouse, "sales_summary", sales, fold, trigger)
 
 
 def apply_corrections(warehouse: Warehouse, corrections: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-    """Merge each batch of corrections into the stored fact; an older change never undoes a newer one."""
+    """Merge each batch of corrections into the stored fact; an older change never undoes a newer one.
+
+    The stream's progress belongs to one build of the fact. After a rebuild it starts again from its first row.
+    """
 
     def merge(batch: Batch) -> None:
-        batch.append_to(warehouse.report("unusable_corrections"), unusable_corrections(batch.rows))
+        store = batch.append_to if batch.number else batch.replace
+        store(warehouse.report("unusable_corrections"), unusable_corrections(batch.rows))
         upkeep.merge_corrections(warehouse, batch.rows)
 
-    return start(warehouse, "corrections", corrections, merge, trigger)
+    return start(warehouse, f"corrections_{upkeep.build_id(warehouse)}", corrections, merge, trigger)
 
 
 def daily_totals(warehouse: Warehouse, principal: str) -> StoredTable:

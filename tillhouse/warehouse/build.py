@@ -4,6 +4,7 @@ Every step publishes its table whole or not at all, and may be run again without
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from uuid import uuid4
 
@@ -13,42 +14,68 @@ from pyspark.sql.types import StructField, StructType
 
 from tillhouse.model import FACT_SALES, SALE_COLUMNS, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators import delivery, reports
+from tillhouse.operators.detection import DELIVERED_AS, UntypedDelivery
 from tillhouse.operators.fact import to_fact
-from tillhouse.plans.groups import scan_groups
-from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scans import tasks_by_size
+from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.csv_files import csv_header, read_csv
-from tillhouse.sources.stored_table import BY_DAY_AND_REGION
+from tillhouse.sources.inputs import fingerprint
+from tillhouse.sources.stored_table import BY_DAY_AND_REGION, Layout
 from tillhouse.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
 SUMMARY_SQL = reports.summary_sql(FACT_SALES)
 
-# Notes on the tables: the load that last changed the staged rows, and the build that made the fact.
-LOAD_ID, BUILD_ID = "load_id", "build_id"
+# Notes on the tables: the loads that last changed and last replaced the staged rows, and the build that made the fact.
+LOAD_ID, TRUNCATION_ID, BUILD_ID = "load_id", "truncation_id", "build_id"
 
 
 class LoadRejected(ValueError):
     """A strict load found a file that cannot be loaded, and published nothing."""
 
 
+def _truncation_notes() -> dict[str, str]:
+    return dict.fromkeys([LOAD_ID, TRUNCATION_ID], uuid4().hex)
+
+
 def stage_sales(warehouse: Warehouse, sales: DataFrame) -> None:
     """Truncate and load the staging table, partitioned by day and clustered by region."""
     warehouse.create_layers()
-    warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION).replace(sales, notes={LOAD_ID: uuid4().hex})
+    warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION).replace(sales, notes=_truncation_notes())
 
 
-def load_csv(warehouse: Warehouse, path: str) -> None:
+def load_csv(warehouse: Warehouse, path: str, *, multi_line: bool = False) -> None:
     """Replace the staging table by CSV files that hold the nine sale columns in order, under any names.
 
     This is one pass through Spark's own CSV reader. A value that does not fit fails the load.
+    Pass ``multi_line`` if quoted values may hold line breaks.
     """
     names = csv_header(warehouse.spark, path)
     if len(names) != len(SALE_COLUMNS):
         raise LoadRejected(f"{path} has the columns {names}, which cannot stand for {SALE_COLUMNS}")
     schema = StructType([StructField(name, column.dataType) for name, column in zip(names, SALE_SCHEMA)])
-    stage_sales(warehouse, read_csv(warehouse.spark, path, schema).toDF(*SALE_COLUMNS))
+    stage_sales(warehouse, read_csv(warehouse.spark, path, schema, multi_line=multi_line).toDF(*SALE_COLUMNS))
+
+
+def load_detected(
+    warehouse: Warehouse, lines: DataFrame, partition_by: str, cluster_by: Sequence[str], table: str = STAGED_SALES
+) -> None:
+    """Truncate and load a table from CSV lines with any columns, whose names and types are detected.
+
+    The table is partitioned by the date column ``partition_by`` and sorted by ``cluster_by``. The reports
+    ``file_validation`` and ``load`` keep the verdict on each file, and the rows and layout stored. If no
+    file can be loaded, this raises :class:`LoadRejected` and the table stays as it was.
+    """
+    delivered, report = UntypedDelivery(lines, partition_by, cluster_by), warehouse.report("file_validation")
+    report.replace(delivered.verdicts)
+    rows = delivered.rows()
+    if not rows.columns:
+        raise LoadRejected(f"no delivered file can be loaded; see {report.location}")
+    stored_as = {column.metadata[DELIVERED_AS]: column.name for column in rows.schema}
+    layout = Layout(stored_as[partition_by], tuple(stored_as[name] for name in cluster_by))
+    warehouse.stored(table, layout).replace(rows, notes=_truncation_notes())
+    warehouse.report("load").replace(warehouse.describe([table]))
 
 
 def load_delivery(warehouse: Warehouse, lines: DataFrame, *, strict: bool = False) -> None:
@@ -57,8 +84,8 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, *, strict: bool = Fals
     The verdict on each file is kept as the report ``file_validation``. With ``strict``, one rejected
     file fails the whole load with :class:`LoadRejected`.
     """
-    report = warehouse.report("file_validation")
-    report.replace(delivery.validate_files(lines))
+    parsed, report = checkpoint(delivery.parse_lines(lines)), warehouse.report("file_validation")
+    report.replace(delivery.validate_files(parsed))
     verdicts = report.read()
     first_fault = F.min(F.struct("file_id", "first_bad_line"))
     rejected, fault = verdicts.where(~F.col("accepted")).agg(F.count("*"), first_fault).collect()[0]
@@ -70,24 +97,24 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, *, strict: bool = Fals
         if strict:
             raise LoadRejected(message)
         log.info(message)
-    stage_sales(warehouse, delivery.accepted_sales(lines, verdicts))
+    stage_sales(warehouse, delivery.accepted_sales(parsed, verdicts))
 
 
-def append_delivery(warehouse: Warehouse, lines: DataFrame, lines_per_task: int = 2_000_000) -> None:
-    """Add a delivery's good records to the staging table and quarantine the others.
+def append_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Add a delivery's good records to the staging table and quarantine the others, unless that is already done.
 
     The outcome is that of one append per delivered file, reached in one job: no data file mixes two
     delivered files. That leaves many small files, which compaction merges later.
     """
-    piece = ["file_id", "piece_no"]
-    piece_no = F.floor(F.col("line_no") / lines_per_task).alias("piece_no")
-    tasks = Lookup(scan_groups(lines.select("file_id", piece_no).distinct(), [], piece).select(*piece, "position"))
-    checked = delivery.check_records(lines)
-    good = tasks.join(checked.where(F.col("reason").isNull()).select("*", piece_no), piece)
-    apart = good.repartitionById(max(1, tasks.table.count()), F.col("position").cast("int"))
-    warehouse.report("quarantine").append(delivery.bad_records(checked))
-    staging = warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION)
-    staging.append(apart.select(*SALE_COLUMNS), notes={LOAD_ID: uuid4().hex}, shuffle=False)
+    staging, quarantine = warehouse.stored(STAGED_SALES, BY_DAY_AND_REGION), warehouse.report("quarantine")
+    appended = f"appended_{fingerprint(lines)}"
+    if appended in staging.notes() and staging.notes()[appended] == staging.notes().get(TRUNCATION_ID, ""):
+        return
+    good, bad = delivery.good_and_bad(delivery.check_records(lines))
+    if appended not in quarantine.notes():
+        quarantine.append(bad, notes={appended: ""})
+    notes = {LOAD_ID: uuid4().hex, appended: staging.notes().get(TRUNCATION_ID, "")}
+    staging.append(good.withColumn("file_id", F.xxhash64("file_id")), notes=notes, apart_by="file_id")
 
 
 def store_fact(warehouse: Warehouse, sales: DataFrame, at: datetime | None = None) -> None:
@@ -96,13 +123,13 @@ def store_fact(warehouse: Warehouse, sales: DataFrame, at: datetime | None = Non
     warehouse.stored(FACT_SALES, BY_DAY_AND_REGION).replace(to_fact(sales, at), notes=notes)
 
 
-def build_fact(warehouse: Warehouse, at: datetime | None = None) -> None:
-    """Create or replace the fact table from the staging table.
+def build_fact(warehouse: Warehouse, at: datetime | None = None, staged: DataFrame | None = None) -> None:
+    """Create or replace the fact table from the staging table, or from those of its rows that are ``staged``.
 
     Staging is already grouped by day, so its rows go from file to file without a shuffle.
     """
     notes = {LOAD_ID: _staged_load(warehouse), BUILD_ID: uuid4().hex}
-    fact = to_fact(warehouse.table(STAGED_SALES), at)
+    fact = to_fact(warehouse.table(STAGED_SALES) if staged is None else staged, at)
     with tasks_by_size(warehouse.spark):
         warehouse.stored(FACT_SALES, BY_DAY_AND_REGION).replace(fact, notes=notes, shuffle=False)
 

@@ -26,7 +26,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.sql_text import quote
+from tillhouse.functions.sql_text import quote, quote_name
 from tillhouse.model import GRANT_SCHEMA, LAYERS, OBJECT_SCHEMA, POLICY_SCHEMA, layer_of
 from tillhouse.plans.scratch import scratch_folder
 from tillhouse.sources.folders import Folder, Journal
@@ -204,7 +204,7 @@ class Warehouse:
     def _register_table(self, name: str, version: Version) -> None:
         self.create_layers()
         external = self._register_files(name, version)
-        columns = ", ".join(f"`{column}`" for column in version.schema.names)
+        columns = ", ".join(map(quote_name, version.schema.names))
         partition, cluster = quote(version.layout.partition_by or ""), quote(",".join(version.layout.cluster_by))
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.qualified(name)} "
@@ -220,7 +220,7 @@ class Warehouse:
         fingerprint = zlib.crc32(" ".join(version.folders).encode())
         external = f"{self.prefix}{layer}._{table}_v{version.number}_{fingerprint:08x}"
         data, partition = self.stored(name).data_path, version.layout.partition_by
-        keys = f"`{partition}`, {LOAD_COLUMN}" if partition else LOAD_COLUMN
+        keys = f"{quote_name(partition)}, {LOAD_COLUMN}" if partition else LOAD_COLUMN
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {external} ({version.schema.toNullable().toDDL()}, {LOAD_COLUMN} STRING) "
             f"USING parquet PARTITIONED BY ({keys}) LOCATION {quote(data)}"
@@ -250,5 +250,5 @@ def _partition_clause(data_path: str, folder: str, partition: str | None) -> str
     spec = f"{LOAD_COLUMN} = {quote(partition_of(folder.partition('/')[0]))}"
     if partition:
         value = partition_of(folder)
-        spec = f"`{partition}` = {'NULL' if value is None else quote(value)}, {spec}"
+        spec = f"{quote_name(partition)} = {'NULL' if value is None else quote(value)}, {spec}"
     return f"PARTITION ({spec}) LOCATION {quote(f'{data_path}/{folder}')}"

@@ -6,26 +6,31 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model import FACT_SALES, SALE_COLUMNS, SUMMARY_KEY
+from tillhouse.model import FACT_SALES, SALE_COLUMNS
 from tillhouse.operators import delivery
-from tillhouse.operators.corrections import STAMP_COLUMNS, Winners, apply_deltas
+from tillhouse.operators.corrections import STAMP_COLUMNS, Winners
 from tillhouse.operators.fact import to_fact
-from tillhouse.plans.joins import Lookup
+from tillhouse.plans.joins import spread
 from tillhouse.plans.scans import tasks_by_size
-from tillhouse.plans.scratch import checkpoint
-from tillhouse.sources.stored_table import NULL_PARTITION, Notes, StoredTable, partitions_in
+from tillhouse.sources.stored_table import NULL_PARTITION, StoredTable, partitions_in
 from tillhouse.warehouse.build import BUILD_ID
 from tillhouse.warehouse.catalog import Warehouse
 
 
+def build_id(warehouse: Warehouse) -> str:
+    """What tells the stored fact from those of earlier and later builds."""
+    return str(warehouse.stored(FACT_SALES).notes().get(BUILD_ID, 0))
+
+
 def applied_corrections(warehouse: Warehouse) -> StoredTable:
     """The stamps of the corrections merged since the fact was last built. A rebuild starts afresh."""
-    return warehouse.state(f"applied_corrections_{warehouse.stored(FACT_SALES).notes().get(BUILD_ID, 0)}")
+    return warehouse.state(f"applied_corrections_{build_id(warehouse)}")
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str | None]:
-    """Merge corrections into the stored fact, and return the days that were rewritten.
+    """Merge corrections into the stored fact, and return the days that changed.
 
+    Only a day that loses a row is rewritten; one that just gains rows gets a further file.
     A correction that is not newer than one merged before is skipped. The stamps are recorded after
     the fact is published, so a run that stops in between is simply repeated.
     """
@@ -34,11 +39,11 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str |
     added = to_fact(winners.added().select(*SALE_COLUMNS))
     removed = winners.removed(fact.read().select("sale_id", "sale_date"))
     with tasks_by_size(warehouse.spark):
-        days = partitions_in(removed.unionByName(added.select(*removed.columns)), "sale_date")
-        if days:
-            fact.replace_partitions(winners.kept(fact.read(days)).unionByName(added), days)
+        losing, gaining = partitions_in(removed, "sale_date"), partitions_in(added, "sale_date")
+        if losing or gaining:
+            fact.merge_partitions(winners.kept(fact.read(losing)), added, losing, kept_in_place=winners.are_few)
     ledger.append(winners.changes.select(*STAMP_COLUMNS))
-    return days
+    return losing | gaining
 
 
 def backfill_period(warehouse: Warehouse, lines: DataFrame, first_day: date, last_day: date) -> None:
@@ -50,25 +55,9 @@ def backfill_period(warehouse: Warehouse, lines: DataFrame, first_day: date, las
     outside = ~F.coalesce(F.col("sale_date").between(first_day, last_day), F.lit(False))
     checked = delivery.check_records(lines).withColumn("reason", F.coalesce("reason", F.when(outside, "period")))
     days = [(first_day + timedelta(days=offset)).isoformat() for offset in range((last_day - first_day).days + 1)]
-    warehouse.report("backfill_quarantine").replace(delivery.bad_records(checked))
-    warehouse.stored(FACT_SALES).replace_partitions(to_fact(delivery.good_records(checked)), days)
-
-
-def refresh_summary(summary: StoredTable, deltas: DataFrame, notes: Notes | None = None) -> DataFrame:
-    """Fold deltas into a stored additive summary, and return the changed groups with their ``status``.
-
-    No group is recomputed from the fact. While the deltas fit a broadcast, untouched groups are not
-    even shuffled; beyond that, one shuffle of the summary is cheaper than setting them apart.
-    """
-    touched = Lookup(deltas)
-    state = summary.read_or_empty(deltas.schema)
-    untouched = state.limit(0)
-    if touched.fits_broadcast:
-        untouched = touched.join(state, SUMMARY_KEY, "left_anti", null_safe=True)
-        state = touched.join(state, SUMMARY_KEY, "left_semi", null_safe=True)
-    after = checkpoint(apply_deltas(state, touched.table))
-    summary.replace(untouched.unionByName(after.where(F.col("num_sales") > 0).drop("status")), notes=notes)
-    return after.where(F.col("status").isNotNull())
+    good, bad = delivery.good_and_bad(checked)
+    warehouse.report("backfill_quarantine").replace(bad)
+    warehouse.stored(FACT_SALES).replace_partitions(to_fact(good), days)
 
 
 def compact(table: StoredTable, file_bytes: int = 256 * 2**20) -> set[str | None]:
@@ -89,7 +78,8 @@ def compact(table: StoredTable, file_bytes: int = 256 * 2**20) -> set[str | None
     names = F.lit([NULL_PARTITION if day is None else day for day in plan])
     day = F.coalesce(F.col(partition).cast("string"), F.lit(NULL_PARTITION))
     place = F.array_position(names, day).cast("int")
-    task = F.element_at(F.lit(starts), place) + F.spark_partition_id() % F.element_at(F.lit(list(plan.values())), place)
-    rows = table.read(plan).withColumn("_task", task.cast("int")).repartitionById(starts[-1], "_task")
+    rows = table.read(plan)
+    task = F.element_at(F.lit(starts), place) + spread(rows, F.element_at(F.lit(list(plan.values())), place))
+    rows = rows.withColumn("_task", task.cast("int")).repartitionById(starts[-1], "_task")
     table.replace_partitions(rows, plan, shuffle=False)
     return set(plan)
