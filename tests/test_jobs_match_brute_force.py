@@ -153,6 +153,29 @@ def test_exposure_of_rows(spark, tables, truth):
     assert_same_rows(row_security.row_exposure(spark, tables.dir), [(*key, count) for key, count in groups.items()])
 
 
+def test_redundant_policies(spark, tables, truth):
+    expected = []
+    for key, (grantees, text) in truth.policies.items():
+        admitted, without = truth.admitted(text) or set(), truth.policies | {key: ((), text)}
+        for name in set(grantees or ()) - {None} if key[0] == FACT_SALES else ():
+            if admitted <= truth.visible(name, policies=without):
+                expected.append((name, key[1], text, len(admitted)))
+    assert_same_rows(row_security.redundant_policy_grants(spark, tables.dir), expected)
+
+
+def test_excess_access(spark, tables, truth):
+    intended = {"analyst": {("serving", "READER")}, "engineer": {("staging", "READER"), ("staging", "WRITER")}}
+    expected = []
+    for name, profile, home in tables.rows(MANAGED):
+        held = {grant[1:] for grant in truth.grants if grant[0] == name} - {("*", "JOB_USER"), ("core", "READER")}
+        expected += [(name, "grant", *grant, None) for grant in held - intended[profile]]
+        for (table, policy), (grantees, text) in truth.policies.items():
+            if profile == "analyst" and table == FACT_SALES and name in (grantees or ()):
+                outside = sum(home is None or truth.fact[n]["region"] != home for n in truth.admitted(text) or ())
+                expected += [(name, "policy", table, policy, outside)] if outside else []
+    assert_same_rows(row_security.excess_access_audit(spark, tables.dir), expected)
+
+
 def test_verdicts_on_policy_changes(spark, tables, truth):
     expected = [(change[0], change[2], change[3], change[-1]) for change in truth.judged_changes()]
     assert_same_rows(policies.policy_validation(spark, tables.dir), expected)

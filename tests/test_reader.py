@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
-from tests.support import as_tuples, assert_same_rows, frame, plan_of
+from tests.support import as_tuples, assert_same_rows, frame, plan_of, write_tables
 from tillhouse import model
+from tillhouse.jobs import row_security
 from tillhouse.model import FACT_SALES, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators.reports import regional_report
 from tillhouse.warehouse import build
@@ -157,3 +158,67 @@ def test_a_new_release_of_extracts_replaces_the_old_one_whole(spark, governed, a
     assert extracts.refused() == ["dormant"]
     assert extracts.read().count() == IN_HOME_REGION
     assert len(extracts.retired_folders()) == 1
+
+
+def test_a_folder_that_was_handed_out_keeps_no_row_of_an_earlier_release(spark, governed, analyst, tmp_path):
+    extracts = Extracts(spark, str(tmp_path), model.FACT_SCHEMA)
+    extracts.release([analyst], FACT_SALES)
+    handed_out = extracts.folders()["analyst"]
+
+    others = governed.policies().where("policy_id <> 'one_region'")
+    extracts.release([reader_with(governed, "analyst", policies=others)], FACT_SALES)
+    assert extracts.folders() == {"analyst": handed_out} and spark.read.parquet(handed_out).isEmpty()
+
+    extracts.release([analyst], FACT_SALES)
+    extracts.release([reader_with(governed, "analyst", grants=governed.grants().limit(0))], FACT_SALES)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        spark.read.parquet(handed_out)
+
+
+# This fails on any row outside the analyst's region.
+FAILS_ELSEWHERE = f"SELECT sum(CAST(IF(region = 'Velmarca', '1', 'x') AS INT)) AS n FROM {FACT_SALES}"
+
+
+@pytest.fixture(scope="module")
+def inputs(tmp_path_factory):
+    submitted = [
+        (1, "analyst", FAILS_ELSEWHERE),
+        (1, "analyst", FAILS_ELSEWHERE),
+        (2, "engineer", FAILS_ELSEWHERE),
+        (3, "analyst", FAILS_ELSEWHERE),
+        (4, "analyst", f"SELECT * FROM {STAGED_SALES}"),
+        (5, "dormant", "SELECT ("),
+        (6, "manager", f"DROP TABLE {FACT_SALES}"),
+        (7, None, "SELECT 1"),
+        (8, "analyst", None),
+        (9, "engineer", f"SELECT seller AS principal FROM {FACT_SALES}"),
+    ]
+    return write_tables(tmp_path_factory.mktemp("inputs"), made_up.TABLES | {"submitted_queries": submitted})
+
+
+def test_a_query_keeps_its_own_columns_named_like_the_labels(spark, inputs):
+    sql = f"SELECT seller AS principal, product AS Outcome FROM {FACT_SALES} WHERE sale_id = 3"
+    result = row_security.governed_adhoc_query(spark, inputs.dir, sql, ["analyst"])
+    assert result.columns == ["_principal", "_outcome", "principal", "Outcome"]
+    assert as_tuples(result) == [("analyst", "allowed", "Omar", "Primer")]
+
+
+def test_a_query_that_fails_for_one_principal_goes_on_for_the_others(spark, inputs):
+    result = row_security.governed_adhoc_query(spark, inputs.dir, FAILS_ELSEWHERE, ["engineer", "analyst", "dormant"])
+    expected = [("engineer", "error", None), ("analyst", "allowed", IN_HOME_REGION), ("dormant", "denied", None)]
+    assert_same_rows(result, expected)
+
+
+def test_foreign_sql_runs_sealed(spark, inputs, monkeypatch):
+    plans = []
+    monkeypatch.setattr(row_security, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    row_security.governed_adhoc_query(spark, inputs.dir, f"TABLE {FACT_SALES}", ["analyst"])
+    assert "SPARK_PARTITION_ID" in plans[0]
+
+
+def test_a_log_of_queries_is_answered_with_one_run_per_sender_and_text(spark, inputs, tmp_path):
+    answered = {row[0]: row[2:] for row in as_tuples(row_security.governed_query_log(spark, inputs.dir, str(tmp_path)))}
+    denied, error = ("denied", None, None), ("error", None, None)
+    allowed = {1: ("allowed", 1, 1), 3: ("allowed", 1, 1), 9: ("allowed", len(made_up.SALES), 9)}
+    assert answered == allowed | {2: error, 4: denied, 5: denied, 6: error, 7: error, 8: error}
+    assert as_tuples(spark.read.parquet(f"{tmp_path}/result-1")) == [(IN_HOME_REGION,)]

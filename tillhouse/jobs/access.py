@@ -22,6 +22,11 @@ def grant_merge(spark: SparkSession, data_dir: str, location: str | None = None)
     return access.merge_grant_requests(open_governed(spark, data_dir, location, policies=False), requests)
 
 
+def account_offboarding(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Revoke the grants and policy memberships of closed accounts, and tell what became of each right."""
+    return access.offboard(open_governed(spark, data_dir, location), read_input(spark, data_dir, "service_accounts"))
+
+
 def access_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probe every analyst and engineer with a read that should work and one that should not."""
     accounts, staged, held, policies = read_inputs(

@@ -1,7 +1,8 @@
 """Reading under grants and row policies, as one principal or as all of them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from tillhouse.model import ALLOWED, FACT_SALES, FACT_SCHEMA, POLICY_KEY, SALE_S
 from tillhouse.operators import policies, reports, row_security
 from tillhouse.operators.fact import price_sales
 from tillhouse.plans.groups import latest_changes
-from tillhouse.plans.scratch import scratch_folder
+from tillhouse.plans.scratch import checkpoint, scratch_folder
 from tillhouse.sources.inputs import empty_frame, read_input, read_inputs
 from tillhouse.warehouse import access
 from tillhouse.warehouse.build import SUMMARY_SQL
 from tillhouse.warehouse.extracts import Extracts
-from tillhouse.warehouse.reader import AccessDenied, Reader, read_as_each
+from tillhouse.warehouse.reader import AccessDenied, Reader, attempt, read_as_each
 from tillhouse.warehouse.statements import Query
+from tillhouse.warehouse.submissions import answer_queries
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +38,25 @@ CATEGORY_OVERVIEW = """
 """
 
 
-def _readers(
-    spark: SparkSession, data_dir: str, principals: Sequence[str], catalog: DataFrame | None = None
-) -> list[Reader]:
-    """Readers over the input tables themselves, so that nothing has to be stored first."""
+def _reader_for(spark: SparkSession, data_dir: str, *, foreign_sql: bool = False) -> Callable[[str], Reader]:
+    """Makes readers over the input tables themselves, so that nothing has to be stored first.
+
+    For SQL from others they are sealed, and go by the catalog.
+    """
     staged, held, row_policies = read_inputs(spark, data_dir, "staged_sales", "layer_grants", "row_policies")
-    tables, views = {STAGED_SALES: staged, FACT_SALES: price_sales(staged)}, {SALES_SUMMARY: SUMMARY_SQL}
-    return [Reader(name, tables, views, held, row_policies, catalog) for name in dict.fromkeys(principals)]
+    return partial(
+        Reader,
+        tables={STAGED_SALES: staged, FACT_SALES: price_sales(staged)},
+        views={SALES_SUMMARY: SUMMARY_SQL},
+        grants=held,
+        policies=row_policies,
+        catalog=read_input(spark, data_dir, "catalog_objects") if foreign_sql else None,
+        sealed=foreign_sql,
+    )
+
+
+def _readers(spark: SparkSession, data_dir: str, principals: Sequence[str], *, foreign_sql: bool = False) -> list[Reader]:
+    return list(map(_reader_for(spark, data_dir, foreign_sql=foreign_sql), dict.fromkeys(principals)))
 
 
 def _empty_objects(spark: SparkSession) -> dict[str, DataFrame]:
@@ -89,11 +103,20 @@ def governed_adhoc_query(
     sql: str = CATEGORY_OVERVIEW,
     principals: Sequence[str] = ("analyst", "manager", "dashboard", "engineer", "dormant"),
 ) -> DataFrame:
-    """Run any SQL query as each principal, refusing it without the grants and filtering beneath every object."""
-    readers = _readers(spark, data_dir, principals, read_input(spark, data_dir, "catalog_objects"))
-    query, empty = Query(spark, sql), _empty_objects(spark)
-    like = query.run_on(empty) if set(query.object_names) <= set(empty) else None
-    return read_as_each(readers, lambda reader: reader.sql(sql), like)
+    """Run any SQL query as each principal, refusing it without the grants and filtering beneath every object.
+
+    Each run is completed by itself, so that a query that fails on one principal's rows is an ``error`` only there.
+    """
+    outcome, like = attempt(lambda: Query(spark, sql).shape_on(_empty_objects(spark)))
+    readers = _readers(spark, data_dir, principals, foreign_sql=True)
+    return read_as_each(readers, lambda reader: checkpoint(reader.sql(sql)), like if outcome == ALLOWED else None)
+
+
+def governed_query_log(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Answer every submitted query as its sender, store the results, and tell each one's outcome."""
+    submitted, held = read_inputs(spark, data_dir, "submitted_queries", "layer_grants")
+    reader_for = _reader_for(spark, data_dir, foreign_sql=True)
+    return answer_queries(submitted, held, reader_for, location or scratch_folder(spark, "results"))
 
 
 def governed_extract(
@@ -146,3 +169,14 @@ def row_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many readers see each sale, to spot rows hidden from all or open to too many."""
     held, row_policies = read_inputs(spark, data_dir, "layer_grants", "row_policies")
     return row_security.row_exposure(fact_rows(spark, data_dir), held, row_policies)
+
+
+def redundant_policy_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The policies that show a principal no row beyond what its other policies show."""
+    return row_security.redundant_policies(fact_rows(spark, data_dir), read_input(spark, data_dir, "row_policies"))
+
+
+def excess_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants beyond what analysts and engineers need, and policies that open sales outside an analyst's region."""
+    accounts, held, row_policies = read_inputs(spark, data_dir, "service_accounts", "layer_grants", "row_policies")
+    return access.excess_access(accounts, fact_rows(spark, data_dir), held, row_policies)

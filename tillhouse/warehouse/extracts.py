@@ -14,44 +14,52 @@ from tillhouse.warehouse.reader import AccessDenied, Reader
 
 
 class Extracts:
-    """Releases of per-principal Parquet folders under one location.
+    """One Parquet folder per principal, at a path that stays the same from release to release::
 
-    A release writes every folder anew and replaces the release before it as a whole, so a folder
-    that is handed out never mixes rows from before and after a policy change.
+        <location>/current/for-<principal>   the only folder to open to that principal
+        <location>/withdrawn/...             what earlier releases held, for the owner alone
+
+    A release withdraws every earlier folder before it puts the new ones in place. No row from before
+    stays readable, also for a principal that is now refused or left out.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType):
         self._spark, self._schema = spark, schema
         self._root = Folder(spark, location)
-        self._releases = Journal(self._root / "releases")
+        self._current, self._releases = self._root / "current", Journal(self._root / "releases")
 
     def release(self, readers: Sequence[Reader], table: str) -> None:
-        """Write what each reader may see of ``table``. Its policies are pushed into its own scan."""
+        """Write what each reader may see of ``table``. Its policies are pushed into its own scan.
+
+        All is written aside first, so a release that fails on the way leaves the one before as it was.
+        """
         number, _ = self._releases.latest()
-        release, folders, refused = f"release-{uuid4().hex}", {}, []
+        draft, allowed, refused = (self._root / f"drafts/{uuid4().hex}").create(), [], []
         for reader in readers:
             try:
                 rows = reader.table(table)
             except AccessDenied:
                 refused.append(reader.principal)
                 continue
-            folders[reader.principal] = f"{release}/{folder_name(reader.principal)}"
-            rows.select(*self._schema.names).write.parquet((self._root / folders[reader.principal]).path)
-        self._releases.publish(number + 1, {"folders": folders, "refused": refused})
+            rows.select(*self._schema.names).write.parquet((draft / folder_name(reader.principal)).path)
+            allowed.append(reader.principal)
+        if self._current.exists():
+            self._current.rename((self._root / "withdrawn").create() / uuid4().hex)
+        draft.rename(self._current)
+        self._releases.publish(number + 1, {"allowed": allowed, "refused": refused})
 
     def folders(self) -> dict[str, str]:
         """The folder to hand to each allowed principal."""
-        return {principal: (self._root / folder).path for principal, folder in self._latest()["folders"].items()}
+        return {principal: (self._current / folder_name(principal)).path for principal in self._latest()["allowed"]}
 
     def refused(self) -> list[str]:
         """The principals that lacked the grants, and got nothing."""
         return self._latest()["refused"]
 
     def retired_folders(self) -> list[str]:
-        """The folders of earlier or failed releases, whose access should be withdrawn."""
-        current = {folder.partition("/")[0] for folder in self._latest()["folders"].values()}
-        names = [name for name in self._root.names() if name.startswith("release-") and name not in current]
-        return [(self._root / name).path for name in names]
+        """The folders of withdrawn or failed releases, which the owner may expire."""
+        parents = (self._root / "withdrawn", self._root / "drafts")
+        return [(parent / name).path for parent in parents for name in parent.names()]
 
     def read(self) -> DataFrame:
         """All current extracts, each row with the ``principal`` it was written for."""
@@ -61,4 +69,4 @@ class Extracts:
         return reduce(DataFrame.union, labelled)
 
     def _latest(self) -> dict:
-        return self._releases.latest()[1] or {"folders": {}, "refused": []}
+        return self._releases.latest()[1] or {"allowed": [], "refused": []}

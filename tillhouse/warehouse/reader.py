@@ -4,8 +4,10 @@ This is governance for cooperating jobs, not a security boundary: whoever holds
 or the files can go around it. Give untrusted readers an extract instead.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -15,11 +17,14 @@ from pyspark.sql import functions as F
 from tillhouse.model import ALLOWED, DENIED, ERROR, PROJECT_SCOPE, layer_of
 from tillhouse.operators.grants import lets_read, lets_run_jobs
 from tillhouse.operators.policies import policies_on
+from tillhouse.operators.predicates import expecting_sql_errors
 from tillhouse.operators.visibility import visible_rows
 from tillhouse.sources.inputs import literal_frame
 from tillhouse.warehouse.statements import Query, UnsupportedQuery
 
-_OUTCOME_COLUMNS = "principal string, outcome string"
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
 
 
 class AccessDenied(PermissionError):
@@ -30,6 +35,17 @@ class CircularView(RuntimeError):
     """A view reads itself, directly or through other views."""
 
 
+def attempt(action: Callable[[], Result]) -> tuple[str, Result | Exception]:
+    """The outcome of a read, ``allowed``, ``denied`` or ``error``, with its result or with what it raised."""
+    try:
+        with expecting_sql_errors():
+            return ALLOWED, action()
+    except AccessDenied as refusal:
+        return DENIED, refusal
+    except (PySparkException, Py4JJavaError, UnsupportedQuery, CircularView) as failure:
+        return ERROR, failure
+
+
 class Reader:
     """Tables, views and ad hoc queries as one principal may see them.
 
@@ -77,13 +93,8 @@ class Reader:
 
     def probe(self, text: str) -> tuple[str, str | None]:
         """Run a query to its end and tell the outcome, ``allowed``, ``denied`` or ``error``, and why."""
-        try:
-            self.sql(text).write.format("noop").mode("append").save()
-        except AccessDenied as refusal:
-            return DENIED, str(refusal)
-        except (PySparkException, Py4JJavaError, UnsupportedQuery, CircularView) as failure:
-            return ERROR, str(failure)
-        return ALLOWED, None
+        outcome, result = attempt(lambda: self.sql(text).write.format("noop").mode("append").save())
+        return outcome, None if outcome == ALLOWED else str(result)
 
     @cached_property
     def _scopes(self) -> set[str]:
@@ -122,15 +133,30 @@ class Reader:
 def read_as_each(
     readers: Sequence[Reader], read: Callable[[Reader], DataFrame], like: DataFrame | None = None
 ) -> DataFrame:
-    """Each reader's result with its ``principal`` and ``outcome``. A refused reader gives one row of nulls.
+    """Each reader's result after two labels, its ``principal`` and the ``outcome``.
 
-    ``like`` has the result's columns, so that they are there even if every reader is refused.
+    A read that is ``denied``, or raises an ``error``, gives one row of nulls, and the other readers go on.
+    Where the result has a column of a label's name, the label gets leading underscores until it differs.
+    ``like`` has the result's columns, so that they are there even if no read is allowed.
     """
-    results = literal_frame(readers[0].spark, [], _OUTCOME_COLUMNS)
-    for reader in readers:
-        try:
-            rows = read(reader).withColumns({"principal": F.lit(reader.principal), "outcome": F.lit(ALLOWED)})
-        except AccessDenied:
-            rows = literal_frame(reader.spark, [(reader.principal, DENIED)], _OUTCOME_COLUMNS)
+    spark, attempts = readers[0].spark, [attempt(partial(read, reader)) for reader in readers]
+    shapes = [rows for outcome, rows in attempts if outcome == ALLOWED] + ([] if like is None else [like])
+    taken = {name.lower() for rows in shapes for name in rows.columns}
+    labels = [_apart_from(taken, name) for name in ("principal", "outcome")]
+    schema = ", ".join(f"{label} string" for label in labels)
+
+    results = literal_frame(spark, [], schema)
+    for reader, (outcome, result) in zip(readers, attempts):
+        if outcome == ALLOWED:
+            rows = result.withColumns(dict(zip(labels, map(F.lit, (reader.principal, outcome)))))
+        else:
+            log.info("%s for %s: %s", outcome, reader.principal, result)
+            rows = literal_frame(spark, [(reader.principal, outcome)], schema)
         results = results.unionByName(rows, allowMissingColumns=True)
     return results if like is None else results.unionByName(like.limit(0), allowMissingColumns=True)
+
+
+def _apart_from(taken: set[str], name: str) -> str:
+    while name in taken:
+        name = f"_{name}"
+    return name

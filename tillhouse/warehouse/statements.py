@@ -87,6 +87,13 @@ class Query:
             if node.children().isEmpty() and node.nodeName() not in _RESOLVED_CONSTANTS:
                 raise UnsupportedQuery("the query reads a table in a clause where it cannot be governed")
 
+    def shape_on(self, frames: Mapping[str, DataFrame]) -> DataFrame:
+        """The query's result without rows, if it reads nothing but the given frames."""
+        if unknown := set(self.object_names) - set(frames):
+            raise UnsupportedQuery(f"the query reads {', '.join(sorted(unknown))}")
+        self.confirm_sources(frames)
+        return empty_frame(self._spark, self.run_on(frames).schema)
+
     def run_on(self, frames: Mapping[str, DataFrame]) -> DataFrame:
         """Run the query with the given frames standing in for the objects it names."""
         names = self.object_names
