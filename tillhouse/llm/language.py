@@ -54,9 +54,9 @@ class LanguageModel:
             totals += mask_counts.sum(axis=1, keepdims=True)
 
         shares = hits.reshape(len(strings), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
-        corrected = (shares - self.false_positive_rates) / (1 - self.false_positive_rates)
+        corrected = ((shares - self.false_positive_rates) / (1 - self.false_positive_rates)).clip(0, 1)
         best = np.where(spelling.has_letter, corrected.argmax(axis=1), len(self.languages))
-        scores = corrected.max(axis=1).clip(0, 1) * spelling.has_letter
+        scores = corrected.max(axis=1) * spelling.has_letter
         return pa.array([*self.languages, UNDETERMINED]).take(best), scores
 
 
@@ -72,7 +72,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def train_language_model(
     docs: DataFrame, *, max_documents: int = 10_000, max_ngrams: int = 200_000, min_ratio: float = 0.25
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, leaving out rows where either is null.
+    """Learn from ``text`` and ``lang``, leaving out rows where either is null. Copies count once.
 
     A language with over ``max_documents`` rows is learned from a hashed sample of about that many. It gets
     the n-grams that make up at least one in ``max_ngrams`` of its own, and that it uses at least ``min_ratio``
@@ -83,7 +83,7 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     shares = {lang: max_documents / size for lang, size in sizes.items()}
-    sample = labelled.where(F.col("text").isNotNull() & in_sample(_by_language(shares, "double"), "text"))
+    sample = labelled.where(F.col("text").isNotNull() & in_sample(_by_language(shares, "double"), "text")).distinct()
 
     ship_package(docs.sparkSession)
     partial_counts = sample.mapInArrow(_count_ngrams, "lang string, gram long, count long")

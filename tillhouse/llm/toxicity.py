@@ -78,9 +78,9 @@ def train_toxicity_model(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     chosen = known.where(in_sample(max_documents / max(known.count(), 1), "doc_id"))
     texts = docs.select("doc_id", F.coalesce(text_of("text"), F.lit("")).alias("text"))
-    labelled = lookup(texts, chosen, ["doc_id"], "inner").select("text", "toxic", F.octet_length("text").alias("size"))
-    examples = scratch_table(labelled, "examples")
-    shards = math.ceil((examples.agg(F.sum(F.col("size") + 1)).collect()[0][0] or 1) / shard_bytes)
+    labelled = lookup(texts, chosen, ["doc_id"], "inner").groupBy("text").agg(F.max("toxic").alias("toxic"))
+    examples = scratch_table(labelled.withColumn("size", F.octet_length("text") + 1), "examples")
+    shards = math.ceil((examples.agg(F.sum("size")).collect()[0][0] or 1) / shard_bytes)
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         return _fit(shard, ftrl)
@@ -131,8 +131,8 @@ def _places(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
 
 
 def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    shard = shard.group_by("text").aggregate([("toxic", "max")]).sort_by("text")
-    labels, examples = shard["toxic_max"].to_numpy() > 0, []
+    shard = shard.sort_by("text")
+    labels, examples = shard["toxic"].to_numpy() > 0, []
     for strings in slices(shard["text"].combine_chunks()):
         found = distinct(_features(strings))
         bounds = np.searchsorted(found, np.arange(len(strings) + 1) << 32)
