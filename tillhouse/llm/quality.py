@@ -9,7 +9,7 @@ Sketches merge by adding counts, so the result does not depend on partitioning,
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -99,7 +99,7 @@ def _counts(text: Column) -> Column:
             F.regexp_count(text, F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         )
 
-    # Replacing and splitting at fixed characters works on the bytes, which is much faster than a pattern.
+    # Replacing and splitting at fixed characters is much faster than matching a pattern.
     spaced = reduce(lambda so_far, white: F.replace(so_far, F.lit(white), F.lit(" ")), "\t\n\v\f\r", text)
     words = F.array_remove(F.split(spaced, " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
@@ -146,18 +146,16 @@ def fit_thresholds(sketches: DataFrame, *, reach: float = 3.0, min_documents: in
     sketches = checkpoint(sketches)
     own = _fences(sketches, GROUP, reach).toDF(*GROUP, "own", "own_size")
     by_language = _fences(sketches, ["lang"], reach).toDF("lang", "language", "language_size")
-    everything = F.lit(True)
-    overall = _fences(sketches.withColumn("all", everything), ["all"], reach).toDF("all", "corpus", "corpus_size")
-    levels = lookup(lookup(own, by_language, ["lang"], null_safe=True).withColumn("all", everything), overall, ["all"])
+    whole_corpus = _fences(sketches, [], reach).select(F.to_json(F.col("fences"))).collect()[0][0]
     chosen = (
         F.when(F.col("own_size") >= min_documents, F.col("own"))
         .when(F.col("language_size") >= min_documents, F.col("language"))
-        .otherwise(F.col("corpus"))
+        .otherwise(F.from_json(F.lit(whole_corpus), own.schema["own"].dataType))
     )
-    return levels.select(*GROUP, chosen.alias("fences"))
+    return lookup(own, by_language, ["lang"], null_safe=True).select(*GROUP, chosen.alias("fences"))
 
 
-def _fences(sketches: DataFrame, keys, reach: float) -> DataFrame:
+def _fences(sketches: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """Merge the sketches that agree in ``keys``. Returns the keys, their fences and their number of documents."""
     sketch = Window.partitionBy(*keys, "signal")
     ranked = (
@@ -174,7 +172,8 @@ def _fences(sketches: DataFrame, keys, reach: float) -> DataFrame:
     margin = reach * F.greatest(quantile(0.75) - quantile(0.25), floors[F.col("signal")])
     fence = F.struct((quantile(0.25) - margin).alias("low"), (quantile(0.75) + margin).alias("high"))
     by_signal = ranked.groupBy(*keys, "signal", "size").agg(fence.alias("fence"))
-    return by_signal.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("signal", "fence"))), F.max("size"))
+    fences = F.map_from_entries(F.collect_list(F.struct("signal", "fence")))
+    return by_signal.groupBy(*keys).agg(fences.alias("fences"), F.max("size"))
 
 
 def apply_thresholds(measured: DataFrame, thresholds: DataFrame) -> DataFrame:
