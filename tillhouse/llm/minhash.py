@@ -26,46 +26,48 @@ class MinHash:
     Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of at least
     ``min_percent``. A pair at exactly that similarity escapes the search with a probability of at most
     ``miss_rate``, and a closer pair far more rarely. Shingles are compared by 64-bit hashes.
+
+    Signatures have ``coordinates`` values, of which the first ``screen_coordinates`` are computed for every text.
     """
 
     shingle_words: int = 5
     min_percent: int = 75
     coordinates: int = 128
+    screen_coordinates: int = 28
     miss_rate: float = 1e-6
 
     def __post_init__(self):
-        if not (self.shingle_words > 0 and 0 < self.min_percent <= 100 and 0 < self.coordinates <= MAX_COORDINATES):
+        sizes_fit = self.shingle_words > 0 and 0 < self.screen_coordinates <= self.coordinates <= MAX_COORDINATES
+        if not (sizes_fit and 0 < self.min_percent <= 100 and self.miss_rate < 1):
             raise ValueError(f"{self} is out of range")
-        if not 0 < self.min_matches <= self.coordinates:
-            raise ValueError(f"{self.coordinates} coordinates cannot reach a miss rate of {self.miss_rate}")
+        if not self.min_screen_matches:
+            raise ValueError(f"{self.screen_coordinates} coordinates cannot reach a miss rate of {self.miss_rate}")
+
+    @cached_property
+    def min_screen_matches(self) -> int:
+        return self._most_matches(self.screen_coordinates, self.miss_rate / 4)
 
     @cached_property
     def min_matches(self) -> int:
-        """The most equal coordinates that can be asked of a pair within the miss rate."""
-        size, share = self.coordinates, self.min_percent / 100
+        return self._most_matches(self.coordinates, self.miss_rate * 3 / 4)
+
+    def _most_matches(self, size: int, miss_rate: float) -> int:
+        """The most collisions among ``size`` coordinates that can be asked of a pair within a miss rate."""
+        share = self.min_percent / 100
         chances = (comb(size, count) * share**count * (1 - share) ** (size - count) for count in range(size + 1))
-        return sum(at_most <= self.miss_rate for at_most in accumulate(chances))
+        return sum(at_most <= miss_rate for at_most in accumulate(chances))
 
     def sketch(self, strings: pa.Array) -> tuple:
-        """For each text the size of its set, a 128-bit digest of the set, and its signature as posting keys."""
+        """For each text the size of its set, a 128-bit digest of the set, and the start of its signature."""
         sets = self._sets(strings)
-        sizes = np.array([len(members) for members in sets])
-        shingles, starts = np.concatenate(sets), bounds_of(sizes[sizes > 0])[:-1]
-        coordinates = np.arange(self.coordinates, dtype=np.uint64)
-        lowest, permuted = np.empty((len(starts), self.coordinates), np.uint64), np.empty_like(shingles)
-        for coordinate, multiplier in enumerate(mixed(coordinates + GOLDEN) | np.uint64(1)):
-            lowest[:, coordinate] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
-        keys = coordinates << np.uint64(VALUE_BITS) | lowest & np.uint64(2**VALUE_BITS - 1)
-        return (
-            sizes,
-            [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets],
-            as_lists(keys.ravel().view(np.int64), bounds_of((sizes > 0) * self.coordinates)),
-        )
-
-    def shingles(self, strings: pa.Array) -> tuple:
-        """The full set of each text."""
+        digests = [xxhash.xxh3_128_digest(members) if len(members) else None for members in sets]
+        return list(map(len, sets)), digests, _signatures(sets, self.screen_coordinates)
+
+    def profile(self, strings: pa.Array) -> tuple:
+        """For each text its full set and its whole signature."""
         sets = self._sets(strings)
-        return (as_lists(np.concatenate(sets).view(np.int64), bounds_of([len(members) for members in sets])),)
+        shingles = as_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
+        return shingles, _signatures(sets, self.coordinates)
 
     def _sets(self, strings: pa.Array) -> list[np.ndarray]:
         texts = Texts.of(strings).ascii_lower()
@@ -128,6 +130,18 @@ class MinHash:
         return pa.table({"left": pa.array(lefts, pa.int64()), "right": pa.array(rights, pa.int64())})
 
 
+def _signatures(sets: list[np.ndarray], size: int) -> pa.Array:
+    """The first ``size`` coordinates of each set as posting keys. An empty set has none."""
+    sizes = np.array(list(map(len, sets)))
+    shingles, starts = np.concatenate(sets), bounds_of(sizes[sizes > 0])[:-1]
+    coordinates = np.arange(size, dtype=np.uint64)
+    lowest, permuted = np.empty((len(starts), size), np.uint64), np.empty_like(shingles)
+    for coordinate, multiplier in enumerate(mixed(coordinates + GOLDEN) | np.uint64(1)):
+        lowest[:, coordinate] = np.minimum.reduceat(np.multiply(shingles, multiplier, out=permuted), starts)
+    keys = coordinates << np.uint64(VALUE_BITS) | lowest & np.uint64(2**VALUE_BITS - 1)
+    return as_lists(keys.ravel().view(np.int64), bounds_of((sizes > 0) * size))
+
+
 def _columns(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [table[name].to_numpy() for name in names]
 

@@ -1,7 +1,8 @@
 """Grouping near-duplicate documents by an inverted join on the coordinates of their MinHash signatures.
 
 1. Documents with equal shingle sets are folded into one.
-2. Each remaining one is posted under every coordinate-value pair of its signature.
+2. Each remaining one is posted under the coordinate-value pairs of its signature. The first few coordinates
+   go ahead: a document that collides too rarely there can have no partner, and most leave at this point.
 3. Two signatures that agree in ``t`` of ``k`` coordinates meet in one of the ``k - t + 1`` shortest posting
    lists of either. Only that prefix is merged. The long lists, which boilerplate makes, are skipped, and
    their collisions are counted by probing the signatures of the pairs that the prefix finds.
@@ -10,6 +11,8 @@
 Lists are merged in two sweeps, so that a large family of near copies costs a comparison or two per member.
 The first compares each member only with its list's most central one. The second skips whatever the first
 has connected and compares all the rest, in tiles of bounded size. No list is cut short.
+
+Lists are only ever aggregated on the map side or joined to one row per list, which adaptive execution splits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,11 +27,12 @@ from tillhouse.plans.scratch import checkpoint, scratch_table
 _IDENTITY = ("doc_id", "text_hash")
 _TILE = ("key", "low", "high")
 _SKETCH = "n_shingles long, digest binary, signature array<long>"
+_PROFILE = "shingles array<long>, signature array<long>"
 _CANDIDATES = "key long, low long, high long, node long, component long, partners array<long>"
 _SHINGLES_PER_SLOT = 1024
 
 
-def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), *, block_size: int = 512) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), *, block_size: int = 256) -> DataFrame:
     """One row per row of ``docs``, whose whole ``text`` is compared; other columns than ``doc_id`` are ignored.
 
     - ``doc_id``, and ``n_shingles``: the size of its set. A text shorter than a shingle is one shingle.
@@ -42,16 +46,17 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), *, bloc
     """
     texts = docs.select("doc_id", _text_hash().alias("text_hash"), "text")
     sketches = with_computed(texts, text_of("text"), minhash.sketch, _SKETCH).drop("text")
-    nodes = scratch_table(sketches.withColumn("node", F.monotonically_increasing_id()), "signatures")
+    nodes = scratch_table(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     copies = Lookup(_copies(nodes))
-    prefixes = _prefixes(copies.join(nodes.select("node", "signature"), ["node"], "left_anti"), minhash)
-    posted = scratch_table(prefixes.join(nodes.drop("digest"), "node"), "prefixes")
-    sets = scratch_table(_full_sets(texts, posted, minhash), "shingles")
+    screened = _screened(copies.join(nodes.select("node", "signature"), ["node"], "left_anti"), minhash)
+    profiles = scratch_table(_profiles(texts, nodes.join(screened, "node"), minhash), "profiles")
 
-    first = connected_components(_links_to_centres(posted, sets, minhash).union(copies.table))
-    placed = checkpoint(_with_component(posted, first).select("node", "component", "n_shingles", "prefix", _probe()))
-    second = connected_components(_remaining_links(placed, sets, minhash, block_size)).toDF("component", "merged")
+    entries = _prefix_entries(profiles, minhash)
+    first = connected_components(_links_to_centres(entries, profiles, minhash).union(copies.table))
+    others = _with_component(entries.where(F.col("node") != F.col("centre")).select("key", "node", "n_shingles"), first)
+    links = _remaining_links(checkpoint(others), profiles, minhash, block_size)
+    second = connected_components(links).toDF("component", "merged")
 
     members = _with_component(nodes.select("node", *_IDENTITY, "n_shingles"), first)
     members = lookup(members, second, ["component"]).withColumn("component", F.coalesce("merged", "component"))
@@ -87,45 +92,62 @@ def _copies(nodes: DataFrame) -> DataFrame:
     return paired.where(F.col("node") != F.col("original")).select("node", "original")
 
 
-def _prefixes(signatures: DataFrame, minhash: MinHash) -> DataFrame:
-    """The keys of the lists to merge for each node that could have a partner at all.
+def _shared_postings(signed: DataFrame) -> DataFrame:
+    """One row per ``key`` of each ``signature`` whose list has other members too, with that list's ``length``."""
+    postings = signed.withColumn("key", F.explode("signature")).drop("signature")
+    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where(F.col("length") > 1)
+    return postings.join(checkpoint(lengths), "key")
+
+
+def _screened(sketches: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes that share enough of their first coordinates, with whichever others, to have a partner."""
+    shared = _shared_postings(sketches).groupBy("node").count()
+    return shared.where(F.col("count") >= minhash.min_screen_matches).select("node")
+
+
+def _profiles(texts: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """Read the texts of some nodes again, for their full sets and whole signatures."""
+    wanted = lookup(texts, nodes.select("node", "n_shingles", *_IDENTITY), _IDENTITY, "inner", null_safe=True)
+    wanted = wanted.select("node", "n_shingles", "text").dropDuplicates(["node"])
+    return with_computed(wanted, text_of("text"), minhash.profile, _PROFILE).drop("text")
+
+
+def _prefix_entries(profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each ``node`` under the ``key`` of every list in its prefix, with that list's ``centre``.
 
-    Lists of one member come first in every prefix and are left out. ``centrality`` is the total length of
-    a node's lists, which is highest for the text that the others were copied from.
+    Lists of one member come first in every prefix and are left out. The centre is the member whose lists are
+    longest in total, as those of the text are that the others were copied from.
     """
-    postings = signatures.select("node", F.explode("signature").alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    lists = F.sort_array(F.collect_list(F.struct("length", "key")))["key"]
-    held = lookup(postings, lengths, ["key"], "inner").groupBy("node")
+    shortest_first = F.sort_array(F.collect_list(F.struct("length", "key")))["key"]
     spare = F.size("keys") - minhash.min_matches
-    return (
-        held.agg(lists.alias("keys"), F.sum("length").alias("centrality"))
+    prefixes = checkpoint(
+        _shared_postings(profiles.drop("shingles"))
+        .groupBy("node", "n_shingles")
+        .agg(shortest_first.alias("keys"), F.sum("length").alias("centrality"))
         .where(spare >= 0)
-        .select("node", "centrality", F.slice("keys", 1, spare + 1).alias("prefix"))
+        .withColumn("keys", F.slice("keys", 1, spare + 1))
     )
+    entries = prefixes.withColumn("key", F.explode("keys"))
+    centres = entries.groupBy("key").agg(F.max(F.struct("centrality", "node", "n_shingles")).alias("best"))
+    centres = centres.select("key", F.col("best.node").alias("centre"), F.col("best.n_shingles").alias("centre_size"))
+    return checkpoint(entries.select("key", "node", "n_shingles").join(checkpoint(centres), "key"))
 
 
-def _full_sets(texts: DataFrame, posted: DataFrame, minhash: MinHash) -> DataFrame:
-    wanted = lookup(texts, posted.select("node", *_IDENTITY), _IDENTITY, "inner", null_safe=True)
-    wanted = wanted.select("node", "text").dropDuplicates(["node"])
-    return with_computed(wanted, text_of("text"), minhash.shingles, "shingles array<long>").drop("text")
-
+def _links_to_centres(entries: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """The confirmed links between the members of each list and its centre."""
+    sizes = ("n_shingles", "centre_size")
+    could_link = (F.col("node") != F.col("centre")) & (100 * F.least(*sizes) >= minhash.min_percent * F.greatest(*sizes))
+    pairs = entries.where(could_link).select("node", "centre").toDF("left", "right").distinct()
 
-def _links_to_centres(posted: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The confirmed links between the members of each list and its most central member."""
-    entries = posted.select("node", "centrality", F.explode("prefix").alias("key"))
-    centres = entries.groupBy("key").agg(F.max_by("node", F.struct("centrality", "node")).alias("right"))
-    pairs = lookup(entries, centres, ["key"]).select(F.col("node").alias("left"), "right")
-    pairs = pairs.where(F.col("left") != F.col("right")).distinct()
-
-    def with_both(ends: DataFrame, values: DataFrame) -> DataFrame:
+    def with_both(ends: DataFrame, name: str) -> DataFrame:
+        values = profiles.select("node", name)
         return ends.join(values.toDF("left", "ours"), "left").join(values.toDF("right", "theirs"), "right")
 
     common = F.size(F.array_intersect("ours", "theirs")).cast("long")
-    colliding = with_both(pairs, posted.select("node", "signature")).where(common >= minhash.min_matches)
+    colliding = with_both(pairs, "signature").where(common >= minhash.min_matches).select("left", "right")
     both_sizes = F.size("ours").cast("long") + F.size("theirs")
     is_linked = (100 + minhash.min_percent) * common >= minhash.min_percent * both_sizes
-    return with_both(colliding.select("left", "right"), sets).where(is_linked).select("left", "right")
+    return with_both(colliding, "shingles").where(is_linked).select("left", "right")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -133,7 +155,7 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _probe() -> Column:
-    """Thirty bits of each signature value, followed by a bit that tells whether its list is in the prefix."""
+    """Thirty bits of each signature value, followed by a bit that tells whether the node is dealt out in its list."""
 
     def shortened(key: Column) -> Column:
         return (key % 2**30 * 2).cast("int") + F.array_contains("prefix", key).cast("int")
@@ -141,10 +163,21 @@ def _probe() -> Column:
     return F.transform("signature", shortened).alias("probe")
 
 
-def _remaining_links(placed: DataFrame, sets: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    """Confirmed links between components, from every list that still holds more than one."""
-    candidates = _tiles(placed, block_size).groupBy(*_TILE).applyInArrow(_each(minhash.candidates_in), _CANDIDATES)
-    return candidates.join(sets, "node").groupBy(*_TILE).applyInArrow(_each(minhash.links_in), "left long, right long")
+def _remaining_links(entries: DataFrame, profiles: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
+    """Confirmed links from every list whose members, its centre aside, are still in several components."""
+    tiles = _tiles(entries, block_size).groupBy("node", "component", "n_shingles")
+    dealt = tiles.agg(F.collect_list("key").alias("prefix"), F.collect_list("place").alias("places"))
+    members = (
+        dealt.join(profiles.select("node", "signature"), "node")
+        .select("node", "component", "n_shingles", _probe(), "places")
+        .select("node", "component", "n_shingles", "probe", F.inline("places"))
+        .withColumn("other", F.explode(F.sequence("first_other", "last_other")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("other", "first_other", "last_other")
+    )
+    candidates = members.groupBy(*_TILE).applyInArrow(_each(minhash.candidates_in), _CANDIDATES)
+    with_sets = candidates.join(profiles.select("node", "shingles"), "node")
+    return with_sets.groupBy(*_TILE).applyInArrow(_each(minhash.links_in), "left long, right long")
 
 
 def _each(method):
@@ -152,12 +185,11 @@ def _each(method):
     return lambda tile: method(tile)
 
 
-def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
-    """Deal each list's members into blocks, and repeat them for each pair of blocks that must be compared.
+def _tiles(entries: DataFrame, block_size: int) -> DataFrame:
+    """Give each member of a mixed list its ``place``: its block, and the range of blocks to compare that with.
 
     The largest component of a list has the last blocks to itself, and those are never paired with each other.
     """
-    entries = placed.select("*", F.explode("prefix").alias("key")).drop("prefix")
     slots = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT))
     parts = entries.groupBy("key", "component").agg(slots.alias("slots"))
     lists = parts.groupBy("key").agg(
@@ -169,17 +201,10 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     inner, outer, dealt = F.col("inner"), F.col("outer"), F.xxhash64("node")
     is_inside = F.col("component") == F.col("largest")
     block = F.when(is_inside, outer + F.pmod(dealt, inner)).otherwise(F.pmod(dealt, outer))
-    against = (
-        F.when(is_inside, F.sequence(F.lit(0), outer - 1))
-        .when(F.col("components") == 2, F.sequence(outer, outer + inner - 1))
-        .otherwise(F.sequence(F.lit(0), outer + inner - 1))
-    )
-    return (
-        lookup(entries, lists.where(F.col("components") > 1), ["key"], "inner")
-        .select(*entries.columns, block.alias("block"), F.explode(against).alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("other")
-    )
+    first_other = F.when(~is_inside & (F.col("components") == 2), outer).otherwise(0)
+    last_other = F.when(is_inside, outer - 1).otherwise(outer + inner - 1)
+    place = F.struct("key", block.alias("block"), first_other.alias("first_other"), last_other.alias("last_other"))
+    return entries.join(checkpoint(lists.where(F.col("components") > 1)), "key").withColumn("place", place)
 
 
 def _named_by_smallest_id(members: DataFrame) -> DataFrame:
