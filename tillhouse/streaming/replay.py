@@ -86,7 +86,8 @@ class Feed:
     def _cut(self, rows: DataFrame, count: int) -> None:
         """Store ``count`` further slices in one folder, which is named by the number of slices there then are."""
         first, arrival = self.slices, F.col(self._arrival)
-        cuts = rows.approxQuantile(self._arrival, [number / count for number in range(1, count)], 0.03 / count)
+        shares = [number / count for number in range(1, count)]
+        cuts = rows.approxQuantile(self._arrival, shares, 0.03 / count) if shares else []
         passed = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: arrival > cut))
         self._write_whole(rows.withColumn("slice", first + passed), self._waiting / str(first + count), "slice")
 
