@@ -31,22 +31,26 @@ _SMALLEST_VALUE = 1e-4
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. Its spread is taken as at least ``min_spread``, since most texts may have zero."""
+    """The ratio of two counts. Its spread is taken as at least ``min_spread``, since most texts may have zero.
+
+    ``padding`` is added to the whole, so that one repeat among three lines does not look like a habit.
+    """
 
     part: str
     whole: str
     min_spread: float
     can_be_too_low: bool = False
+    padding: int = 0
 
     def value(self) -> Column:
-        return F.try_divide(self.part, self.whole)
+        return F.try_divide(self.part, F.col(self.whole) + self.padding)
 
 
 SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.4, can_be_too_low=True),
     "symbols": Signal("n_symbols", "n_words", 0.03),
     "capitals": Signal("n_capitals", "word_chars", 0.05),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1, padding=5),
     "repeated_words": Signal("n_repeat_words", "n_words", 0.1),
 }
 
