@@ -17,6 +17,7 @@ _MAX_SALTED_KEYS = 100_000
 _SAMPLED_ROWS_PER_TASK = 2_000
 # What a broadcast hash table spends on each value and on each row, beyond texts and lists.
 _SLOT_BYTES = 32
+_SIZE_METRIC = "lookup_bytes"
 
 
 def _setting(rows: DataFrame, name: str) -> int:
@@ -32,9 +33,7 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame):
-        self.table = table if _is_stored(table) else checkpoint(table)
-        contents = [_content_bytes(F.col(quote_name(column.name)), column.dataType) for column in table.schema]
-        size = self.table.agg(F.sum(sum(contents, F.lit(_SLOT_BYTES * (len(contents) + 1))))).collect()[0][0] or 0
+        self.table, size = _stored_and_measured(table)
         self.fits_broadcast = size <= _setting(table, BROADCAST_BYTES)
 
     def join(
@@ -73,9 +72,22 @@ def lookup(
     return Lookup(table).join(rows, on, how, null_safe=null_safe)
 
 
+def _stored_and_measured(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table on shared storage, and its size in bytes, which is added up while it is written."""
+    contents = [_content_bytes(F.col(quote_name(column.name)), column.dataType) for column in table.schema]
+    observed = table.observe(_SIZE_METRIC, F.sum(sum(contents, F.lit(_SLOT_BYTES * (len(contents) + 1)))))
+    execution = observed._jdf.queryExecution()
+    if _is_stored(table):
+        execution.toRdd().count()
+    else:
+        table = checkpoint(observed)
+    # An Observation would wait for a listener event instead, which a busy application may drop.
+    return table, execution.observedMetrics().apply(_SIZE_METRIC).get(0) or 0
+
+
 def _is_stored(table: DataFrame) -> bool:
     """Whether a table only selects from a checkpoint or from literal rows, so that storing it would gain nothing."""
-    plan = table._jdf.queryExecution().optimizedPlan()
+    plan = table._jdf.queryExecution().analyzed()
     while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
         plan = plan.child()
     return plan.nodeName() in ("LogicalRDD", "LocalRelation")
