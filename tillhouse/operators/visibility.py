@@ -130,7 +130,8 @@ class Cells:
     def per_audience(self, viewers: DataFrame) -> DataFrame:
         """The measures of all that each distinct ``audience`` of ``viewers`` sees, per key."""
         terms = Lookup(self._disjoint_terms(viewers.select("audience").distinct()))
-        sums = self._cells_of(terms.table.select(*_TERM).distinct()).groupBy(*_TERM, *self.keys).agg(*self._sums)
+        distinct = checkpoint(terms.table.select(*_TERM).distinct())
+        sums = _in_terms(self._merged_for(distinct), distinct).groupBy(*_TERM, *self.keys).agg(*self._sums)
         return terms.join(sums, _TERM, "inner").groupBy("audience", *self.keys).agg(*self._sums)
 
     def per_viewer(self, viewers: DataFrame, how: str = "inner") -> DataFrame:
@@ -146,22 +147,22 @@ class Cells:
         """The cells, each with the ``num_readers`` among ``viewers`` that see it."""
         cell = [*self.keys, "marks"]
         terms = self._disjoint_terms(viewers.groupBy("audience").count()).groupBy(*_TERM).agg(F.sum("count").alias("n"))
-        seen = self._cells_of(terms).groupBy(*cell).agg(F.sum("n").alias("num_readers"))
+        seen = _in_terms(self._dealt_out(), terms).groupBy(*cell).agg(F.sum("n").alias("num_readers"))
         return lookup(self.table, seen, cell, null_safe=True).fillna({"num_readers": 0})
 
     def essential_predicates(self, viewers: DataFrame) -> DataFrame:
         """Each ``audience`` with each ``predicate_id`` that alone among its predicates admits some row."""
         members = self._members(viewers.select("audience").distinct())
         terms = checkpoint(self._terms(members, F.filter("members", lambda other: other["id"] != F.col("own.id"))))
-        inhabited = self._cells_of(terms.select(*_TERM).distinct()).select(*_TERM).distinct()
+        inhabited = _in_terms(self._dealt_out(), terms.select(*_TERM).distinct()).select(*_TERM).distinct()
         return lookup(terms, inhabited, _TERM, "left_semi").select("audience", "predicate_id")
 
     def _by_predicate(self) -> DataFrame:
-        return self.table.withColumn("predicate_id", F.explode("admitted_by")).drop("admitted_by")
+        return self.table.withColumn("predicate_id", F.explode("admitted_by"))
 
     @cached_property
     def _extents(self) -> Lookup:
-        """For each predicate that admits a row: its width, the predicates it ``meets``, and those it lies ``within``."""
+        """For each predicate that admits a row: its width, those that it ``meets``, and those it lies ``within``."""
         extent = F.struct(
             F.count("*").alias("cells"),
             F.col("predicate_id").alias("id"),
@@ -193,9 +194,22 @@ class Cells:
         terms = placed.withColumns({"predicate_id": F.col("own.id"), "rivals": F.sort_array(met["id"])})
         return terms.drop("members", "place", "own")
 
-    def _cells_of(self, terms: DataFrame) -> DataFrame:
-        """One row for each term and each cell in it."""
-        # Cells are few but each may be in many terms, so they are dealt out to all tasks.
+    def _dealt_out(self) -> DataFrame:
+        """Cells are few but each may be in many terms, so they are dealt out to all tasks."""
         tasks = int(self.table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        cells = self.table.repartition(tasks).withColumn("predicate_id", F.explode("admitted_by"))
-        return lookup(cells, terms, ["predicate_id"], "inner").where(~F.arrays_overlap("rivals", "admitted_by"))
+        return self.table.repartition(tasks).withColumn("predicate_id", F.explode("admitted_by"))
+
+    def _merged_for(self, terms: DataFrame) -> DataFrame:
+        """Each predicate's cells, added up wherever no rival in any of its terms tells them apart."""
+        rivals = terms.select("predicate_id", F.explode_outer("rivals").alias("rival"))
+        telling = rivals.groupBy("predicate_id").agg(F.collect_set("rival").alias("telling"))
+        return (
+            lookup(self._by_predicate(), telling, ["predicate_id"], "inner")
+            .groupBy("predicate_id", *self.keys, F.array_intersect("admitted_by", "telling").alias("admitted_by"))
+            .agg(*self._sums)
+        )
+
+
+def _in_terms(cells: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row for each term and each cell in it, given the cells under each ``predicate_id`` that admits them."""
+    return lookup(cells, terms, ["predicate_id"], "inner").where(~F.arrays_overlap("rivals", "admitted_by"))
