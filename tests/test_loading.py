@@ -17,7 +17,7 @@ from tillhouse.warehouse.writer import Writer
 
 
 def lines_of(spark, *files):
-    rows = [(number, line_no, line) for number, text in enumerate(files) for line_no, line in enumerate(text.split(), 1)]
+    rows = [(file, number, line) for file, text in enumerate(files) for number, line in enumerate(text.split(), 1)]
     return frame(spark, rows, model.LINE_SCHEMA)
 
 

@@ -29,7 +29,7 @@ VALID = [
     "NOT (sale_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31') OR seller IS NULL",
     "sale_date > DATE '2024-02-28'",
     "upper(category) LIKE '%TOOL%' AND quantity IN (1, 2)",
-    "product = 'Today only'",
+    "product = 'Today only' AND sale_date > DATE '2024-01-01'",
     "quantity = '2' AND sale_date > '2024-02-29'",
     "total / discount_pct > 1",
 ]
@@ -62,6 +62,7 @@ INVALID = [
     "sale_date < DATE 'today'",
     "sale_date < TIMESTAMP 'now'",
     "sale_date < 'Yesterday'",
+    "IF(quantity > 0, sale_date < try_cast('tomorrow' AS DATE), FALSE)",
     "quantity = 'two'",
     "sale_date > '2024-02-30'",
     "raise_error(seller) IS NULL",
@@ -117,7 +118,8 @@ FAILING = {
 def failing_and_harmless(tmp_path_factory):
     def inputs_with(texts):
         extra = [(FACT_SALES, f"extra_{n}", ["analyst", "intern"], text) for n, text in enumerate(texts)]
-        return write_tables(tmp_path_factory.mktemp("inputs"), made_up.TABLES | {"row_policies": made_up.POLICIES + extra})
+        tables = made_up.TABLES | {"row_policies": made_up.POLICIES + extra}
+        return write_tables(tmp_path_factory.mktemp("inputs"), tables)
 
     return inputs_with(FAILING).dir, inputs_with(FAILING.values()).dir
 

@@ -1,11 +1,15 @@
 """What the jobs set aside or report, beside their results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
-from tests.support import as_tuples, assert_same_rows, write_tables
-from tillhouse.jobs import access, policies, row_security, streams
+from tests.support import as_tuples, assert_same_rows, frame, write_tables
+from tillhouse import model
+from tillhouse.jobs import access, estimates, policies, row_security, streams
 from tillhouse.jobs import warehouse as warehouse_jobs
+from tillhouse.operators.fact import price_sales
+from tillhouse.warehouse.access import probe_access
 from tillhouse.warehouse.catalog import Warehouse
 
 
@@ -56,10 +60,25 @@ def test_backfill_quarantine(after):
         "unit_price": {5: [12, 13]},
         "discount_pct": {5: [14]},
     }
-    expected = [(*line, reason) for line in made_up.LINES for reason in places if line[1] in places[reason].get(line[0], ())]
+    texts = {(file, number): text for file, number, text in made_up.LINES}
+    expected = [
+        (file, number, texts[file, number], reason)
+        for reason, files in places.items()
+        for file, numbers in files.items()
+        for number in numbers
+    ]
     assert_same_rows(after(warehouse_jobs.period_backfill).report("backfill_quarantine").read(), expected)
 
 
+def test_accuracy_of_the_category_model(spark, tmp_path, location):
+    training = [("Tools", "Red drill"), ("Paint", "Blue primer")]
+    later = [("Tools", "Red drill"), ("Tools", "Red drill"), ("Tools", "Big drill"), ("Tools", "Green primer")]
+    days = {made_up.MAR: training, made_up.JUN: later}
+    sales = [(1, day, "South", *sold, 1, 1.0, 0, "Omar") for day, all_sold in days.items() for sold in all_sold]
+    estimates.category_prediction(spark, write_tables(tmp_path, {"staged_sales": sales}).dir, location)
+    assert as_tuples(Warehouse.open(spark, location).report("category_accuracy").read()) == [(4, 0.75, 0.5)]
+
+
 def test_listing_of_the_policies_after_a_rollout(after):
     expected = {
         "all_rows": "engineer, loader",
@@ -87,3 +106,19 @@ def test_offboarding_keeps_every_policy_and_the_order_of_its_remaining_grantees(
     open_accounts = {account[0] for account in made_up.ACCOUNTS}
     assert_same_rows(warehouse.grants(), [grant for grant in made_up.GRANTS if grant[0] in open_accounts])
     assert access.account_offboarding(spark, str(tmp_path), location).where("status = 'revoked'").isEmpty()
+
+
+def test_probes_of_an_unreadable_table_are_errors_and_the_others_go_on(spark):
+    schemas = {"ACCOUNTS": model.ACCOUNT_SCHEMA, "GRANTS": model.GRANT_SCHEMA, "POLICIES": model.POLICY_SCHEMA}
+    accounts, *rules = (frame(spark, getattr(made_up, name), schema) for name, schema in schemas.items())
+    sales = frame(spark, made_up.SALES, model.SALE_SCHEMA)
+    broken = sales.where(F.assert_true(F.col("sale_id") < 0).isNull())
+    tables = {made_up.STAGED: broken, made_up.FACT: price_sales(sales)}
+    probes = probe_access(accounts.where("display_name IS NOT NULL"), (made_up.STAGED, made_up.SUMMARY), tables, *rules)
+    expected = [
+        ("engineer", made_up.STAGED, "error", False, None),
+        ("engineer", made_up.SUMMARY, "denied", True, None),
+        ("analyst", made_up.STAGED, "denied", True, None),
+        ("analyst", made_up.SUMMARY, "allowed", True, 3),
+    ]
+    assert_same_rows(probes.drop("expected"), expected)

@@ -14,7 +14,8 @@ ACCESS_SETUP = f"""WITH wanted AS (
 
 GRANT_MERGE = f"WITH {VALID_REQUESTS}, wanted AS (SELECT DISTINCT principal, scope, role FROM valid_requests) {_MERGED}"
 
-ACCOUNT_OFFBOARDING = """SELECT *, if(principal IN (SELECT principal FROM service_accounts), 'kept', 'revoked') AS status
+ACCOUNT_OFFBOARDING = """
+SELECT *, if(principal IN (SELECT principal FROM service_accounts), 'kept', 'revoked') AS status
 FROM (SELECT principal, 'grant' AS kind, scope AS target, role AS entitlement FROM layer_grants
       UNION SELECT unnest(grantees), 'policy', table_name, policy_id FROM row_policies)
 WHERE principal IS NOT NULL"""

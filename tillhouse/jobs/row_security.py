@@ -55,7 +55,9 @@ def _reader_for(spark: SparkSession, data_dir: str, *, foreign_sql: bool = False
     )
 
 
-def _readers(spark: SparkSession, data_dir: str, principals: Sequence[str], *, foreign_sql: bool = False) -> list[Reader]:
+def _readers(
+    spark: SparkSession, data_dir: str, principals: Sequence[str], *, foreign_sql: bool = False
+) -> list[Reader]:
     return list(map(_reader_for(spark, data_dir, foreign_sql=foreign_sql), dict.fromkeys(principals)))
 
 

@@ -96,8 +96,9 @@ def governed_load(
     principals: Sequence[str] = ("analyst", "dormant", "engineer", "manager"),
 ) -> DataFrame:
     """Let each principal in turn try to reload staging and rebuild the fact, and take stock after each attempt."""
-    warehouse, lines = open_governed(spark, data_dir, location, policies=False), read_input(spark, data_dir, "csv_lines")
-    build.build_from_sales(warehouse, read_input(spark, data_dir, "staged_sales"))
+    staged, lines = read_inputs(spark, data_dir, "staged_sales", "csv_lines")
+    warehouse = open_governed(spark, data_dir, location, policies=False)
+    build.build_from_sales(warehouse, staged)
     attempts, stock = [], {}
     for principal in principals:
         writer = Writer(warehouse, principal)

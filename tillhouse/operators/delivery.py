@@ -119,7 +119,7 @@ def good_and_bad(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line's place, its typed values in the standard column order, and what kind of line it is."""
     kinds = {"is_header": _is_sale_header(), "is_record": is_record(), "is_bad": F.col("reason").isNotNull()}
-    return _typed(lines).select("file_id", "line_no", *SALE_COLUMNS, *[kind.alias(name) for name, kind in kinds.items()])
+    return _typed(lines).withColumns(kinds).select("file_id", "line_no", *SALE_COLUMNS, *kinds)
 
 
 def validate_files(parsed: DataFrame) -> DataFrame:

@@ -73,14 +73,14 @@ def upsert_policies(current: DataFrame, new: DataFrame) -> DataFrame:
     both = current.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)), True)
     stamp = [name for name in _STAMP if name in both.columns]
     version = F.struct(*stamp, "grantees", "filter_predicate")
-    old, newer = F.col("old"), F.col("new")
+    old, newer, is_new = F.col("old"), F.col("new"), F.col("is_new")
     stamps = [F.struct(F.lit(0), *[side[name] for name in stamp]) for side in (old, newer)]
     is_stale = (stamps[1] < stamps[0]) & newer[stamp[0]].isNotNull() if stamp else F.lit(False)
     status = F.when(old.isNull(), "created").when(newer.isNull() | is_stale, "kept").otherwise("replaced")
     winner = F.when(status == "kept", old).otherwise(newer)
     return (
         both.groupBy(*POLICY_KEY)
-        .agg(F.max(F.when(~F.col("is_new"), version)).alias("old"), F.max(F.when(F.col("is_new"), version)).alias("new"))
+        .agg(F.max(F.when(~is_new, version)).alias("old"), F.max(F.when(is_new, version)).alias("new"))
         .select(
             *POLICY_KEY,
             *[winner[name].alias(name) for name in ("grantees", "filter_predicate")],

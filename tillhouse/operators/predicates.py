@@ -41,7 +41,8 @@ _CLOCK_OR_SESSION = re.compile(
 _UNSAFE_CALL = re.compile(r"\b(?:raise_error|assert_true|reflect|try_reflect|java_method)`?\s*\(", re.IGNORECASE)
 # Texts that Spark takes for the current day or time where it expects a date or a timestamp.
 _CLOCK_TEXT = re.compile(r"""(['"])\s*(?:now|today|tomorrow|yesterday)\b[^'"]*\1""", re.IGNORECASE)
-_TIME_CONVERSION = re.compile(r"\b(?:try_)?(?:to_)?(?:date|timestamp(?:_[ln]tz)?)\b", re.IGNORECASE)
+_NO_DATE = "no date"
+_USED_AS_DATE = re.compile(rf"cast\({_NO_DATE} as (?:date|timestamp)|to_(?:date|timestamp)\w*\({_NO_DATE}")
 
 _TEXT = r"'(?:[^'\\]|'')*'"
 _LITERALS = {StringType: _TEXT, NumericType: r"-?\d{1,15}(?:\.\d{1,4})?\b", DateType: r"DATE\s*'[-\d]+'"}
@@ -77,18 +78,17 @@ def _all_valid(probe: DataFrame, texts: Sequence[str]) -> bool:
             return False
         # Spark allows no subquery inside a lambda, and no aggregate, window or random value inside an aggregate.
         probe.selectExpr(*[f"max(exists(array({_enclosed(text)}), _ -> {_enclosed(text)}))" for text in texts]).schema
-        # A clock text gives way to one that is no date, so that folding fails if it is used as one.
-        dated = probe.selectExpr(*[_enclosed(_CLOCK_TEXT.sub("'no date'", text)) for text in texts])
-        dated._jdf.queryExecution().optimizedPlan()
+        # A clock text gives way to a mark, which fails as a date literal and shows where it is converted to a date.
+        marked = probe.selectExpr(*[_enclosed(_CLOCK_TEXT.sub(f"'{_NO_DATE}'", text)) for text in texts])
+        marked._jdf.queryExecution().optimizedPlan()
     except (PySparkException, Py4JJavaError):
         return False
-    return True
+    return not _USED_AS_DATE.search(marked._jdf.queryExecution().analyzed().expressions().toString())
 
 
 def _is_steady(text: str) -> bool:
     words = without_literals(text)
-    names_the_clock = _CLOCK_OR_SESSION.search(words) or (_CLOCK_TEXT.search(text) and _TIME_CONVERSION.search(words))
-    return not (names_the_clock or _UNSAFE_CALL.search(words))
+    return not (_CLOCK_OR_SESSION.search(words) or _UNSAFE_CALL.search(words))
 
 
 @contextmanager

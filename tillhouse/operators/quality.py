@@ -59,7 +59,8 @@ def repeated_sales(sales: DataFrame) -> DataFrame:
     Ids are counted first, so that whole rows are compared only for the few that repeat.
     """
     repeated = sales.groupBy("sale_id").count().where(F.col("count") > 1).select("sale_id")
-    versions = lookup(sales, repeated, ["sale_id"], "left_semi").groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    suspects = lookup(sales, repeated, ["sale_id"], "left_semi")
+    versions = suspects.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     extra = F.when(F.col("copies") > 1, sale_total() * (F.col("copies") - 1).cast("decimal(19,0)"))
     return versions.groupBy("sale_id").agg(
         F.sum("copies").alias("num_rows"),

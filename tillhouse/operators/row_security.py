@@ -201,12 +201,15 @@ def redundant_policies(fact: DataFrame, policies: DataFrame, table: str = FACT_S
     essential = lookup(cells.essential_predicates(viewers), index.table, ["predicate_id"])
     needed = lookup(viewers, essential, ["audience"], "inner").join(held_once, ["principal", "filter_predicate"])
     sizes = lookup(cells.per_predicate(), index.table, ["predicate_id"])
-    return lookup(named.join(needed, ["principal", "filter_predicate"], "left_anti"), sizes, ["filter_predicate"]).select(
+    spare = named.join(needed, ["principal", "filter_predicate"], "left_anti")
+    return lookup(spare, sizes, ["filter_predicate"]).select(
         "principal", "policy_id", "filter_predicate", F.coalesce("row_count", F.lit(0)).alias("rows_admitted")
     )
 
 
-def policies_beyond_home(fact: DataFrame, accounts: DataFrame, policies: DataFrame, table: str = FACT_SALES) -> DataFrame:
+def policies_beyond_home(
+    fact: DataFrame, accounts: DataFrame, policies: DataFrame, table: str = FACT_SALES
+) -> DataFrame:
     """Each analyst's policies that admit rows outside its home region, with the number of ``rows_outside``.
 
     Rows are counted once per predicate and region. An analyst's figure is the predicate's total less one region's.

@@ -139,7 +139,14 @@ def read_as_each(
     Where the result has a column of a label's name, the label gets leading underscores until it differs.
     ``like`` has the result's columns, so that they are there even if no read is allowed.
     """
-    spark, attempts = readers[0].spark, [attempt(partial(read, reader)) for reader in readers]
+
+    def named_apart(reader: Reader) -> DataFrame:
+        rows = read(reader)
+        if len({name.lower() for name in rows.columns}) < len(rows.columns):
+            raise UnsupportedQuery("two columns of the result have the same name")
+        return rows
+
+    spark, attempts = readers[0].spark, [attempt(partial(named_apart, reader)) for reader in readers]
     shapes = [rows for outcome, rows in attempts if outcome == ALLOWED] + ([] if like is None else [like])
     taken = {name.lower() for rows in shapes for name in rows.columns}
     labels = [_apart_from(taken, name) for name in ("principal", "outcome")]

@@ -20,7 +20,9 @@ MAX_RUNS = 100_000
 _RUN = ("principal", "sql_text")
 
 
-def answer_queries(submitted: DataFrame, grants: DataFrame, reader_for: Callable[[str], Reader], folder: str) -> DataFrame:
+def answer_queries(
+    submitted: DataFrame, grants: DataFrame, reader_for: Callable[[str], Reader], folder: str
+) -> DataFrame:
     """Run each distinct pair of a sender and a text once, however often it was sent.
 
     Returns each ``query_id`` once, with its ``principal``, ``outcome``, ``num_rows`` and ``result_id``. That is the
