@@ -94,8 +94,9 @@ class MinHash:
         values, earlier = probes >> 1, probes[:, : key >> VALUE_BITS]
 
         partners, is_paired = [nodes[:0]] * len(nodes), np.zeros(len(nodes), bool)
-        is_open = blocks == high
-        for row in np.flatnonzero(blocks == low):
+        is_open, in_order = blocks == high, np.argsort(nodes)
+        # Going by node, not by arrival, makes a retried task list each pair in the same row as before.
+        for row in in_order[blocks[in_order] == low]:
             is_open[row] = False
             fits = 100 * np.minimum(sizes, sizes[row]) >= self.min_percent * np.maximum(sizes, sizes[row])
             others = np.flatnonzero(is_open & fits & (components != components[row]))
