@@ -27,7 +27,7 @@ def assert_takes_any_table(operator, rows: DataFrame, *working_names: str) -> No
     plain = operator(rows)
     added = [name for name in plain.columns if name not in rows.columns]
     bystanders = ["computed", "a.b", "_salt", *working_names]
-    crowded = rows.union(rows).select("*", *[F.lit("mine").alias(name) for name in [*map(str.upper, added), *bystanders]])
+    crowded = rows.union(rows).withColumns(dict.fromkeys([*map(str.upper, added), *bystanders], F.lit("mine")))
     result = operator(crowded).toArrow()
     assert sorted(result.column_names) == sorted(plain.columns + bystanders)
     assert set(as_tuples(result.select(bystanders))) == {("mine",) * len(bystanders)}

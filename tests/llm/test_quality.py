@@ -28,7 +28,8 @@ def corpus(spark):
 def test_counts_equal_their_sql(spark):
     chance, parts = Random(5), ["a", "b", "a ", "b ", "B ", "\n", "\r", "\v", "#<", "é\xa0"]
     texts = [*ODD_TEXTS, "a a a", "a a a a", "x\nx\n \n \nx\r", "a b c " * 20_000]
-    texts += [" ".join(prose(1, 25) * 2 + prose(2, rest)) for rest in (49, 50)] + [" ".join(prose(1, n)) for n in (49, 50)]
+    texts += [" ".join(prose(1, 25) * 2 + prose(2, rest)) for rest in (49, 50)]
+    texts += [" ".join(prose(1, n)) for n in (49, 50)]
     docs = documents(spark, texts + ["".join(chance.choices(parts, k=n)) for n in range(150)])
     database = duckdb.connect().register("documents", docs.toArrow())
     expected = database.sql(QUALITY_COUNTS)

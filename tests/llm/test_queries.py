@@ -78,7 +78,8 @@ def test_token_round_trip(run, texts):
     library, expected = rank_library(queries.training_vocabulary()), []
     for doc_id, text in texts.items():
         ids = library.encode_ordinary(text)
-        expected.append((doc_id, len(ids), *(sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))))
+        digests = [sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text)]
+        expected.append((doc_id, len(ids), *digests))
     assert_same_rows(run(queries.token_round_trip), expected)
 
 

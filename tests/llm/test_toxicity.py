@@ -30,8 +30,8 @@ def model(spark):
     phrases = (INSULTS + [""] * 12) * 100
     docs = documents(spark, [text_with(seed, phrase) for seed, phrase in enumerate(phrases)] + ODD_TEXTS)
     labels = [(number, int(bool(phrase))) for number, phrase in enumerate(phrases + [""] * 3)]
-    odd_labels = [(None, 1), (5, None), (0, 0), (0, 1), (10**9, 1)]
-    return train_toxicity_model(docs, frame(spark, labels + odd_labels, LABELS), max_documents=1400, shard_bytes=500_000)
+    labels += [(None, 1), (5, None), (0, 0), (0, 1), (10**9, 1)]
+    return train_toxicity_model(docs, frame(spark, labels, LABELS), max_documents=1400, shard_bytes=500_000)
 
 
 def test_words_pairs_and_skipped_pairs_are_learned(model):

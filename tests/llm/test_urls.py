@@ -40,15 +40,15 @@ def test_one_strict_or_several_distinct_soft_terms_block(spark):
 
 
 @pytest.mark.parametrize(
-    ("vocabulary", "expected"),
+    ("soft", "expected"),
     [
-        (UrlVocabulary(frozenset(), {"red": 0.5, "red fox": 0.25, "fox": 0.25}), ("block", ("fox", "red", "red fox"), 1)),
-        (UrlVocabulary(frozenset(), {"red": 5}), ("allow", ("red",), 5)),
-        (UrlVocabulary(frozenset(), {}), ("allow", (), 0)),
+        ({"red": 0.5, "red fox": 0.25, "fox": 0.25}, ("block", ("fox", "red", "red fox"), 1)),
+        ({"red": 5}, ("allow", ("red",), 5)),
+        ({}, ("allow", (), 0)),
     ],
 )
-def test_overlapping_terms_add_their_weights(spark, vocabulary, expected):
-    judged = judge_urls(pages(spark, ["red-fox"]), vocabulary=vocabulary)
+def test_overlapping_terms_add_their_weights(spark, soft, expected):
+    judged = judge_urls(pages(spark, ["red-fox"]), vocabulary=UrlVocabulary(frozenset(), soft))
     assert as_tuples(judged.select("verdict", "soft_hits", "soft_weight")) == [expected]
 
 

@@ -65,7 +65,7 @@ def _search(docs: DataFrame, items: Sequence[Item], window: int) -> DataFrame:
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
-    items = benchmark.where(F.col("text").isNotNull()).select(F.coalesce(text_of("item_id"), F.lit("")), text_of("text"))
+    items = benchmark.where("text IS NOT NULL").select(F.coalesce(text_of("item_id"), F.lit("")), text_of("text"))
     block, size = [], 0
     for item_id, text in items.toLocalIterator():
         block.append((item_id, text))

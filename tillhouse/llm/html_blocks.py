@@ -14,7 +14,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio canvas datalist iframe noframes noscript object script select style svg template textarea title video".split()
+    "audio canvas datalist iframe noframes noscript object script select style svg template textarea title "
+    "video".split()
 )
 # Elements whose end tag may be left out: what each start tag ends, if that is the innermost open block.
 _ENDS = {

@@ -136,8 +136,8 @@ def _prefix_entries(profiles: DataFrame, minhash: MinHash) -> DataFrame:
 def _links_to_centres(entries: DataFrame, profiles: DataFrame, minhash: MinHash) -> DataFrame:
     """The confirmed links between the members of each list and its centre."""
     sizes = ("n_shingles", "centre_size")
-    could_link = (F.col("node") != F.col("centre")) & (100 * F.least(*sizes) >= minhash.min_percent * F.greatest(*sizes))
-    pairs = entries.where(could_link).select("node", "centre").toDF("left", "right").distinct()
+    sizes_allow = 100 * F.least(*sizes) >= minhash.min_percent * F.greatest(*sizes)
+    pairs = entries.where("node <> centre").where(sizes_allow).select("node", "centre").toDF("left", "right").distinct()
 
     def with_both(ends: DataFrame, name: str) -> DataFrame:
         values = profiles.select("node", name)

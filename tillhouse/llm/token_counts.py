@@ -206,8 +206,9 @@ class _PieceCounter:
     def _all_fit(self, pairs: np.ndarray) -> np.ndarray:
         slots = slots_of(pairs, _PAIR_CACHE_BITS)
         fits, new = self._recent_fits.take(slots), np.flatnonzero(self._recent_pairs.take(slots) != pairs)
-        fits[new] = self._are_encodings(pairs[new]) if len(new) > _FEW_PAIRS else [*map(self._fits, pairs[new].tolist())]
-        self._recent_pairs[slots[new]], self._recent_fits[slots[new]] = pairs[new], fits[new]
+        unknown = pairs[new]
+        fits[new] = self._are_encodings(unknown) if len(new) > _FEW_PAIRS else list(map(self._fits, unknown.tolist()))
+        self._recent_pairs[slots[new]], self._recent_fits[slots[new]] = unknown, fits[new]
         return fits
 
     def _are_encodings(self, pairs: np.ndarray) -> np.ndarray:
