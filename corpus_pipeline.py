@@ -42,8 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, with digests of them and of the text they decode to. A null text has no tokens."""
-    vocabulary = queries.training_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs.select("doc_id", "text"), queries.training_vocabulary())
     return decoded.select("doc_id", *queries.round_trip_digests(), "token_ids")
 
 

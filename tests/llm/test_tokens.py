@@ -22,7 +22,8 @@ from tillhouse.llm.vocabulary import Vocabulary, tokenizer_file
 
 # The split pattern that goes with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-PARTS = [*"''' \n\tstmdrvelSé1٣½!🌿中\xa0\x1c\x85\x00", "re", "ll", "  ", " the", "<|endoftext|>", "<|", "a" * 30, "-" * 30]
+PARTS = [*"''' \n\tstmdrvelSé1٣½!🌿中\xa0\x1c\x85\x00", "re", "ll", "  ", " the", "<|endoftext|>", "<|"]
+PARTS += ["a" * 30, "-" * 30]
 
 
 def tricky_texts(count):
@@ -123,4 +124,5 @@ def test_another_kind_of_tokenizer_is_refused():
 def test_any_table(spark, ranked, described):
     docs = documents(spark, ODD_TEXTS).coalesce(1)
     assert_takes_any_table(lambda rows: bpe.decode(bpe.encode(rows, ranked), ranked), docs)
+    assert_takes_any_table(partial(bpe.encode_and_decode, vocabulary=ranked), docs)
     assert_takes_any_table(partial(token_counts.count_tokens, vocabulary=described, limit=2), docs)

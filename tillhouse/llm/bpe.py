@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding of a text column, without any shuffle."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ from tillhouse.llm.tasks import text_of, with_computed
 from tillhouse.llm.texts import Texts
 from tillhouse.llm.vocabulary import Vocabulary
 
+_ENCODED = "token_ids array<int>, token_offsets array<int>"
+_DECODED = "decoded binary"
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and the ``token_offsets`` where they begin in its bytes.
@@ -23,8 +26,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The offsets turn any run of tokens back into its place in the text. Special strings are ordinary text.
     A null or empty text has no tokens, and a long one needs memory in proportion to its own length only.
     """
-    schema = "token_ids array<int>, token_offsets array<int>"
-    return with_computed(docs, text_of("text"), Encoder(vocabulary).encode, schema)
+    return with_computed(docs, text_of("text"), Encoder(vocabulary).encode, _ENCODED)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -33,7 +35,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a run of tokens may end inside a character. A null or empty list gives no bytes,
     and a list with a null or unknown id gives null.
     """
-    return with_computed(rows, F.col("token_ids").cast("array<int>"), Decoder(vocabulary).decode, "decoded binary")
+    return with_computed(rows, F.col("token_ids").cast("array<int>"), Decoder(vocabulary).decode, _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The columns of :func:`encode`, and of :func:`decode` on its ids, from one Python worker instead of two."""
+    both = partial(_round_trip, Encoder(vocabulary), Decoder(vocabulary))
+    return with_computed(docs, text_of("text"), both, f"{_ENCODED}, {_DECODED}")
 
 
 class Encoder:
@@ -77,3 +85,8 @@ class Decoder:
             unknown = np.diff(bounds_of(tokens.is_null().to_numpy(zero_copy_only=False))[bounds])
             decoded = decoded.take(pa.array(np.arange(len(lists)), mask=unknown > 0))
         return (decoded,)
+
+
+def _round_trip(encoder: Encoder, decoder: Decoder, strings: pa.Array) -> tuple:
+    ids, offsets = encoder.encode(strings)
+    return ids, offsets, *decoder.decode(ids)

@@ -115,8 +115,7 @@ def round_trip_digests() -> list[Column]:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids, and decoded again from them."""
-    vocabulary = training_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(read_table(spark, data_dir, "documents"), training_vocabulary())
     return decoded.select("doc_id", *round_trip_digests())
 
 
