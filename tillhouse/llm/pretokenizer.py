@@ -13,7 +13,7 @@ from functools import cache
 
 import numpy as np
 
-from tillhouse.llm.texts import LETTER, NUMBER, OTHER, WHITE, Characters, character_classes
+from tillhouse.llm.texts import LETTER, OTHER, WHITE, Characters, character_classes
 
 # Further classes: a space or other white space before a visible character, and the apostrophe of 's or of 're.
 _LAST_SPACE, _LAST_WHITE, _SHORT_ENDING, _LONG_ENDING = range(4, 8)
