@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import GOLDEN, bounds_of, mixed, owners
 from tillhouse.llm.sampling import in_sample
-from tillhouse.llm.tasks import ship_package, slices, text_of, with_computed
+from tillhouse.llm.tasks import prepare_workers, slices, text_of, with_computed
 from tillhouse.llm.texts import LETTER, Texts, character_classes, spelling_characters
 from tillhouse.plans.scratch import checkpoint
 
@@ -85,8 +85,8 @@ def train_language_model(
     shares = {lang: max_documents / size for lang, size in sizes.items()}
     sample = labelled.where(F.col("text").isNotNull() & in_sample(_by_language(shares, "double"), "text")).distinct()
 
-    ship_package(docs.sparkSession)
-    partial_counts = sample.mapInArrow(_count_ngrams, "lang string, gram long, count long")
+    prepare_workers(docs.sparkSession)
+    partial_counts = sample.sortWithinPartitions("lang").mapInArrow(_count_ngrams, "lang string, gram long, count long")
     counts = checkpoint(partial_counts.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     totals = dict(sorted(counts.groupBy("lang").sum("count").collect()))
     typical = (

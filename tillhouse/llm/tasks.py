@@ -21,11 +21,23 @@ from tillhouse.sources.folders import Folder
 
 SLICE_SIZE = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python code.
+
+    Unless the session sets a size for Arrow batches, they are limited to two slices. With Spark's 64 MB, the
+    copies of a batch of texts in the JVM and in Python take more memory than all the work on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_SIZE)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need not have it installed."""
     if spark.sparkContext in _supplied:
         return
@@ -83,7 +95,7 @@ def with_computed(
     Only ``source`` enters Python. ``compute`` is broadcast, so a bound method brings its model to each
     worker once, and whatever the model caches lasts from task to task.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(compute)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
@@ -93,6 +105,8 @@ def with_computed(
             for values in slices(batch, size):
                 columns = zip(shared.value(values), fields, strict=True)
                 yield pa.StructArray.from_arrays([_typed(column, field) for column, field in columns], fields=fields)
+        # The worker stays alive for later tasks, and should not sit on this one's memory.
+        pa.default_memory_pool().release_unused()
 
     return with_fields(rows, F.arrow_udf(computed, result_type)(source))
 

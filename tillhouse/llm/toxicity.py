@@ -6,6 +6,7 @@ are fitted side by side with FTRL-proximal, and their weights are averaged.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import GOLDEN, distinct, mixed, owners
 from tillhouse.llm.ftrl import Ftrl
 from tillhouse.llm.sampling import in_sample
-from tillhouse.llm.tasks import ship_package, slices, text_of, with_computed
+from tillhouse.llm.tasks import prepare_workers, slices, text_of, with_computed
 from tillhouse.llm.texts import NUMBER, Texts, character_classes, spelling_characters
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import scratch_table
@@ -85,7 +86,7 @@ def train_toxicity_model(
     def fit_shard(shard: pa.Table) -> pa.Table:
         return _fit(shard, ftrl)
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     dealt = examples.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
     fitted = dealt.repartitionById(shards, "shard").groupBy("shard")
     fitted = fitted.applyInArrow(fit_shard, "feature long, weight double, examples long")
@@ -131,21 +132,16 @@ def _places(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
 
 
 def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
-    shard = shard.sort_by("text")
-    labels, examples = shard["toxic"].to_numpy() > 0, []
-    for strings in slices(shard["text"].combine_chunks()):
-        found = distinct(_features(strings))
-        bounds = np.searchsorted(found, np.arange(len(strings) + 1) << 32)
-        examples += [found[start:end].astype(np.uint32) for start, end in pairwise(bounds)]
+    order = pc.sort_indices(shard["text"]).to_numpy()
+    examples = [features for chunk in shard["text"].chunks for features in _feature_sets(chunk)]
+    labels, examples = shard["toxic"].to_numpy()[order] > 0, [examples[row] for row in order]
 
-    # A feature of a single example can only memorise it, and most features are such.
-    occurrences = np.sort(np.concatenate(examples))
-    vocabulary = distinct(occurrences[1:][occurrences[1:] == occurrences[:-1]])
+    vocabulary = _recurring(examples)
     counts = np.zeros((2, len(vocabulary)))
     for row, features in enumerate(examples):
         places, is_known = _places(vocabulary, features)
         counts[int(labels[row]), places[is_known]] += 1
-        examples[row] = np.append(places[is_known], len(vocabulary))
+        examples[row] = np.append(places[is_known], len(vocabulary)).astype(np.int32)
 
     values = np.append(_evidence(counts, np.bincount(labels, minlength=2)), 1)
     weights = ftrl.fit([features[values[features] > 0] for features in examples], labels, values) * values
@@ -154,6 +150,20 @@ def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     return pa.table({"feature": features, "weight": weights[is_kept], "examples": np.full(len(features), len(labels))})
 
 
+def _feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for strings in slices(texts, _SLICE_SIZE):
+        found = distinct(_features(strings))
+        for start, end in pairwise(np.searchsorted(found, np.arange(len(strings) + 1) << 32)):
+            yield found[start:end].astype(np.uint32)
+
+
+def _recurring(examples: list[np.ndarray]) -> np.ndarray:
+    """The features of at least two examples. One of a single example can only memorise it, and most are such."""
+    occurrences = np.concatenate(examples)
+    occurrences.sort()
+    return distinct(occurrences[1:][occurrences[1:] == occurrences[:-1]])
+
+
 def _evidence(counts: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """The value of each feature, from 0 to 1: how surely it is more common in one class than in the other.
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.tasks import ship_package, text_of
+from tillhouse.llm.tasks import prepare_workers, text_of
 from tillhouse.llm.warc_records import (
     ArchiveFile,
     Record,
@@ -93,7 +93,7 @@ def write_warc(
         "original_url",
     )
 
-    ship_package(spark)
+    prepare_workers(spark)
     date = f"{(captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     written = records.mapInArrow(partial(_write_archive, target.create().path, date), "records long")
     count = written.agg(F.sum("records")).collect()[0][0] or 0
@@ -118,8 +118,7 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
 
 
 def _write_archive(folder: str, date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
-    rows = (row for part in parts for row in part.to_pylist())
+    rows = (row for batch in batches for row in batch.to_pylist())
     first = next(rows, None)
     if first is None:
         return
@@ -173,7 +172,7 @@ def read_warc(spark: SparkSession, path: str, *, split_bytes: int = 2**25) -> Da
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = files.where(F.col("length") > 0).select("path", "length", F.explode(starts).alias("start"))
-    ship_package(spark)
+    prepare_workers(spark)
     spread = splits.repartitionByRange(max(splits.count(), 1), "path", "start")
     return spread.mapInArrow(partial(_read_splits, split_bytes), RECORD_SCHEMA)
 
