@@ -1,7 +1,7 @@
 """The main text is separated from the furniture of a page. All pages are made up."""
 
 from functools import partial
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 from random import Random
 
 import pytest
@@ -50,7 +50,8 @@ def test_held_out_pages_are_nearly_all_extracted_exactly(model):
 def test_blocks_hold_only_visible_text_with_references_decoded():
     html = (
         "<head><title>no</title><script>a='</p>no'</script><body><!-- no --><p>a<b>b</b>\n &amp;lt;&nbsp;c<br>d"
-        "<p hidden>no<p>e<style>no</style><span style='display: none'>no</span>f</i><svg><g>no</g></svg></p>g<hr>&#x1F33F;"
+        "<p hidden>no<p>e<style>no</style><span style='display: none'>no</span>f</i>"
+        "<svg><g>no</g></svg></p>g<hr>&#x1F33F;"
     )
     assert [block.text for block in leaf_blocks(html)] == ["ab &lt; c d", "ef", "g", "🌿"]
 
@@ -61,7 +62,7 @@ def test_viterbi_finds_the_best_of_all_labellings():
         weights = {name: chance.gauss(0, 1) for name in "abcdefg"}
         moves = [[chance.gauss(0, 1) for _ in range(2)] for _ in range(2)]
         scores = {
-            labels: sum(w * on for w, on in zip(weights.values(), labels)) + sum(moves[a][b] for a, b in pairwise(labels))
+            labels: sum(compress(weights.values(), labels)) + sum(moves[a][b] for a, b in pairwise(labels))
             for labels in product((False, True), repeat=len(weights))
         }
         assert tuple(ChainCrf(weights, moves).decode(list(weights))) == max(scores, key=scores.get)
@@ -72,10 +73,12 @@ def test_training_learns_labels_that_only_the_neighbours_reveal():
     assert crf.decode("y??") == [True] * 3 and crf.decode("n??") == [False] * 3
 
 
-def test_own_labels_teach_another_idea_of_main_text(spark):
+def test_own_labels_teach_another_idea_of_main_text(spark, model):
     html = f"<article>{BODY}<pre>{OTHER}</pre></article>"
-    taught = train_extractor(frame(spark, [(html, TEXT)] * 200 + [(html, None)], "html string, wanted string"), "wanted")
-    assert main_text(html, taught) == TEXT
+    examples = [(f"{html}<!-- {number} -->", TEXT) for number in range(200)]
+    labelled = frame(spark, [*examples, (html, None)], "html string, wanted string")
+    assert main_text(html, model) == f"{TEXT}\n{OTHER}"
+    assert main_text(html, train_extractor(labelled, "wanted")) == TEXT
 
 
 def test_empty_deep_and_very_long_pages(spark, model):

@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.crf import ChainCrf, Example, train_crf
 from tillhouse.llm.html_blocks import Block, block_features, leaf_blocks
 from tillhouse.llm.html_layouts import layout_pages
+from tillhouse.llm.sampling import in_sample
 from tillhouse.llm.tasks import text_of, with_computed
 
+# More pages are drawn than the sample holds, since some are too long or cannot label themselves.
+_OVERDRAW = 3
+
 
 def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
     """Add the main ``text`` of each whole ``html``, its blocks joined by line feeds, and its length ``n_chars``.
@@ -37,9 +41,10 @@ def train_extractor(
     as furniture, is main text.
     """
     rows = pages.select(text_of("html").alias("html"), (text_of(label) if label else F.lit(None)).alias("wanted"))
-    is_usable = F.col("wanted").isNotNull() if label else F.col("html").contains("<article")
-    usable = rows.where(is_usable & (F.octet_length("html") <= max_page_bytes))
-    sample = usable.withColumn("order", F.xxhash64("html")).orderBy("order").limit(max_pages).collect()
+    rows = rows.where("wanted IS NOT NULL") if label else rows
+    is_usable = (F.octet_length("html") <= max_page_bytes) & (F.col("html").contains("<article") | bool(label))
+    drawn = rows.where(is_usable & in_sample(_OVERDRAW * max_pages / max(rows.count(), 1), "html")).distinct()
+    sample = drawn.withColumn("order", F.xxhash64("html")).orderBy("order").limit(max_pages).collect()
     return train_crf([_example(*page[:2]) for page in [*layout_pages(), *sample]])
 
 
