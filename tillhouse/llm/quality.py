@@ -111,22 +111,36 @@ def _counts(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, which keeps a text of n words at n log n steps."""
+    """The windows are first sorted by a hash, as plain numbers. Only those that share one are compared as text."""
 
-    def covered(windows: Column) -> Column:
-        def starts_if_equal(one: Column, following: Column) -> Column:
-            return F.when(one["words"] == following["words"], F.array(one["start"], following["start"]))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start), F.get(words, start + 1), F.get(words, start + 2)]
 
-        pairs = F.array_compact(F.zip_with(windows, F.slice(windows, 2, F.size(windows)), starts_if_equal))
-        places = F.transform(F.array_distinct(F.flatten(pairs)), lambda start: F.array(start, start + 1, start + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(F.hash(joined).alias("order"), joined.alias("words"), start.alias("start"))
+    def spelt(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, _let(windows, covered)).otherwise(0)
+    def places(entry: Column) -> Column:
+        return F.array(*[entry["start"] + offset for offset in range(3)])
+
+    suspects = _with_twins(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed), lambda e: F.shiftright(e, 32))
+    repeated = _with_twins(F.transform(suspects, spelt), lambda entry: entry["words"])
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(F.transform(repeated, places))))).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose leading ``key`` another has too. Sorting puts them side by side in n log n steps."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(ordered, place - 1)), key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return _let(F.sort_array(entries), beside_an_equal)
 
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
