@@ -18,6 +18,7 @@ from tillhouse.llm.vocabulary import Vocabulary
 
 _ENCODED = "token_ids array<int>, token_offsets array<int>"
 _DECODED = "decoded binary"
+_SLICE_SIZE, _CACHE_SIZE = 2**18, 2**20
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -26,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The offsets turn any run of tokens back into its place in the text. Special strings are ordinary text.
     A null or empty text has no tokens, and a long one needs memory in proportion to its own length only.
     """
-    return with_computed(docs, text_of("text"), Encoder(vocabulary).encode, _ENCODED)
+    return with_computed(docs, text_of("text"), Encoder(vocabulary).encode, _ENCODED, _SLICE_SIZE)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,7 +42,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The columns of :func:`encode`, and of :func:`decode` on its ids, from one Python worker instead of two."""
     both = partial(_round_trip, Encoder(vocabulary), Decoder(vocabulary))
-    return with_computed(docs, text_of("text"), both, f"{_ENCODED}, {_DECODED}")
+    return with_computed(docs, text_of("text"), both, f"{_ENCODED}, {_DECODED}", _SLICE_SIZE)
 
 
 class Encoder:
@@ -53,7 +54,7 @@ class Encoder:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._ids)
+        return PieceCache(self._ids, _CACHE_SIZE)
 
     def encode(self, strings: pa.Array) -> tuple[pa.Array, pa.Array]:
         texts = Texts.of(strings)

@@ -1,6 +1,6 @@
 """Byte-pair merging: start from single bytes and merge the best-ranked pair, leftmost first, until none is left."""
 
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +18,11 @@ class Merger:
     """Merges by one vocabulary's ranks."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._byte_ids = vocabulary.byte_ids
         made = dict(vocabulary.merges.values())
         self._made = np.array([made.get(rank, _GONE) for rank in range(max(made, default=0) + 1)], np.int32)
         self._ranks = PairTable({pair: rank for pair, (rank, _) in vocabulary.merges.items()}, len(self._made))
+        self._packed_ranks = {left << 32 | right: rank for (left, right), (rank, _) in vocabulary.merges.items()}
 
     def merge(self, pieces: pa.Array) -> pa.Array:
         """Merge many pieces at once, as the rows of a matrix that loses one column with each step.
@@ -30,7 +31,7 @@ class Merger:
         """
         pieces = Texts.of(pieces)
         starts, lengths = pieces.bounds[:-1], np.diff(pieces.bounds)
-        singles = np.array(self._vocabulary.byte_ids, np.int32).take(pieces.data)
+        singles = np.array(self._byte_ids, np.int32).take(pieces.data)
         single_ranks = self._ranks.get(singles[:-1], singles[1:])
         merged = np.full(len(singles), _GONE, np.int32)
         for start, length in zip(starts[lengths > _WIDEST_ROW], lengths[lengths > _WIDEST_ROW]):
@@ -68,21 +69,22 @@ class Merger:
 
     def merge_one(self, piece: bytes) -> list[int]:
         """The ids of one piece. A heap over a linked list keeps n bytes at n log n steps."""
-        merge_of, size = self._vocabulary.merges.get, len(piece)
-        tokens = [*map(self._vocabulary.byte_ids.__getitem__, piece), _GONE]
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-        heap = [(merge, place) for place, merge in enumerate(map(merge_of, zip(tokens, tokens[1:]))) if merge]
-        heapify(heap)
+        rank_of, made, size = self._packed_ranks.get, self._made.data, len(piece)
+        tokens = [*map(self._byte_ids.__getitem__, piece), _GONE]
+        before, after, heap = list(range(-1, size)), list(range(1, size + 1)), []
+
+        def offer(left: int, right: int) -> None:
+            if (rank := rank_of(tokens[left] << 32 | tokens[right])) is not None:
+                heappush(heap, (rank, left))
+
+        for place in range(size - 1):
+            offer(place, place + 1)
         while heap:
-            merge, place = heappop(heap)
+            rank, place = heappop(heap)
             second = after[place]
-            if merge_of((tokens[place], tokens[second])) != merge:
-                continue
-            tokens[place], tokens[second] = merge[1], _GONE
-            left, right = before[place], after[second]
-            after[place], before[right] = right, place
-            if further := merge_of((tokens[left], merge[1])):
-                heappush(heap, (further, left))
-            if further := merge_of((merge[1], tokens[right])):
-                heappush(heap, (further, place))
+            if rank_of(tokens[place] << 32 | tokens[second]) == rank:
+                tokens[place], tokens[second] = made[rank], _GONE
+                after[place], before[after[second]] = after[second], place
+                offer(before[place], place)
+                offer(place, after[place])
         return [token for token in tokens if token != _GONE]
