@@ -1,5 +1,6 @@
 """The model learns what marks a text as toxic. The insults here are made-up words."""
 
+from dataclasses import replace
 from functools import partial
 from random import Random
 
@@ -45,6 +46,12 @@ def test_one_insult_at_the_end_of_a_very_long_text_is_caught(model):
     assert model.predict(pa.array([clean, f"{clean} “grobnik”"]), 0.3)[1].tolist() == [0, 1]
 
 
+def test_repeating_an_insult_raises_the_score_up_to_a_point(model):
+    faint = replace(model, weights=model.weights / 100, bias=0.0)
+    twice, thrice, often, endlessly = faint.predict(pa.array(["grobnik " * n for n in (2, 3, 10, 1000)]), 0.3)[0]
+    assert twice < thrice < often == endlessly < 1
+
+
 def test_a_text_without_words_gets_the_bias_and_pairs_do_not_span_texts(model):
     scores, predicted = model.predict(pa.array([None, "", "?!", "soggy", "turnip"]), 0.3)
     assert scores[:3] == pytest.approx(1 / (1 + np.exp(-model.bias))) and not predicted.any()

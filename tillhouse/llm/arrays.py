@@ -39,10 +39,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The values in ascending order, each once."""
+    return at_most(values, 1)
+
+
+def at_most(values: np.ndarray, times: int) -> np.ndarray:
+    """The values in ascending order, none of them more than ``times`` times."""
     values = np.sort(values)
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
-    return values[is_new]
+    is_kept = np.ones(len(values), bool)
+    is_kept[times:] = values[times:] != values[:-times]
+    return values[is_kept]
 
 
 def as_lists(values, bounds: np.ndarray) -> pa.Array:

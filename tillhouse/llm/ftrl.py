@@ -24,13 +24,14 @@ class Ftrl:
     epochs: int = 5
 
     def fit(self, examples: Sequence[np.ndarray], labels: Sequence[int], values: np.ndarray) -> np.ndarray:
-        """One weight per feature. An example lists its features, each once, and feature ``i`` has ``values[i]``."""
+        """One weight per feature. An example lists its features, and each mention of ``i`` adds ``values[i]``."""
+        counted = [np.unique(features, return_counts=True) for features in examples]
         pull, squares = np.zeros(len(values)), np.zeros(len(values))
         order = np.random.default_rng(0)
         for _ in range(self.epochs):
             for row in order.permutation(len(examples)):
-                features = examples[row]
-                value, own_pull, own_squares = values[features], pull[features], squares[features]
+                features, mentions = counted[row]
+                value, own_pull, own_squares = values[features] * mentions, pull[features], squares[features]
                 root = np.sqrt(own_squares)
                 weights = self._weights(own_pull, root)
                 gradient = (0.5 + 0.5 * math.tanh(weights @ value / 2) - labels[row]) * value

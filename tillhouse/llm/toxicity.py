@@ -1,8 +1,9 @@
 """Toxicity scores from a sparse logistic regression over hashed word n-grams and skip-grams.
 
-A text's features are its words, their stems, adjacent word pairs and pairs with one word between, each counted
-once. A single insult therefore weighs the same in a long text as in a short one. Shards of the labelled rows
-are fitted side by side with FTRL-proximal, and their weights are averaged.
+A text's features are its words, their stems, adjacent word pairs and pairs with one word between. Their counts
+saturate and are not divided by the length: an insult weighs the same in a long text as in a short one, and more
+if it is repeated. Shards of the labelled rows are fitted side by side with FTRL-proximal, and their weights are
+averaged.
 """
 
 import math
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, distinct, mixed, owners
+from tillhouse.llm.arrays import GOLDEN, at_most, distinct, mixed, owners
 from tillhouse.llm.ftrl import Ftrl
 from tillhouse.llm.sampling import in_sample
 from tillhouse.llm.tasks import prepare_workers, slices, text_of, with_computed
@@ -29,6 +30,7 @@ MAX_WEIGHTS = 2**22
 
 _STEM_BYTES = (4, 5, 6, 7)
 _PAIR_DISTANCES = (1, 2)
+_SATURATION = 4
 _BIAS = -1
 _SIEVE_BITS = 20
 _SLICE_SIZE = 2**18
@@ -51,7 +53,8 @@ class ToxicityModel:
 
     def predict(self, strings: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         found = _features(strings)
-        texts, features = np.divmod(distinct(found[self._sieve.take(found & len(self._sieve) - 1)]), 2**32)
+        sieved = found[self._sieve.take(found & len(self._sieve) - 1)]
+        texts, features = np.divmod(at_most(sieved, _SATURATION), 2**32)
         places, is_known = _places(self.features, features)
         margins = self.bias + np.bincount(texts[is_known], self.weights[places[is_known]], len(strings))
         scores = 0.5 + 0.5 * np.tanh(margins / 2)
@@ -133,14 +136,14 @@ def _places(sorted_values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray,
 
 def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     order = pc.sort_indices(shard["text"]).to_numpy()
-    examples = [features for chunk in shard["text"].chunks for features in _feature_sets(chunk)]
+    examples = [features for chunk in shard["text"].chunks for features in _feature_lists(chunk)]
     labels, examples = shard["toxic"].to_numpy()[order] > 0, [examples[row] for row in order]
 
     vocabulary = _recurring(examples)
     counts = np.zeros((2, len(vocabulary)))
     for row, features in enumerate(examples):
         places, is_known = _places(vocabulary, features)
-        counts[int(labels[row]), places[is_known]] += 1
+        np.add.at(counts[int(labels[row])], places[is_known], 1.0)
         examples[row] = np.append(places[is_known], len(vocabulary)).astype(np.int32)
 
     values = np.append(_evidence(counts, np.bincount(labels, minlength=2)), 1)
@@ -150,16 +153,16 @@ def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
     return pa.table({"feature": features, "weight": weights[is_kept], "examples": np.full(len(features), len(labels))})
 
 
-def _feature_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def _feature_lists(texts: pa.Array) -> Iterator[np.ndarray]:
     for strings in slices(texts, _SLICE_SIZE):
-        found = distinct(_features(strings))
+        found = at_most(_features(strings), _SATURATION)
         for start, end in pairwise(np.searchsorted(found, np.arange(len(strings) + 1) << 32)):
             yield found[start:end].astype(np.uint32)
 
 
 def _recurring(examples: list[np.ndarray]) -> np.ndarray:
     """The features of at least two examples. One of a single example can only memorise it, and most are such."""
-    occurrences = np.concatenate(examples)
+    occurrences = np.concatenate([distinct(features) for features in examples])
     occurrences.sort()
     return distinct(occurrences[1:][occurrences[1:] == occurrences[:-1]])
 
