@@ -4,6 +4,7 @@ from random import Random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, assert_takes_any_table, documents, prose
 from tests.support import as_tuples, assert_same_rows, frame, plan_of
@@ -43,6 +44,15 @@ def test_what_is_usual_in_one_source_fails_in_another_and_small_groups_borrow_fe
     assert "Python" not in plan_of(judged) + plan_of(quality.sketch_signals(quality.measure(corpus)))
 
 
+def test_dropping_leaves_the_kept_rows_as_they_were(corpus):
+    docs = corpus.union(corpus).withColumns(dict.fromkeys(["kept", "n_words", "document"], F.lit("mine")))
+    thresholds = quality.fit_thresholds(quality.sketch_signals(quality.measure(corpus)), min_documents=10)
+    kept = quality.drop_low_quality(docs, thresholds)
+    assert kept.dtypes == docs.dtypes and "Python" not in plan_of(kept)
+    assert_same_rows(kept, docs.where("doc_id < 52 OR doc_id = 55"))
+    assert quality.drop_low_quality(docs.limit(0)).isEmpty()
+
+
 def test_the_sketches_of_two_halves_merge_into_that_of_the_whole(corpus):
     halves = [quality.sketch_signals(quality.measure(corpus.where(f"doc_id % 2 = {rest}"))) for rest in (0, 1)]
     merged = halves[0].union(halves[1]).groupBy("lang", "source", "signal", "bucket").sum("count")

@@ -65,6 +65,17 @@ def assess_quality(docs: DataFrame, *, reach: float = 3.0, min_documents: int =
     return apply_thresholds(measured, thresholds)
 
 
+def drop_low_quality(docs: DataFrame, thresholds: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that :func:`apply_thresholds` keeps, with their columns unchanged.
+
+    Null and empty texts go, and repeated rows fare alike. Without ``thresholds``, a first scan fits them to ``docs``.
+    """
+    measured = measure(docs.select("text", *GROUP, F.struct("*").alias("document")))
+    if thresholds is None:
+        thresholds = fit_thresholds(sketch_signals(measured))
+    return apply_thresholds(measured, thresholds).where("kept").select("document.*")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Add counts over each whole ``text``, whose words are separated by ASCII white space.
 
