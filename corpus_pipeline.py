@@ -3,8 +3,12 @@
 Each stage takes the session, the documents that the stage before kept, and the folder of corpus tables, from
 which the models are learned and the benchmark is read. All but the last return their input's columns.
 Empty input gives empty output, and other columns than ``doc_id`` and ``text`` may hold anything.
+
+Submit this file to run the pipeline: ``spark-submit corpus_pipeline.py --data tables/ --output corpus/``.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,9 @@ from tillhouse.llm.language import identify_language
 from tillhouse.llm.near_duplicates import drop_near_duplicates
 from tillhouse.llm.toxicity import score_toxicity
 from tillhouse.plans.scratch import scratch_table
+from tillhouse.session import build_session
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.stored_table import StoredTable
 
 MIN_LANGUAGE_SCORE = 0.2
 
@@ -63,6 +70,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, location: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep each stage's result as a table under ``location``, and return them by name.
+
+    A stage's table appears whole or not at all, and a later call starts at the first one that is missing. So a
+    location serves one snapshot of the input: another folder is refused, and rows added to this one are not seen.
+    """
+    origin = {"input": Folder(spark, sf_dir).qualified().path}
+    docs, results = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        table = StoredTable(spark, f"{location}/{name}")
+        if not table.exists():
+            table.replace(stage(spark, docs, sf_dir), notes=origin)
+        elif table.notes() != origin:
+            raise FileExistsError(f"{table.location} was not made from {sf_dir}")
+        docs = results[name] = table.read()
+    return results
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="where each stage's result is kept; a stopped run resumes")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    options = parser.parse_args()
+    for name, docs in run_resumably(build_session(options.local), options.data, options.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Pack the rows away, so that no column an operator adds can replace one of theirs."""
     return docs.select("text", F.struct("*").alias("document"))
@@ -70,3 +105,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _kept(judged: DataFrame, condition: Column) -> DataFrame:
     return judged.where(condition).select("document.*")
+
+
+if __name__ == "__main__":
+    main()

@@ -54,3 +54,23 @@ def test_empty_tables_run_through_every_stage(spark, sample_tables, tmp_path):
         read_table(spark, sample_tables.dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and "token_ids" in result.columns
+
+
+def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, sample_tables, tmp_path, monkeypatch):
+    def stages(**conditions):
+        found = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", found)
+
+    output, failure = f"{tmp_path}/output", "assert_true(doc_id < 0, 'the power went out') IS NULL"
+    stages(english="lang = 'en'", long=failure)
+    with pytest.raises(Exception, match="the power went out"):
+        corpus_pipeline.run_resumably(spark, sample_tables.dir, output)
+
+    stages(english=failure, long="n_chars > 2000")
+    docs = read_table(spark, sample_tables.dir, "documents")
+    results = corpus_pipeline.run_resumably(spark, sample_tables.dir, output)
+    assert_same_rows(results["long"], docs.where("lang = 'en' AND n_chars > 2000"))
+
+    docs.limit(1).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_resumably(spark, str(tmp_path), output)
