@@ -1,6 +1,7 @@
 """A small batch of changes costs what it changes, not what the table holds."""
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -13,6 +14,7 @@ from tillhouse.plans.joins import BROADCAST_BYTES
 from tillhouse.sources.stored_table import StoredTable
 from tillhouse.streaming import access
 from tillhouse.warehouse import build, summaries, upkeep
+from tillhouse.warehouse.access import grant
 
 
 @pytest.fixture
@@ -50,10 +52,12 @@ def test_one_correction_ranks_its_own_stamps_and_shuffles_no_kept_row(spark, war
     build.store_fact(warehouse, frame(spark, made_up.SALES, model.SALE_SCHEMA))
     upkeep.merge_corrections(warehouse, frame(spark, made_up.CORRECTIONS, model.CORRECTION_SCHEMA))
     ranked, written = spy(corrections, "first_rows"), spy(StoredTable, "replace_partitions", 1)
+    searched = spy(corrections.Winners, "removed", 1)
 
     cancellation = (99, at("07-10 00:00"), "delete", 18, *[None] * 8)
     assert upkeep.merge_corrections(warehouse, frame(spark, [cancellation], model.CORRECTION_SCHEMA)) == {"2024-01-31"}
     assert_same_rows(ranked[0].select("change_id"), [(9,), (99,)])
+    assert "GreaterThanOrEqual(sale_id,18)" in plan_of(searched[0])
     plan = plan_of(written[0])
     assert " Exchange" not in plan[: plan.index("Scan parquet")]
 
@@ -75,3 +79,43 @@ def test_a_late_read_reopens_only_the_sessions_that_it_joins(spark, warehouse, t
     assert [folder[-10:] for folder in before & after] == ["2024-03-05"]
     found = sessions.sessions(access.session_visits(warehouse).read())
     assert_same_rows(found.select("principal", "num_requests"), [("kim", 3), ("kim", 1), ("kim", 1), ("lee", 1)])
+
+
+def stream_in(spark, folder, job, schema, *rows):
+    frame(spark, list(rows), schema).write.parquet(str(folder), mode="append")
+    job(spark.readStream.schema(schema).parquet(str(folder))).awaitTermination()
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_one_grant_request_rewrites_one_bucket(spark, warehouse, tmp_path, configure, broadcast_bytes):
+    def ask(number, time, principal):
+        request = (number, at(time), principal, "core", "READER")
+        stream_in(spark, tmp_path, partial(access.merge_grant_requests, warehouse), model.GRANT_REQUEST_SCHEMA, request)
+        return set(warehouse.stored_grants.published().folders)
+
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    held = [(f"user{number}", "core", "READER") for number in range(200)]
+    warehouse.stored_grants.replace(frame(spark, held, model.GRANT_SCHEMA))
+    before = ask(1, "03-02 10:00", "kim")
+    assert len(before) > 5 and len(before - ask(2, "03-01 10:00", "kim")) == 1
+
+    grant(warehouse, "lee", "core", "READER")
+    ask(3, "03-03 10:00", "lee")
+    added = [("kim", "core", "READER", at("03-01 10:00")), ("lee", "core", "READER", None)]
+    assert_same_rows(warehouse.grants(), [(*row, None) for row in held] + added)
+
+
+def test_one_policy_change_rewrites_one_bucket(spark, warehouse, tmp_path):
+    def change(number, predicate):
+        row = (number, at("03-01 10:00"), model.FACT_SALES, "p0", ["kim"], predicate)
+        stream_in(spark, tmp_path, job, model.POLICY_CHANGE_SCHEMA, row)
+        return set(warehouse.stored_policies.published().folders)
+
+    catalog = frame(spark, [(model.FACT_SALES, "core", "table", [])], model.OBJECT_SCHEMA)
+    job = partial(access.apply_policy_changes, warehouse, catalog)
+    stored = [(model.FACT_SALES, f"p{number}", ["kim"], "TRUE") for number in range(200)]
+    warehouse.stored_policies.replace(frame(spark, stored, model.POLICY_SCHEMA))
+    before, after = change(1, "quantity > 1"), change(2, "quantity > 2")
+    assert len(before) > 5 and len(before - after) == 1 and change(3, "no such thing") == after
+    expected = [(*stored[0][:3], "quantity > 2"), *stored[1:]]
+    assert_same_rows(warehouse.policies().select(*model.POLICY_COLUMNS), frame(spark, expected, model.POLICY_SCHEMA))

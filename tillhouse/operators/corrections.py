@@ -51,6 +51,11 @@ class Winners:
         """Whether their ids are broadcast, so that the rows they are matched with stay where they are."""
         return self._ids.fits_broadcast
 
+    def in_id_range(self) -> Column:
+        """A filter that every corrected sale passes, with which a scan skips the row groups of other id ranges."""
+        first, last = self.changes.agg(F.min("sale_id"), F.max("sale_id")).collect()[0]
+        return F.col("sale_id").between(first, last)
+
     def added(self) -> DataFrame:
         """The sales that the upserts add, each with its ``change_id``."""
         return self.changes.where(F.col("change_type") == UPSERT).select(*SALE_COLUMNS, "change_id")

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import DAY, micros, utc_day
-from tillhouse.model import DENIED, GRANT_REQUEST_SCHEMA, READ_SCHEMA
+from tillhouse.model import (
+    DENIED,
+    GRANT_KEY,
+    GRANT_REQUEST_SCHEMA,
+    GRANT_SCHEMA,
+    POLICY_KEY,
+    POLICY_SCHEMA,
+    READ_SCHEMA,
+)
 from tillhouse.operators import audit, grants, policies, sessions
 from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
@@ -74,7 +82,8 @@ def merge_grant_requests(warehouse: Warehouse, requests: DataFrame, trigger: Tri
 
     def merge(batch: Batch) -> None:
         batch.append_to(warehouse.report("invalid_grant_requests"), grants.invalid_requests(batch.rows))
-        batch.replace(warehouse.stored_grants, grants.merge_dated_grants(warehouse.grants(), batch.rows))
+        valid = grants.valid_requests(batch.rows)
+        batch.merge_into(warehouse.stored_grants, GRANT_SCHEMA, GRANT_KEY, valid, grants.merge_dated_grants)
 
     return start(warehouse, "grant_requests", requests, merge, trigger)
 
@@ -87,8 +96,8 @@ def apply_policy_changes(
     def merge(batch: Batch) -> None:
         judged = checkpoint(policies.judge_changes(batch.rows, catalog))
         batch.append_to(warehouse.report("rejected_policy_changes"), policies.rejected_changes(judged))
-        latest = policies.latest_policies(warehouse.policies(), policies.accepted_changes(judged))
-        batch.replace(warehouse.stored_policies, latest)
+        accepted = policies.accepted_changes(judged)
+        batch.merge_into(warehouse.stored_policies, POLICY_SCHEMA, POLICY_KEY, accepted, policies.latest_policies)
 
     return start(warehouse, "policy_changes", changes, merge, trigger)
 

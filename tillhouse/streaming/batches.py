@@ -4,12 +4,15 @@ After a failure Spark offers a batch again under the same number. Each table rec
 it has taken in the same version that holds the batch's rows, and skips the repeat.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tillhouse.plans.joins import Lookup
+from tillhouse.sources.bucketed_table import BucketedTable, TouchedRows
 from tillhouse.sources.stored_table import Notes, StoredTable
 from tillhouse.warehouse.catalog import Warehouse
 
@@ -39,6 +42,27 @@ class Batch:
         if self.is_new_to(table):
             table.replace(rows, notes=self.notes)
 
+    def merge_into(
+        self,
+        table: StoredTable,
+        schema: StructType,
+        key: Sequence[str],
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """Replace the stored rows that share a ``key`` with ``changes`` by ``merge(those rows, changes)``.
+
+        A table that is not in hash buckets yet is rewritten whole, once. Later batches rewrite only their buckets.
+        """
+        if not self.is_new_to(table):
+            return
+        target = BucketedTable(table, key)
+        if target.is_bucketed():
+            touched = TouchedRows(target, Lookup(changes.select(*key).distinct()), schema)
+            touched.replace(merge(touched.read(), changes), self.notes)
+        else:
+            target.replace(merge(table.read_or_empty(schema), changes), self.notes)
+
 
 def start(
     warehouse: Warehouse,

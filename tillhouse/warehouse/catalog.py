@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.sql_text import quote, quote_name
 from tillhouse.model import GRANT_SCHEMA, LAYERS, OBJECT_SCHEMA, POLICY_SCHEMA, layer_of
 from tillhouse.plans.scratch import scratch_folder
+from tillhouse.sources.bucketed_table import BUCKET
 from tillhouse.sources.folders import Folder, Journal
 from tillhouse.sources.inputs import literal_frame
 from tillhouse.sources.stored_table import LOAD_COLUMN, Layout, StoredTable, Version, partition_of
@@ -60,8 +61,8 @@ class Warehouse:
         self._view_texts: dict[str, str] = {}
         self._root = Folder(spark, location).qualified()
         self.location = self._root.path
-        self.stored_grants = StoredTable(spark, f"{self.location}/governance/layer_grants")
-        self.stored_policies = StoredTable(spark, f"{self.location}/governance/row_policies")
+        self.stored_grants = StoredTable(spark, f"{self.location}/governance/layer_grants", Layout())
+        self.stored_policies = StoredTable(spark, f"{self.location}/governance/row_policies", Layout())
 
     @classmethod
     def open(cls, spark: SparkSession, location: str | None = None, prefix: str = "") -> Warehouse:
@@ -135,10 +136,10 @@ class Warehouse:
         return Reader(principal, tables, self.views(), self.grants(), self.policies(), sealed=sealed)
 
     def grants(self) -> DataFrame:
-        return self.stored_grants.read_or_empty(GRANT_SCHEMA)
+        return self.stored_grants.read_or_empty(GRANT_SCHEMA).drop(BUCKET)
 
     def policies(self) -> DataFrame:
-        return self.stored_policies.read_or_empty(POLICY_SCHEMA)
+        return self.stored_policies.read_or_empty(POLICY_SCHEMA).drop(BUCKET)
 
     def table_names(self) -> list[str]:
         """The tables that have a published version."""

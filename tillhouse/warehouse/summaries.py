@@ -7,47 +7,24 @@ from tillhouse.model import SUMMARY_KEY
 from tillhouse.operators.corrections import apply_deltas
 from tillhouse.plans.joins import Lookup
 from tillhouse.plans.scratch import checkpoint
-from tillhouse.sources.stored_table import Layout, Notes, partitions_in
+from tillhouse.sources.bucketed_table import BucketedTable, TouchedRows
+from tillhouse.sources.stored_table import Notes
 from tillhouse.warehouse.catalog import Warehouse
 
-SUMMARY_BUCKETS = "spark.tillhouse.summary.buckets"
-_DEFAULT_BUCKETS = 16
 
-
-class StoredSummary:
-    """The summary in additive form, partitioned by a hash bucket of its key.
-
-    The number of buckets is taken from ``spark.tillhouse.summary.buckets`` when the table is first stored.
-    """
+class StoredSummary(BucketedTable):
+    """The summary in additive form, partitioned by a hash bucket of its key."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.table = warehouse.state(name, Layout("bucket"))
-        configured = int(warehouse.spark.conf.get(SUMMARY_BUCKETS, str(_DEFAULT_BUCKETS)))
-        self._notes = {"buckets": self.table.notes().get("buckets", configured)}
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
-
-    def replace(self, state: DataFrame) -> None:
-        self.table.replace(self._bucketed(state), notes=self._notes)
+        super().__init__(warehouse.state(name), SUMMARY_KEY)
 
     def refresh(self, deltas: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Fold deltas in, and return the changed groups with their ``status``.
 
         Only the buckets of touched groups are read and rewritten, and only those groups are added up again.
         """
-        touched = Lookup(deltas)
-        buckets = partitions_in(self._bucketed(touched.table), "bucket")
-        stored = self.table.read_or_empty(deltas.schema, buckets).drop("bucket")
-        after = checkpoint(apply_deltas(touched.join(stored, SUMMARY_KEY, "left_semi", null_safe=True), touched.table))
-        self.table.merge_partitions(
-            self._bucketed(touched.join(stored, SUMMARY_KEY, "left_anti", null_safe=True)),
-            self._bucketed(after.where(F.col("num_sales") > 0).drop("status")),
-            buckets,
-            notes={**self._notes, **(notes or {})},
-            kept_in_place=touched.fits_broadcast,
-        )
+        changes = Lookup(deltas)
+        touched = TouchedRows(self, changes, deltas.schema)
+        after = checkpoint(apply_deltas(touched.read(), changes.table))
+        touched.replace(after.where(F.col("num_sales") > 0).drop("status"), notes)
         return after.where(F.col("status").isNotNull())
-
-    def _bucketed(self, groups: DataFrame) -> DataFrame:
-        return groups.withColumn("bucket", F.pmod(F.xxhash64(*SUMMARY_KEY), F.lit(self._notes["buckets"])))

@@ -37,7 +37,7 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str |
     fact, ledger = warehouse.stored(FACT_SALES), applied_corrections(warehouse)
     winners = Winners(corrections, ledger.read() if ledger.exists() else None)
     added = to_fact(winners.added().select(*SALE_COLUMNS))
-    removed = winners.removed(fact.read().select("sale_id", "sale_date"))
+    removed = winners.removed(fact.read().where(winners.in_id_range()).select("sale_id", "sale_date"))
     with tasks_by_size(warehouse.spark):
         losing, gaining = partitions_in(removed, "sale_date"), partitions_in(added, "sale_date")
         if losing or gaining:
