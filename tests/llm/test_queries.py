@@ -97,7 +97,7 @@ def test_toxicity_of_held_out_documents(run, rows, texts):
     assert_same_rows([row[:2] for row in scored], [(i, crc32(str(i).encode()) % 4 == 2) for i in texts])
     assert all(predicted == (score >= 0.3) for *_, score, predicted in scored)
     clean, toxic = ([row[3] for row in scored if row[1] and labels.get(row[0]) == label] for label in (0, 1))
-    assert np.mean(clean) < 0.03 and np.mean(toxic) > 0.5
+    assert np.mean(clean) < 0.03 and np.mean(toxic) > 0.85
 
 
 def test_archives(run, rows):
