@@ -19,6 +19,7 @@ OTHER = "We and our partners would like to tell you about something else entirel
 BODY = f"<h1>Flood</h1><p>{FIRST}</p><h2>What next</h2><p>Wait.</p><p>{SECOND}</p>"
 TEXT = f"Flood\n{FIRST}\nWhat next\nWait.\n{SECOND}"
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>Local news</a></ul>"
+THREAD = "<div id=comments>" + f"<p>{OTHER}" * 9
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,52 @@ def test_the_article_is_found_in_layouts_that_were_not_trained_on(model, html):
     assert main_text(html, model) == TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<article class='post has-comments'>{BODY}</article>",
+        f"<article class='post comments-open'>{BODY}</article>",
+        f"<article class='post category-social tag-legal'>{BODY}</article>{THREAD}",
+        f"<main class=sidebar-right>{BODY}</main><aside>{OTHER}</aside>{THREAD}",
+        f"<div class='layout sidebar-right'><article>{BODY}</article></div>{THREAD}",
+        f"<article>{BODY.replace('<p>', '<p class=margin-bottom>')}</article>",
+        f"<article>{BODY.replace('</h1>', '</h1><div class=content-no-ads>')}</article>",
+        f"<a name=top><div>{BODY}</div>",
+    ],
+)
+def test_names_that_only_mention_furniture_do_not_cost_the_article(model, html):
+    assert main_text(html, model) == TEXT
+
+
+@pytest.mark.parametrize(
+    "insert",
+    [
+        f"<ins class=adsbygoogle>{OTHER}</ins>",
+        f"<span class=advert>{OTHER}</span>",
+        f"<div class=related><article><h1>Elsewhere</h1><p>{OTHER}</article></div>",
+        f"<article class=comment><p>{OTHER}</article>",
+    ],
+)
+def test_furniture_between_paragraphs_is_left_out(model, insert):
+    assert main_text(f"<article>{BODY.replace('<h2>', insert + '<h2>')}</article>", model) == TEXT
+
+
+@pytest.mark.parametrize(
+    "html, texts",
+    [
+        ("<p>a <x-term>b</x-term> c<o:p></o:p><math><mi>d</mi></math>", ["a b cd"]),
+        ("<x-card>a</x-card><x-card>b</x-card>", ["a", "b"]),
+        ("<p>a <button>no</button><input>b", ["a b"]),
+        ("<pre><span class=comment>a</span> b</pre>", ["a b"]),
+        ("<!-->a<!--->b<!-- no --!>c", ["abc"]),
+        ("a</p>b</br>c", ["a", "b c"]),
+        ("<script src='x'/>a<script src=//y/>no()</script>b", ["ab"]),
+    ],
+)
+def test_blocks_break_only_where_the_text_does(html, texts):
+    assert [block.text for block in leaf_blocks(html)] == texts
+
+
 def test_held_out_pages_are_nearly_all_extracted_exactly(model):
     assert sum(main_text(html, model) == text for html, text in layout_pages(200, seed=1)) >= 180
 

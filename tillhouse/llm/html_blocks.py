@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 
 # Kinds of HTML elements: those that continue a line, those without content, and those whose content is not shown.
 _INLINE = frozenset(
@@ -17,6 +18,14 @@ _UNSEEN = frozenset(
     "audio canvas datalist iframe noframes noscript object script select style svg template textarea title "
     "video".split()
 )
+# These always begin a block. Elements of no kind above, such as custom ones, do so only outside running text.
+_TEXT_BLOCKS = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+_BLOCKS = _TEXT_BLOCKS | frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
+    "footer form head header hgroup hr html legend li main menu nav ol section summary table tbody td tfoot th thead "
+    "tr ul".split()
+)
+_CONTROLS = ("button", "label")
 # Elements whose end tag may be left out: what each start tag ends, if that is the innermost open block.
 _ENDS = {
     "li": ("li",),
@@ -29,11 +38,12 @@ _ENDS = {
 }
 # A comment, a declaration or a tag. Each may run to the end of the page, so matching never backtracks.
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*>?|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 # Inside these elements nothing is markup but their own end tag.
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_RAW_TEXT_TAGS = {tag: re.compile(rf"<(/?){tag}\b|\Z", re.IGNORECASE) for tag in _RAW_TEXT_ENDS}
 _ABSURD_REFERENCE = re.compile(r"&#[0-9]{99,};?")
 _STRUCTURE = frozenset("blockquote dl figure ol pre section table ul".split())
 
@@ -64,6 +74,10 @@ ROLE_WORDS = {
     CONTENT: "article body content entry main post story text",
 }
 _WORD_ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
+# What follows one of these in a name is not what the element is: "has-comments", "tag-legal", "margin-bottom".
+_QUALIFIERS = frozenset("align border category has margin no padding tag with without".split())
+# An inline element with one of these roles is a block of its own, unless it stands in running text.
+_INSERTS = ("advert", "comments", "form", "notice", "sidebar")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -129,13 +143,23 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     return described
 
 
-def _read_attributes(attributes: str) -> tuple[bool, str | None]:
-    """Whether a tag's attributes hide its element, and the role that its names suggest."""
+def _read_attributes(attributes: str) -> tuple[bool, bool, str | None]:
+    """Whether a tag's attributes hide its element or make it a mere link target, and the role that they suggest."""
+    if not attributes:
+        return False, False, None
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES)))
-    roles = {_WORD_ROLES.get(word.lower()) for word in _NAME_WORD.findall(names)}
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return is_hidden, next((role for role in ROLE_WORDS if role in roles), None)
+    is_target = "href" not in values and ("name" in values or "id" in values)
+    return is_hidden, is_target, _named_role(" ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES))))
+
+
+def _named_role(names: str) -> str | None:
+    roles = {
+        _WORD_ROLES.get(word)
+        for name in names.split()
+        for word in takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
+    }
+    return next((role for role in ROLE_WORDS if role in roles), None)
 
 
 class _BlockReader:
@@ -145,7 +169,7 @@ class _BlockReader:
         root = Element("html")
         self.blocks: list[Block] = []
         self._elements, self._open, self._open_blocks, self._open_tags = [], [root], [root], Counter()
-        self._parts, self._link_chars = [], 0
+        self._parts, self._link_chars, self._has_text = [], 0, False
 
     def read(self, html: str) -> None:
         place = 0
@@ -155,16 +179,22 @@ class _BlockReader:
             is_end, tag, attributes = markup.groups("")
             tag, place = tag.lower(), markup.end()
             if is_end:
-                self._close(tag)
-            elif tag in _RAW_TEXT_ENDS and not attributes.endswith("/"):
-                place = _RAW_TEXT_ENDS[tag].search(html, place).start()
+                self._end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                # A closing slash holds only in XHTML, where no end tag comes next.
+                if not attributes.endswith("/") or _RAW_TEXT_TAGS[tag].search(html, place)[1]:
+                    place = _RAW_TEXT_ENDS[tag].search(html, place).start()
             elif tag and not (tag in _UNSEEN and attributes.endswith("/")):
                 self._start(tag, attributes)
         self._add_text(html[place:])
         self._finish()
 
     def _start(self, tag: str, attributes: str) -> None:
-        is_block = tag not in _INLINE and tag not in _UNSEEN
+        is_hidden, is_target, named_role = _read_attributes(attributes)
+        in_text = self._has_text or self._open_blocks[-1].tag in _TEXT_BLOCKS
+        shows_nothing = tag in _UNSEEN or (in_text and tag in _CONTROLS)
+        stands_apart = not in_text and (tag not in _INLINE or named_role in _INSERTS)
+        is_block = not shows_nothing and (tag in _BLOCKS or stands_apart)
         if is_block and not self._open[-1].is_unseen:
             self._end_block()
         while is_block and self._is_ended_by(tag):
@@ -173,18 +203,23 @@ class _BlockReader:
             self._add_text(" ")
         if tag in _VOID or tag in ("html", "body"):
             return
-        inner = self._open[-1]
-        is_hidden, named_role = _read_attributes(attributes) if attributes else (False, None)
-        role = _TAG_ROLES.get(tag)
-        role = named_role or role if role in (None, CONTENT) else role
-        is_unseen, is_link = inner.is_unseen or is_hidden or tag in _UNSEEN, inner.is_link or tag == "a"
-        element = Element(tag, self._open_blocks[-1], role, is_unseen, is_link)
+        inner, role = self._open[-1], _TAG_ROLES.get(tag)
+        if role is None or tag == "article":
+            role = named_role or role
+        is_link = inner.is_link or (tag == "a" and not is_target)
+        element = Element(tag, self._open_blocks[-1], role, inner.is_unseen or is_hidden or shows_nothing, is_link)
         self._open.append(element)
         self._open_tags[tag] += 1
-        if tag not in _INLINE:
+        if is_block or shows_nothing:
             self._open_blocks.append(element)
             self._elements.append(element)
 
+    def _end(self, tag: str) -> None:
+        """As in browsers, an end tag of ``br`` or ``p`` that closes nothing stands for the whole element."""
+        if tag in ("br", "p") and not self._open_tags[tag]:
+            self._start(tag, "")
+        self._close(tag)
+
     def _is_ended_by(self, tag: str) -> bool:
         innermost = self._open_blocks[-1].tag
         return innermost == "p" or innermost in _ENDS.get(tag, ())
@@ -204,14 +239,16 @@ class _BlockReader:
         inner = self._open[-1]
         if not inner.is_unseen:
             self._parts.append(unescape(data))
-            self._link_chars += inner.is_link and len(data.strip())
+            size = len(data.strip())
+            self._link_chars += inner.is_link and size
+            self._has_text |= size > 0
 
     def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(text, self._open_blocks[-1], self._link_chars))
                 self._open_blocks[-1].size += len(text)
-            self._parts, self._link_chars = [], 0
+            self._parts, self._link_chars, self._has_text = [], 0, False
 
     def _finish(self) -> None:
         self._end_block()
@@ -219,20 +256,33 @@ class _BlockReader:
             element.parent.size += element.size
             element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
         root = self._open[0]
+        _clear_frames(self._elements, root.size)
         if any(element.role == CONTENT and element.size for element in self._elements):
             root.context = frozenset(["outside_content"])
         for element in self._elements:
-            _inherit(element, root.size)
+            _inherit(element)
+
+
+def _clear_frames(elements: list[Element], page_size: int) -> None:
+    """A name such as "sidebar-right", or a form around the whole page, says nothing about the text inside.
+
+    A frame holds a title, and either most of the page or its largest piece of content.
+    """
+    contents = (element for element in elements if element.role == CONTENT)
+    inner, around_content = max(contents, key=lambda element: element.size, default=None), set()
+    while inner and inner.has_title:
+        around_content.add(inner)
+        inner = inner.parent
+    for element in elements:
+        is_frame = element.has_title and (2 * element.size > page_size or element in around_content)
+        if is_frame and element.role != CONTENT:
+            element.role = None if element.tag == "form" else _TAG_ROLES.get(element.tag)
 
 
-def _inherit(element: Element, page_size: int) -> None:
+def _inherit(element: Element) -> None:
     """Work out an element's context from its parent's. The names in a context come from fixed lists."""
     context, role = element.parent.context, element.role
-    # A name such as "with-sidebar", or a form around the whole page, says nothing about the text inside.
-    is_frame = element.has_title and 2 * element.size > page_size and _TAG_ROLES.get(element.tag) in (None, "form")
-    if is_frame and role != CONTENT:
-        role = None
-    elif role == "header" and f"role:{CONTENT}" in context:
+    if role == "header" and f"role:{CONTENT}" in context:
         role = "headline"
     if role == CONTENT:
         context -= {"outside_content"}
