@@ -11,8 +11,9 @@ from tillhouse import model
 from tillhouse.operators import corrections, reports, sessions
 from tillhouse.operators.fact import price_sales
 from tillhouse.plans.joins import BROADCAST_BYTES
-from tillhouse.sources.stored_table import StoredTable
+from tillhouse.sources.stored_table import Layout, StoredTable
 from tillhouse.streaming import access
+from tillhouse.streaming.batches import Batch
 from tillhouse.warehouse import build, summaries, upkeep
 from tillhouse.warehouse.access import grant
 
@@ -81,6 +82,34 @@ def test_a_late_read_reopens_only_the_sessions_that_it_joins(spark, warehouse, t
     assert_same_rows(found.select("principal", "num_requests"), [("kim", 3), ("kim", 1), ("kim", 1), ("lee", 1)])
 
 
+@pytest.mark.parametrize(
+    "layout, file_bytes, folders", [(Layout(), 2**28, 2), (Layout("day"), 2**28, 2), (Layout(), 1, 4)]
+)
+def test_batches_leave_few_folders_unless_the_table_is_large(spark, tmp_path, monkeypatch, layout, file_bytes, folders):
+    monkeypatch.setattr(upkeep, "FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr(upkeep, "FILE_BYTES", file_bytes)
+    table = StoredTable(spark, str(tmp_path), layout)
+    for number in (0, 1, 2, 2, 3):
+        rows = frame(spark, [(number, "monday")], "number long, day string")
+        Batch(rows, "stream", number).append_to(table, rows)
+    assert len(table.published().folders) == folders
+    assert_same_rows(table.read(), [(number, "monday") for number in range(4)])
+
+
+def test_merged_corrections_leave_few_folders_and_keep_their_stamps(spark, warehouse, monkeypatch):
+    def merge(number, time, sale_id):
+        upsert = (number, at(time), "upsert", sale_id, *sale[1:])
+        return upkeep.merge_corrections(warehouse, frame(spark, [upsert], model.CORRECTION_SCHEMA))
+
+    monkeypatch.setattr(upkeep, "FOLDERS_PER_PARTITION", 1)
+    sale = made_up.SALES[0]
+    build.store_fact(warehouse, frame(spark, [sale], model.SALE_SCHEMA))
+    assert merge(1, "07-10 00:00", 101) and merge(2, "07-10 00:00", 102) and not merge(3, "07-09 00:00", 101)
+    fact, ledger = warehouse.stored(model.FACT_SALES), upkeep.applied_corrections(warehouse)
+    assert len(fact.published().folders) == len(ledger.published().folders) == 1
+    assert_same_rows(fact.read().select("sale_id"), [(sale[0],), (101,), (102,)])
+
+
 def stream_in(spark, folder, job, schema, *rows):
     frame(spark, list(rows), schema).write.parquet(str(folder), mode="append")
     job(spark.readStream.schema(schema).parquet(str(folder))).awaitTermination()

@@ -24,6 +24,7 @@ from tillhouse.sources.stored_table import Layout, StoredTable, partitions_in
 from tillhouse.streaming.batches import Batch, Trigger, start
 from tillhouse.streaming.event_log import EventLog
 from tillhouse.warehouse.catalog import Warehouse
+from tillhouse.warehouse.upkeep import compact_if_crowded
 
 
 def audit_log(warehouse: Warehouse) -> EventLog:
@@ -67,6 +68,7 @@ def track_sessions(
         merged = sessions.merge_visits(near.join(stored, sessions.SESSION_KEY, "left_semi").union(visits), gap)
         kept = near.join(stored, sessions.SESSION_KEY, "left_anti")
         table.merge_partitions(by_day(kept), by_day(merged), days, notes=batch.notes, kept_in_place=near.fits_broadcast)
+        compact_if_crowded(table)
 
     def extend(batch: Batch) -> None:
         fresh = log.unseen(batch.rows)

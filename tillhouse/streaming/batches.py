@@ -15,6 +15,7 @@ from tillhouse.plans.joins import Lookup
 from tillhouse.sources.bucketed_table import BucketedTable, TouchedRows
 from tillhouse.sources.stored_table import Notes, StoredTable
 from tillhouse.warehouse.catalog import Warehouse
+from tillhouse.warehouse.upkeep import compact_if_crowded
 
 Trigger = Mapping[str, bool | str] | None
 
@@ -37,6 +38,7 @@ class Batch:
     def append_to(self, table: StoredTable, rows: DataFrame) -> None:
         if self.is_new_to(table):
             table.append(rows, notes=self.notes)
+            compact_if_crowded(table)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         if self.is_new_to(table):

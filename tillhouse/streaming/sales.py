@@ -19,8 +19,6 @@ from tillhouse.warehouse.reader import Reader
 from tillhouse.warehouse.summaries import StoredSummary
 
 _DAILY_STATE_PARTITIONS = 8
-# Each batch adds a folder to every day it touches. Beyond this many per day, the fact is compacted.
-_FOLDERS_PER_DAY = 16
 
 
 def _ingest(warehouse: Warehouse, batch: Batch, lines: DataFrame) -> None:
@@ -28,8 +26,6 @@ def _ingest(warehouse: Warehouse, batch: Batch, lines: DataFrame) -> None:
     fact = warehouse.stored(FACT_SALES, BY_DAY_AND_REGION)
     batch.append_to(warehouse.report("quarantine"), bad)
     batch.append_to(fact, to_fact(good.drop("file_id")))
-    if len(fact.published().folders) > _FOLDERS_PER_DAY * len(fact.partitions()):
-        upkeep.compact(fact)
 
 
 def ingest_lines(warehouse: Warehouse, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:

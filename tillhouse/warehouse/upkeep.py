@@ -16,6 +16,9 @@ from tillhouse.sources.stored_table import NULL_PARTITION, StoredTable, partitio
 from tillhouse.warehouse.build import BUILD_ID
 from tillhouse.warehouse.catalog import Warehouse
 
+FILE_BYTES = 256 * 2**20
+FOLDERS_PER_PARTITION = 16
+
 
 def build_id(warehouse: Warehouse) -> str:
     """What tells the stored fact from those of earlier and later builds."""
@@ -43,6 +46,8 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str |
         if losing or gaining:
             fact.merge_partitions(winners.kept(fact.read(losing)), added, losing, kept_in_place=winners.are_few)
     ledger.append(winners.changes.select(*STAMP_COLUMNS))
+    compact_if_crowded(ledger)
+    compact_if_crowded(fact)
     return losing | gaining
 
 
@@ -60,7 +65,21 @@ def backfill_period(warehouse: Warehouse, lines: DataFrame, first_day: date, las
     warehouse.stored(FACT_SALES).replace_partitions(to_fact(good), days)
 
 
-def compact(table: StoredTable, file_bytes: int = 256 * 2**20) -> set[str | None]:
+def compact_if_crowded(table: StoredTable) -> None:
+    """Keep a table's folders in proportion to its partitions or bytes, however many batches have added to it.
+
+    Compaction rewrites all of a table without partitions, so the larger that is, the more folders it may gather.
+    """
+    version = table.published()
+    partitions = len(table.partitions()) if version.layout.partition_by else 1
+    surplus = len(version.folders) - FOLDERS_PER_PARTITION * partitions
+    if surplus <= 0:
+        return
+    if version.layout.partition_by or (table.files().agg(F.sum("num_bytes")).first()[0] or 0) < surplus * FILE_BYTES:
+        compact(table)
+
+
+def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> set[str | None]:
     """Rewrite the days that have more files than their size needs, and return those days.
 
     Each such day gets its own run of tasks, one per file it needs, so a small day ends up in exactly
