@@ -81,6 +81,18 @@ def test_files_are_standard_and_small_payloads_are_not_revisited(spark, tmp_path
         write_warc(frame(spark, pages, SCHEMA), str(tmp_path))
 
 
+def test_records_of_other_crawlers_keep_their_payloads(spark, tmp_path):
+    headers = {
+        "WARC-Type": "response",
+        "WARC-Target-URI": "<http://a.example/>",
+        "Content-Type": "\r\n\tapplication/http",
+    }
+    heads = [b"HTTP/1.0 200 OK\nServer: old\n\n", b"HTTP/1.1 200 OK\r\nServer: mixed\n\r\n", b"HTTP/1.1 200 OK\r\n\r\n"]
+    body = b"\none\n\ntwo\r\n\r\nthree"
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(compressed_record(headers, head + body) for head in heads))
+    assert_same_rows(read_warc(spark, str(tmp_path)).select("url", "payload"), [("http://a.example/", body)] * 3)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(frame(spark, [], SCHEMA), str(tmp_path)) == 0
     assert read_warc(spark, str(tmp_path)).isEmpty()

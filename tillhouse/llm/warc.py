@@ -54,7 +54,7 @@ RECORD_SCHEMA = (
 
 # The standard's name for a revisit whose payload equals that of the record it refers to.
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]|^<")
 _BATCH_BYTES = 2**22
 
 
@@ -197,6 +197,11 @@ def _integer(text: str | None) -> int | None:
     return number if number is not None and -(2**63) <= number < 2**63 else None
 
 
+def _bare_uri(text: str | None) -> str | None:
+    """Version 1.0 of the format puts a URI in angle brackets."""
+    return text[1:-1] if text and text[0] + text[-1] == "<>" else text
+
+
 def _record_row(record: Record, path: str) -> dict:
     headers = record.headers
     is_http = headers.get("content-type", "").startswith("application/http")
@@ -208,7 +213,7 @@ def _record_row(record: Record, path: str) -> dict:
         size, digest = len(payload), payload_digest(payload)
     return {
         "page_id": _integer(headers.get("warc-page-id")),
-        "url": headers.get("warc-target-uri"),
+        "url": _bare_uri(headers.get("warc-target-uri")),
         "record_type": headers["warc-type"],
         "record_id": headers.get("warc-record-id"),
         "date": headers.get("warc-date"),

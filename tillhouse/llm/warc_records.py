@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\r?\n[ \t]+")
 _READ_AHEAD = 2**20
 _STEP = 2**13
 # Deflate copies at most this many bytes verbatim before it inserts a block header.
@@ -47,10 +50,13 @@ def message(first_line: str, headers: Mapping[str, object], body: bytes) -> byte
 
 
 def split_message(content: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers, by names in lower case, and the body."""
-    head, _, body = content.partition(_BLANK_LINE)
-    fields = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
-    return {name.lower(): value.strip(" \t") for name, _, value in fields}, body
+    """The headers, by names in lower case, and the body.
+
+    Some servers end their lines with a bare line feed, and an indented line continues the header before it.
+    """
+    head, *body = _END_OF_HEAD.split(content, maxsplit=1)
+    fields = (line.partition(":") for line in _FOLD.sub(" ", head.decode(errors="replace")).split("\n")[1:])
+    return {name.lower(): value.strip(" \t\r") for name, _, value in fields}, b"".join(body)
 
 
 def compressed_record(headers: Mapping[str, object], block: bytes) -> bytes:
