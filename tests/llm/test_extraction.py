@@ -55,17 +55,36 @@ def test_the_article_is_found_in_layouts_that_were_not_trained_on(model, html):
         f"<article>{BODY.replace('<p>', '<p class=margin-bottom>')}</article>",
         f"<article>{BODY.replace('</h1>', '</h1><div class=content-no-ads>')}</article>",
         f"<a name=top><div>{BODY}</div>",
+        f"<nav>{LINKS}<main>{BODY}</main>",
+        f"<header>{LINKS}<article>{BODY}</article><footer>{OTHER}</footer>",
+        f"<article>{BODY.replace('<h1>', '<h1 class=header>').replace('<h2>', '<h2 class=sub-head>')}</article>",
     ],
 )
 def test_names_that_only_mention_furniture_do_not_cost_the_article(model, html):
     assert main_text(html, model) == TEXT
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div>{BODY}</div><div class=related><article><h1>Elsewhere</h1><p>{OTHER}</article></div>",
+        f"<div id=header><div class=text-center><h1>Daily</h1></div></div><div>{BODY}</div>",
+        f"<div class=modal><div class=body><h1>Cookies</h1><p>{OTHER}</div></div><article>{BODY}</article>",
+        f"<article>{BODY}</article>{THREAD}<h1>Have your say</h1>",
+        f"<article><header>{LINKS}{BODY.replace('</h1>', '</h1></header>')}</article>",
+        f"<div class=page-content><div id=header><h2>Daily</h2><p>{OTHER}</div><article>{BODY}</article></div>",
+    ],
+)
+def test_furniture_that_resembles_the_article_is_left_out(model, html):
+    assert main_text(html, model) == TEXT
+
+
 @pytest.mark.parametrize(
     "insert",
     [
         f"<ins class=adsbygoogle>{OTHER}</ins>",
         f"<span class=advert>{OTHER}</span>",
+        f"<p class=sr-only>{OTHER}</p>",
         f"<div class=related><article><h1>Elsewhere</h1><p>{OTHER}</article></div>",
         f"<article class=comment><p>{OTHER}</article>",
     ],
@@ -103,6 +122,15 @@ def test_blocks_hold_only_visible_text_with_references_decoded():
     assert [block.text for block in leaf_blocks(html)] == ["ab &lt; c d", "ef", "g", "🌿"]
 
 
+def test_any_jumble_of_tags_keeps_its_words_in_order():
+    chance = Random(0)
+    tags = "a article b br div form h1 header html li main nav p span td tr x-card".split()
+    pieces = [shape.format(tag) for tag in tags for shape in ("<{}>", "</{}>", "<{} class=ad>", "<{}/>")]
+    for _ in range(500):
+        blocks = leaf_blocks("".join(f"{chance.choice(pieces)}{chance.choice(pieces)} {word} " for word in range(20)))
+        assert " ".join(block.text for block in blocks) == " ".join(map(str, range(20)))
+
+
 def test_viterbi_finds_the_best_of_all_labellings():
     chance = Random(0)
     for _ in range(50):

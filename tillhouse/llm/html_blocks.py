@@ -81,7 +81,9 @@ _INSERTS = ("advert", "comments", "form", "notice", "sidebar")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_HIDING_CLASS = re.compile(r"(?<![\w:-])(?:screen-reader-text|sr-only|visually-hidden)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_SHORTEST_ARTICLE = 150
 
 
 @dataclass(slots=True, eq=False)
@@ -121,7 +123,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     for block in blocks:
         prose[block.element.parent] += max(len(block.text) - block.link_chars, 0)
     most_prose, after_title, described = max(prose.values(), default=0) or 1, False, []
-    for block in blocks:
+    for block, in_prose in zip(blocks, _lie_within(blocks, max(prose, key=prose.get, default=None))):
         text, element = block.text, block.element
         after_title |= element.tag == "h1"
         described.append(
@@ -138,17 +140,31 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"siblings:{4 * prose[element.parent] // most_prose}",
                 f"siblings:{4 * prose[element.parent] // most_prose}:{element.nearest_role is None}",
                 f"after_title:{after_title}",
+                f"in_prose:{in_prose}:{element.nearest_role is None}",
             ]
         )
     return described
 
 
+def _lie_within(blocks: list[Block], container: Element | None) -> list[bool]:
+    """Whether each block is beneath an element. No ancestor is visited twice, however deep the page is."""
+    known = {None: False, container: True}
+    for block in blocks:
+        element, path = block.element, []
+        while element not in known:
+            path.append(element)
+            element = element.parent
+        known |= dict.fromkeys(path, known[element])
+    return [known[block.element] for block in blocks]
+
+
 def _read_attributes(attributes: str) -> tuple[bool, bool, str | None]:
     """Whether a tag's attributes hide its element or make it a mere link target, and the role that they suggest."""
     if not attributes:
         return False, False, None
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    hiding = _HIDING_STYLE.search(values.get("style", "")) or _HIDING_CLASS.search(values.get("class", ""))
+    is_hidden = "hidden" in values or bool(hiding)
     is_target = "href" not in values and ("name" in values or "id" in values)
     return is_hidden, is_target, _named_role(" ".join(filter(None, map(values.get, _NAMING_ATTRIBUTES))))
 
@@ -255,34 +271,63 @@ class _BlockReader:
         for element in reversed(self._elements):
             element.parent.size += element.size
             element.parent.has_title |= element.has_title or element.tag in ("h1", "main")
-        root = self._open[0]
-        _clear_frames(self._elements, root.size)
+        self._set_contexts()
+        frames = _frames(self._elements, self._open[0].size, _shows_article(self.blocks))
+        for element in frames:
+            element.role = CONTENT if element.tag == "article" else None
+        if frames:
+            self._set_contexts()
+
+    def _set_contexts(self) -> None:
         if any(element.role == CONTENT and element.size for element in self._elements):
-            root.context = frozenset(["outside_content"])
+            self._open[0].context = frozenset(["outside_content"])
         for element in self._elements:
             _inherit(element)
 
 
-def _clear_frames(elements: list[Element], page_size: int) -> None:
-    """A name such as "sidebar-right", or a form around the whole page, says nothing about the text inside.
+def _shows_article(blocks: list[Block]) -> bool:
+    """Whether a title and some prose lie outside all that is marked as furniture."""
+    clear = [block for block in blocks if "furniture" not in block.element.context]
+    prose = sum(len(block.text) - block.link_chars for block in clear)
+    return prose >= _SHORTEST_ARTICLE and any(block.element.tag == "h1" for block in clear)
+
+
+def _frames(elements: list[Element], page_size: int, shows_article: bool) -> list[Element]:
+    """The elements whose role says nothing about the text inside: a "sidebar-right" layout, a form around the page.
 
-    A frame holds a title, and either most of the page or its largest piece of content.
+    A frame holds a title and most of the page, or else the largest content of a page that shows no other article.
     """
-    contents = (element for element in elements if element.role == CONTENT)
-    inner, around_content = max(contents, key=lambda element: element.size, default=None), set()
+    articles = (element for element in elements if not shows_article and _may_be_article(element))
+    inner, around_content = max(articles, key=lambda element: element.size, default=None), set()
     while inner and inner.has_title:
         around_content.add(inner)
         inner = inner.parent
-    for element in elements:
-        is_frame = element.has_title and (2 * element.size > page_size or element in around_content)
-        if is_frame and element.role != CONTENT:
-            element.role = None if element.tag == "form" else _TAG_ROLES.get(element.tag)
+
+    def is_frame(element: Element) -> bool:
+        if element in around_content:
+            return element.tag not in ("aside", "dialog", "footer")
+        is_thread = shows_article and element.role == "comments"
+        is_declared = _TAG_ROLES.get(element.tag) not in (None, CONTENT, "form")
+        return element.has_title and 2 * element.size > page_size and not (is_thread or is_declared)
+
+    return [element for element in elements if element.role not in (None, CONTENT) and is_frame(element)]
+
+
+def _may_be_article(element: Element) -> bool:
+    return element.role == CONTENT and (element.tag in _TAG_ROLES or element.size >= _SHORTEST_ARTICLE)
+
+
+def _has_title_beside(element: Element) -> bool:
+    return element.parent.has_title and not (element.has_title or element.tag in _TEXT_BLOCKS)
 
 
 def _inherit(element: Element) -> None:
     """Work out an element's context from its parent's. The names in a context come from fixed lists."""
-    context, role = element.parent.context, element.role
-    if role == "header" and f"role:{CONTENT}" in context:
+    # A main element lies in furniture only where that was left unclosed.
+    context, role = frozenset() if element.tag == "main" else element.parent.context, element.role
+    if role == CONTENT and "furniture" in context and element.tag not in _TAG_ROLES:
+        role = None
+    elif role == "header" and f"role:{CONTENT}" in context and not _has_title_beside(element):
         role = "headline"
     if role == CONTENT:
         context -= {"outside_content"}

@@ -65,7 +65,7 @@ class _Page:
     def _article(self) -> str:
         title = self._some(lambda: self._kept(self._random.choice(["h1", "h1", "h2"]), self._words(2, 10)), chance=0.9)
         if self._random.random() < 0.2:
-            title = self._part("header", title)
+            title = self._part("header", self._some(lambda: self._links(2), chance=0.3) + title)
         paragraph = self._random.choice(["p", "p", "p", "div"])
         return self._part(CONTENT, title + self._several(lambda: self._passage(paragraph), 1, 12))
 
@@ -82,7 +82,7 @@ class _Page:
         passage = self._some(*extras, chance=0.04) + self._kept(paragraph, self._sentences(90))
         if self._style != "bare" and self._random.random() < 0.15:
             role = self._random.choice(["advert", "advert", "sidebar", "notice", "form", "menu", "footer", "comments"])
-            passage += self._part(role, self._loose(60))
+            passage += self._part(role, self._some(self._teaser, chance=0.2) or self._loose(60))
         return passage
 
     def _loose(self, most: int) -> str:
@@ -111,7 +111,12 @@ class _Page:
 
     def _sidebar(self) -> str:
         parts = self._heading, lambda: f"<p>{self._sentences(40)}</p>", lambda: self._links(8)
-        return self._part("sidebar", self._some(*parts, chance=0.7))
+        teasers = self._several(self._teaser, 0, 2) if self._style != "bare" else ""
+        return self._part("sidebar", self._some(*parts, chance=0.7) + teasers)
+
+    def _teaser(self) -> str:
+        title = "<{0}>{1}</{0}>".format(self._random.choice(["h1", "h2", "h3"]), self._words(2, 10))
+        return f"<article>{title}<p>{self._sentences(40)}</p></article>"
 
     def _comments(self) -> str:
         shape = self._random.choice(["<div>{}</div>", "<article>{}</article>", "<ol><li>{}</ol>", "{}"])
