@@ -101,6 +101,7 @@ def test_furniture_between_paragraphs_is_left_out(model, insert):
         ("<p>a <button>no</button><input>b", ["a b"]),
         ("<pre><span class=comment>a</span> b</pre>", ["a b"]),
         ("<!-->a<!--->b<!-- no --!>c", ["abc"]),
+        ("\N{BYTE ORDER MARK}<p>a", ["a"]),
         ("a</p>b</br>c", ["a", "b c"]),
         ("<script src='x'/>a<script src=//y/>no()</script>b", ["ab"]),
     ],

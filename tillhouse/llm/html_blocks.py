@@ -113,7 +113,7 @@ class Block:
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks in page order, with character references decoded and white space reduced to single spaces."""
     reader = _BlockReader()
-    reader.read(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or ""))
+    reader.read(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html or "").removeprefix("\N{BYTE ORDER MARK}"))
     return reader.blocks
 
 
