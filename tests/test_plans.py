@@ -39,6 +39,18 @@ def test_a_salted_join_equals_a_plain_one(skewed, table, too_large_to_broadcast,
     assert_same_rows(joins.lookup(skewed, table, ["key"], how, null_safe=null_safe), plain)
 
 
+@pytest.mark.parametrize("how, room", [("inner", 4000), ("left", 4000), ("left_semi", 200), ("left_anti", 200)])
+def test_a_join_behind_a_bloom_filter_equals_a_plain_one(skewed, table, configure, how, room):
+    configure(joins.BROADCAST_BYTES, room)
+    assert_same_rows(joins.SparseLookup(table, ["key"]).join(skewed, how), skewed.join(table, "key", how))
+
+
+def test_a_bloom_filter_loses_no_key_of_another_type(skewed, table, configure):
+    configure(joins.BROADCAST_BYTES, 4000)
+    narrow = skewed.withColumn("key", F.col("key").cast("int"))
+    assert_same_rows(joins.SparseLookup(table, ["key"]).join(narrow, "inner"), narrow.join(table, "key"))
+
+
 def test_a_table_is_broadcast_only_within_the_measured_limit(skewed, table, configure):
     assert "SortMergeJoin" not in plan_of(joins.lookup(skewed, table, ["key"]))
     configure(joins.BROADCAST_BYTES, 1000)

@@ -1,5 +1,6 @@
 """A small batch of changes costs what it changes, not what the table holds."""
 
+from datetime import date
 from decimal import Decimal
 from functools import partial
 
@@ -10,7 +11,7 @@ from tests.support import as_tuples, assert_same_rows, at, frame, plan_of
 from tillhouse import model
 from tillhouse.operators import corrections, reports, sessions
 from tillhouse.operators.fact import price_sales
-from tillhouse.plans.joins import BROADCAST_BYTES
+from tillhouse.plans.joins import BROADCAST_BYTES, Lookup
 from tillhouse.sources.stored_table import Layout, StoredTable
 from tillhouse.streaming import access
 from tillhouse.streaming.batches import Batch
@@ -63,6 +64,29 @@ def test_one_correction_ranks_its_own_stamps_and_shuffles_no_kept_row(spark, war
     assert " Exchange" not in plan[: plan.index("Scan parquet")]
 
 
+def many_sales(spark):
+    """20,000 sales of four days, and a correction for every twentieth: by turns a restatement and a cancellation."""
+    sale = made_up.SALES[0]
+    sales = [(number, date(2024, 1, 1 + number % 7 % 4), *sale[2:]) for number in range(20_000)]
+    kinds = {0: "upsert", 20: "delete"}
+    changes = [(number, at("07-10 00:00"), kinds[number % 40], number, *sale[1:]) for number in range(0, 20_000, 20)]
+    return frame(spark, sales, model.SALE_SCHEMA), frame(spark, changes, model.CORRECTION_SCHEMA)
+
+
+def test_corrections_too_many_to_broadcast_shuffle_few_kept_rows(spark, warehouse, configure, spy):
+    configure(BROADCAST_BYTES, 10_000)
+    sales, changes = many_sales(spark)
+    build.store_fact(warehouse, sales)
+    joined, written = spy(Lookup, "join", 1), spy(StoredTable, "replace_partitions", 1)
+
+    upkeep.merge_corrections(warehouse, changes)
+    assert 1000 < max(rows.count() for rows in joined) < 1300
+    plan = plan_of(written[0])
+    assert " Exchange" not in plan[: plan.index("Scan parquet")]
+    expected = sales.where("sale_id % 20 > 0").union(changes.where("sale_id % 40 = 0").select(*model.SALE_COLUMNS))
+    assert_same_rows(warehouse.table(model.FACT_SALES).select(*model.FACT_COLUMNS), price_sales(expected))
+
+
 def test_a_late_read_reopens_only_the_sessions_that_it_joins(spark, warehouse, tmp_path, spy):
     def deliver(*reads):
         rows = [(number, at(time), principal, "core.a", None) for number, time, principal in reads]

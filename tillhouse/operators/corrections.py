@@ -11,7 +11,7 @@ from tillhouse.model import SALE_COLUMNS, SUMMARY_KEY
 from tillhouse.operators.fact import price_sales
 from tillhouse.operators.reports import summed_state
 from tillhouse.plans.groups import first_rows, newest_first
-from tillhouse.plans.joins import Lookup, lookup
+from tillhouse.plans.joins import SparseLookup, lookup
 from tillhouse.plans.scratch import checkpoint
 
 UPSERT, DELETE = "upsert", "delete"
@@ -44,12 +44,7 @@ class Winners:
         # A stamp has no change type, and so sorts before a redelivered copy of its correction.
         order = [*newest_first(), F.asc_nulls_first("change_type")]
         self.changes = checkpoint(first_rows(candidates, ["sale_id"], order).where(_is_usable()).drop("place"))
-        self._ids = Lookup(self.changes.select("sale_id", F.lit(True).alias("is_removed")))
-
-    @property
-    def are_few(self) -> bool:
-        """Whether their ids are broadcast, so that the rows they are matched with stay where they are."""
-        return self._ids.fits_broadcast
+        self._ids = SparseLookup(self.changes.select("sale_id", F.lit(True).alias("is_removed")), ["sale_id"])
 
     def in_id_range(self) -> Column:
         """A filter that every corrected sale passes, with which a scan skips the row groups of other id ranges."""
@@ -62,15 +57,15 @@ class Winners:
 
     def removed(self, rows: DataFrame) -> DataFrame:
         """The rows that a correction replaces or cancels."""
-        return self._ids.join(rows, ["sale_id"], "left_semi")
+        return self._ids.join(rows, "left_semi")
 
-    def kept(self, rows: DataFrame) -> DataFrame:
-        """The rows that no correction touches."""
-        return self._ids.join(rows, ["sale_id"], "left_anti")
+    def kept(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that no correction touches: those found without a shuffle, and the few that needed one."""
+        return self._ids.unmatched(rows)
 
     def marked(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``is_removed`` true for those of :meth:`removed` and null otherwise."""
-        return self._ids.join(rows, ["sale_id"])
+        return self._ids.join(rows)
 
 
 def reconcile(staged: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Joining a large input, whose keys may be hot, to a table that also grows with the data."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, NumericType, StringType, VariantType
 
 from tillhouse.functions.sql_text import quote_name
+from tillhouse.plans.bloom import BloomFilter
 from tillhouse.plans.scratch import checkpoint
 
 BROADCAST_BYTES = "spark.tillhouse.join.broadcastBytes"
@@ -65,6 +67,37 @@ class Lookup:
         return rows.join(table, match, how).drop(f"{own}salt", *theirs.values())
 
 
+class SparseLookup:
+    """A :class:`Lookup` by the columns ``on``, for stored inputs in which most rows have no match.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and only the rows
+    that pass it are shuffled for the exact join. The input is then scanned more than once.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str]):
+        self._exact, self._on = Lookup(table), on
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        keys = self._exact.table.select(*self._on)
+        return BloomFilter(keys, _setting(keys, BROADCAST_BYTES))
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """The rows of :meth:`Lookup.join`."""
+        if self._exact.fits_broadcast:
+            return self._exact.join(rows, self._on, how)
+        unmatched, candidates = self._filter.split(rows)
+        joined = self._exact.join(candidates, self._on, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+    def unmatched(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows without a match in two parts: those that stay in their task, and the few that were shuffled."""
+        if self._exact.fits_broadcast:
+            return self.join(rows, "left_anti"), rows.limit(0)
+        in_place, candidates = self._filter.split(rows)
+        return in_place, self._exact.join(candidates, self._on, "left_anti")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, null_safe: bool = False
 ) -> DataFrame:

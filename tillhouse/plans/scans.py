@@ -1,13 +1,17 @@
 """Shaping the work that happens inside a scan, before any shuffle."""
 
-from collections.abc import Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import session_setting
 
+SMALL_TASK_BYTES = "spark.tillhouse.scan.smallTaskBytes"
+_DEFAULT_SMALL_TASK_BYTES = 16 * 2**20
+
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _SMALL_OPEN_COST = "64k"
 
@@ -28,3 +32,16 @@ def tasks_by_size(spark: SparkSession) -> AbstractContextManager:
     are small, that leaves the huge day to a single task, which hurts if no shuffle follows.
     """
     return session_setting(spark, _OPEN_COST, spark.conf.get(_OPEN_COST, _SMALL_OPEN_COST))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`tasks_by_size`, for scan tasks that hold all their rows in memory, to sort or to group them.
+
+    Rows take ten to twenty times the room in memory that they take in Parquet, so a task of the usual 128 MB
+    would need gigabytes. These read at most ``spark.tillhouse.scan.smallTaskBytes``, rounded to whole row groups.
+    """
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES))
+    small = int(spark.conf.get(SMALL_TASK_BYTES, str(_DEFAULT_SMALL_TASK_BYTES)))
+    with tasks_by_size(spark), session_setting(spark, _TASK_BYTES, min(usual, small)):
+        yield

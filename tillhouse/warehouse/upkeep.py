@@ -11,7 +11,7 @@ from tillhouse.operators import delivery
 from tillhouse.operators.corrections import STAMP_COLUMNS, Winners
 from tillhouse.operators.fact import to_fact
 from tillhouse.plans.joins import spread
-from tillhouse.plans.scans import tasks_by_size
+from tillhouse.plans.scans import small_tasks
 from tillhouse.sources.stored_table import NULL_PARTITION, StoredTable, partitions_in
 from tillhouse.warehouse.build import BUILD_ID
 from tillhouse.warehouse.catalog import Warehouse
@@ -41,10 +41,11 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> set[str |
     winners = Winners(corrections, ledger.read() if ledger.exists() else None)
     added = to_fact(winners.added().select(*SALE_COLUMNS))
     removed = winners.removed(fact.read().where(winners.in_id_range()).select("sale_id", "sale_date"))
-    with tasks_by_size(warehouse.spark):
+    with small_tasks(warehouse.spark):
         losing, gaining = partitions_in(removed, "sale_date"), partitions_in(added, "sale_date")
         if losing or gaining:
-            fact.merge_partitions(winners.kept(fact.read(losing)), added, losing, kept_in_place=winners.are_few)
+            in_place, moved = winners.kept(fact.read(losing))
+            fact.merge_partitions(in_place, added.unionByName(moved), losing)
     ledger.append(winners.changes.select(*STAMP_COLUMNS))
     compact_if_crowded(ledger)
     compact_if_crowded(fact)
