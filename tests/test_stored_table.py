@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import JAN, MAR, SALES
 from tests.support import assert_same_rows, frame
 from tillhouse.model import SALE_SCHEMA
+from tillhouse.plans.joins import ROWS_PER_TASK
 from tillhouse.sources.folders import ConcurrentWrite, Folder, Journal
 from tillhouse.sources.stored_table import BY_DAY_AND_REGION, StoredTable
 from tillhouse.warehouse.upkeep import compact
@@ -124,3 +125,22 @@ def test_a_table_without_partitions_is_compacted_whole(spark, tmp_path, sales):
     compact(stored)
     assert len(stored.read().inputFiles()) == 1 and stored.notes() == {"batch": 1}
     assert_same_rows(stored.read(), SALES * 2)
+
+
+def test_rows_kept_apart_are_written_straight_into_their_day(spark, tmp_path, configure):
+    configure(ROWS_PER_TASK, 100_000)
+    stored, rows = StoredTable(spark, str(tmp_path), BY_DAY_AND_REGION), one_huge_day(spark)
+    source = F.expr("CASE WHEN region < '3' THEN 'large' WHEN region = '3' THEN '' END")
+    stored.append(rows.withColumns({"source": source, "sent_by": source}), apart_by="source")
+
+    entries = list(tmp_path.glob("data/*/sale_date=2024-01-01/[!.]*"))
+    assert all(entry.is_file() for entry in entries)
+    senders = [tuple(pq.ParquetFile(entry).read()["sent_by"].unique().to_pylist()) for entry in entries]
+    assert_same_rows(senders, [("large",), ("large",), ("",), (None,)])
+    assert stored.read().count() == 300_000 and stored.read().drop("sent_by").exceptAll(rows).isEmpty()
+
+
+def test_no_rows_kept_apart_make_an_empty_table(spark, tmp_path, sales):
+    stored = StoredTable(spark, str(tmp_path), BY_DAY_AND_REGION)
+    stored.append(sales.limit(0), apart_by="seller")
+    assert stored.read().columns == sales.columns[:-1] and stored.read().isEmpty()

@@ -13,6 +13,7 @@ from tillhouse.model import ALLOWED, DENIED, FACT_COLUMNS, FACT_SALES, MONEY_SUM
 from tillhouse.operators import corrections, quality, reports
 from tillhouse.operators.detection import DELIVERED_AS
 from tillhouse.operators.fact import price_sales, with_total
+from tillhouse.plans.scans import tasks_by_size
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.inputs import literal_frame, read_input, read_inputs
 from tillhouse.warehouse import build, upkeep
@@ -174,7 +175,8 @@ def partition_compaction(spark: SparkSession, data_dir: str, location: str | Non
     warehouse = Warehouse.open(spark, location)
     build.append_delivery(warehouse, read_input(spark, data_dir, "csv_lines"))
     staging = warehouse.stored(STAGED_SALES)
-    before = checkpoint(staging.files())
+    with tasks_by_size(spark):
+        before = checkpoint(staging.files())
     upkeep.compact(staging)
 
     days = staging.read().groupBy("sale_date")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.plans.joins import lookup
+from tillhouse.functions.sql_text import quote_name
+from tillhouse.plans.joins import Lookup, lookup, rows_per_task, spread
 from tillhouse.plans.scratch import checkpoint
 
 
@@ -68,3 +69,18 @@ def scan_groups(
         F.coalesce("_total", F.sum("_weight").over(whole)).alias("group_size"),
         F.coalesce(F.lead(order[0]).over(inside), "_next_head").alias("following"),
     )
+
+
+def deal_apart(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle the rows so that no task holds two values of ``key``. A large group gets several tasks.
+
+    The groups are counted first, so ``rows`` are read twice.
+    """
+    keyed = rows.withColumn("_group", F.col(quote_name(key)))
+    needs = checkpoint(keyed.groupBy("_group").agg(F.ceil(F.count("*") / rows_per_task(rows)).alias("_tasks")))
+    runs = scan_groups(needs, [], ["_group"], F.col("_tasks"))
+    ends = Lookup(runs.select("_group", "_tasks", F.col("position").alias("_end")))
+    all_tasks = ends.table.agg(F.max("_end")).first()[0] or 1
+    task = (F.col("_end") - 1 - spread(rows, F.col("_tasks"))).cast("int")
+    dealt = ends.join(keyed, ["_group"], null_safe=True).withColumn("_task", task).repartitionById(all_tasks, "_task")
+    return dealt.select(*map(quote_name, rows.columns))

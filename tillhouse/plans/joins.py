@@ -26,6 +26,11 @@ def _setting(rows: DataFrame, name: str) -> int:
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows of one key a task may take."""
+    return _setting(rows, ROWS_PER_TASK)
+
+
 class Lookup:
     """A table that is computed and measured once, and then joined to any number of inputs.
 
@@ -143,11 +148,11 @@ def _hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFra
 
     The sample and the bound on their number only steer the balance: any other key is joined unsalted.
     """
-    rows_per_task, key_hash = _setting(rows, ROWS_PER_TASK), F.xxhash64(*keys).alias("key_hash")
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / rows_per_task)
+    task_rows, key_hash = rows_per_task(rows), F.xxhash64(*keys).alias("key_hash")
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows)
     sampled = rows.select(key_hash).sample(fraction, seed=0).groupBy("key_hash").count()
     matches = table.groupBy(key_hash).agg(F.count("*").alias("matches"))
-    tasks = F.ceil(F.col("count") / fraction * F.coalesce("matches", F.lit(1)) / rows_per_task)
+    tasks = F.ceil(F.col("count") / fraction * F.coalesce("matches", F.lit(1)) / task_rows)
     all_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return checkpoint(
         sampled.join(matches, "key_hash", "left")

@@ -19,6 +19,18 @@ def folder_name(principal: str) -> str:
     return f"for-{quote(principal, safe='')}"
 
 
+def small_file_options(spark: SparkSession) -> dict[str, str]:
+    """Options for writing very many small files to a new folder that nobody reads until the job has succeeded.
+
+    Each task moves its own files into place, which the application would else do one by one. On a local disk,
+    where Hadoop may start a process for every file that it makes, no checksum file is put beside each of them.
+    """
+    options = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+        options |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    return options
+
+
 class Folder:
     """A path on the storage that the Spark session is configured for."""
 
@@ -69,14 +81,6 @@ class Folder:
         if not self.move_to(target):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def flatten(self) -> None:
-        """Move the files of each subfolder up into this folder, with a number before their names."""
-        for number, subfolder in enumerate(self._files.listStatus(self._hadoop_path)):
-            for file in self._files.listStatus(subfolder.getPath()):
-                path = file.getPath()
-                if not self._files.rename(path, self._hadoop_path.suffix(f"/{number}-{path.getName()}")):
-                    raise OSError(f"could not move {path.toString()} to {self.path}")
-
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._hadoop_path)
         try:

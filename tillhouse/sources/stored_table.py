@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import quote_name
-from tillhouse.sources.folders import Folder, Journal
+from tillhouse.plans.groups import deal_apart
+from tillhouse.sources.folders import Folder, Journal, small_file_options
 from tillhouse.sources.inputs import empty_frame
 
 LOAD_COLUMN = "_load"
@@ -244,14 +245,13 @@ class StoredTable:
         load, layout = f"{LOAD_COLUMN}=x{uuid.uuid4().hex[:20]}", base.layout
         partition, apart = ([name] if name else [] for name in (layout.partition_by, apart_by))
         rows = rows.select(*map(quote_name, base.schema.names + apart))
-        if partition and shuffle:
+        if apart_by:
+            rows = deal_apart(rows, apart_by).drop(apart_by)
+        elif partition and shuffle:
             # Unlike repartition, rebalance sizes tasks by their bytes, and so splits a huge day over many.
-            rows = rows.hint("rebalance", *map(quote_name, partition + apart))
+            rows = rows.hint("rebalance", *map(quote_name, partition))
         if layout.cluster_by:
-            rows = rows.sortWithinPartitions(*map(quote_name, [*partition, *apart, *layout.cluster_by]))
-        rows.write.partitionBy(*partition, *apart).parquet(f"{self.data_path}/{load}")
-        folders = self._partition_folders(load) if partition else [load]
-        if apart:
-            for path in self._paths(folders):
-                Folder(self.spark, path).flatten()
-        return folders
+            rows = rows.sortWithinPartitions(*map(quote_name, [*partition, *layout.cluster_by]))
+        options = small_file_options(self.spark) if apart_by else {}
+        rows.write.options(**options).partitionBy(*partition).parquet(f"{self.data_path}/{load}")
+        return self._partition_folders(load) if partition else [load]

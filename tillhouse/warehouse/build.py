@@ -114,7 +114,7 @@ def append_delivery(warehouse: Warehouse, lines: DataFrame) -> None:
     if appended not in quarantine.notes():
         quarantine.append(bad, notes={appended: ""})
     notes = {LOAD_ID: uuid4().hex, appended: staging.notes().get(TRUNCATION_ID, "")}
-    staging.append(good.withColumn("file_id", F.xxhash64("file_id")), notes=notes, apart_by="file_id")
+    staging.append(good, notes=notes, apart_by="file_id")
 
 
 def store_fact(warehouse: Warehouse, sales: DataFrame, at: datetime | None = None) -> None:

@@ -11,7 +11,7 @@ from tillhouse.operators import delivery
 from tillhouse.operators.corrections import STAMP_COLUMNS, Winners
 from tillhouse.operators.fact import to_fact
 from tillhouse.plans.joins import spread
-from tillhouse.plans.scans import small_tasks
+from tillhouse.plans.scans import small_tasks, tasks_by_size
 from tillhouse.sources.stored_table import NULL_PARTITION, StoredTable, partitions_in
 from tillhouse.warehouse.build import BUILD_ID
 from tillhouse.warehouse.catalog import Warehouse
@@ -91,7 +91,8 @@ def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> set[str | None]
         table.replace(table.read().hint("rebalance"))
         return set()
     needed = F.ceil(F.col("num_bytes") / file_bytes)
-    plan = dict(table.files().where(F.col("num_files") > needed).select("partition", needed).collect())
+    with tasks_by_size(table.spark):
+        plan = dict(table.files().where(F.col("num_files") > needed).select("partition", needed).collect())
     if not plan:
         return set()
     starts = list(accumulate(plan.values(), initial=0))
@@ -101,5 +102,6 @@ def compact(table: StoredTable, file_bytes: int = FILE_BYTES) -> set[str | None]
     rows = table.read(plan)
     task = F.element_at(F.lit(starts), place) + spread(rows, F.element_at(F.lit(list(plan.values())), place))
     rows = rows.withColumn("_task", task.cast("int")).repartitionById(starts[-1], "_task")
-    table.replace_partitions(rows, plan, shuffle=False)
+    with tasks_by_size(table.spark):
+        table.replace_partitions(rows, plan, shuffle=False)
     return set(plan)
