@@ -7,8 +7,9 @@ from functools import partial
 import pytest
 
 from tests import awkward_tables as made_up
-from tests.support import as_tuples, assert_same_rows, at, frame, plan_of
+from tests.support import as_tuples, assert_same_rows, at, frame, plan_of, write_tables
 from tillhouse import model
+from tillhouse.jobs import streams, streams_sql
 from tillhouse.operators import corrections, reports, sessions
 from tillhouse.operators.fact import price_sales
 from tillhouse.plans.joins import BROADCAST_BYTES, Lookup
@@ -87,6 +88,17 @@ def test_corrections_too_many_to_broadcast_shuffle_few_kept_rows(spark, warehous
     assert_same_rows(warehouse.table(model.FACT_SALES).select(*model.FACT_COLUMNS), price_sales(expected))
 
 
+def test_only_corrected_sales_are_shuffled_to_meet_their_change_ids(spark, tmp_path, configure, spy):
+    configure(BROADCAST_BYTES, 50_000)
+    sales, changes = map(as_tuples, many_sales(spark))
+    inputs = write_tables(tmp_path, {"staged_sales": sales, "sale_corrections": changes})
+    joined = spy(Lookup, "join", 1)
+
+    fact = streams.stream_corrections_merge(spark, inputs.dir)
+    assert 500 <= joined[-1].count() < 800
+    assert_same_rows(fact, inputs.sql(streams_sql.STREAM_CORRECTIONS_MERGE))
+
+
 def test_a_late_read_reopens_only_the_sessions_that_it_joins(spark, warehouse, tmp_path, spy):
     def deliver(*reads):
         rows = [(number, at(time), principal, "core.a", None) for number, time, principal in reads]

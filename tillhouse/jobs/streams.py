@@ -13,7 +13,7 @@ from tillhouse.jobs._shared import access_rules, open_governed
 from tillhouse.model import FACT_COLUMNS, FACT_SALES, FACT_SCHEMA, POLICY_COLUMNS
 from tillhouse.operators import audit, reports, sessions
 from tillhouse.plans.groups import latest_changes
-from tillhouse.plans.joins import lookup
+from tillhouse.plans.joins import SparseLookup
 from tillhouse.sources.inputs import empty_frame, read_input
 from tillhouse.streaming import access, sales
 from tillhouse.streaming.replay import Feed, replay
@@ -55,7 +55,7 @@ def stream_corrections_merge(spark: SparkSession, data_dir: str, location: str |
         build.store_fact(warehouse, read_input(spark, data_dir, "staged_sales"))
     _catch_up(warehouse, partial(sales.apply_corrections, warehouse), data_dir, "sale_corrections")
     applied = latest_changes(upkeep.applied_corrections(warehouse).read(), ["sale_id"]).select("sale_id", "change_id")
-    return lookup(warehouse.table(FACT_SALES).select(*FACT_COLUMNS), applied, ["sale_id"])
+    return SparseLookup(applied, ["sale_id"]).join(warehouse.table(FACT_SALES).select(*FACT_COLUMNS))
 
 
 def stream_governed_daily_totals(
