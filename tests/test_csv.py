@@ -12,7 +12,7 @@ from tests.support import as_tuples, assert_same_rows, frame
 from tillhouse import model
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.operators import delivery
-from tillhouse.sources.csv_files import read_csv, read_lines, write_csv
+from tillhouse.sources.csv_files import FILE_BYTES, read_csv, read_lines, write_csv
 from tillhouse.sources.inputs import read_input
 
 
@@ -88,3 +88,14 @@ def test_quoted_line_breaks_survive(spark, tmp_path):
     write_csv(notes, str(tmp_path / "export"))
     for schema in (notes.schema, None):
         assert_same_rows(read_csv(spark, str(tmp_path / "export"), schema, multi_line=True), notes)
+
+
+@pytest.mark.parametrize("length", [1, 40])
+def test_a_large_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, length):
+    configure(FILE_BYTES, 20_000)
+    notes = spark.range(0, 2000, numPartitions=1).withColumn("note", F.lit("two\nlines" * length))
+    write_csv(notes, str(tmp_path / "export"))
+    assert max(file.stat().st_size for file in tmp_path.glob("export/*.csv")) <= 20_000
+    loaded = read_csv(spark, str(tmp_path / "export"), multi_line=True)
+    assert loaded.dtypes == notes.dtypes and loaded.rdd.getNumPartitions() > 1
+    assert_same_rows(loaded, notes)

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from tillhouse.functions.sql_text import quote_name
 from tillhouse.plans.joins import lookup
 from tillhouse.plans.scratch import checkpoint
 
+FILE_BYTES = "spark.tillhouse.csv.fileBytes"
+_DEFAULT_FILE_BYTES = 32 * 2**20
+# What a number, a date or a time is taken to need as text.
+_VALUE_BYTES = 16
+
 # RFC 4180 with a header line: inner quotes are doubled and white space belongs to the value.
 _DIALECT = {
     "header": True,
@@ -42,8 +48,18 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows to a new folder as CSV files that :func:`read_csv` reads back with ``multi_line``."""
-    rows.write.options(**_DIALECT).csv(path)
+    """Write rows to a new folder as CSV files that :func:`read_csv` reads back with ``multi_line``.
+
+    Such a file cannot be split among tasks, so each is kept near or below ``spark.tillhouse.csv.fileBytes``.
+    That takes a first pass over the text columns, for the mean length of a record.
+    """
+    sizes = [
+        F.coalesce(F.octet_length(quote_name(name)), F.lit(0)) if kind in ("string", "binary") else _VALUE_BYTES
+        for name, kind in rows.dtypes
+    ]
+    record_bytes = rows.agg(F.avg(sum(sizes, F.lit(len(sizes))))).first()[0] or 1
+    file_bytes = int(rows.sparkSession.conf.get(FILE_BYTES, str(_DEFAULT_FILE_BYTES)))
+    rows.write.options(maxRecordsPerFile=max(1, int(file_bytes / record_bytes)), **_DIALECT).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
