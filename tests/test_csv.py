@@ -7,13 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward_tables import FILES, LINES
+from tests.awkward_tables import FILES, LINES, SALES
 from tests.support import as_tuples, assert_same_rows, frame
 from tillhouse import model
 from tillhouse.functions.csv_fields import field_value, split_fields
 from tillhouse.operators import delivery
 from tillhouse.sources.csv_files import FILE_BYTES, read_csv, read_lines, write_csv
 from tillhouse.sources.inputs import read_input
+from tillhouse.warehouse.build import load_csv
 
 
 def fields_of(spark, lines: list[str]) -> list:
@@ -99,3 +100,12 @@ def test_a_large_export_with_line_breaks_is_read_by_many_tasks(spark, tmp_path,
     loaded = read_csv(spark, str(tmp_path / "export"), multi_line=True)
     assert loaded.dtypes == notes.dtypes and loaded.rdd.getNumPartitions() > 1
     assert_same_rows(loaded, notes)
+
+
+def test_staging_is_loaded_whole_from_an_export_in_many_files(spark, warehouse, tmp_path, configure):
+    configure(FILE_BYTES, 20_000)
+    sales = [(number, *SALES[0][1:8], "two\nlines") for number in range(2000)]
+    write_csv(frame(spark, sales, model.SALE_SCHEMA).coalesce(1), str(tmp_path / "export"))
+    assert max(file.stat().st_size for file in tmp_path.glob("export/*.csv")) <= 20_000
+    load_csv(warehouse, str(tmp_path / "export"), multi_line=True)
+    assert_same_rows(warehouse.table(model.STAGED_SALES), sales)
