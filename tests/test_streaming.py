@@ -4,6 +4,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
@@ -125,6 +126,20 @@ def test_a_large_history_is_cut_into_more_batches(spark, sample_tables, location
     assert spark.read.parquet(f"{feed.inbox.path}/slice-4").count() == pytest.approx(reads.count() / 5, rel=0.1)
 
 
+def test_a_history_is_cut_with_a_file_open_for_each_slice(spark, inputs, location, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def recording(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    feed = Feed(read_input(spark, inputs.dir, "staged_sales"), "sale_id", location)
+    # Spark sorts the rest of a task's rows as soon as it reaches that number of files.
+    assert open_files[0] > feed.slices == 3 and spark.conf.get(setting) == "0"
+    assert_same_rows(spark.read.option("recursiveFileLookup", True).parquet(location), made_up.SALES)
+
+
 def test_csv_files_are_loaded_once_as_they_land(warehouse, tmp_path):
     for landing in ([1, 4], [2, 5], []):
         for number in landing:

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.plans.scratch import checkpoint
+from tillhouse.session import session_setting
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.inputs import fingerprint, stored_bytes
 
 BATCH_BYTES = "spark.tillhouse.stream.batchBytes"
 _DEFAULT_BATCH_BYTES = 2**38
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 
 class HistoryChanged(ValueError):
     """The input no longer agrees with what a stream has already been fed."""
@@ -93,7 +97,9 @@ class Feed:
 
     def _write_whole(self, rows: DataFrame, target: Folder, *partition_by: str) -> None:
         draft = self._root / f"draft-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(draft.path)
+        # With a file open for each slice, a task passes its rows through instead of sorting and spilling them.
+        with session_setting(rows.sparkSession, _OPEN_FILES, _MAX_OPEN_FILES):
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
         draft.rename(target)
 
 
