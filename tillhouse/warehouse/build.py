@@ -16,7 +16,7 @@ from tillhouse.model import FACT_SALES, SALE_COLUMNS, SALE_SCHEMA, SALES_SUMMARY
 from tillhouse.operators import delivery, reports
 from tillhouse.operators.detection import DELIVERED_AS, UntypedDelivery
 from tillhouse.operators.fact import to_fact
-from tillhouse.plans.scans import tasks_by_size
+from tillhouse.plans.scans import small_tasks
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.csv_files import csv_header, read_csv
 from tillhouse.sources.inputs import fingerprint
@@ -126,11 +126,12 @@ def store_fact(warehouse: Warehouse, sales: DataFrame, at: datetime | None = Non
 def build_fact(warehouse: Warehouse, at: datetime | None = None, staged: DataFrame | None = None) -> None:
     """Create or replace the fact table from the staging table, or from those of its rows that are ``staged``.
 
-    Staging is already grouped by day, so its rows go from file to file without a shuffle.
+    Staging is already grouped by day, so its rows go from file to file without a shuffle. Each task sorts
+    what it reads, and is therefore kept small however large the table is.
     """
     notes = {LOAD_ID: _staged_load(warehouse), BUILD_ID: uuid4().hex}
     fact = to_fact(warehouse.table(STAGED_SALES) if staged is None else staged, at)
-    with tasks_by_size(warehouse.spark):
+    with small_tasks(warehouse.spark):
         warehouse.stored(FACT_SALES, BY_DAY_AND_REGION).replace(fact, notes=notes, shuffle=False)
 
 
