@@ -12,6 +12,7 @@ from tillhouse.plans.scans import SMALL_TASK_BYTES
 FACT_BUILDERS = [
     jobs.governed_load,
     jobs.load_report,
+    jobs.row_counts,
 ]
 
 
