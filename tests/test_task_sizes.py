@@ -13,6 +13,7 @@ FACT_BUILDERS = [
     jobs.governed_load,
     jobs.load_report,
     jobs.row_counts,
+    jobs.warehouse_reload,
 ]
 
 
