@@ -14,6 +14,7 @@ FACT_BUILDERS = [
     jobs.load_report,
     jobs.row_counts,
     jobs.warehouse_reload,
+    jobs.warehouse_restart,
 ]
 
 
