@@ -3,10 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
-from tests.support import write_tables
+from tests.support import assert_same_rows, frame, write_tables
 from tillhouse.jobs import warehouse as jobs
+from tillhouse.model import SALE_SCHEMA
+from tillhouse.operators.delivery import compare_with_staging
 from tillhouse.plans.scans import SMALL_TASK_BYTES
 
 FACT_BUILDERS = [
@@ -30,3 +33,11 @@ def test_the_fact_is_sorted_in_small_tasks(spark, tmp_path, location, job):
     # The files of one task have the same name in each day's folder.
     names = [file.name for file in Path(location, "core/fact_sales").rglob("*.parquet")]
     assert len(set(names)) == len(names) > 1
+
+
+def test_staged_rows_are_compared_in_small_tasks(spark, tmp_path):
+    sales = frame(spark, [(number, *made_up.SALES[0][1:]) for number in range(4000)], SALE_SCHEMA)
+    sales.coalesce(1).write.option("maxRecordsPerFile", 1000).parquet(str(tmp_path / "staged"))
+    day_of_task = F.date_add(F.lit(made_up.JAN), F.spark_partition_id())
+    staged = spark.read.parquet(str(tmp_path / "staged")).withColumn("sale_date", day_of_task)
+    assert_same_rows(compare_with_staging(staged, sales.limit(0)).select("rows_dropped"), [(1000,)] * 4)

@@ -18,7 +18,7 @@ from tillhouse.functions.csv_fields import (
 )
 from tillhouse.model import SALE_COLUMNS, SALE_SCHEMA
 from tillhouse.plans.joins import lookup
-from tillhouse.plans.scans import computed_once
+from tillhouse.plans.scans import computed_once, small_tasks
 from tillhouse.plans.scratch import checkpoint
 
 SALE_HEADER = ",".join(SALE_COLUMNS)
@@ -179,7 +179,8 @@ def compare_with_staging(staged: DataFrame, delivered: DataFrame) -> DataFrame:
     """Count per day the rows that replacing ``staged`` by ``delivered`` would keep, drop and add.
 
     Rows are compared whole and as multisets. Staged rows of days that the delivery lacks are all
-    dropped, so they are only counted and never shuffled.
+    dropped, so they are only counted and never shuffled. Nearly every other row is a group of its own, which
+    its scan task holds in memory, so the counts are computed at once, in small tasks.
     """
     delivered = checkpoint(delivered.select(*SALE_COLUMNS))
     days = delivered.select("sale_date", F.lit(True).alias("compared")).distinct()
@@ -192,8 +193,10 @@ def compare_with_staging(staged: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     )
     kept = F.least("old", "new")
-    return copies.groupBy("sale_date").agg(
+    counts = copies.groupBy("sale_date").agg(
         F.sum(kept).alias("rows_kept"),
         F.sum(F.col("old") - kept).alias("rows_dropped"),
         F.sum(F.col("new") - kept).alias("rows_added"),
     )
+    with small_tasks(staged.sparkSession):
+        return checkpoint(counts)
