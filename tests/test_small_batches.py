@@ -51,6 +51,18 @@ def test_one_sale_adds_up_one_group_and_rewrites_one_bucket(spark, warehouse, co
     assert_same_rows(summary.read(), reports.summary_state(fact.union(fact.where("sale_id = 19"))))
 
 
+def test_a_large_batch_in_every_bucket_is_added_up_without_joins(spark, warehouse, configure, spy):
+    configure(BROADCAST_BYTES, -1)
+    fact, summary = price_sales(frame(spark, made_up.SALES, model.SALE_SCHEMA)), summaries.StoredSummary(warehouse, "s")
+    summary.replace(reports.summary_state(fact))
+    joined = spy(Lookup, "join", 1)
+
+    changed = summary.refresh(corrections.summary_deltas(fact), {"batch": 7})
+    assert not joined and summary.table.notes() == {"buckets": 16, "batch": 7}
+    assert_same_rows(summary.read(), reports.summary_state(fact.union(fact)))
+    assert_same_rows(changed.where("status = 'updated'").drop("status"), summary.read())
+
+
 def test_one_correction_ranks_its_own_stamps_and_shuffles_no_kept_row(spark, warehouse, spy):
     build.store_fact(warehouse, frame(spark, made_up.SALES, model.SALE_SCHEMA))
     upkeep.merge_corrections(warehouse, frame(spark, made_up.CORRECTIONS, model.CORRECTION_SCHEMA))

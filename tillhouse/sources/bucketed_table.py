@@ -48,6 +48,10 @@ class TouchedRows:
         self._buckets = partitions_in(target.with_bucket(keys.table), BUCKET)
         self._stored = target.table.read_or_empty(schema, self._buckets).drop(BUCKET)
 
+    def are_everywhere(self) -> bool:
+        """Whether the keys are too many to broadcast and fall into every stored bucket."""
+        return not self._keys.fits_broadcast and self._buckets >= self._target.table.partitions()
+
     def read(self) -> DataFrame:
         return self._keys.join(self._stored, self._target.key, "left_semi", null_safe=True)
 

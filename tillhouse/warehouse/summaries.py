@@ -22,9 +22,11 @@ class StoredSummary(BucketedTable):
         """Fold deltas in, and return the changed groups with their ``status``.
 
         Only the buckets of touched groups are read and rewritten, and only those groups are added up again.
+        If they are many and in every bucket, one sum over the whole summary shuffles less than picking them out.
         """
         changes = Lookup(deltas)
         touched = TouchedRows(self, changes, deltas.schema)
-        after = checkpoint(apply_deltas(touched.read(), changes.table))
-        touched.replace(after.where(F.col("num_sales") > 0).drop("status"), notes)
+        part = self if self.is_bucketed() and touched.are_everywhere() else touched
+        after = checkpoint(apply_deltas(part.read(), changes.table))
+        part.replace(after.where(F.col("num_sales") > 0).drop("status"), notes)
         return after.where(F.col("status").isNotNull())
