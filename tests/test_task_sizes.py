@@ -1,16 +1,19 @@
 """Tasks that hold their rows in memory stay small, even where Spark would give one task the whole table."""
 
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
 from tests.support import assert_same_rows, frame, write_tables
 from tillhouse.jobs import warehouse as jobs
-from tillhouse.model import SALE_SCHEMA
+from tillhouse.model import SALE_SCHEMA, STAGED_SALES
 from tillhouse.operators.delivery import compare_with_staging
 from tillhouse.plans.scans import SMALL_TASK_BYTES
+from tillhouse.warehouse.build import load_csv
 
 FACT_BUILDERS = [
     jobs.governed_load,
@@ -20,6 +23,15 @@ FACT_BUILDERS = [
     jobs.warehouse_restart,
 ]
 
+BUSY_DAY = date(2023, 11, 24)
+BUSY_SALES = [(number, BUSY_DAY, *made_up.SALES[0][2:]) for number in range(8000)]
+
+
+def rows_per_file(location: str, table: str = "staging/sales") -> list[int]:
+    """How the busy day was dealt out: each task that sorts some of it writes one file."""
+    files = Path(location.removeprefix("file:"), table).rglob(f"sale_date={BUSY_DAY}/*.parquet")
+    return [pq.read_metadata(file).num_rows for file in files]
+
 
 @pytest.fixture(autouse=True)
 def room_for_one_file(configure):
@@ -41,3 +53,13 @@ def test_staged_rows_are_compared_in_small_tasks(spark, tmp_path):
     day_of_task = F.date_add(F.lit(made_up.JAN), F.spark_partition_id())
     staged = spark.read.parquet(str(tmp_path / "staged")).withColumn("sale_date", day_of_task)
     assert_same_rows(compare_with_staging(staged, sales.limit(0)).select("rows_dropped"), [(1000,)] * 4)
+
+
+def test_csv_files_are_loaded_in_small_tasks(spark, warehouse, tmp_path, configure):
+    # With this, what each scan task has read is stored apart.
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1)
+    sales = frame(spark, BUSY_SALES, SALE_SCHEMA).withColumn("seller", F.lit("two\nlines"))
+    sales.coalesce(1).write.options(header=True, escape='"', maxRecordsPerFile=1000).csv(str(tmp_path / "delivery"))
+    load_csv(warehouse, str(tmp_path / "delivery"), multi_line=True)
+    assert rows_per_file(warehouse.location) == [1000] * 8
+    assert_same_rows(warehouse.table(STAGED_SALES), sales)

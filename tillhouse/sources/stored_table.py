@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import quote_name
 from tillhouse.plans.groups import deal_apart
+from tillhouse.plans.scans import small_tasks
 from tillhouse.sources.folders import Folder, Journal, small_file_options
 from tillhouse.sources.inputs import empty_frame
 
@@ -245,13 +247,18 @@ class StoredTable:
         load, layout = f"{LOAD_COLUMN}=x{uuid.uuid4().hex[:20]}", base.layout
         partition, apart = ([name] if name else [] for name in (layout.partition_by, apart_by))
         rows = rows.select(*map(quote_name, base.schema.names + apart))
+        task_sizes = nullcontext()
         if apart_by:
             rows = deal_apart(rows, apart_by).drop(apart_by)
         elif partition and shuffle:
             # Unlike repartition, rebalance sizes tasks by their bytes, and so splits a huge day over many.
             rows = rows.hint("rebalance", *map(quote_name, partition))
+            if layout.cluster_by:
+                # It never splits what one scan task sends for a day, so the scan bounds the sort as well.
+                task_sizes = small_tasks(rows.sparkSession)
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*map(quote_name, [*partition, *layout.cluster_by]))
         options = small_file_options(self.spark) if apart_by else {}
-        rows.write.options(**options).partitionBy(*partition).parquet(f"{self.data_path}/{load}")
+        with task_sizes:
+            rows.write.options(**options).partitionBy(*partition).parquet(f"{self.data_path}/{load}")
         return self._partition_folders(load) if partition else [load]
