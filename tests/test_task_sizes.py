@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_tables as made_up
-from tests.support import assert_same_rows, frame, write_tables
+from tests.support import arrow_table, assert_same_rows, frame, write_tables
 from tillhouse.jobs import warehouse as jobs
 from tillhouse.model import SALE_SCHEMA, STAGED_SALES
 from tillhouse.operators.delivery import compare_with_staging
@@ -39,6 +39,15 @@ def room_for_one_file(configure):
     configure(SMALL_TASK_BYTES, 50_000)
 
 
+@pytest.fixture
+def busy_tables(tmp_path, configure):
+    """Input tables whose sales all fall on one day, in row groups that are each too much for a small task."""
+    configure(SMALL_TASK_BYTES, 2000)
+    folder = write_tables(tmp_path, made_up.TABLES).dir
+    pq.write_table(arrow_table(BUSY_SALES, SALE_SCHEMA), f"{folder}/staged_sales.parquet", row_group_size=1000)
+    return folder
+
+
 @pytest.mark.parametrize("job", FACT_BUILDERS)
 def test_the_fact_is_sorted_in_small_tasks(spark, tmp_path, location, job):
     job(spark, write_tables(tmp_path, made_up.TABLES).dir, location)
@@ -63,3 +72,11 @@ def test_csv_files_are_loaded_in_small_tasks(spark, warehouse, tmp_path, configu
     load_csv(warehouse, str(tmp_path / "delivery"), multi_line=True)
     assert rows_per_file(warehouse.location) == [1000] * 8
     assert_same_rows(warehouse.table(STAGED_SALES), sales)
+
+
+def test_a_busy_day_is_stored_in_small_tasks(spark, busy_tables, location):
+    settings = spark.conf.getAll
+    report = jobs.load_report(spark, busy_tables, location)
+    assert rows_per_file(location) == rows_per_file(location, "core/fact_sales") == [1000] * 8
+    assert_same_rows(report.select("num_rows", "num_partitions"), [(8000, 1)] * 2)
+    assert spark.conf.getAll == settings

@@ -12,6 +12,7 @@ SMALL_TASK_BYTES = "spark.tillhouse.scan.smallTaskBytes"
 _DEFAULT_SMALL_TASK_BYTES = 16 * 2**20
 
 _TASK_BYTES = "spark.sql.files.maxPartitionBytes"
+_SHUFFLE_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _OPEN_COST = "spark.sql.files.openCostInBytes"
 _SMALL_OPEN_COST = "64k"
 
@@ -41,7 +42,22 @@ def small_tasks(spark: SparkSession) -> Iterator[None]:
     Rows take ten to twenty times the room in memory that they take in Parquet, so a task of the usual 128 MB
     would need gigabytes. These read at most ``spark.tillhouse.scan.smallTaskBytes``, rounded to whole row groups.
     """
-    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES))
-    small = int(spark.conf.get(SMALL_TASK_BYTES, str(_DEFAULT_SMALL_TASK_BYTES)))
-    with tasks_by_size(spark), session_setting(spark, _TASK_BYTES, min(usual, small)):
+    with tasks_by_size(spark), _kept_small(spark, _TASK_BYTES):
+        yield
+
+
+@contextmanager
+def small_rebalanced_tasks(spark: SparkSession) -> Iterator[None]:
+    """Like :func:`small_tasks`, where the tasks that hold their rows come after a rebalance.
+
+    Spark sizes those by compressed bytes too, which may be a tenth of the rows' room in memory. It never
+    splits what one scan task sends for one key, so the scan's tasks are kept small as well.
+    """
+    with small_tasks(spark), _kept_small(spark, _SHUFFLE_TASK_BYTES):
         yield
+
+
+def _kept_small(spark: SparkSession, setting: str) -> AbstractContextManager:
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+    small = int(spark.conf.get(SMALL_TASK_BYTES, str(_DEFAULT_SMALL_TASK_BYTES)))
+    return session_setting(spark, setting, min(usual, small))

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.sql_text import quote_name
 from tillhouse.plans.groups import deal_apart
-from tillhouse.plans.scans import small_tasks
+from tillhouse.plans.scans import small_rebalanced_tasks
 from tillhouse.sources.folders import Folder, Journal, small_file_options
 from tillhouse.sources.inputs import empty_frame
 
@@ -254,8 +254,7 @@ class StoredTable:
             # Unlike repartition, rebalance sizes tasks by their bytes, and so splits a huge day over many.
             rows = rows.hint("rebalance", *map(quote_name, partition))
             if layout.cluster_by:
-                # It never splits what one scan task sends for a day, so the scan bounds the sort as well.
-                task_sizes = small_tasks(rows.sparkSession)
+                task_sizes = small_rebalanced_tasks(rows.sparkSession)
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*map(quote_name, [*partition, *layout.cluster_by]))
         options = small_file_options(self.spark) if apart_by else {}
