@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests import awkward_tables as made_up
 from tests.support import arrow_table, assert_same_rows, frame, write_tables
 from tillhouse.jobs import warehouse as jobs
-from tillhouse.model import SALE_SCHEMA, STAGED_SALES
+from tillhouse.model import FACT_SALES, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
 from tillhouse.operators.delivery import compare_with_staging
+from tillhouse.operators.reports import summary_sql
 from tillhouse.plans.scans import SMALL_TASK_BYTES
 from tillhouse.warehouse.build import load_csv
 
@@ -48,6 +49,13 @@ def busy_tables(tmp_path, configure):
     return folder
 
 
+@pytest.fixture
+def summary_by_task(monkeypatch):
+    """A summary view with one group for each task that scans the fact."""
+    rows = f"SELECT spark_partition_id() AS task, total FROM {FACT_SALES}"
+    monkeypatch.setattr("tillhouse.warehouse.build.SUMMARY_SQL", summary_sql(f"({rows})", ["task"]))
+
+
 @pytest.mark.parametrize("job", FACT_BUILDERS)
 def test_the_fact_is_sorted_in_small_tasks(spark, tmp_path, location, job):
     job(spark, write_tables(tmp_path, made_up.TABLES).dir, location)
@@ -80,3 +88,8 @@ def test_a_busy_day_is_stored_in_small_tasks(spark, busy_tables, location):
     assert rows_per_file(location) == rows_per_file(location, "core/fact_sales") == [1000] * 8
     assert_same_rows(report.select("num_rows", "num_partitions"), [(8000, 1)] * 2)
     assert spark.conf.getAll == settings
+
+
+def test_the_summary_is_counted_in_small_tasks(spark, busy_tables, summary_by_task):
+    counts = jobs.row_counts(spark, busy_tables)
+    assert_same_rows(counts, [(STAGED_SALES, 8000), (FACT_SALES, 8000), (SALES_SUMMARY, 8)])

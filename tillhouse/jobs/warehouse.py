@@ -13,7 +13,7 @@ from tillhouse.model import ALLOWED, DENIED, FACT_COLUMNS, FACT_SALES, MONEY_SUM
 from tillhouse.operators import corrections, quality, reports
 from tillhouse.operators.detection import DELIVERED_AS
 from tillhouse.operators.fact import price_sales, with_total
-from tillhouse.plans.scans import tasks_by_size
+from tillhouse.plans.scans import small_tasks, tasks_by_size
 from tillhouse.plans.scratch import checkpoint
 from tillhouse.sources.inputs import literal_frame, read_input, read_inputs
 from tillhouse.warehouse import build, upkeep
@@ -167,7 +167,9 @@ def row_counts(spark: SparkSession, data_dir: str, location: str | None = None)
         reports.row_count(warehouse.table(name)).select(F.lit(name).alias("object_name"), "row_count")
         for name in (STAGED_SALES, FACT_SALES, SALES_SUMMARY)
     ]
-    return reduce(DataFrame.union, counts)
+    # Counting the view groups the whole fact, and each scan task holds the groups that it meets.
+    with small_tasks(spark):
+        return checkpoint(reduce(DataFrame.union, counts))
 
 
 def partition_compaction(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
