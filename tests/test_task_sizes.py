@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tests import awkward_tables as made_up
 from tests.support import arrow_table, assert_same_rows, frame, write_tables
 from tillhouse.jobs import warehouse as jobs
-from tillhouse.model import FACT_SALES, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
-from tillhouse.operators.delivery import compare_with_staging
+from tillhouse.model import FACT_SALES, LINE_SCHEMA, SALE_SCHEMA, SALES_SUMMARY, STAGED_SALES
+from tillhouse.operators.delivery import SALE_HEADER, compare_with_staging
 from tillhouse.operators.reports import summary_sql
 from tillhouse.plans.scans import SMALL_TASK_BYTES
 from tillhouse.warehouse.build import load_csv
@@ -93,3 +93,12 @@ def test_a_busy_day_is_stored_in_small_tasks(spark, busy_tables, location):
 def test_the_summary_is_counted_in_small_tasks(spark, busy_tables, summary_by_task):
     counts = jobs.row_counts(spark, busy_tables)
     assert_same_rows(counts, [(STAGED_SALES, 8000), (FACT_SALES, 8000), (SALES_SUMMARY, 8)])
+
+
+def test_both_loads_of_a_reload_are_sorted_in_small_tasks(spark, busy_tables, location):
+    records = [f"{number},{BUSY_DAY},Velmarca,Tools,Drill,1,2.00,0,Omar" for number in range(3999)]
+    lines = [(1, number, text) for number, text in enumerate([SALE_HEADER, *records], 1)]
+    pq.write_table(arrow_table(lines, LINE_SCHEMA), f"{busy_tables}/csv_lines.parquet", row_group_size=800)
+    summary = jobs.warehouse_reload(spark, busy_tables, location)
+    assert sorted(rows_per_file(location)) == [799] + [800] * 4 + [1000] * 8
+    assert_same_rows(summary, [("Velmarca", "Tools", "Omar", 3999, 7998, 2)])

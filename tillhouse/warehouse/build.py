@@ -84,7 +84,10 @@ def load_delivery(warehouse: Warehouse, lines: DataFrame, *, strict: bool = Fals
     The verdict on each file is kept as the report ``file_validation``. With ``strict``, one rejected
     file fails the whole load with :class:`LoadRejected`.
     """
-    parsed, report = checkpoint(delivery.parse_lines(lines)), warehouse.report("file_validation")
+    # The checkpoint fixes the tasks that feed the staging write, so they must be small already.
+    with small_tasks(lines.sparkSession):
+        parsed = checkpoint(delivery.parse_lines(lines))
+    report = warehouse.report("file_validation")
     report.replace(delivery.validate_files(parsed))
     verdicts = report.read()
     first_fault = F.min(F.struct("file_id", "first_bad_line"))
