@@ -102,3 +102,9 @@ def test_both_loads_of_a_reload_are_sorted_in_small_tasks(spark, busy_tables, lo
     summary = jobs.warehouse_reload(spark, busy_tables, location)
     assert sorted(rows_per_file(location)) == [799] + [800] * 4 + [1000] * 8
     assert_same_rows(summary, [("Velmarca", "Tools", "Omar", 3999, 7998, 2)])
+
+
+def test_a_restart_builds_and_takes_stock_in_small_tasks(spark, busy_tables, location, summary_by_task):
+    stock = jobs.warehouse_restart(spark, busy_tables, location)
+    assert rows_per_file(location) == [1000] * 8
+    assert_same_rows(stock.dropna(), [(FACT_SALES, 8000, 1_600_000), (SALES_SUMMARY, 8, 1_600_000)])

@@ -134,7 +134,8 @@ def warehouse_restart(spark: SparkSession, data_dir: str, location: str | None =
         "row_policies": (warehouse.policies(), F.lit(None)),
     }
     stock = [rows.agg(F.lit(name), F.count("*"), amount.cast(MONEY_SUM)) for name, (rows, amount) in contents.items()]
-    return reduce(DataFrame.union, stock).toDF("object_name", "row_count", "total_sold")
+    with small_tasks(spark):
+        return checkpoint(reduce(DataFrame.union, stock).toDF("object_name", "row_count", "total_sold"))
 
 
 def partitioned_clustered_write(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
